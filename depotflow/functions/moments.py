@@ -25,7 +25,8 @@ def sum_of_squares(value: Column | str) -> Column:
 def sample_deviation(count: Column | str, total: Column | str, squares: Column | str) -> Column:
     """Sample standard deviation; null for fewer than two values."""
     n, sum_x, sum_xx = (as_column(part).cast("double") for part in (count, total, squares))
-    return F.sqrt(F.try_divide(F.greatest(n * sum_xx - sum_x * sum_x, F.lit(0.0)), n * (n - 1)))
+    # Beyond 2**53, rounding could leave the difference just below 0.
+    return F.sqrt(F.try_divide(F.abs(n * sum_xx - sum_x * sum_x), n * (n - 1)))
 
 
 def demand_moments() -> list[Column]:

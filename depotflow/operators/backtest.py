@@ -25,6 +25,7 @@ from depotflow.functions.rounding import (
 )
 from depotflow.functions.stock_flow import daily_flow, total_flow
 from depotflow.operators.demand import node_series
+from depotflow.session import task_count
 from depotflow.sources.schemas import NODE
 
 BASELINE, OPTIMIZED = "baseline", "optimized"
@@ -83,10 +84,9 @@ def policy_ledger(
     ``lead_days``, unless ``leads`` gives a lead time for each of the node's ``dates``; the ledger
     then shows it as ``drawn_lead_days``.
     """
-    series = node_series(demand.where(F.col("demand_date") >= F.lit(since)))
     contracted = F.array_repeat("lead_days", F.size("dates"))
     runs = (
-        series.join(policies, NODE)
+        _with_series(policies, demand.where(F.col("demand_date") >= F.lit(since)))
         .withColumn("leads", contracted if leads is None else leads)
         .withColumn("flow", daily_flow(F.col("units"), F.col("leads")))
     )
@@ -121,7 +121,7 @@ def policy_ledger(
 
 def replay_totals(demand: DataFrame, policies: DataFrame) -> DataFrame:
     """The totals of each node and policy over all of ``demand``, without the daily rows."""
-    runs = node_series(demand).join(policies, NODE)
+    runs = _with_series(policies, demand)
     runs = runs.withColumn("flow", total_flow(F.col("units"), F.col("lead_days")))
     return runs.select(
         *NODE,
@@ -152,8 +152,7 @@ def cheapest_service_levels(
     level = ["service_level_pct", "safety_stock"]
     levels = (F.struct(F.lit(pct), safety_stock(z_score(pct / 100))) for pct in percents)
     trials = (
-        node_series(demand)
-        .join(plan, NODE)
+        _with_series(plan, demand)
         .select("*", F.inline(F.array(*levels)).alias(*level))
         .withColumn("rule", _optimized_rule(F.col("safety_stock")))
         .select(*NODE, "units", *level, "rule.*", *_cost_terms(goodwill))
@@ -242,6 +241,15 @@ def cost_structure(ledger: DataFrame, products: DataFrame, warehouses: DataFrame
     )
 
 
+def _with_series(terms: DataFrame, demand: DataFrame) -> DataFrame:
+    """Join each node's series to its rows of ``terms``, spread over all tasks.
+
+    Packed series look small to the optimizer, but replaying them is most of the work.
+    """
+    series = node_series(demand).repartition(task_count(demand.sparkSession), *NODE)
+    return series.join(terms.hint("merge"), NODE)
+
+
 def _opening_stock(days: int, buffer: Column | int = 0) -> Column:
     amount = buffer + days * rounded_ratio("total_units", "total_days", 3)
     return F.greatest(F.bround(amount).cast("bigint"), F.lit(MIN_OPENING_STOCK))

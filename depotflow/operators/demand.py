@@ -20,11 +20,17 @@ LIVE_DEMAND_SCHEMA = """demand_date date, sku_id string, warehouse_id string, de
     gross_profit decimal(18,2), previous_id bigint"""
 
 
-def accepted_rows(
-    feed: DataFrame, products: DataFrame, warehouses: DataFrame, calendar: DataFrame
-) -> DataFrame:
-    """Feed rows with units of 0 or more and a known date, SKU and warehouse."""
-    return _plausible_rows(feed, warehouses, calendar).join(products, "sku_id", "left_semi")
+def candidate_rows(feed: DataFrame, warehouses: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Feed rows with units of 0 or more and a known date and warehouse.
+
+    Such a row is accepted if its SKU is known too. Products grow with the data, so that check may
+    need a shuffle, and is best left until the rows have been reduced.
+    """
+    return (
+        feed.where("demand_units >= 0")
+        .join(calendar.selectExpr("date_id AS demand_date"), "demand_date", "left_semi")
+        .join(warehouses, "warehouse_id", "left_semi")
+    )
 
 
 def with_unknown_keys(
@@ -46,7 +52,7 @@ def with_unknown_keys(
 def rejected_rows(
     feed: DataFrame, products: DataFrame, warehouses: DataFrame, calendar: DataFrame
 ) -> DataFrame:
-    """Every feed row that ``accepted_rows`` leaves out, with the first ``reason`` that applies."""
+    """Every feed row that is not accepted, with the first ``reason`` that applies."""
     lacks_key = F.isnull("demand_date") | F.isnull("sku_id") | F.isnull("warehouse_id")
     reason = (
         F.when(lacks_key, "missing_key")
@@ -79,29 +85,26 @@ def demand_fact(
     """The accepted row with the highest ``demand_id`` per date and node, priced and dated.
 
     The winner is found by an aggregate, which collapses copies and corrections before the
-    shuffle. Products grow with the data, so they are joined only afterwards; if that join
-    shuffles, later work per SKU or per node reuses its partitioning.
+    shuffle. Keys are checked afterwards, by the joins. If the one to the products shuffles, later
+    work per SKU or per node reuses its partitioning.
     """
-    plausible = _plausible_rows(feed, warehouses, calendar)
-    latest = plausible.groupBy(DEMAND_KEY).agg(*_of_latest_row("demand_units", "sell_price"))
+    latest = (
+        feed.where("demand_units >= 0")
+        .groupBy(DEMAND_KEY)
+        .agg(*_of_latest_row("demand_units", "sell_price"))
+        .join(warehouses.select("warehouse_id"), "warehouse_id")
+    )
     days = calendar_dim(calendar).withColumnRenamed("date_id", "demand_date")
     return _priced(latest, products).join(days, "demand_date").select(FACT_DAILY_DEMAND.columns)
 
 
-def priced_arrivals(
-    feed: DataFrame, products: DataFrame, warehouses: DataFrame, calendar: DataFrame
-) -> DataFrame:
-    """All ``accepted_rows``, copies included, with their money."""
-    return _priced(_plausible_rows(feed, warehouses, calendar), products)
-
-
-def merge_demand(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Upsert ``priced_arrivals`` into rows of ``LIVE_DEMAND_SCHEMA``; the highest id wins.
+def merge_demand(stored: DataFrame, candidates: DataFrame, products: DataFrame) -> DataFrame:
+    """Price ``candidate_rows`` and upsert them into ``LIVE_DEMAND_SCHEMA``; the highest id wins.
 
     ``previous_id`` is the id that a key had before this merge, and null for a new key.
     """
     before = stored.withColumn("previous_id", F.col("demand_id"))
-    arriving = arrivals.select(stored.drop("previous_id").columns)
+    arriving = _priced(candidates, products).select(stored.drop("previous_id").columns)
     return (
         before.unionByName(arriving, allowMissingColumns=True)
         .groupBy(DEMAND_KEY)
@@ -118,14 +121,27 @@ def demand_dates(demand: DataFrame) -> list[date]:
     return sorted(row[0] for row in demand.select("demand_date").distinct().collect())
 
 
+def accepted_dates(candidates: DataFrame, products: DataFrame) -> list[date]:
+    """The ``demand_dates`` of the fact that ``candidate_rows`` lead to, without building it.
+
+    One known SKU proves a date, so two SKUs of each date are tried first. Only the rows of dates
+    that remain in doubt are all joined to the products.
+    """
+    lot = F.xxhash64("sku_id", "demand_date")
+    tried = F.explode(F.array(F.min_by("sku_id", lot), F.max_by("sku_id", lot)))
+    witnesses = candidates.where("sku_id IS NOT NULL").groupBy("demand_date").agg(tried.alias("id"))
+    verdicts = witnesses.join(products, F.col("id") == F.col("sku_id"), "left")
+    found = verdicts.select("demand_date", F.isnotnull("sku_id")).collect()
+    proven = {day for day, is_known in found if is_known}
+    if doubtful := [day for day, _ in found if day not in proven]:
+        rest = candidates.where(F.col("demand_date").isin(doubtful))
+        proven.update(demand_dates(rest.join(products, "sku_id", "left_semi")))
+    return sorted(proven)
+
+
 def node_totals(demand: DataFrame) -> DataFrame:
-    """Each node's demand moments, zero days, revenue and cost of goods over all its rows."""
-    return demand.groupBy(NODE).agg(
-        *demand_moments(),
-        F.count_if(F.col("demand_units") == 0).alias("zero_demand_days"),
-        F.sum("revenue").alias("total_revenue"),
-        F.sum("cogs").alias("total_cogs"),
-    )
+    """Each node's demand moments and revenue over all its rows."""
+    return demand.groupBy(NODE).agg(*demand_moments(), F.sum("revenue").alias("total_revenue"))
 
 
 def node_history(day: str = "demand_date") -> WindowSpec:
@@ -166,14 +182,6 @@ def fill_gaps(demand: DataFrame, calendar: DataFrame, dates: list[date]) -> Data
     )
 
 
-def _plausible_rows(feed: DataFrame, warehouses: DataFrame, calendar: DataFrame) -> DataFrame:
-    return (
-        feed.where(F.col("demand_units") >= 0)
-        .join(calendar.select(F.col("date_id").alias("demand_date")), "demand_date", "left_semi")
-        .join(warehouses, "warehouse_id", "left_semi")
-    )
-
-
 def _of_latest_row(*values: str) -> list[Column]:
     return [F.max_by(value, "demand_id").alias(value) for value in values]
 

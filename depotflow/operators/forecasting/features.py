@@ -2,14 +2,15 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from depotflow.functions.moments import sample_deviation
 from depotflow.functions.rounding import ratio
 from depotflow.operators.demand import node_history
 from depotflow.operators.ranking import with_row_number_in
 from depotflow.sources.schemas import DEMAND_KEY, NODE
-from depotflow.sources.scratch import stage
+from depotflow.sources.scratch import checkpoint
 
 LAGS = (7, 14, 21, 28)
 ROLLING_WINDOWS = (7, 14, 28)
@@ -31,15 +32,13 @@ def feature_table(
 ) -> DataFrame:
     """Each demand row's key, units and ``FEATURES``.
 
-    ``nodes`` may be any table with the same nodes as ``demand`` that is cheaper to read.
+    ``nodes`` may be any table that has the same nodes of known products and is cheaper to read.
     """
     items = products.select("sku_id", "category", "base_sell_price")
     present = (demand if nodes is None else nodes).select(NODE).distinct().join(items, "sku_id")
-    rows = demand.select(*DEMAND_KEY, "demand_units", "sell_price", "is_event")
-    rows = rows.withColumns(history_features()).join(items, "sku_id")
-    for column, codes in category_codes(present, CODES).items():
-        rows = rows.join(codes, column)
-    described = rows.withColumns(calendar_price_features())
+    # The join and the windows both go by node, so they share one shuffle of the daily rows.
+    rows = demand.join(with_codes(present, CODES), NODE)
+    described = with_history_features(rows).withColumns(calendar_price_features())
     return described.select(*DEMAND_KEY, "demand_units", *FEATURES)
 
 
@@ -54,30 +53,33 @@ def calendar_price_features() -> dict[str, Column]:
     }
 
 
-def history_features() -> dict[str, Column]:
-    """Lags and rolling statistics of a node's earlier rows; null until enough rows exist."""
-    history = node_history()
-    features = {f"lag_{rows}": F.lag("demand_units", rows).over(history) for rows in LAGS}
-    position = F.row_number().over(history)
+def with_history_features(demand: DataFrame) -> DataFrame:
+    """Add lags and rolling statistics of a node's earlier rows; null until enough rows exist.
+
+    A rolling sum is the difference of two exact running sums, so its cost does not grow with the
+    length of the window, as that of a sliding frame does.
+    """
+    history, units = node_history(), F.col("demand_units")
+    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
+    terms = {"_units": units, "_squares": units.cast("decimal(18,0)") * units}
+    running = {name: F.zeroifnull(F.sum(term).over(earlier)) for name, term in terms.items()}
+
+    features = {f"lag_{rows}": F.lag(units, rows).over(history) for rows in LAGS}
     for rows in ROLLING_WINDOWS:
-        earlier = history.rowsBetween(-rows, -1)
-        for kind, statistic in (("mean", F.avg), ("std", F.stddev_samp)):
-            value = statistic("demand_units").over(earlier)
-            features[f"rolling_{kind}_{rows}"] = F.when(position > rows, value)
-    return features
+        total, squares = (F.col(name) - F.lag(name, rows).over(history) for name in running)
+        features[f"rolling_mean_{rows}"] = total / rows
+        features[f"rolling_std_{rows}"] = sample_deviation(F.lit(rows), total, squares)
+    return demand.withColumns(running).withColumns(features).drop(*running)
 
 
-def category_codes(rows: DataFrame, names: Mapping[str, str]) -> dict[str, DataFrame]:
-    """For each text column in ``names``, a table that numbers its values from 0 in sorted order."""
-    values = rows.unpivot([], list(names), "field", "value").distinct()
-    numbered = with_row_number_in(values, "field", ["value"], "number", "size")
-    # Stored apart, each table is joined by its own size: categories are few, SKUs may not be.
-    return {
-        column: stage(
-            numbered.where(F.col("field") == column).select(
-                F.col("value").alias(column), (F.col("number") - 1).alias(code)
-            ),
-            code,
-        )
-        for column, code in names.items()
-    }
+def with_codes(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    """Number the values of each text column in ``names`` from 0, in order. Rows are distinct."""
+    own_values = F.create_map(*(part for name in names for part in (F.lit(name), F.col(name))))
+    values = checkpoint(rows).select("*", F.explode(own_values).alias("field", "value"))
+    distinct = values.select("field", "value").distinct()
+    numbers = with_row_number_in(distinct, "field", ["value"], "number", "size")
+    codes = (
+        F.max(F.when(F.col("field") == name, F.col("number") - 1)).alias(code)
+        for name, code in names.items()
+    )
+    return values.join(numbers, ["field", "value"]).groupBy(rows.columns).agg(*codes)

@@ -15,6 +15,7 @@ from depotflow.operators.backtest import BASELINE, OPTIMIZED
 from depotflow.operators.boards import SLOW_MOVING_DAYS
 from depotflow.operators.combine import ALL, stack, with_totals
 from depotflow.operators.slicing import Dimensions
+from depotflow.sources.scratch import checkpoint
 
 # What each row of a fact adds to its group. Scenario results are compared, never added.
 TALLIES = {
@@ -172,29 +173,25 @@ def evaluate(
     Forecast measures count actuals once per model unless ``model_name`` is grouped or filtered.
     """
     filters = filters or {}
-    tallies_by_keys: dict[tuple[str, ...], dict[str, DataFrame]] = {}
+    tallies_by_keys: dict[tuple[str, ...], list[DataFrame]] = {}
     reached = set()
     for fact in facts_behind(measures):
         rows = dimensions.attach(facts[fact], [*by, *filters, *_PRODUCT_TERMS.get(fact, [])])
         reached.update(rows.columns)
         keys = tuple(name for name in by if name in rows.columns)
         tallies = _tally(fact, dimensions.slice(rows, filters), keys)
-        tallies_by_keys.setdefault(keys, {})[fact] = tallies
+        tallies_by_keys.setdefault(keys, []).append(tallies)
     if unreached := [name for name in filters if name not in reached]:
         raise ValueError(f"the filters {unreached} reach none of these measures")
     if tuple(by) not in tallies_by_keys:
         raise ValueError(f"none of these measures can be grouped by all of {list(by)}")
 
-    values = {
-        keys: stack(tallies.values())
-        .groupBy(*keys)
-        .agg(*_formulas(name for name in measures if MEASURES[name] in tallies))
-        for keys, tallies in tallies_by_keys.items()
-    }
-    result = values.pop(tuple(by))
-    for keys, coarser in values.items():
-        result = _repeat_across(result, coarser, keys)
-    return result.select(*by, *measures)
+    cells = stack(tallies_by_keys.pop(tuple(by)))
+    if tallies_by_keys:
+        cells = checkpoint(cells)
+    groups = cells.select(*by).distinct()
+    repeated = (_repeat_across(groups, stack(own), keys) for keys, own in tallies_by_keys.items())
+    return stack([cells, *repeated]).groupBy(*by).agg(*_formulas(measures))
 
 
 def executive_page(snapshot: DataFrame, ledger: DataFrame, products: DataFrame) -> DataFrame:
@@ -260,13 +257,14 @@ def _formulas(names: Iterable[str]) -> list[Column]:
     return [F.expr(FORMULAS[MEASURES[name]][name]).alias(name) for name in names]
 
 
-def _repeat_across(groups: DataFrame, values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Show ``values``, which are grouped only by ``keys``, on each of the finer ``groups``."""
-    packed = F.struct(*values.drop(*keys).columns).alias("_values")
+def _repeat_across(groups: DataFrame, tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each of the finer ``groups`` the ``tallies`` that are split only by ``keys``."""
+    # Per key there is one row for each fact, or for each scenario.
+    packed = F.collect_list(F.struct(*tallies.drop(*keys).columns)).alias("_tallies")
     if keys:
         # Structs compare equal when both hold a null, so a null attribute finds its group too.
         key = F.struct(*keys).alias("_key")
-        joined = groups.select("*", key).join(values.select(key, packed), "_key", "left")
+        joined = groups.select("*", key).join(tallies.groupBy(key).agg(packed), "_key")
     else:
-        joined = groups.withColumn("_values", values.select(packed).scalar())
-    return joined.select(*groups.columns, "_values.*")
+        joined = groups.withColumn("_tallies", tallies.agg(packed).scalar())
+    return joined.select(*groups.columns, F.inline("_tallies"))

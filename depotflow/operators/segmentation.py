@@ -1,4 +1,4 @@
-"""Products by value (ABC) and by volatility (XYZ). All of it starts from ``node_totals``."""
+"""Products by value (ABC) and by volatility (XYZ)."""
 
 from collections.abc import Sequence
 from decimal import Decimal
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotflow.functions.classes import ABC_CUTS, XYZ_CUTS, abc_class, lookup, xyz_class
-from depotflow.functions.moments import DEMAND_MOMENTS, sample_deviation
+from depotflow.functions.moments import DEMAND_MOMENTS, demand_moments, sample_deviation
 from depotflow.functions.rounding import (
     MONEY_TOTAL,
     exact_ratio,
@@ -83,9 +83,15 @@ def sku_classes(
     )
 
 
-def sku_profile(classes: DataFrame, products: DataFrame) -> DataFrame:
-    """``sku_classes`` for the whole catalogue; a product without demand has only nulls."""
-    profiled = products.select("sku_id", "category").join(classes, "sku_id", "left")
+def sku_profile(demand: DataFrame, products: DataFrame) -> DataFrame:
+    """Totals, statistics and classes of every product; one without demand has only nulls."""
+    totals = demand.groupBy("sku_id").agg(
+        *demand_moments(),
+        F.count_if(F.col("demand_units") == 0).alias("zero_demand_days"),
+        F.sum("revenue").alias("total_revenue"),
+        F.sum("cogs").alias("total_cogs"),
+    )
+    profiled = products.select("sku_id", "category").join(sku_classes(totals), "sku_id", "left")
     return profiled.select(
         "sku_id",
         "category",

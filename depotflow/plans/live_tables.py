@@ -30,11 +30,13 @@ class LiveDemand:
 
         Repeating a batch changes neither table.
         """
-        arrivals = demand.priced_arrivals(feed, *self._masters)
+        products, warehouses, calendar = self._masters
+        candidates = demand.candidate_rows(feed, warehouses, calendar)
+        upsert = partial(demand.merge_demand, products=products)
         faulty = demand.rejected_rows(feed, *self._masters)
         _, rejected = run_together(
             feed.sparkSession,
-            partial(self.table.merge, batch, arrivals, demand.merge_demand),
+            partial(self.table.merge, batch, candidates, upsert),
             partial(self._output.write_partition, "rejected_arrivals", faulty, "batch", batch),
         )
         return rejected

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from depotflow.operators import orders
 from depotflow.plans.live_tables import LiveDemand, order_book
 from depotflow.plans.star import Folders, Star
+from depotflow.session import run_together
 from depotflow.sources import schemas
-from depotflow.sources.files import Journal
+from depotflow.sources.files import Journal, records_frame
 from depotflow.sources.folders import TableFolder, month_of
 
 # The arrival dates at which one batch of the demand feed ends and the next begins.
@@ -42,19 +44,22 @@ def demand_incremental_merge(
             continue
         rows = _received_between(star.feed, start, end)
         rejected = live.merge(number, rows)
-        changes = _monthly_changes(live, number)
-        months = progress.state.get("months", {}) | {m.month: [m.rows, m.units] for m in changes}
+        read, refused, changes = run_together(
+            spark, rows.count, rejected.count, partial(_monthly_changes, live, number)
+        )
+        sizes = {str(change.month): [change.rows, change.units] for change in changes}
+        months = progress.state.get("months", {}) | sizes
         entry = {
             "batch_no": number,
-            "rows_read": rows.count(),
-            "rows_rejected": rejected.count(),
+            "rows_read": read,
+            "rows_rejected": refused,
             "keys_inserted": sum(month.inserted for month in changes),
             "keys_updated": sum(month.updated for month in changes),
             "table_rows": sum(count for count, _ in months.values()),
             "table_units": sum(units for _, units in months.values()),
         }
         progress.commit({"batches": [*finished, entry], "months": months})
-    return spark.createDataFrame(progress.state["batches"], MERGE_LOG_SCHEMA)
+    return records_frame(spark, progress.state["batches"], MERGE_LOG_SCHEMA)
 
 
 def po_updates_merge(

@@ -42,6 +42,8 @@ class Star:
         self.folders = [TableFolder(spark, path) for path in paths]
         self.as_of = as_of
         self.service_level = service_level
+        self._demand_is_stored = self.has(schemas.FACT_DAILY_DEMAND)
+        self._totals_are_shared = False
 
     def folder_of(self, table: Table) -> TableFolder:
         """The first folder that holds ``table``."""
@@ -58,10 +60,22 @@ class Star:
         """A stored table."""
         return self.folder_of(table).read(table)
 
+    def read_checked(self, table: Table) -> DataFrame:
+        """A table that enters from outside, and so must first prove that it has its columns."""
+        self.folder_of(table).check_columns(table)
+        return self.read(table)
+
     def share_demand(self) -> None:
         """Compute a derived demand fact once now, for work that reads it in several actions."""
-        if not self.has(schemas.FACT_DAILY_DEMAND):
-            self.demand = self.demand_keys = scratch.stage(self.demand, "demand")
+        if not self._demand_is_stored:
+            self.demand = scratch.stage(self.demand, "demand")
+            self._demand_is_stored = True
+
+    def share_node_totals(self) -> None:
+        """Compute ``node_totals`` once now, for work that both classes SKUs and plans nodes."""
+        if not self._totals_are_shared:
+            self.node_totals = scratch.checkpoint(self.node_totals)
+            self._totals_are_shared = True
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -106,17 +120,12 @@ class Star:
     def derive_demand(self) -> DataFrame:
         return demand.demand_fact(self.feed, *self.demand_masters)
 
-    @cached_property
-    def demand_keys(self) -> DataFrame:
-        """Rows with the demand fact's keys, perhaps repeated, that cost no de-duplication."""
-        if self.has(schemas.FACT_DAILY_DEMAND):
-            return self.demand
-        return demand.accepted_rows(self.feed, *self.demand_masters)
-
     @cached_property
     def demand_dates(self) -> list[date]:
         """The dates that have demand rows, in order."""
-        return demand.demand_dates(self.demand_keys)
+        if self._demand_is_stored:
+            return demand.demand_dates(self.demand)
+        return demand.accepted_dates(self._candidate_rows, self.products)
 
     @property
     def last_day(self) -> date:
@@ -138,10 +147,6 @@ class Star:
         """Each selling SKU's ABC and XYZ class."""
         return segmentation.sku_classes(self.node_totals)
 
-    def share_node_totals(self) -> None:
-        """Compute ``node_totals`` once now, for work that both classes SKUs and plans nodes."""
-        self.node_totals = scratch.checkpoint(self.node_totals.drop("total_cogs"))
-
     @cached_property
     def orders(self) -> DataFrame:
         """The purchase order fact."""
@@ -190,7 +195,8 @@ class Star:
         return accuracy.forecast_fact(baselines.baseline_forecasts(holdout), self.cutoff)
 
     def derive_features(self) -> DataFrame:
-        return features.feature_table(self.demand, self.products, self.demand_keys)
+        nodes = self.demand if self._demand_is_stored else self._candidate_rows
+        return features.feature_table(self.demand, self.products, nodes)
 
     @property
     def policies(self) -> DataFrame:
@@ -218,6 +224,10 @@ class Star:
         """Each node's plan under each stress scenario."""
         return scenarios.scenario_nodes(self.stock, self.products, self.warehouses)
 
+    @property
+    def _candidate_rows(self) -> DataFrame:
+        return demand.candidate_rows(self.feed, self.warehouses, self.calendar)
+
     def _dimension(self, built: Table, master: Table) -> DataFrame:
         return self.read(built if self.has(built) else master)
 

@@ -4,7 +4,8 @@ import json
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def child(folder: str, *names: str) -> str:
@@ -53,6 +54,11 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
         stream.close()
 
 
+def records_frame(spark: SparkSession, records: list[dict], ddl: str) -> DataFrame:
+    """A few bookkeeping records as a DataFrame, with ISO text read as dates where declared."""
+    return spark.tvf.inline(F.from_json(F.lit(json.dumps(records)), f"array<struct<{ddl}>>"))
+
+
 class Journal:
     """A job's progress, as numbered JSON entries of which the last one counts.
 

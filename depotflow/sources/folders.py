@@ -31,8 +31,8 @@ class MissingTable(FileNotFoundError):
 
 
 def month_of(day: Column | str) -> Column:
-    """The ``yyyy-MM`` label by which daily facts are partitioned."""
-    return F.substring(F.trunc(day, "month").cast("string"), 1, 7)
+    """The first day of the month, by which daily facts are partitioned."""
+    return F.trunc(day, "month")
 
 
 class TableFolder:
@@ -61,13 +61,19 @@ class TableFolder:
     def read(self, table: Table) -> DataFrame:
         """The declared columns of a table."""
         extension, path = self._find(table)
-        if files.exists(self.spark, files.child(path, "_temporary")):
+        unfinished = files.child(path, "_temporary")
+        if not files.is_file(self.spark, path) and files.exists(self.spark, unfinished):
             raise OSError(f"{path} is being written, or its job was stopped")
         if extension == "csv":
             return self.read_csv(table.name, table.schema, multi_line=table.free_text)
-        schema = table.schema
-        rows = self.spark.read.schema(schema).parquet(path)
-        return rows if rows.columns == schema.names else rows.select(schema.names)
+        rows = self.spark.read.schema(table.ddl).parquet(path)
+        return rows if rows.columns == table.columns else rows.select(table.columns)
+
+    def check_columns(self, table: Table) -> None:
+        """Raise if a declared column is absent. Parquet would otherwise read it as all null."""
+        extension, path = self._find(table)
+        if extension == "parquet":
+            _require(table.columns, self.spark.read.parquet(path).columns, path)
 
     def read_csv(self, name: str, schema: StructType, *, multi_line: bool = True) -> DataFrame:
         """Read a CSV table by its header, whatever the order of its columns."""
@@ -134,8 +140,11 @@ class TableFolder:
 
     def _in_file_order(self, path: str, schema: StructType) -> StructType:
         header = self.spark.read.options(**_CSV_DIALECT).csv(path).columns
-        missing = sorted(set(schema.names) - set(header))
-        if missing:
-            raise ValueError(f"{path} lacks the columns {missing}")
+        _require(schema.names, header, path)
         declared = {field.name: field.dataType for field in schema}
         return StructType([StructField(name, declared.get(name, StringType())) for name in header])
+
+
+def _require(declared: list[str], present: list[str], path: str) -> None:
+    if missing := [name for name in declared if name not in present]:
+        raise ValueError(f"{path} lacks the columns {missing}")

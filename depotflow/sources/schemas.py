@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql.types import StructType
 
@@ -22,13 +23,13 @@ class Table:
     key: tuple[str, ...] = ()
     free_text: bool = True
 
-    @property
+    @cached_property
     def schema(self) -> StructType:
         return StructType.fromDDL(self.ddl)
 
     @property
     def columns(self) -> list[str]:
-        return self.schema.names
+        return self.schema.fieldNames()
 
 
 RETAIL_CALENDAR = Table(
@@ -109,9 +110,9 @@ def day_labels(days: Iterable[int]) -> list[str]:
 
 def store_sales_wide(days: Iterable[int]) -> Table:
     """The store export, narrowed to the given days."""
-    ids = "id string, item_id string, dept_id string, cat_id string, store_id string, state_id string"
-    cells = [f"{label} bigint" for label in day_labels(days)]
-    return Table("store_sales_wide", ", ".join([ids, *cells]), free_text=False)
+    ids = ("id", "item_id", "dept_id", "cat_id", "store_id", "state_id")
+    columns = [f"{name} string" for name in ids] + [f"{day} bigint" for day in day_labels(days)]
+    return Table("store_sales_wide", ", ".join(columns), free_text=False)
 
 
 DIM_DATE = Table("dim_date", RETAIL_CALENDAR.ddl, RETAIL_CALENDAR.key)

@@ -39,7 +39,7 @@ class VersionedTable:
         partition: Column | None = None,
     ):
         self.spark = spark
-        self.partition = F.lit("all") if partition is None else partition.cast("string")
+        self.partition = F.lit(0) if partition is None else partition
         self._path = path
         self._schema = schema
         self._journal = files.Journal(spark, files.child(path, "_journal"))
@@ -60,7 +60,7 @@ class VersionedTable:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions into which ``rows`` fall."""
-        return [row[0] for row in rows.select(self.partition).distinct().collect()]
+        return [str(row[0]) for row in rows.select(self.partition).distinct().collect()]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The committed rows, or those of some partitions."""
