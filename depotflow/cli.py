@@ -85,7 +85,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (AuditFailure, MissingTable, ValueError) as failure:
         log.error("%s", failure)
         return 1
-    result.show(truncate=40)
+    ranks = [column for column in result.columns if column.endswith("_rank")]
+    (result.orderBy(ranks) if ranks else result).show(truncate=40)
     return 0
 
 

@@ -4,6 +4,7 @@ The fact has one row per date and node, and its dates are in the calendar. Howev
 is, a node of the fact therefore never has more rows than the calendar has days.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -121,22 +122,18 @@ def demand_dates(demand: DataFrame) -> list[date]:
     return sorted(row[0] for row in demand.select("demand_date").distinct().collect())
 
 
-def accepted_dates(candidates: DataFrame, products: DataFrame) -> list[date]:
-    """The ``demand_dates`` of the fact that ``candidate_rows`` lead to, without building it.
+def dates_with_rows(rows: DataFrame, possible: Sequence[date], count: int) -> list[date]:
+    """The first ``count`` of the ``possible`` dates, sorted either way, on which there are rows.
 
-    One known SKU proves a date, so two SKUs of each date are tried first. Only the rows of dates
-    that remain in doubt are all joined to the products.
+    Dates are tried in growing ranges, so usually only a small part of ``rows`` is computed.
     """
-    lot = F.xxhash64("sku_id", "demand_date")
-    tried = F.explode(F.array(F.min_by("sku_id", lot), F.max_by("sku_id", lot)))
-    witnesses = candidates.where("sku_id IS NOT NULL").groupBy("demand_date").agg(tried.alias("id"))
-    verdicts = witnesses.join(products, F.col("id") == F.col("sku_id"), "left")
-    found = verdicts.select("demand_date", F.isnotnull("sku_id")).collect()
-    proven = {day for day, is_known in found if is_known}
-    if doubtful := [day for day, _ in found if day not in proven]:
-        rest = candidates.where(F.col("demand_date").isin(doubtful))
-        proven.update(demand_dates(rest.join(products, "sku_id", "left_semi")))
-    return sorted(proven)
+    found, start, width = [], 0, count
+    while len(found) < count and start < len(possible):
+        tried = possible[start : start + width]
+        present = demand_dates(rows.where(F.col("demand_date").between(min(tried), max(tried))))
+        found += [day for day in tried if day in present]
+        start, width = start + width, 4 * width
+    return found[:count]
 
 
 def node_totals(demand: DataFrame) -> DataFrame:
@@ -144,29 +141,37 @@ def node_totals(demand: DataFrame) -> DataFrame:
     return demand.groupBy(NODE).agg(*demand_moments(), F.sum("revenue").alias("total_revenue"))
 
 
+def with_node_hash(rows: DataFrame) -> DataFrame:
+    """Add the ``node_hash`` that ``node_history`` needs.
+
+    Spark sorts by the first 8 bytes of the first key, which SKU ids tend to share. With a hash in
+    front, it can bring each node's rows together without comparing text.
+    """
+    return rows.withColumn("node_hash", F.xxhash64(*NODE))
+
+
 def node_history(day: str = "demand_date") -> WindowSpec:
     """A window over each node's rows by date."""
-    return Window.partitionBy(_node_hash(), *NODE).orderBy(day)
+    return Window.partitionBy("node_hash", *NODE).orderBy(day)
 
 
 def node_series(demand: DataFrame) -> DataFrame:
     """One row per node, with its ``dates`` in order and the matching ``units`` as arrays."""
     days = F.sort_array(F.collect_list(F.struct("demand_date", "demand_units")))
-    packed = demand.groupBy(_node_hash(), *NODE).agg(days.alias("days"))
+    packed = with_node_hash(demand).groupBy("node_hash", *NODE).agg(days.alias("days"))
     return packed.select(
         *NODE, F.col("days.demand_date").alias("dates"), F.col("days.demand_units").alias("units")
     )
 
 
-def fill_gaps(demand: DataFrame, calendar: DataFrame, dates: list[date]) -> DataFrame:
-    """Give every node a row for each calendar day that ``dates`` span; added days hold 0 units.
+def fill_gaps(demand: DataFrame, calendar: DataFrame, first: date, last: date) -> DataFrame:
+    """Give every node a row for each calendar day in a span that covers it; added days hold 0.
 
     Each row emits itself and the gap after it, so no grid of nodes and days is ever joined.
     """
-    first, last = min(dates, default=None), max(dates, default=None)
     history = node_history()
     starts_series = F.isnull(F.lag("demand_date").over(history))
-    stretches = demand.select(
+    stretches = with_node_hash(demand).select(
         *NODE,
         "demand_units",
         F.col("demand_date").alias("reported"),
@@ -189,9 +194,3 @@ def _of_latest_row(*values: str) -> list[Column]:
 def _priced(rows: DataFrame, products: DataFrame) -> DataFrame:
     prices = products.select("sku_id", "base_sell_price", "unit_cost")
     return with_money(rows.join(prices, "sku_id"))
-
-
-def _node_hash() -> Column:
-    # Spark sorts by the first 8 bytes of the first key, which SKU ids tend to share. A leading
-    # hash lets it order nodes without comparing their text.
-    return F.xxhash64(*NODE)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from depotflow.functions.moments import sample_deviation
 from depotflow.functions.rounding import ratio
-from depotflow.operators.demand import node_history
+from depotflow.operators.demand import node_history, with_node_hash
 from depotflow.operators.ranking import with_row_number_in
 from depotflow.sources.schemas import DEMAND_KEY, NODE
 from depotflow.sources.scratch import checkpoint
@@ -69,7 +69,8 @@ def with_history_features(demand: DataFrame) -> DataFrame:
         total, squares = (F.col(name) - F.lag(name, rows).over(history) for name in running)
         features[f"rolling_mean_{rows}"] = total / rows
         features[f"rolling_std_{rows}"] = sample_deviation(F.lit(rows), total, squares)
-    return demand.withColumns(running).withColumns(features).drop(*running)
+    summed = with_node_hash(demand).withColumns(running)
+    return summed.withColumns(features).drop("node_hash", *running)
 
 
 def with_codes(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotflow.defaults import SERVICE_LEVEL
@@ -17,7 +17,6 @@ from depotflow.functions.inventory import (
 )
 from depotflow.functions.moments import DEMAND_MOMENTS, demand_moments, planning_demand
 from depotflow.functions.rounding import ceil_units, ratio
-from depotflow.operators.demand import node_history
 from depotflow.operators.ranking import with_row_number
 from depotflow.sources.schemas import NODE
 
@@ -205,7 +204,7 @@ def quarterly_reorder_points(
         buffer.alias("safety_stock"),
         reorder_point(buffer).alias("reorder_point"),
     )
-    previous = F.lag("reorder_point").over(node_history("quarter_start"))
+    previous = F.lag("reorder_point").over(Window.partitionBy(NODE).orderBy("quarter_start"))
     return points.withColumn("reorder_point_change", F.col("reorder_point") - previous)
 
 

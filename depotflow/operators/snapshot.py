@@ -11,7 +11,7 @@ from depotflow.functions.inventory import at_cost, inventory_position, reorder_p
 from depotflow.functions.moments import DEMAND_MOMENTS, demand_moments, planning_demand
 from depotflow.functions.rounding import ratio, rounded, rounded_ratio, sum_or_zero
 from depotflow.operators.combine import stack
-from depotflow.operators.demand import node_history
+from depotflow.operators.demand import node_history, with_node_hash
 from depotflow.operators.segmentation import CLASS_COLUMNS
 from depotflow.sources.schemas import FACT_INVENTORY_SNAPSHOT, NODE
 
@@ -106,7 +106,7 @@ def snapshot_history(
         .agg(*demand_moments())
     )
     so_far = node_history("count_date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    timeline = stack([periods, counted]).withColumns(
+    timeline = with_node_hash(stack([periods, counted])).withColumns(
         {name: F.sum(name).over(so_far) for name in DEMAND_MOMENTS}
     )
     planned = (

@@ -1,7 +1,7 @@
 """Batch jobs that keep a stored table current instead of reloading it."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime, time, timedelta
 from functools import partial
 from itertools import pairwise
 
@@ -33,22 +33,28 @@ def demand_incremental_merge(
     """Merge the demand feed into ``live_demand`` in batches by arrival, and report on each.
 
     A batch rewrites only the months that it has rows for, and quarantines its faulty rows in
-    ``rejected_arrivals``. Finished batches are recorded, so a rerun resumes after the last one.
+    ``rejected_arrivals``. A rerun resumes after the last finished batch, and adds batches for
+    the rows received since.
     """
     star, output = Star(spark, data_dir), TableFolder.for_output(spark, output_dir)
     live = LiveDemand(star, output)
     progress = Journal(spark, output.location("_merge_log"))
-    for number, (start, end) in enumerate(pairwise([None, *sorted(boundaries), None]), start=1):
-        finished = progress.state.get("batches", [])
-        if number <= len(finished):
+    state = {"spans": [], "batches": [], "months": {}} | progress.state
+    # A batch's span is recorded before it runs, so it takes the same rows if it has to run again.
+    state["spans"] = state["spans"] + _new_spans(star.feed, state["spans"], boundaries)
+    progress.commit(state)
+
+    for number, (start, end) in enumerate(state["spans"], start=1):
+        if number <= len(state["batches"]):
             continue
-        rows = _received_between(star.feed, start, end)
+        rows = star.feed.where(
+            f"received_at >= TIMESTAMP_NTZ '{start}' AND received_at < TIMESTAMP_NTZ '{end}'"
+        )
         rejected = live.merge(number, rows)
         read, refused, changes = run_together(
             spark, rows.count, rejected.count, partial(_monthly_changes, live, number)
         )
-        sizes = {str(change.month): [change.rows, change.units] for change in changes}
-        months = progress.state.get("months", {}) | sizes
+        months = state["months"] | {str(m.month): [m.rows, m.units] for m in changes}
         entry = {
             "batch_no": number,
             "rows_read": read,
@@ -58,8 +64,9 @@ def demand_incremental_merge(
             "table_rows": sum(count for count, _ in months.values()),
             "table_units": sum(units for _, units in months.values()),
         }
-        progress.commit({"batches": [*finished, entry], "months": months})
-    return records_frame(spark, progress.state["batches"], MERGE_LOG_SCHEMA)
+        state = state | {"batches": [*state["batches"], entry], "months": months}
+        progress.commit(state)
+    return records_frame(spark, state["batches"], MERGE_LOG_SCHEMA)
 
 
 def po_updates_merge(
@@ -75,12 +82,19 @@ def po_updates_merge(
     return orders.live_orders(book.read())
 
 
-def _received_between(feed: DataFrame, start: date | None, end: date | None) -> DataFrame:
-    if start:
-        feed = feed.where(F.col("received_at") >= F.lit(start).cast("timestamp_ntz"))
-    if end:
-        feed = feed.where(F.col("received_at") < F.lit(end).cast("timestamp_ntz"))
-    return feed
+def _new_spans(feed: DataFrame, planned: list[list[str]], boundaries: Sequence[date]) -> list:
+    """Spans of ``received_at`` from the end of the ``planned`` ones up to the feed's last row.
+
+    The first run has a span on each side of every boundary, even one that can hold no row.
+    """
+    start = datetime.fromisoformat(planned[-1][1]) if planned else datetime.min
+    newest = feed.agg(F.max("received_at")).first()[0]
+    end = max(start, newest + timedelta.resolution) if newest else start
+    cuts = [min(datetime.combine(day, time.min), end) for day in sorted(boundaries)]
+    edges = [start, *cuts, end]
+    if planned:
+        edges = sorted({edge for edge in edges if edge >= start})
+    return [[low.isoformat(), high.isoformat()] for low, high in pairwise(edges)]
 
 
 def _monthly_changes(live: LiveDemand, batch: int) -> list[Row]:

@@ -72,10 +72,16 @@ def constraint_audit(spark: SparkSession, data_dir: Folders, *, strict: bool = F
     return _checked(audits.constraint_audit(tables, RAW_TABLE_RULES), "constraint audit", strict)
 
 
+def demand_reject_summary(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """Count the feed rows that a load refuses, by month of arrival and reason."""
+    star = Star(spark, data_dir)
+    return audits.reject_summary(demand.rejected_rows(star.feed, *star.demand_masters))
+
+
 def demand_gap_fill(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Make every node's series gap-free by adding its missing days with 0 units."""
     star = Star(spark, data_dir)
-    return demand.fill_gaps(star.demand, star.calendar, star.demand_dates)
+    return demand.fill_gaps(star.demand, star.calendar, star.first_day, star.last_day)
 
 
 def dataset_summary(spark: SparkSession, data_dir: Folders) -> DataFrame:

@@ -8,7 +8,7 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotflow.defaults import BUSINESS_DATE, SERVICE_LEVEL
+from depotflow.defaults import BUSINESS_DATE, HOLDOUT_DAYS, SERVICE_LEVEL
 from depotflow.operators import backtest, boards, demand, orders, scenarios, segmentation, snapshot
 from depotflow.operators.forecasting import accuracy, baselines, features, windows
 from depotflow.operators.replenishment import replenishment_plan
@@ -120,22 +120,28 @@ class Star:
     def derive_demand(self) -> DataFrame:
         return demand.demand_fact(self.feed, *self.demand_masters)
 
-    @cached_property
-    def demand_dates(self) -> list[date]:
-        """The dates that have demand rows, in order."""
+    def demand_dates(self, count: int, *, latest: bool = True) -> list[date]:
+        """The last, or first, ``count`` dates of the demand fact, from that end inwards."""
+        possible = self._reported_dates[::-1] if latest else self._reported_dates
         if self._demand_is_stored:
-            return demand.demand_dates(self.demand)
-        return demand.accepted_dates(self._candidate_rows, self.products)
+            return possible[:count]
+        accepted = self._candidate_rows.join(self.products, "sku_id", "left_semi")
+        return demand.dates_with_rows(accepted, possible, count)
 
-    @property
+    @cached_property
+    def first_day(self) -> date:
+        """The earliest date with demand. Like the two below, it is ``as_of`` without any."""
+        return min(self.demand_dates(1, latest=False), default=self.as_of)
+
+    @cached_property
     def last_day(self) -> date:
-        """The latest date with demand rows."""
-        return max(self.demand_dates, default=self.as_of)
+        """The latest date with demand."""
+        return max(self.demand_dates(1), default=self.as_of)
 
-    @property
+    @cached_property
     def cutoff(self) -> date:
         """The first day of the forecast holdout and of the policy backtest."""
-        return windows.holdout_cutoff(self.demand_dates)
+        return min(self.demand_dates(HOLDOUT_DAYS), default=self.as_of)
 
     @cached_property
     def node_totals(self) -> DataFrame:
@@ -224,6 +230,14 @@ class Star:
         """Each node's plan under each stress scenario."""
         return scenarios.scenario_nodes(self.stock, self.products, self.warehouses)
 
+    @cached_property
+    def _reported_dates(self) -> list[date]:
+        """Dates that may have demand, from a scan of the date column alone."""
+        if self._demand_is_stored:
+            return demand.demand_dates(self.demand)
+        known = self.calendar.selectExpr("date_id AS demand_date")
+        return demand.demand_dates(self.feed.join(known, "demand_date", "left_semi"))
+
     @property
     def _candidate_rows(self) -> DataFrame:
         return demand.candidate_rows(self.feed, self.warehouses, self.calendar)

@@ -34,6 +34,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def discard_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that this run has just made removed when the application ends."""
+    system, location = _resolve(spark, path)
+    system.deleteOnExit(location)
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Load one JSON document."""
     system, location = _resolve(spark, path)

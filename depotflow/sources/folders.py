@@ -95,6 +95,11 @@ class TableFolder:
             path = self.location(f"{table.name}[.]{extension}")
         return reader.load(path)
 
+    def row_count(self, name: str) -> DataFrame:
+        """The ``row_count`` of a Parquet table, which may have no files, as a single row."""
+        rows = self.spark.read.schema(StructType()).parquet(self.location(f"{name}.parquet"))
+        return rows.agg(F.count("*").alias("row_count"))
+
     def write(self, name: str, rows: DataFrame, *, by_month_of: str | None = None) -> DataFrame:
         """Replace a Parquet table, and return the rows as stored."""
         path = self.location(f"{name}.parquet")

@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depotflow.sources.files import child
+from depotflow.sources.files import child, discard_at_exit
 
 _setup_lock = threading.Lock()
 
@@ -42,7 +42,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
-    """Compute a fact-sized result once. As Parquet it is compact, and readers can prune it."""
+    """Compute a fact-sized result once, and keep it until the application ends.
+
+    As Parquet it is smaller than a checkpoint, and readers can skip its rows and columns.
+    """
     path = new_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, mode="errorifexists")
+    discard_at_exit(rows.sparkSession, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

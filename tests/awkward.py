@@ -10,6 +10,13 @@ from depotflow.sources import schemas
 AWKWARD_NAMES = ['12" box, "new"', " padded ", "two\nlines", "back\\slash", "crème", "", "a\r\nb"]
 CALENDAR_HOLES = {9, 40}
 HISTORY_DAYS = 100
+MASTERS = (
+    schemas.RETAIL_CALENDAR,
+    schemas.WAREHOUSE_MASTER,
+    schemas.SUPPLIER_MASTER,
+    schemas.PRODUCT_MASTER,
+    schemas.DASHBOARD_VIEWS,
+)
 WAREHOUSES = ["W1", "w1", "All"]
 
 

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
-from tests.awkward import awkward_tables
+from tests.awkward import MASTERS, awkward_tables
 from tests.support import write_tables
 
 # Every example is a Spark job, so each example holds many rows and there are few of them.
@@ -53,6 +53,13 @@ def awkward_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    """The awkward masters, before anything has been sold, ordered or counted."""
+    tables = {table: rows if table in MASTERS else [] for table, rows in awkward_tables().items()}
+    return write_tables(tmp_path_factory.mktemp("empty"), tables)
+
+
 @pytest.fixture
 def configure(spark):
     """Set Spark options until the test ends."""

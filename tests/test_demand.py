@@ -62,12 +62,12 @@ def test_each_refused_row_gets_its_reason(masters):
     }
 
 
-def test_one_known_sku_among_many_unknown_ones_makes_a_demand_date(masters):
-    products, warehouses, calendar = masters
-    strangers = [(n, day(n % 2), f"X{n}", "W", 1, 1) for n in range(600)]
-    rows = feed(*strangers, (700, day(1), "A", "W", 1, 1), (701, day(2), "A", "W", 1, 1))
-    candidates = demand.candidate_rows(rows, warehouses, calendar)
-    assert demand.accepted_dates(candidates, products) == [day(1), day(2)]
+def test_the_search_for_dates_goes_on_past_empty_ones():
+    rows = frame("demand_date date", [(day(n),) for n in (0, 2, 3, 30)])
+    possible = [day(n) for n in range(40)]
+    assert demand.dates_with_rows(rows, possible[::-1], 3) == [day(30), day(3), day(2)]
+    assert demand.dates_with_rows(rows, possible, 1) == [day(0)]
+    assert len(demand.dates_with_rows(rows, possible, 28)) == 4
 
 
 def test_gaps_are_filled_before_between_and_after_but_only_on_calendar_days(masters):
@@ -75,7 +75,7 @@ def test_gaps_are_filled_before_between_and_after_but_only_on_calendar_days(mast
         "demand_date date, sku_id string, warehouse_id string, demand_units bigint",
         [(day(1), "A", "W", 0), (day(3), "A", "W", 7)],
     )
-    filled = demand.fill_gaps(rows, masters[2], [day(0), day(5)])
+    filled = demand.fill_gaps(rows, masters[2], day(0), day(5))
     assert_same_rows(
         filled.select("demand_date", "demand_units", "is_filled").collect(),
         [(day(0), 0, 1), (day(1), 0, 0), (day(2), 0, 1), (day(3), 7, 0), (day(5), 0, 1)],
@@ -91,12 +91,11 @@ def test_export_cells_are_priced_by_week_or_quarantined(masters):
         [("id", item, "D", "C", store, "X", 1, None, 3, -4) for item, store in rows],
     )
     prices = frame(schemas.WEEKLY_PRICES, [("S", "I", 0, 1.25)] * 2 + [("T", "I", 1, 9)])
-    series = store_export.export_series(sales, days)
 
-    fact = store_export.export_demand_fact(series, prices, products, warehouses, calendar, days)
+    fact = store_export.export_demand_fact(sales, prices, products, warehouses, calendar, days)
     assert pairs(fact, "demand_date", "revenue") == {day(0): Decimal("1.25"), day(2): 6}
     assert_same_rows(
-        store_export.rejected_cells(series, products, warehouses, days).collect(),
+        store_export.rejected_cells(sales, products, warehouses, days).collect(),
         [
             ("I", "S", "d_2", None, "missing_units"),
             ("I", "S", "d_4", -4, "negative_units"),

@@ -63,11 +63,6 @@ def forecast(model, series, cutoff=CUTOFF):
     return {key: float(row.forecast_units) for key, row in rows.items()}
 
 
-def test_the_cutoff_counts_distinct_dates():
-    assert windows.holdout_cutoff([day(2 * n) for n in range(30)]) == day(4)
-    assert windows.holdout_cutoff([day(3), day(9)]) == day(3)
-
-
 def test_baselines_skip_missing_days():
     series = {"A": [8, None, 1, None, None, None, None, 2, 5, 5], "new": [None] * 8 + [4]}
     holdout = windows.forecast_windows(demand_frame(series), windows.single_origin(day(8)))

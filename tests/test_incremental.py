@@ -8,13 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from depotflow import statements
 from depotflow.plans import inventory, merging
 from depotflow.sources import schemas
 from depotflow.sources.files import Journal
 from depotflow.streaming import demand_feed, order_changes, stock_counts
 from depotflow.streaming.runner import Pace
 from tests.awkward import days_ago
-from tests.support import assert_matches_statement, assert_same_rows, write_tables
+from tests.support import assert_matches_statement, assert_same_rows, run_sql, write_tables
 
 # Each stream, and the table whose files it reads.
 STREAMS = {
@@ -66,7 +67,8 @@ def test_the_demand_merge_resumes_inside_a_batch(spark, awkward_dir, tmp_path):
     def run():
         return merging.demand_incremental_merge(spark, awkward_dir, str(tmp_path))
 
-    with stopped_after_commits(3):
+    # The plan, the first batch's table and log, and then the second batch's table.
+    with stopped_after_commits(4):
         run()
     log = run()
     assert_matches_statement(log, "demand_incremental_merge", awkward_dir)
@@ -75,6 +77,20 @@ def test_the_demand_merge_resumes_inside_a_batch(spark, awkward_dir, tmp_path):
     assert rejected.count() == sum(row.rows_rejected for row in log.collect())
 
 
+def test_a_later_demand_merge_takes_what_has_arrived_since(spark, awkward_dir, tmp_path):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "out")
+    rows = pq.read_table(Path(awkward_dir) / "daily_demand.parquet").to_pylist()
+    for is_late in (False, True):
+        part = [row for row in rows if (row["received_at"].date() > days_ago(5)) == is_late]
+        write_tables(inbox, {schemas.DAILY_DEMAND: part}, part=f"late-{is_late}")
+        log = merging.demand_incremental_merge(spark, [inbox, awkward_dir], output, boundaries=[])
+
+    first, second = log.collect()
+    assert first.rows_read + second.rows_read == len(rows)
+    totals = f"SELECT count(*), sum(demand_units) FROM ({statements.load('latest_demand')})"
+    assert [second[-2:]] == run_sql(awkward_dir, totals).fetchall()
+
+
 def test_applying_order_updates_twice_changes_nothing(spark, awkward_dir, tmp_path):
     merging.po_updates_merge(spark, awkward_dir, str(tmp_path))
     again = merging.po_updates_merge(spark, awkward_dir, str(tmp_path))

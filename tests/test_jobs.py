@@ -171,3 +171,8 @@ def test_a_full_run_stops_at_a_failed_stage_and_resumes_there(spark, sample_dir,
 
     one_stage = full_run.end_to_end_run(spark, inputs, output, stage=6)
     assert max(row.stage for row in one_stage.collect()) == 6
+
+
+def test_a_full_run_without_any_facts_writes_empty_tables(spark, empty_dir):
+    counts = pairs(full_run.end_to_end_run(spark, empty_dir), "table_name", "row_count")
+    assert {table for table, rows in counts.items() if rows} == {"sku_profile", "export_manifest"}
