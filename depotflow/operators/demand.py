@@ -89,14 +89,10 @@ def demand_fact(
     shuffle. Keys are checked afterwards, by the joins. If the one to the products shuffles, later
     work per SKU or per node reuses its partitioning.
     """
-    latest = (
-        feed.where("demand_units >= 0")
-        .groupBy(DEMAND_KEY)
-        .agg(*_of_latest_row("demand_units", "sell_price"))
-        .join(warehouses.select("warehouse_id"), "warehouse_id")
-    )
+    latest = _winners(feed.where("demand_units >= 0"), "demand_units", "sell_price")
+    placed = latest.join(warehouses.select("warehouse_id"), "warehouse_id")
     days = calendar_dim(calendar).withColumnRenamed("date_id", "demand_date")
-    return _priced(latest, products).join(days, "demand_date").select(FACT_DAILY_DEMAND.columns)
+    return _priced(placed, products).join(days, "demand_date").select(FACT_DAILY_DEMAND.columns)
 
 
 def merge_demand(stored: DataFrame, candidates: DataFrame, products: DataFrame) -> DataFrame:
@@ -104,17 +100,12 @@ def merge_demand(stored: DataFrame, candidates: DataFrame, products: DataFrame)
 
     ``previous_id`` is the id that a key had before this merge, and null for a new key.
     """
+    # Copies are dropped before the join, which would send all of them to one task.
+    arriving = _priced(_winners(candidates, "demand_units", "sell_price"), products)
     before = stored.withColumn("previous_id", F.col("demand_id"))
-    arriving = _priced(candidates, products).select(stored.drop("previous_id").columns)
-    return (
-        before.unionByName(arriving, allowMissingColumns=True)
-        .groupBy(DEMAND_KEY)
-        .agg(
-            F.max("demand_id").alias("demand_id"),
-            *_of_latest_row("demand_units", "sell_price", "revenue", "gross_profit"),
-            F.max("previous_id").alias("previous_id"),
-        )
-    )
+    both = before.unionByName(arriving, allowMissingColumns=True)
+    values = ("demand_units", "sell_price", "revenue", "gross_profit")
+    return _winners(both, *values, also=[F.max("previous_id").alias("previous_id")])
 
 
 def demand_dates(demand: DataFrame) -> list[date]:
@@ -187,8 +178,10 @@ def fill_gaps(demand: DataFrame, calendar: DataFrame, first: date, last: date) -
     )
 
 
-def _of_latest_row(*values: str) -> list[Column]:
-    return [F.max_by(value, "demand_id").alias(value) for value in values]
+def _winners(rows: DataFrame, *values: str, also: Sequence[Column] = ()) -> DataFrame:
+    """The highest ``demand_id`` of each date and node, with the ``values`` of that row."""
+    latest = (F.max_by(value, "demand_id").alias(value) for value in values)
+    return rows.groupBy(DEMAND_KEY).agg(F.max("demand_id").alias("demand_id"), *latest, *also)
 
 
 def _priced(rows: DataFrame, products: DataFrame) -> DataFrame:
