@@ -1,17 +1,38 @@
 """Forecasts that need no fitting, against which learned models are judged."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotflow.functions.rounding import rounded_ratio
 from depotflow.functions.series import array_sum, last_items
-from depotflow.operators.forecasting.windows import window_days
+from depotflow.operators.demand import node_series
+from depotflow.operators.forecasting.windows import forecast_windows, single_origin, window_days
 from depotflow.sources.schemas import NODE
+from depotflow.sources.scratch import stage
 
 BASELINE_MODELS = ("naive", "seasonal_naive", "trailing_mean")
 WEEK, TRAILING_ROWS = 7, 14
 
 
+def holdout_forecasts(demand: DataFrame, cutoff: date) -> DataFrame:
+    """``baseline_forecasts`` of the rows from ``cutoff`` on.
+
+    A node that reported on each of the 14 days before the cutoff needs nothing older, so most of
+    the history never has to be sorted into series.
+    """
+    day = F.col("demand_date")
+    is_recent = day >= F.date_sub(F.lit(cutoff), TRAILING_ROWS)
+    recent = demand.where(is_recent)
+    counts = recent.groupBy(NODE).agg(F.count_if(day < F.lit(cutoff)).alias("known"))
+    # Once its size is known, Spark can apply this list of nodes as early as the scan.
+    with_gaps = stage(counts.where(F.col("known") < TRAILING_ROWS).select(NODE), "nodes-with-gaps")
+    older = demand.where(~is_recent).join(with_gaps, NODE, "left_semi")
+    series = node_series(recent.unionByName(older))
+    return baseline_forecasts(forecast_windows(series, single_origin(cutoff)))
+
+
 def baseline_forecasts(windows: DataFrame) -> DataFrame:
     """Three forecasts, to three places, for every day of ``forecast_windows``.
 

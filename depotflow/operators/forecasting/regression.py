@@ -52,9 +52,9 @@ class DemandModel:
         return F.when(F.col("quarter_level") > 0, expected).otherwise(0.0)
 
 
-def examples(demand: DataFrame, calendar: DataFrame, origin_of: OriginRule) -> DataFrame:
-    """Every forecastable demand row, with what was known about its node on its origin date."""
-    states = stage(_origin_states(forecast_windows(demand, origin_of)), "origin-states")
+def examples(series: DataFrame, calendar: DataFrame, origin_of: OriginRule) -> DataFrame:
+    """Every forecastable day of ``node_series``, with what was known on its origin date."""
+    states = stage(_origin_states(forecast_windows(series, origin_of)), "origin-states")
     return _with_inputs(states, calendar)
 
 
@@ -97,7 +97,7 @@ def trial(rows: DataFrame, challenger: DemandModel, incumbent: DemandModel) -> D
 def holdout_forecasts(demand: DataFrame, calendar: DataFrame, cutoff: date) -> DataFrame:
     """Train before ``cutoff`` and forecast all later rows without seeing any of their units."""
     earlier = rolling_origins(cutoff - timedelta(days=1))
-    rows = examples(demand, calendar, lambda day: F.least(earlier(day), F.lit(cutoff)))
+    rows = examples(node_series(demand), calendar, lambda day: F.least(earlier(day), F.lit(cutoff)))
     in_holdout = F.col("origin_date") == F.lit(cutoff)
     model = fit(rows.where(~in_holdout))
     return rows.where(in_holdout).select(
@@ -111,17 +111,16 @@ def holdout_forecasts(demand: DataFrame, calendar: DataFrame, cutoff: date) -> D
 
 def outlook(
     model: DemandModel,
-    demand: DataFrame,
+    series: DataFrame,
     calendar: DataFrame,
     last_day: date,
     horizons: Sequence[int] = HORIZONS,
 ) -> DataFrame:
-    """Each active node's expected total over each horizon after ``last_day``."""
+    """Each active node's expected total over each horizon, from series up to ``last_day``."""
     active_since = F.lit(last_day - timedelta(days=ACTIVE_DAYS - 1))
     tomorrow = F.lit(last_day + timedelta(days=1))
     latest_dates = last_items(F.col("dates"), ACTIVE_DAYS)
     recent_rows = F.size(F.filter(latest_dates, lambda day: day >= active_since))
-    series = node_series(demand.where(F.col("demand_date") <= F.lit(last_day)))
     windows = series.where(F.element_at("dates", -1) >= active_since).select(
         *NODE,
         array_sum(F.slice("units", -recent_rows, recent_rows)).alias("recent_units"),

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotflow.defaults import HOLDOUT_DAYS
-from depotflow.operators.demand import node_series
 from depotflow.sources.schemas import NODE
 
 FORECAST_COLUMNS = ["forecast_date", *NODE, "actual_units", "forecast_units"]
@@ -37,13 +36,13 @@ def quarterly_origins(days: int = HOLDOUT_DAYS) -> OriginRule:
     return origin
 
 
-def forecast_windows(demand: DataFrame, origin_of: OriginRule) -> DataFrame:
-    """One row per node and ``origin_date`` with rows both before and in that window.
+def forecast_windows(series: DataFrame, origin_of: OriginRule) -> DataFrame:
+    """Cut each ``node_series`` at every ``origin_date`` with rows before it and in its window.
 
     ``past_dates`` and ``past_units`` hold everything before the origin; ``dates`` and ``actuals``
     hold the window. Keeping them apart is what stops a model from seeing its answers.
     """
-    series = node_series(demand).withColumn("origins", F.transform("dates", origin_of))
+    series = series.withColumn("origins", F.transform("dates", origin_of))
     origin = F.col("origin_date")
     windows = series.withColumn("origin_date", F.explode(F.array_distinct("origins"))).withColumns(
         {

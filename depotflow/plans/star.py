@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from depotflow.defaults import BUSINESS_DATE, HOLDOUT_DAYS, SERVICE_LEVEL
 from depotflow.operators import backtest, boards, demand, orders, scenarios, segmentation, snapshot
-from depotflow.operators.forecasting import accuracy, baselines, features, windows
+from depotflow.operators.forecasting import accuracy, baselines, features
 from depotflow.operators.replenishment import replenishment_plan
 from depotflow.operators.slicing import Dimensions
 from depotflow.operators.suppliers import lead_time_stats
@@ -148,6 +148,11 @@ class Star:
         """Each node's demand over all its history."""
         return demand.node_totals(self.demand)
 
+    @property
+    def series(self) -> DataFrame:
+        """Each node's demand as arrays."""
+        return demand.node_series(self.demand)
+
     @cached_property
     def sku_classes(self) -> DataFrame:
         """Each selling SKU's ABC and XYZ class."""
@@ -197,8 +202,8 @@ class Star:
         return self._fact(schemas.FACT_DEMAND_FORECASTS, self.derive_forecasts)
 
     def derive_forecasts(self) -> DataFrame:
-        holdout = windows.forecast_windows(self.demand, windows.single_origin(self.cutoff))
-        return accuracy.forecast_fact(baselines.baseline_forecasts(holdout), self.cutoff)
+        forecasts = baselines.holdout_forecasts(self.demand, self.cutoff)
+        return accuracy.forecast_fact(forecasts, self.cutoff)
 
     def derive_features(self) -> DataFrame:
         nodes = self.demand if self._demand_is_stored else self._candidate_rows

@@ -15,7 +15,6 @@ from depotflow.operators.forecasting import (
     features,
     holt_winters,
     regression,
-    windows,
 )
 from depotflow.plans import forecasting
 from depotflow.plans.star import Star
@@ -46,8 +45,7 @@ def with_trees(demand, cutoff):
 
 
 def seasonal_naive(demand, cutoff):
-    holdout = windows.forecast_windows(demand, windows.single_origin(cutoff))
-    return baselines.baseline_forecasts(holdout).where("model_name = 'seasonal_naive'")
+    return baselines.holdout_forecasts(demand, cutoff).where("model_name = 'seasonal_naive'")
 
 
 MODELS = {
@@ -65,8 +63,7 @@ def forecast(model, series, cutoff=CUTOFF):
 
 def test_baselines_skip_missing_days():
     series = {"A": [8, None, 1, None, None, None, None, 2, 5, 5], "new": [None] * 8 + [4]}
-    holdout = windows.forecast_windows(demand_frame(series), windows.single_origin(day(8)))
-    fact = accuracy.forecast_fact(baselines.baseline_forecasts(holdout), day(8))
+    fact = accuracy.forecast_fact(baselines.holdout_forecasts(demand_frame(series), day(8)), day(8))
     mean = Decimal("3.667")
     assert_same_rows(
         fact.select("forecast_date", "model_name", "forecast_units", "squared_error").collect(),
@@ -185,7 +182,7 @@ def test_the_outlook_is_plausible_and_follows_from_the_saved_model(spark, sample
     star = Star(spark, sample_dir)
     saved = json.loads((tmp_path / "demand_models" / f"{star.last_day}.json").read_text())
     model = regression.DemandModel(**saved)
-    again = regression.outlook(model, star.demand, star.calendar, star.last_day)
+    again = regression.outlook(model, star.series, star.calendar, star.last_day)
     assert_same_rows(again.collect(), rows)
 
 
