@@ -17,6 +17,7 @@ from depotflow.plans import (
     inventory,
     loading,
     merging,
+    outlook,
     policies,
     profiling,
     publishing,
@@ -39,6 +40,7 @@ _MODULES = (
     profiling,
     sourcing,
     forecasting,
+    outlook,
     inventory,
     stock_reports,
     policies,
@@ -49,7 +51,6 @@ _MODULES = (
     stock_counts,
     order_changes,
 )
-# Every public function of those modules takes a session and a data folder.
 COMMANDS: dict[str, Callable[..., DataFrame]] = {
     name: function
     for module in _MODULES
@@ -57,6 +58,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     if inspect.isfunction(function)
     and function.__module__ == module.__name__
     and not name.startswith("_")
+    and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
 }
 
 
@@ -110,10 +112,11 @@ _OPTIONS = {
     "days": {"type": _day_range, "metavar": "FIRST-LAST", "help": "export day columns to load"},
     "seed": {"type": int, "help": "seed of the random draws"},
     "model": {"help": "name of a model in the forecast fact"},
+    "promoted": {"action": "store_true", "help": "use the model that retraining last promoted"},
     "cycle_days": {"type": int, "help": "length of the review cycle"},
     "dates": {"type": date.fromisoformat, "nargs": "+", "help": "redo only these count dates"},
     "boundaries": {"type": date.fromisoformat, "nargs": "+", "help": "dates between the batches"},
-    "stage": {"type": int, "choices": full_run.STAGES, "help": "run this stage alone"},
+    "stage": {"type": int, "choices": full_run.STAGE_NUMBERS, "help": "run this stage alone"},
     "restart": {"action": "store_true", "help": "redo the stages that an earlier run finished"},
     "measures": {"nargs": "+", "metavar": "NAME", "help": "measures to evaluate (default: all)"},
     "by": {"nargs": "*", "metavar": "COLUMN", "help": "attributes to group by"},

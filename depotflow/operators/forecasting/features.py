@@ -36,9 +36,9 @@ def feature_table(
     """
     items = products.select("sku_id", "category", "base_sell_price")
     present = (demand if nodes is None else nodes).select(NODE).distinct().join(items, "sku_id")
-    # The join and the windows both go by node, so they share one shuffle of the daily rows.
-    rows = demand.join(with_codes(present, CODES), NODE)
-    described = with_history_features(rows).withColumns(calendar_price_features())
+    # The windows and the join both go by node, so they share one shuffle of the daily rows.
+    rows = with_history_features(demand.repartition(*NODE)).join(with_codes(present, CODES), NODE)
+    described = rows.withColumns(calendar_price_features())
     return described.select(*DEMAND_KEY, "demand_units", *FEATURES)
 
 

@@ -30,7 +30,7 @@ def demand_measures(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Give sales, margin and each model's errors per warehouse and category, with totals."""
     star = Star(spark, data_dir)
     models = BASELINE_MODELS
-    if star.has(schemas.FACT_DEMAND_FORECASTS):
+    if star.is_stored("forecasts"):
         stored = star.forecasts.select("model_name").distinct().collect()
         models = [row.model_name for row in stored] or models
     return dashboard.demand_page(star.demand, star.forecasts, star.products, models)

@@ -66,7 +66,7 @@ def demand_continuity_audit(
 
 
 def constraint_audit(spark: SparkSession, data_dir: Folders, *, strict: bool = False) -> DataFrame:
-    """Count the raw rows that break each key, reference and not-null rule of the star schema."""
+    """Count the raw rows that break each unique, foreign-key and not-null rule."""
     star = Star(spark, data_dir)
     tables = {table.name: star.read(table) for table in RAW_TABLES}
     return _checked(audits.constraint_audit(tables, RAW_TABLE_RULES), "constraint audit", strict)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from depotflow.operators.forecasting import accuracy, baselines, features
 from depotflow.operators.replenishment import replenishment_plan
 from depotflow.operators.slicing import Dimensions
 from depotflow.operators.suppliers import lead_time_stats
+from depotflow.session import run_together
 from depotflow.sources import schemas, scratch
 from depotflow.sources.folders import MissingTable, TableFolder
 from depotflow.sources.schemas import Table
@@ -21,6 +22,21 @@ from depotflow.sources.schemas import Table
 # One data folder, or several that are searched in order.
 Folders = str | PathLike | Sequence[str | PathLike]
 
+# The facts that jobs store, by their attribute of ``Star``.
+FACTS = {
+    "demand": schemas.FACT_DAILY_DEMAND,
+    "orders": schemas.FACT_PURCHASE_ORDERS,
+    "snapshot": schemas.FACT_INVENTORY_SNAPSHOT,
+    "forecasts": schemas.FACT_DEMAND_FORECASTS,
+    "ledger": schemas.FACT_INVENTORY_SIMULATION,
+    "scenarios": schemas.SCENARIO_RESULTS,
+}
+
+
+def folder_paths(data_dir: Folders) -> list[str]:
+    """The folders as a list, however they were given."""
+    return [str(data_dir)] if isinstance(data_dir, str | PathLike) else list(map(str, data_dir))
+
 
 class Star:
     """Dimensions and facts by name, built on first use.
@@ -37,13 +53,11 @@ class Star:
         as_of: date = BUSINESS_DATE,
         service_level: float = SERVICE_LEVEL,
     ):
-        paths = [data_dir] if isinstance(data_dir, str | PathLike) else data_dir
         self.spark = spark
-        self.folders = [TableFolder(spark, path) for path in paths]
+        self.folders = [TableFolder(spark, path) for path in folder_paths(data_dir)]
         self.as_of = as_of
         self.service_level = service_level
-        self._demand_is_stored = self.has(schemas.FACT_DAILY_DEMAND)
-        self._totals_are_shared = False
+        self._shared: set[str] = set()
 
     def folder_of(self, table: Table) -> TableFolder:
         """The first folder that holds ``table``."""
@@ -65,17 +79,14 @@ class Star:
         self.folder_of(table).check_columns(table)
         return self.read(table)
 
-    def share_demand(self) -> None:
-        """Compute a derived demand fact once now, for work that reads it in several actions."""
-        if not self._demand_is_stored:
-            self.demand = scratch.stage(self.demand, "demand")
-            self._demand_is_stored = True
+    def is_stored(self, name: str) -> bool:
+        """Whether the table in the attribute ``name`` is read from files rather than derived."""
+        return name in self._shared or (name in FACTS and self.has(FACTS[name]))
 
-    def share_node_totals(self) -> None:
-        """Compute ``node_totals`` once now, for work that both classes SKUs and plans nodes."""
-        if not self._totals_are_shared:
-            self.node_totals = scratch.checkpoint(self.node_totals)
-            self._totals_are_shared = True
+    def share(self, *names: str) -> None:
+        """Compute derived tables once now, side by side, for work that reads them many times."""
+        derived = [name for name in names if not self.is_stored(name)]
+        run_together(self.spark, *(partial(self._share, name) for name in derived))
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -123,7 +134,7 @@ class Star:
     def demand_dates(self, count: int, *, latest: bool = True) -> list[date]:
         """The last, or first, ``count`` dates of the demand fact, from that end inwards."""
         possible = self._reported_dates[::-1] if latest else self._reported_dates
-        if self._demand_is_stored:
+        if self.is_stored("demand"):
             return possible[:count]
         accepted = self._candidate_rows.join(self.products, "sku_id", "left_semi")
         return demand.dates_with_rows(accepted, possible, count)
@@ -171,7 +182,7 @@ class Star:
         """Each supplier's measured lead times."""
         return lead_time_stats(self.orders, self.suppliers)
 
-    @cached_property
+    @property
     def plan(self) -> DataFrame:
         """Each node's replenishment parameters."""
         return replenishment_plan(self.node_totals, *self.masters, self.service_level)
@@ -189,7 +200,7 @@ class Star:
         return self.derive_snapshot() if stored is None else stored
 
     def derive_snapshot(self) -> DataFrame:
-        self.share_node_totals()
+        self.share("node_totals")
         return snapshot.inventory_snapshot(self._derive_stock(), self.sku_classes)
 
     def described(self, stock: DataFrame) -> DataFrame:
@@ -206,7 +217,7 @@ class Star:
         return accuracy.forecast_fact(forecasts, self.cutoff)
 
     def derive_features(self) -> DataFrame:
-        nodes = self.demand if self._demand_is_stored else self._candidate_rows
+        nodes = self.demand if self.is_stored("demand") else self._candidate_rows
         return features.feature_table(self.demand, self.products, nodes)
 
     @property
@@ -238,7 +249,7 @@ class Star:
     @cached_property
     def _reported_dates(self) -> list[date]:
         """Dates that may have demand, from a scan of the date column alone."""
-        if self._demand_is_stored:
+        if self.is_stored("demand"):
             return demand.demand_dates(self.demand)
         known = self.calendar.selectExpr("date_id AS demand_date")
         return demand.demand_dates(self.feed.join(known, "demand_date", "left_semi"))
@@ -247,6 +258,10 @@ class Star:
     def _candidate_rows(self) -> DataFrame:
         return demand.candidate_rows(self.feed, self.warehouses, self.calendar)
 
+    def _share(self, name: str) -> None:
+        setattr(self, name, scratch.stage(getattr(self, name), name))
+        self._shared.add(name)
+
     def _dimension(self, built: Table, master: Table) -> DataFrame:
         return self.read(built if self.has(built) else master)
 

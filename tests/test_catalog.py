@@ -81,10 +81,13 @@ def test_every_item_of_a_band_is_about_equally_likely():
 
 def test_the_pilot_job_stores_sales_and_short_bands(spark, awkward_dir, tmp_path):
     sample = loading.velocity_sample(spark, awkward_dir, str(tmp_path)).collect()
-    stored = spark.read.parquet(str(tmp_path / "pilot_sales.parquet"))
+    stored = spark.read.parquet(str(tmp_path / "pilot" / "store_sales_wide.parquet"))
     series = keyed(stored.select("item_id", "store_id"), "item_id", "store_id")
     assert {item for item, _ in series} == {row.item_id for row in sample}
     assert {store for _, store in series} <= {"S1", "S2"}
 
+    products = loading.product_catalog_build(spark, [tmp_path / "pilot", awkward_dir])
+    assert keyed(products, "item_id").keys() == {row.item_id for row in sample}
+
     short = spark.read.parquet(str(tmp_path / "short_bands.parquet"))
     assert len(sample) + short.agg(F.sum(F.col("quota") - F.col("band_size"))).first()[0] == 50

@@ -16,8 +16,9 @@ from depotflow.operators.forecasting import (
     holt_winters,
     regression,
 )
-from depotflow.plans import forecasting
+from depotflow.plans import forecasting, outlook
 from depotflow.plans.star import Star
+from depotflow.sources.folders import TableFolder
 from tests.support import assert_same_rows, day, demand_frame, frame, keyed
 
 WEEK = [2, 1, 0, 3, 6, 12, 9]
@@ -171,7 +172,7 @@ def test_learned_models_beat_the_naive_one_on_the_sample(spark, sample_dir, repo
 
 
 def test_the_outlook_is_plausible_and_follows_from_the_saved_model(spark, sample_dir, tmp_path):
-    rows = forecasting.forecast_next_28_days(spark, sample_dir, str(tmp_path)).collect()
+    rows = outlook.forecast_next_28_days(spark, sample_dir, str(tmp_path)).collect()
     totals = {row[:3]: row.forecast_units for row in rows}
     months = [row for row in rows if row.horizon_days == 28]
     assert all(0 <= totals[*r[:2], 7] <= totals[*r[:2], 14] <= r.forecast_units for r in months)
@@ -188,7 +189,7 @@ def test_the_outlook_is_plausible_and_follows_from_the_saved_model(spark, sample
 
 def test_retraining_keeps_the_better_model_and_resumes(spark, sample_dir, tmp_path, monkeypatch):
     def run():
-        history = forecasting.forecast_quarterly_retraining(spark, sample_dir, str(tmp_path))
+        history = outlook.forecast_quarterly_retraining(spark, sample_dir, str(tmp_path))
         return sorted(history.collect())
 
     history, in_use = run(), 0
@@ -199,5 +200,9 @@ def test_retraining_keeps_the_better_model_and_resumes(spark, sample_dir, tmp_pa
         in_use = row.version if row.promoted else in_use
         assert row.version_in_use == in_use
 
-    monkeypatch.setattr(regression, "fit", lambda _: pytest.fail("no quarter is due"))
+    monkeypatch.setattr(regression, "fit", lambda _: pytest.fail("nothing needs training"))
     assert run() == history
+    outlook.forecast_next_28_days(spark, sample_dir, str(tmp_path), promoted=True)
+    (saved,) = (tmp_path / "demand_models").glob("*.json")
+    winner = outlook.ModelVersions(TableFolder(spark, tmp_path)).model(in_use)
+    assert regression.DemandModel(**json.loads(saved.read_text())) == winner
