@@ -14,11 +14,7 @@ from depotflow.functions.inventory import at_cost
 from depotflow.functions.moments import demand_moments
 from depotflow.functions.rounding import MONEY
 from depotflow.operators.calendar import calendar_dim, dates_between
-from depotflow.sources.schemas import DEMAND_KEY, FACT_DAILY_DEMAND, NODE
-
-LIVE_DEMAND_SCHEMA = """demand_date date, sku_id string, warehouse_id string, demand_id bigint,
-    demand_units bigint, sell_price decimal(18,2), revenue decimal(18,2),
-    gross_profit decimal(18,2), previous_id bigint"""
+from depotflow.sources.schemas import DEMAND_KEY, FACT_DAILY_DEMAND, LIVE_DEMAND, NODE
 
 
 def candidate_rows(feed: DataFrame, warehouses: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -68,16 +64,21 @@ def rejected_rows(
 
 
 def with_money(rows: DataFrame) -> DataFrame:
-    """Fall back to ``base_sell_price``, and add ``revenue``, ``cogs`` and ``gross_profit``."""
-    price = F.coalesce("sell_price", "base_sell_price").cast(MONEY)
-    priced = rows.withColumns(
+    """Add ``revenue``, ``cogs`` and ``gross_profit`` to units with a price and a cost."""
+    margin = F.col("sell_price") - F.col("unit_cost")
+    return rows.withColumns(
         {
-            "sell_price": price,
-            "revenue": (F.col("demand_units") * price).cast(MONEY),
+            "revenue": (F.col("demand_units") * F.col("sell_price")).cast(MONEY),
             "cogs": at_cost("demand_units"),
+            "gross_profit": (F.col("demand_units") * margin.cast(MONEY)).cast(MONEY),
         }
     )
-    return priced.withColumn("gross_profit", (F.col("revenue") - F.col("cogs")).cast(MONEY))
+
+
+def dated_fact(priced: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The demand fact from one priced row per date and node; dates must be in the calendar."""
+    days = calendar_dim(calendar).withColumnRenamed("date_id", "demand_date")
+    return with_money(priced.join(days, "demand_date")).select(FACT_DAILY_DEMAND.columns)
 
 
 def demand_fact(
@@ -91,12 +92,11 @@ def demand_fact(
     """
     latest = _winners(feed.where("demand_units >= 0"), "demand_units", "sell_price")
     placed = latest.join(warehouses.select("warehouse_id"), "warehouse_id")
-    days = calendar_dim(calendar).withColumnRenamed("date_id", "demand_date")
-    return _priced(placed, products).join(days, "demand_date").select(FACT_DAILY_DEMAND.columns)
+    return dated_fact(_priced(placed, products), calendar)
 
 
 def merge_demand(stored: DataFrame, candidates: DataFrame, products: DataFrame) -> DataFrame:
-    """Price ``candidate_rows`` and upsert them into ``LIVE_DEMAND_SCHEMA``; the highest id wins.
+    """Price ``candidate_rows`` and upsert them into rows of ``LIVE_DEMAND``; the highest id wins.
 
     ``previous_id`` is the id that a key had before this merge, and null for a new key.
     """
@@ -104,8 +104,9 @@ def merge_demand(stored: DataFrame, candidates: DataFrame, products: DataFrame)
     arriving = _priced(_winners(candidates, "demand_units", "sell_price"), products)
     before = stored.withColumn("previous_id", F.col("demand_id"))
     both = before.unionByName(arriving, allowMissingColumns=True)
-    values = ("demand_units", "sell_price", "revenue", "gross_profit")
-    return _winners(both, *values, also=[F.max("previous_id").alias("previous_id")])
+    previous = F.max("previous_id").alias("previous_id")
+    merged = _winners(both, "demand_units", "sell_price", "unit_cost", also=[previous])
+    return with_money(merged).select(LIVE_DEMAND.columns)
 
 
 def demand_dates(demand: DataFrame) -> list[date]:
@@ -186,4 +187,5 @@ def _winners(rows: DataFrame, *values: str, also: Sequence[Column] = ()) -> Data
 
 def _priced(rows: DataFrame, products: DataFrame) -> DataFrame:
     prices = products.select("sku_id", "base_sell_price", "unit_cost")
-    return with_money(rows.join(prices, "sku_id"))
+    price = F.coalesce("sell_price", "base_sell_price")
+    return rows.join(prices, "sku_id").withColumn("sell_price", price)

@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 from depotflow.functions.inventory import at_cost
 from depotflow.sources.schemas import FACT_PURCHASE_ORDERS, PURCHASE_ORDERS
 
-# An order with the change that last touched it. Cancelled orders stay in the book, so that an
-# older change which arrives later cannot bring them back.
-ORDER_BOOK_SCHEMA = f"""{PURCHASE_ORDERS.ddl}, last_update_id bigint, remarks string,
-    changed_at timestamp_ntz, is_cancelled boolean, is_original boolean"""
-
 
 def with_punctuality(orders: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Compare orders with their supplier's contract, dropping those that cannot be compared.
@@ -64,7 +59,7 @@ def rejected_orders(
 
 
 def open_order_book(orders: DataFrame) -> DataFrame:
-    """An order book in which no order has been changed yet."""
+    """An ``ORDER_BOOK`` in which no order has been changed yet."""
     return orders.select(PURCHASE_ORDERS.columns).withColumns(
         {
             "last_update_id": F.lit(None).cast("bigint"),

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from depotflow.operators import demand, orders
-from depotflow.plans.star import Star
+from depotflow.plans.star import Folders, Star
 from depotflow.session import run_together
 from depotflow.sources import schemas
 from depotflow.sources.folders import TableFolder, month_of
@@ -15,25 +15,22 @@ from depotflow.sources.versioned import VersionedTable, bucket_of
 class LiveDemand:
     """``live_demand``: the latest accepted feed row of every date and node, priced, by month."""
 
-    def __init__(self, star: Star, output: TableFolder):
-        self._masters = star.demand_masters
+    def __init__(self, data_dir: Folders, output: TableFolder):
+        self._data_dir = data_dir
         self._output = output
-        self.table = VersionedTable(
-            star.spark,
-            output.location("live_demand"),
-            demand.LIVE_DEMAND_SCHEMA,
-            month_of("demand_date"),
-        )
+        self.table = output.versioned(schemas.LIVE_DEMAND, month_of("demand_date"))
 
     def merge(self, batch: int, feed: DataFrame) -> DataFrame:
         """Upsert a batch of feed rows, and return those that went to ``rejected_arrivals``.
 
-        Repeating a batch changes neither table.
+        Each batch is checked and priced by the masters as they are when it arrives. Repeating a
+        batch changes neither table.
         """
-        products, warehouses, calendar = self._masters
+        spark = self._output.spark
+        products, warehouses, calendar = Star(spark, self._data_dir).demand_masters
         candidates = demand.candidate_rows(feed, warehouses, calendar)
         upsert = partial(demand.merge_demand, products=products)
-        faulty = demand.rejected_rows(feed, *self._masters)
+        faulty = demand.rejected_rows(feed, products, warehouses, calendar)
         _, rejected = run_together(
             feed.sparkSession,
             partial(self.table.merge, batch, candidates, upsert),
@@ -42,9 +39,9 @@ class LiveDemand:
         return rejected
 
 
-def order_book(star: Star, path: str) -> VersionedTable:
-    """Open the order book at ``path``. Its batch 0 is the ``purchase_orders`` table."""
-    book = VersionedTable(star.spark, path, orders.ORDER_BOOK_SCHEMA, bucket_of("po_id"))
+def order_book(star: Star, output: TableFolder) -> VersionedTable:
+    """Open ``order_book``. Its batch 0 is the ``purchase_orders`` table."""
+    book = output.versioned(schemas.ORDER_BOOK, bucket_of("po_id"))
     if not book.has_applied(0):
         book.replace(0, orders.open_order_book(star.read(schemas.PURCHASE_ORDERS)))
     return book

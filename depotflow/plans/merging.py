@@ -37,7 +37,8 @@ def demand_incremental_merge(
     the rows received since.
     """
     star, output = Star(spark, data_dir), TableFolder.for_output(spark, output_dir)
-    live = LiveDemand(star, output)
+    output.claim("demand_incremental_merge")
+    live = LiveDemand(data_dir, output)
     progress = Journal(spark, output.location("_merge_log"))
     state = {"spans": [], "batches": [], "months": {}} | progress.state
     # A batch's span is recorded before it runs, so it takes the same rows if it has to run again.
@@ -77,7 +78,8 @@ def po_updates_merge(
     The book starts from ``purchase_orders``. Returns the orders that are not cancelled.
     """
     star, output = Star(spark, data_dir), TableFolder.for_output(spark, output_dir)
-    book = order_book(star, output.location("order_book"))
+    output.claim("po_updates_merge")
+    book = order_book(star, output)
     book.merge(book.last_batch + 1, star.read(schemas.PO_UPDATES), orders.apply_order_updates)
     return orders.live_orders(book.read())
 

@@ -81,7 +81,9 @@ class Star:
 
     def is_stored(self, name: str) -> bool:
         """Whether the table in the attribute ``name`` is read from files rather than derived."""
-        return name in self._shared or (name in FACTS and self.has(FACTS[name]))
+        if name in self._shared or (name in FACTS and self.has(FACTS[name])):
+            return True
+        return name == "demand" and self._live_demand is not None
 
     def share(self, *names: str) -> None:
         """Compute derived tables once now, side by side, for work that reads them many times."""
@@ -125,8 +127,10 @@ class Star:
 
     @cached_property
     def demand(self) -> DataFrame:
-        """The daily demand fact."""
-        return self._fact(schemas.FACT_DAILY_DEMAND, self.derive_demand)
+        """The daily demand fact. A ``live_demand`` table stands in where no load has stored it."""
+        if self.has(schemas.FACT_DAILY_DEMAND) or self._live_demand is None:
+            return self._fact(schemas.FACT_DAILY_DEMAND, self.derive_demand)
+        return demand.dated_fact(self._live_demand, self.calendar)
 
     def derive_demand(self) -> DataFrame:
         return demand.demand_fact(self.feed, *self.demand_masters)
@@ -246,6 +250,11 @@ class Star:
         """Each node's plan under each stress scenario."""
         return scenarios.scenario_nodes(self.stock, self.products, self.warehouses)
 
+    @cached_property
+    def _live_demand(self) -> DataFrame | None:
+        tables = (folder.versioned(schemas.LIVE_DEMAND) for folder in self.folders)
+        return next((table.read() for table in tables if table.versions), None)
+
     @cached_property
     def _reported_dates(self) -> list[date]:
         """Dates that may have demand, from a scan of the date column alone."""

@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from depotflow.sources import files, scratch
 from depotflow.sources.schemas import Table
+from depotflow.sources.versioned import VersionedTable
 
 # RFC 4180 quoting, with text left exactly as it is.
 _CSV_DIALECT = {
@@ -95,6 +96,21 @@ class TableFolder:
             path = self.location(f"{table.name}[.]{extension}")
         return reader.load(path)
 
+    def versioned(self, table: Table, partition: Column | None = None) -> VersionedTable:
+        """Open a table that is updated batch by batch. Readers need not give its ``partition``."""
+        return VersionedTable(self.spark, self.location(table.name), table.ddl, partition)
+
+    def claim(self, job: str) -> None:
+        """Reserve this folder for one job that numbers its batches.
+
+        A second such job would take the first one's batch numbers for its own, and skip its rows.
+        """
+        owner = files.Journal(self.spark, self.location("_owner"))
+        if not owner.state:
+            owner.commit({"job": job})
+        if owner.state["job"] != job:
+            raise ValueError(f"{self.path} belongs to {owner.state['job']}; use another folder")
+
     def row_count(self, name: str) -> DataFrame:
         """The ``row_count`` of a Parquet table, which may have no files, as a single row."""
         rows = self.spark.read.schema(StructType()).parquet(self.location(f"{name}.parquet"))

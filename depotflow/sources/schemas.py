@@ -174,3 +174,36 @@ SCENARIO_RESULTS = Table(
     at_risk_pct double, cost_gap double, cost_gap_pct double, capital_gap double, cost_rank int""",
     ("scenario",),
 )
+
+# The tables below are updated batch by batch, and stored as versioned tables.
+LIVE_DEMAND = Table(
+    "live_demand",
+    """demand_date date, sku_id string, warehouse_id string, demand_id bigint, demand_units bigint,
+    sell_price decimal(18,2), unit_cost decimal(18,2), revenue decimal(18,2),
+    gross_profit decimal(18,2), previous_id bigint""",
+    tuple(DEMAND_KEY),
+)
+FEED_ARRIVALS = Table(
+    "feed_arrivals",
+    """received_date date, demand_id bigint, copies bigint, incomplete boolean,
+    unknown_key boolean, negative boolean, late boolean""",
+    ("demand_id",),
+)
+# Cancelled orders stay in the book, so an older change that arrives later cannot revive them.
+ORDER_BOOK = Table(
+    "order_book",
+    f"""{PURCHASE_ORDERS.ddl}, last_update_id bigint, remarks string, changed_at timestamp_ntz,
+    is_cancelled boolean, is_original boolean""",
+    ("po_id",),
+)
+COUNTS_SEEN = Table("counts_seen", STOCK_COUNTS.ddl, ("count_date", *NODE))
+REORDER_POINTS = Table(
+    "reorder_points", "sku_id string, warehouse_id string, reorder_point bigint", tuple(NODE)
+)
+SNAPSHOT_HISTORY = Table(
+    "snapshot_history",
+    """snapshot_date date, sku_id string, warehouse_id string, history_days bigint,
+    mean_daily_demand double, safety_stock bigint, reorder_point bigint, on_hand_inventory bigint,
+    inventory_position bigint, is_below_rop int, is_stockout_risk int""",
+    ("snapshot_date", *NODE),
+)

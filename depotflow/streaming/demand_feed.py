@@ -6,8 +6,8 @@ from depotflow.operators import audits, trends
 from depotflow.plans.live_tables import LiveDemand
 from depotflow.plans.star import Folders, Star
 from depotflow.sources.folders import TableFolder, month_of
-from depotflow.sources.schemas import DAILY_DEMAND
-from depotflow.sources.versioned import DerivedTable, VersionedTable
+from depotflow.sources.schemas import DAILY_DEMAND, FEED_ARRIVALS
+from depotflow.sources.versioned import DerivedTable
 from depotflow.streaming.runner import CATCH_UP, Pace, consume
 
 
@@ -16,9 +16,10 @@ def stream_demand_upsert(
 ) -> DataFrame:
     """Keep ``live_demand`` current from the feed, applying corrections and ignoring resent rows."""
     star, output = Star(spark, data_dir), TableFolder.for_output(spark, output_dir)
-    live = LiveDemand(star, output)
+    output.claim("stream_demand_upsert")
+    live = LiveDemand(data_dir, output)
     consume(star, DAILY_DEMAND, output, live.merge, pace)
-    return live.table.read().drop("previous_id")
+    return live.table.read().drop("unit_cost", "previous_id")
 
 
 def stream_daily_warehouse_demand(
@@ -26,7 +27,8 @@ def stream_daily_warehouse_demand(
 ) -> DataFrame:
     """Keep ``daily_warehouse_demand`` current, revising past days for late rows and corrections."""
     star, output = Star(spark, data_dir), TableFolder.for_output(spark, output_dir)
-    live = LiveDemand(star, output)
+    output.claim("stream_daily_warehouse_demand")
+    live = LiveDemand(data_dir, output)
     totals = DerivedTable(
         output.location("daily_warehouse_demand"), live.table, trends.daily_warehouse_demand
     )
@@ -47,13 +49,12 @@ def stream_feed_quality(
     ``feed_arrivals`` remembers every ``demand_id``, so a copy is recognized in any later batch.
     """
     star, output = Star(spark, data_dir), TableFolder.for_output(spark, output_dir)
-    masters = star.demand_masters
-    seen = VersionedTable(
-        spark, output.location("feed_arrivals"), audits.ARRIVAL_SCHEMA, month_of("received_date")
-    )
+    output.claim("stream_feed_quality")
+    seen = output.versioned(FEED_ARRIVALS, month_of("received_date"))
     quality = DerivedTable(output.location("feed_quality"), seen, audits.feed_quality)
 
     def on_batch(number: int, rows: DataFrame) -> None:
+        masters = Star(spark, data_dir).demand_masters
         seen.merge(number, audits.checked_arrivals(rows, *masters), audits.merge_arrivals)
         quality.catch_up()
 

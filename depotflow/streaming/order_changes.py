@@ -17,13 +17,14 @@ def stream_supplier_otd(
 ) -> DataFrame:
     """Keep ``supplier_otd`` current: each supplier's open orders and on-time rate.
 
-    Changes are merged into ``live_order_book``, which starts from ``purchase_orders``.
+    Changes are merged into ``order_book``, which starts from ``purchase_orders``.
     """
     star, output = Star(spark, data_dir), TableFolder.for_output(spark, output_dir)
-    book = order_book(star, output.location("live_order_book"))
+    output.claim("stream_supplier_otd")
+    book = order_book(star, output)
 
     def current_scores() -> DataFrame:
-        return delivery_scorecard(live_orders(book.read()), star.suppliers)
+        return delivery_scorecard(live_orders(book.read()), Star(spark, data_dir).suppliers)
 
     scorecard = VersionedTable(spark, output.location("supplier_otd"), current_scores().schema)
 

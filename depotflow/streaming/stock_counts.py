@@ -7,12 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from depotflow.operators import snapshot
 from depotflow.plans.star import Folders, Star
 from depotflow.sources.folders import TableFolder
-from depotflow.sources.schemas import NODE, STOCK_COUNTS
-from depotflow.sources.versioned import DerivedTable, VersionedTable, bucket_of
+from depotflow.sources.schemas import COUNTS_SEEN, REORDER_POINTS, STOCK_COUNTS
+from depotflow.sources.versioned import DerivedTable, bucket_of
 from depotflow.streaming.runner import CATCH_UP, Pace, consume
 
-REORDER_POINT_SCHEMA = "sku_id string, warehouse_id string, reorder_point bigint"
-
 
 def stream_reorder_alerts(
     spark: SparkSession, data_dir: Folders, output_dir: str | None = None, *, pace: Pace = CATCH_UP
@@ -23,12 +21,11 @@ def stream_reorder_alerts(
     reorder points are fixed by the first run, so that old and new alerts stay comparable.
     """
     star, output = Star(spark, data_dir), TableFolder.for_output(spark, output_dir)
-    points = VersionedTable(spark, output.location("reorder_points"), REORDER_POINT_SCHEMA)
+    output.claim("stream_reorder_alerts")
+    points = output.versioned(REORDER_POINTS)
     if not points.has_applied(0):
-        points.replace(0, star.plan.select(*NODE, "reorder_point"))
-    counts = VersionedTable(
-        spark, output.location("counts_seen"), STOCK_COUNTS.ddl, bucket_of("sku_id")
-    )
+        points.replace(0, star.plan.select(REORDER_POINTS.columns))
+    counts = output.versioned(COUNTS_SEEN, bucket_of("sku_id"))
     find_alerts = partial(snapshot.reorder_alerts, reorder_points=points.read())
     alerts = DerivedTable(output.location("reorder_alerts"), counts, find_alerts)
 

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from depotflow import statements
 from depotflow.plans import inventory, merging
+from depotflow.plans.star import Star
 from depotflow.sources import schemas
 from depotflow.sources.files import Journal
 from depotflow.streaming import demand_feed, order_changes, stock_counts
@@ -76,6 +77,10 @@ def test_the_demand_merge_resumes_inside_a_batch(spark, awkward_dir, tmp_path):
     rejected = spark.read.parquet(str(tmp_path / "rejected_arrivals.parquet"))
     assert rejected.count() == sum(row.rows_rejected for row in log.collect())
 
+    fact = Star(spark, [tmp_path, awkward_dir]).demand
+    assert not any("daily_demand" in path for path in fact.inputFiles())
+    assert_matches_statement(fact, "demand_fact_load", awkward_dir)
+
 
 def test_a_later_demand_merge_takes_what_has_arrived_since(spark, awkward_dir, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "out")
@@ -95,6 +100,8 @@ def test_applying_order_updates_twice_changes_nothing(spark, awkward_dir, tmp_pa
     merging.po_updates_merge(spark, awkward_dir, str(tmp_path))
     again = merging.po_updates_merge(spark, awkward_dir, str(tmp_path))
     assert_matches_statement(again, "po_updates_merge", awkward_dir)
+    with pytest.raises(ValueError, match="belongs to po_updates_merge"):
+        order_changes.stream_supplier_otd(spark, awkward_dir, str(tmp_path))
 
 
 def test_the_backfill_resumes_and_redoes_single_dates(spark, awkward_dir, tmp_path, monkeypatch):
