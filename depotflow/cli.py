@@ -93,8 +93,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _day_range(text: str) -> range:
-    first, last = text.split("-")
-    return range(int(first), int(last) + 1)
+    first, last = map(int, text.split("-"))
+    if first > last:
+        raise argparse.ArgumentTypeError(f"day {first} comes after day {last}")
+    return range(first, last + 1)
 
 
 def _filter(text: str) -> tuple[str, Between | list[str]]:

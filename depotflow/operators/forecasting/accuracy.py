@@ -144,7 +144,7 @@ def top_error_skus(fact: DataFrame, products: DataFrame, model: str, count: int
     """The SKUs on which ``model`` has its highest WAPE."""
     skus = with_metrics(error_sums(fact.where(F.col("model_name") == model), "sku_id"))
     scored = skus.select("sku_id", "actual_units", "mae", _wape_fraction())
-    worst = top(scored, [F.desc("wape"), "sku_id"], count, "error_rank")
+    worst = top(scored, [-F.col("wape"), "sku_id"], count, "error_rank")
     return worst.join(products, "sku_id").select(
         "sku_id", "error_rank", "sku_name", "category", "actual_units", "mae", "wape"
     )

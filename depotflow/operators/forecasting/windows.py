@@ -63,5 +63,6 @@ def forecast_windows(series: DataFrame, origin_of: OriginRule) -> DataFrame:
 
 def window_days(windows: DataFrame) -> DataFrame:
     """One row per day of each window, with its ``step`` from 0 and its ``actual_units``."""
-    days = windows.select("*", F.posexplode("dates").alias("step", "forecast_date"))
+    # No window is empty. The outer form spares Spark a filter that would cut each one twice.
+    days = windows.select("*", F.posexplode_outer("dates").alias("step", "forecast_date"))
     return days.withColumn("actual_units", F.get("actuals", "step"))

@@ -237,6 +237,7 @@ def scenario_page(matrix: DataFrame) -> DataFrame:
         F.expr(formula).alias(name.removeprefix("scenario_"))
         for name, formula in FORMULAS["scenarios"].items()
     ]
+    matrix = checkpoint(matrix)
     alone = matrix.groupBy(F.col("scenario").alias("selection")).agg(*cards)
     return alone.unionByName(matrix.agg(F.lit(ALL).alias("selection"), *cards))
 

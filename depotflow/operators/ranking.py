@@ -62,7 +62,11 @@ def with_dense_rank(rows: DataFrame, keys: list[str], order: Order, name: str) -
     return rows.join(with_row_number(rows.select(keys).distinct(), order, name), keys)
 
 
-def top(rows: DataFrame, order: Order, count: int, name: str) -> DataFrame:
-    """The first ``count`` rows, numbered from 1. Each task passes on only its own best rows."""
-    position = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(count).withColumn(name, position)
+def top(rows: DataFrame, keys: Order, count: int, name: str) -> DataFrame:
+    """The ``count`` rows with the lowest ``keys``, numbered from 1.
+
+    Each task passes on only its own best rows, so no more than ``count`` are ever gathered.
+    """
+    entry = F.struct(F.struct(*keys).alias("keys"), F.struct(*rows.columns).alias("row"))
+    best = rows.orderBy(*keys).limit(count).agg(F.sort_array(F.collect_list(entry)).alias("best"))
+    return best.select(F.posexplode("best")).select("col.row.*", (F.col("pos") + 1).alias(name))

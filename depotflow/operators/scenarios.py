@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotflow.defaults import SERVICE_LEVEL
@@ -116,20 +116,21 @@ def scenario_summary(impact: DataFrame) -> DataFrame:
 
 def scenario_matrix(impact: DataFrame, baseline: str = BASELINE.name) -> DataFrame:
     """``scenario_summary`` with each scenario's gaps to ``baseline`` and its rank by cost."""
-    # This window holds one row per scenario.
-    scenarios = Window.partitionBy()
-
-    def of_baseline(name: str) -> Column:
-        return F.max(F.when(F.col("scenario") == baseline, F.col(name))).over(scenarios)
-
-    cost_gap = F.col("annual_policy_cost") - of_baseline("annual_policy_cost")
-    return scenario_summary(impact).withColumns(
-        {
-            "cost_gap": cost_gap,
-            "cost_gap_pct": percentage(cost_gap, of_baseline("annual_policy_cost")),
-            "capital_gap": F.col("working_capital") - of_baseline("working_capital"),
-            "cost_rank": F.row_number().over(scenarios.orderBy("annual_policy_cost", "scenario")),
-        }
+    summary = scenario_summary(impact)
+    # The scenarios are few, so they meet in one row: cheapest first, beside the baseline.
+    figures = F.struct("annual_policy_cost", *summary.drop("annual_policy_cost").columns)
+    gathered = summary.agg(
+        F.sort_array(F.collect_list(figures)).alias("by_cost"),
+        F.max(F.when(F.col("scenario") == baseline, figures)).alias("base"),
+    )
+    ranked = gathered.select("base", F.posexplode("by_cost").alias("cheaper", "own"))
+    cost_gap = F.col("own.annual_policy_cost") - F.col("base.annual_policy_cost")
+    return ranked.select(
+        *(f"own.{name}" for name in summary.columns),
+        cost_gap.alias("cost_gap"),
+        percentage(cost_gap, "base.annual_policy_cost").alias("cost_gap_pct"),
+        (F.col("own.working_capital") - F.col("base.working_capital")).alias("capital_gap"),
+        (F.col("cheaper") + 1).alias("cost_rank"),
     )
 
 

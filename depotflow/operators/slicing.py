@@ -113,11 +113,11 @@ def view_totals(
 
 
 def _periods(calendar: DataFrame, views: DataFrame) -> DataFrame:
-    """Map each date to the first day of its period: a run of days that no view tells apart."""
+    """Map each date to the start of its period: days of one year that no view tells apart."""
     edges = views.select(F.explode(F.array("date_from", F.date_add("date_to", 1))).alias("edge"))
     days = stack([calendar.select("date_id"), edges.dropna()])
-    # This window holds the calendar and at most two edges per view.
-    so_far = Window.orderBy(F.coalesce("date_id", "edge"))
+    day = F.coalesce("date_id", "edge")
+    so_far = Window.partitionBy(F.year(day)).orderBy(day)
     start = F.coalesce(F.max("edge").over(so_far), F.min("date_id").over(so_far))
     return days.select("date_id", start.alias("period")).dropna()
 

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from depotflow.defaults import BUSINESS_DATE
 from depotflow.operators import measures as dashboard
 from depotflow.operators import slicing
-from depotflow.operators.forecasting.baselines import BASELINE_MODELS
 from depotflow.operators.segmentation import CLASS_COLUMNS
 from depotflow.plans.star import Folders, Star
 from depotflow.sources import schemas
@@ -29,11 +28,7 @@ def executive_measures(
 def demand_measures(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Give sales, margin and each model's errors per warehouse and category, with totals."""
     star = Star(spark, data_dir)
-    models = BASELINE_MODELS
-    if star.is_stored("forecasts"):
-        stored = star.forecasts.select("model_name").distinct().collect()
-        models = [row.model_name for row in stored] or models
-    return dashboard.demand_page(star.demand, star.forecasts, star.products, models)
+    return dashboard.demand_page(star.demand, star.forecasts, star.products, star.forecast_models)
 
 
 def inventory_measures(

@@ -220,6 +220,14 @@ class Star:
         forecasts = baselines.holdout_forecasts(self.demand, self.cutoff)
         return accuracy.forecast_fact(forecasts, self.cutoff)
 
+    @property
+    def forecast_models(self) -> list[str]:
+        """The names of the models in the forecast fact."""
+        stored = []
+        if self.is_stored("forecasts"):
+            stored = [row[0] for row in self.forecasts.select("model_name").distinct().collect()]
+        return sorted(stored or baselines.BASELINE_MODELS)
+
     def derive_features(self) -> DataFrame:
         nodes = self.demand if self.is_stored("demand") else self._candidate_rows
         return features.feature_table(self.demand, self.products, nodes)

@@ -1,5 +1,6 @@
-"""Spark session setup, and running independent Spark actions side by side."""
+"""Session setup, task counts, and running independent Spark actions side by side."""
 
+import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -22,9 +23,16 @@ def build_session(app_name: str = "depotflow") -> SparkSession:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Partitions for a step that multiplies its rows, which Spark would size by its small input."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+    """Partitions for heavy work on an input of unknown size: a task per core, or as configured."""
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None) or 0
+    return max(int(configured), spark.sparkContext.defaultParallelism)
+
+
+def tasks_for(spark: SparkSession, rows: int, per_task: tuple[int, int]) -> int:
+    """Partitions that keep all cores busy, within the least and most rows ``per_task``."""
+    least, most = per_task
+    cores = spark.sparkContext.defaultParallelism
+    return max(min(rows // least, cores), math.ceil(rows / most), 1)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

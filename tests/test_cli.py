@@ -44,3 +44,6 @@ def test_filters_take_lists_and_ranges(awkward_dir, capsys):
 def test_failures_give_a_non_zero_status(awkward_dir, tmp_path):
     assert cli.main(["demand_null_audit", "--input", awkward_dir, "--strict"]) == 1
     assert cli.main(["end_to_end_run", "--input", str(tmp_path), "--output", str(tmp_path)]) == 1
+    assert cli.main(["top_error_skus", "--input", awkward_dir, "--model", "hunch"]) == 1
+    with pytest.raises(SystemExit):
+        cli.main(["item_velocity_bands", "--input", awkward_dir, "--days", "9-1"])

@@ -19,7 +19,13 @@ PER_ROW_REPORTS = [
     "scenario_node_impact",
     "segment_strategy",
 ]
-COMBINING_REPORTS = ["ad_hoc_measure_query", "dataset_summary", "slice_facts", "what_if_views"]
+COMBINING_REPORTS = [
+    "ad_hoc_measure_query",
+    "dataset_summary",
+    "slice_facts",
+    "top_critical_items",
+    "what_if_views",
+]
 
 
 @pytest.fixture

@@ -81,17 +81,32 @@ def test_a_rewrite_drops_old_months_even_in_dynamic_overwrite_mode(folder, confi
     assert pairs(folder.read(NOTES), "id", "due") == {40: day(40)}
 
 
-def test_intermediate_results_go_to_the_configured_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir")
-    staged = scratch.stage(spark.range(3), "numbers")
-    assert staged.inputFiles() and all(shared in path for path in staged.inputFiles())
+def session_on(master, **settings):
+    """A stand-in for a session that has not checkpointed yet, and the folders it is given."""
+    given = []
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: None, setCheckpointDir=given.append
+    )
+    return SimpleNamespace(sparkContext=context, conf=settings), given
+
+
+def test_intermediate_results_go_to_the_shared_folder(spark):
+    shared = scratch.shared_folder(spark)
+    paths = scratch.stage(spark.range(3), "numbers").inputFiles()
+    assert paths and all(shared.removeprefix("file:") in path for path in paths)
     assert TableFolder.for_output(spark, None).path.startswith(shared)
 
 
-def test_a_cluster_must_name_its_checkpoint_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_cluster_must_name_its_shared_folder():
+    session, given = session_on("yarn", **{"spark.checkpoint.dir": "hdfs:///scratch"})
+    assert [scratch.shared_folder(session)] == given == ["hdfs:///scratch"]
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        scratch.shared_folder(session_on("yarn")[0])
+
+
+def test_a_single_machine_may_leave_the_shared_folder_unset():
+    session, given = session_on("local[8]")
+    assert [scratch.shared_folder(session)] == given and Path(given[0]).is_dir()
 
 
 def test_a_journal_refuses_a_second_writer(spark, tmp_path):
