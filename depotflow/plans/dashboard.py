@@ -1,6 +1,6 @@
 """The figures behind the dashboard's five pages, its filter bar and free-form questions."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from typing import Any
 
@@ -83,7 +83,8 @@ def ad_hoc_measure_query(
     return dashboard.evaluate(facts, star.dimensions, measures, by, filters)
 
 
-def _facts(star: Star, names: Iterable[str], with_classes: bool = False) -> dict[str, DataFrame]:
+def _facts(star: Star, names: Collection[str], with_classes: bool = False) -> dict[str, DataFrame]:
+    star.share_inputs_of(names)
     return {
         name: star.stock if name == "snapshot" and not with_classes else getattr(star, name)
         for name in names

@@ -5,11 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from depotflow.operators import demand, orders
+from depotflow.operators.combine import stack
 from depotflow.plans.star import Folders, Star
 from depotflow.session import run_together
 from depotflow.sources import schemas
 from depotflow.sources.folders import TableFolder, month_of
-from depotflow.sources.versioned import VersionedTable, bucket_of
 
 
 class LiveDemand:
@@ -39,9 +39,28 @@ class LiveDemand:
         return rejected
 
 
-def order_book(star: Star, output: TableFolder) -> VersionedTable:
-    """Open ``order_book``. Its batch 0 is the ``purchase_orders`` table."""
-    book = output.versioned(schemas.ORDER_BOOK, bucket_of("po_id"))
-    if not book.has_applied(0):
-        book.replace(0, orders.open_order_book(star.read(schemas.PURCHASE_ORDERS)))
-    return book
+class OrderBook:
+    """``order_book``: every order with the change that last touched it, by month of ordering.
+
+    Changes mostly concern recent orders, so old months are seldom rewritten. Batch 0 is the
+    ``purchase_orders`` table.
+    """
+
+    def __init__(self, star: Star, output: TableFolder):
+        self.table = output.versioned(schemas.ORDER_BOOK, month_of("order_date"))
+        if not self.table.has_applied(0):
+            self.table.replace(0, orders.open_order_book(star.read(schemas.PURCHASE_ORDERS)))
+
+    def merge(self, batch: int, updates: DataFrame) -> None:
+        """Apply a batch of order changes, unless it has been applied before."""
+        if self.table.has_applied(batch):
+            return
+        # A change may move an order to another month, so the month it is in now counts too.
+        changed = self.table.read().join(updates.select("po_id").distinct(), "po_id", "left_semi")
+        touched = self.table.partitions_of(stack([changed, updates]))
+        merged = orders.apply_order_updates(self.table.read(touched), updates)
+        self.table.replace(batch, merged, touched)
+
+    def live_orders(self) -> DataFrame:
+        """The orders that are not cancelled."""
+        return orders.live_orders(self.table.read())

@@ -1,18 +1,16 @@
 """Batch jobs that keep a stored table current instead of reloading it."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime, time, timedelta
-from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotflow.operators import orders
-from depotflow.plans.live_tables import LiveDemand, order_book
+from depotflow.plans.live_tables import LiveDemand, OrderBook
 from depotflow.plans.star import Folders, Star
 from depotflow.session import run_together
-from depotflow.sources import schemas
+from depotflow.sources import schemas, scratch
 from depotflow.sources.files import Journal, records_frame
 from depotflow.sources.folders import TableFolder, month_of
 
@@ -45,26 +43,11 @@ def demand_incremental_merge(
     state["spans"] = state["spans"] + _new_spans(star.feed, state["spans"], boundaries)
     progress.commit(state)
 
-    for number, (start, end) in enumerate(state["spans"], start=1):
-        if number <= len(state["batches"]):
-            continue
-        rows = star.feed.where(
-            f"received_at >= TIMESTAMP_NTZ '{start}' AND received_at < TIMESTAMP_NTZ '{end}'"
-        )
-        rejected = live.merge(number, rows)
-        read, refused, changes = run_together(
-            spark, rows.count, rejected.count, partial(_monthly_changes, live, number)
-        )
-        months = state["months"] | {str(m.month): [m.rows, m.units] for m in changes}
-        entry = {
-            "batch_no": number,
-            "rows_read": read,
-            "rows_rejected": refused,
-            "keys_inserted": sum(month.inserted for month in changes),
-            "keys_updated": sum(month.updated for month in changes),
-            "table_rows": sum(count for count, _ in months.values()),
-            "table_units": sum(units for _, units in months.values()),
-        }
+    pending = dict(list(enumerate(state["spans"], start=1))[len(state["batches"]) :])
+    arrivals = _numbered_arrivals(star.feed, pending) if pending else None
+    for number in pending:
+        rows = arrivals.where(F.col("batch_no") == number).drop("batch_no")
+        entry, months = _merge_batch(live, number, rows, state["months"])
         state = state | {"batches": [*state["batches"], entry], "months": months}
         progress.commit(state)
     return records_frame(spark, state["batches"], MERGE_LOG_SCHEMA)
@@ -79,9 +62,9 @@ def po_updates_merge(
     """
     star, output = Star(spark, data_dir), TableFolder.for_output(spark, output_dir)
     output.claim("po_updates_merge")
-    book = order_book(star, output)
-    book.merge(book.last_batch + 1, star.read(schemas.PO_UPDATES), orders.apply_order_updates)
-    return orders.live_orders(book.read())
+    book = OrderBook(star, output)
+    book.merge(book.table.last_batch + 1, star.read(schemas.PO_UPDATES))
+    return book.live_orders()
 
 
 def _new_spans(feed: DataFrame, planned: list[list[str]], boundaries: Sequence[date]) -> list:
@@ -99,13 +82,38 @@ def _new_spans(feed: DataFrame, planned: list[list[str]], boundaries: Sequence[d
     return [[low.isoformat(), high.isoformat()] for low, high in pairwise(edges)]
 
 
-def _monthly_changes(live: LiveDemand, batch: int) -> list[Row]:
-    """One row for each month that ``batch``, the last one merged, rewrote."""
-    touched = [month for month, last in live.table.versions.items() if last == batch]
+def _numbered_arrivals(feed: DataFrame, spans: Mapping[int, list[str]]) -> DataFrame:
+    """The feed rows of the given batches with their ``batch_no``, taken in one scan of the feed."""
+    cases = (
+        f"WHEN received_at >= TIMESTAMP_NTZ '{start}' AND received_at < TIMESTAMP_NTZ '{end}'"
+        f" THEN {number}"
+        for number, (start, end) in spans.items()
+    )
+    numbered = feed.withColumn("batch_no", F.expr(f"CASE {' '.join(cases)} END"))
+    return scratch.stage(numbered.where("batch_no IS NOT NULL"), "arrivals")
+
+
+def _merge_batch(live: LiveDemand, number: int, rows: DataFrame, months: dict) -> tuple[dict, dict]:
+    """Merge one batch. Returns its log entry, and each month's rows and units after it."""
+    rejected = live.merge(number, rows)
+    touched = [month for month, batch in live.table.versions.items() if batch == number]
     per_month = live.table.read(touched).groupBy(month_of("demand_date").alias("month"))
-    return per_month.agg(
+    counts = per_month.agg(
         F.count("*").alias("rows"),
         F.sum("demand_units").alias("units"),
         F.count_if(F.isnull("previous_id")).alias("inserted"),
         F.count_if(F.col("demand_id") > F.col("previous_id")).alias("updated"),
-    ).collect()
+    )
+    spark = rows.sparkSession
+    read, refused, changes = run_together(spark, rows.count, rejected.count, counts.collect)
+    months = months | {str(change.month): [change.rows, change.units] for change in changes}
+    entry = {
+        "batch_no": number,
+        "rows_read": read,
+        "rows_rejected": refused,
+        "keys_inserted": sum(change.inserted for change in changes),
+        "keys_updated": sum(change.updated for change in changes),
+        "table_rows": sum(count for count, _ in months.values()),
+        "table_units": sum(units for _, units in months.values()),
+    }
+    return entry, months

@@ -1,6 +1,6 @@
 """The star schema over one or more data folders."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import cached_property, partial
 from os import PathLike
@@ -90,6 +90,14 @@ class Star:
         derived = [name for name in names if not self.is_stored(name)]
         run_together(self.spark, *(partial(self._share, name) for name in derived))
 
+    def share_inputs_of(self, facts: Iterable[str]) -> None:
+        """``share`` whatever more than one of ``facts`` would have to derive."""
+        derived = {name for name in facts if not self.is_stored(name)}
+        if len(derived - {"orders"}) > 1:
+            self.share("demand")
+        if len(derived & {"snapshot", "ledger", "scenarios"}) > 1:
+            self.share("node_totals")
+
     @cached_property
     def calendar(self) -> DataFrame:
         return self._dimension(schemas.DIM_DATE, schemas.RETAIL_CALENDAR)

@@ -200,6 +200,12 @@ COUNTS_SEEN = Table("counts_seen", STOCK_COUNTS.ddl, ("count_date", *NODE))
 REORDER_POINTS = Table(
     "reorder_points", "sku_id string, warehouse_id string, reorder_point bigint", tuple(NODE)
 )
+REORDER_ALERTS = Table(
+    "reorder_alerts",
+    """sku_id string, warehouse_id string, opened_date date, closed_date date, low_counts bigint,
+    lowest_position bigint, reorder_point bigint""",
+    (*NODE, "opened_date"),
+)
 SNAPSHOT_HISTORY = Table(
     "snapshot_history",
     """snapshot_date date, sku_id string, warehouse_id string, history_days bigint,

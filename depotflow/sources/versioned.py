@@ -13,21 +13,15 @@ from pyspark.sql.types import StructType
 
 from depotflow.sources import files
 
-# Partitions of a table that has no date to split by. Large ones are written by several tasks.
-HASH_BUCKETS = 16
-
 _PART = "part"
-
-
-def bucket_of(key: str) -> Column:
-    """Partition by a hash of ``key``."""
-    return F.pmod(F.xxhash64(key), F.lit(HASH_BUCKETS))
+# Spark's folder name for a null partition value.
+_NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 
 
 class VersionedTable:
     """A table whose partitions are replaced together or not at all.
 
-    ``partition`` must yield few values that are safe in a path, such as months or hash buckets.
+    ``partition`` must yield few values that are safe in a path, such as dates or months.
     Batch numbers rise from 0, which lets a restarted job recognize one it has already applied.
     """
 
@@ -39,7 +33,8 @@ class VersionedTable:
         partition: Column | None = None,
     ):
         self.spark = spark
-        self.partition = F.lit(0) if partition is None else partition
+        self.partition = partition
+        self._label = F.lit(0) if partition is None else partition
         self._path = path
         self._schema = schema
         self._journal = files.Journal(spark, files.child(path, "_journal"))
@@ -60,7 +55,8 @@ class VersionedTable:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions into which ``rows`` fall."""
-        return [str(row[0]) for row in rows.select(self.partition).distinct().collect()]
+        values = rows.select(self._label.alias(_PART)).distinct()
+        return [row[0] or _NULL_PART for row in values.selectExpr(f"string({_PART})").collect()]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The committed rows, or those of some partitions."""
@@ -79,12 +75,12 @@ class VersionedTable:
         """Commit ``rows`` as the new content of ``partitions``, or of the whole table."""
         if self.has_applied(batch):
             raise ValueError(f"batch {batch} is already part of {self._path}")
-        folder = self._folder(batch)
-        (
-            rows.withColumn(_PART, self.partition)
-            .hint("rebalance", _PART)
-            .write.option("partitionOverwriteMode", "static")
-            .parquet(folder, mode="overwrite", partitionBy=_PART)
+        labelled = rows.withColumn(_PART, self._label)
+        if self.partition is not None:
+            # Few, evenly sized files per partition; a large partition is split over many tasks.
+            labelled = labelled.hint("rebalance", _PART)
+        labelled.write.option("partitionOverwriteMode", "static").parquet(
+            self._folder(batch), mode="overwrite", partitionBy=_PART
         )
         written = set(self._partitions_in(batch))
         replaced = written | set(self.versions) if partitions is None else set(partitions)

@@ -2,7 +2,7 @@
 
 A correction may come at any time, so no job uses a watermark or keeps its history in Spark's state
 store, where it could never be dropped. The history lives in stored tables instead: each
-micro-batch is merged into the partitions it touches, and results are derived again for those
-partitions alone. Tables record the batches they hold, so a batch that Spark replays after a stop
-is applied once. Each stream needs an output folder of its own.
+micro-batch is merged into the partitions it touches, and the results that depend on them are
+derived again. Tables record the batches they hold, so a batch that Spark replays after a stop is
+applied once. Each stream needs an output folder of its own.
 """

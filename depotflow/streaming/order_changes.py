@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depotflow.operators.orders import apply_order_updates, live_orders
 from depotflow.operators.suppliers import delivery_scorecard
-from depotflow.plans.live_tables import order_book
+from depotflow.plans.live_tables import OrderBook
 from depotflow.plans.star import Folders, Star
 from depotflow.sources.folders import TableFolder
 from depotflow.sources.schemas import PO_UPDATES
@@ -21,19 +20,19 @@ def stream_supplier_otd(
     """
     star, output = Star(spark, data_dir), TableFolder.for_output(spark, output_dir)
     output.claim("stream_supplier_otd")
-    book = order_book(star, output)
+    book = OrderBook(star, output)
 
     def current_scores() -> DataFrame:
-        return delivery_scorecard(live_orders(book.read()), Star(spark, data_dir).suppliers)
+        return delivery_scorecard(book.live_orders(), Star(spark, data_dir).suppliers)
 
     scorecard = VersionedTable(spark, output.location("supplier_otd"), current_scores().schema)
 
     def publish() -> None:
-        if not scorecard.has_applied(book.last_batch):
-            scorecard.replace(book.last_batch, current_scores())
+        if not scorecard.has_applied(book.table.last_batch):
+            scorecard.replace(book.table.last_batch, current_scores())
 
     def on_batch(number: int, rows: DataFrame) -> None:
-        book.merge(number, rows, apply_order_updates)
+        book.merge(number, rows)
         publish()
 
     consume(star, PO_UPDATES, output, on_batch, pace)

@@ -1,14 +1,12 @@
 """Reorder alerts from arriving stock counts."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from depotflow.operators import snapshot
+from depotflow.operators.snapshot import distinct_counts, reorder_alerts
 from depotflow.plans.star import Folders, Star
-from depotflow.sources.folders import TableFolder
-from depotflow.sources.schemas import COUNTS_SEEN, REORDER_POINTS, STOCK_COUNTS
-from depotflow.sources.versioned import DerivedTable, bucket_of
+from depotflow.sources import schemas
+from depotflow.sources.folders import TableFolder, month_of
+from depotflow.sources.schemas import NODE
 from depotflow.streaming.runner import CATCH_UP, Pace, consume
 
 
@@ -17,21 +15,25 @@ def stream_reorder_alerts(
 ) -> DataFrame:
     """Keep ``reorder_alerts`` current: one alert for each spell at or below the reorder point.
 
-    All counts are kept in ``counts_seen``, so a late one can extend, split or close an alert. The
-    reorder points are fixed by the first run, so that old and new alerts stay comparable.
+    All counts are kept in ``counts_seen``, and the alerts of each newly counted node are derived
+    again from them, so a late count can extend, split or close an alert. The reorder points are
+    fixed by the first run, so that old and new alerts stay comparable.
     """
     star, output = Star(spark, data_dir), TableFolder.for_output(spark, output_dir)
     output.claim("stream_reorder_alerts")
-    points = output.versioned(REORDER_POINTS)
+    points = output.versioned(schemas.REORDER_POINTS)
     if not points.has_applied(0):
-        points.replace(0, star.plan.select(REORDER_POINTS.columns))
-    counts = output.versioned(COUNTS_SEEN, bucket_of("sku_id"))
-    find_alerts = partial(snapshot.reorder_alerts, reorder_points=points.read())
-    alerts = DerivedTable(output.location("reorder_alerts"), counts, find_alerts)
+        points.replace(0, star.plan.select(schemas.REORDER_POINTS.columns))
+    counts = output.versioned(schemas.COUNTS_SEEN, month_of("count_date"))
+    alerts = output.versioned(schemas.REORDER_ALERTS)
 
     def on_batch(number: int, rows: DataFrame) -> None:
-        counts.merge(number, rows, lambda old, new: snapshot.distinct_counts(old.unionByName(new)))
-        alerts.catch_up()
-
-    consume(star, STOCK_COUNTS, output, on_batch, pace)
+        counts.merge(number, rows, lambda old, new: distinct_counts(old.unionByName(new)))
+        if not alerts.has_applied(number):
+            counted = rows.select(NODE).distinct()
+            revised = reorder_alerts(counts.read().join(counted, NODE, "left_semi"), points.read())
+            kept = alerts.read().join(counted, NODE, "left_anti")
+            alerts.replace(number, kept.unionByName(revised))
+
+    consume(star, schemas.STOCK_COUNTS, output, on_batch, pace)
     return alerts.read()

@@ -1,6 +1,7 @@
 """Streams and merges give the batch result however their input is split or they are stopped."""
 
 from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 from random import Random
 
@@ -13,10 +14,18 @@ from depotflow.plans import inventory, merging
 from depotflow.plans.star import Star
 from depotflow.sources import schemas
 from depotflow.sources.files import Journal
+from depotflow.sources.folders import TableFolder
 from depotflow.streaming import demand_feed, order_changes, stock_counts
 from depotflow.streaming.runner import Pace
 from tests.awkward import days_ago
-from tests.support import assert_matches_statement, assert_same_rows, run_sql, write_tables
+from tests.support import (
+    assert_matches_statement,
+    assert_same_rows,
+    day,
+    pairs,
+    run_sql,
+    write_tables,
+)
 
 # Each stream, and the table whose files it reads.
 STREAMS = {
@@ -104,6 +113,16 @@ def test_applying_order_updates_twice_changes_nothing(spark, awkward_dir, tmp_pa
         order_changes.stream_supplier_otd(spark, awkward_dir, str(tmp_path))
 
 
+def test_a_change_rewrites_only_the_months_its_order_leaves_and_enters(spark, tmp_path):
+    placed = [("P1", "A", "W", "V", day(0), None, 1), ("P2", "A", "W", "V", day(31), None, 1)]
+    moved = (1, "P2", "upsert", datetime(2025, 4, 1), "A", "W", "V", day(62), None, 1, None)
+    inputs = write_tables(tmp_path, {schemas.PURCHASE_ORDERS: placed, schemas.PO_UPDATES: [moved]})
+    result = merging.po_updates_merge(spark, inputs, str(tmp_path))
+    assert pairs(result, "po_id", "order_date") == {"P1": day(0), "P2": day(62)}
+    book = TableFolder(spark, tmp_path).versioned(schemas.ORDER_BOOK)
+    assert book.versions == {"2025-01-01": 0, "2025-02-01": 1, "2025-03-01": 1}
+
+
 def test_the_backfill_resumes_and_redoes_single_dates(spark, awkward_dir, tmp_path, monkeypatch):
     def run(**options):
         return inventory.snapshot_history_backfill(spark, awkward_dir, str(tmp_path), **options)
