@@ -4,7 +4,8 @@ WITH facts AS (
     UNION ALL BY NAME
     SELECT * FROM {baseline_forecast_fact}
 )
-SELECT ['cell', 'warehouse', 'category', 'total'][grouping(f.warehouse_id, p.category) + 1] AS grain,
+SELECT ['cell', 'warehouse', 'category', 'total'][grouping(f.warehouse_id, p.category) + 1]
+            AS grain,
        coalesce(f.warehouse_id, 'All') AS warehouse_id, coalesce(p.category, 'All') AS category,
        model_name,
        sum(demand_units)::BIGINT AS demand_units,

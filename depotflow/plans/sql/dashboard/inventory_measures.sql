@@ -1,4 +1,5 @@
-SELECT ['cell', 'warehouse', 'category', 'total'][grouping(n.warehouse_id, n.category) + 1] AS grain,
+SELECT ['cell', 'warehouse', 'category', 'total'][grouping(n.warehouse_id, n.category) + 1]
+            AS grain,
        coalesce(n.warehouse_id, 'All') AS warehouse_id, coalesce(n.category, 'All') AS category,
        sum(safety_stock_variable_lt)::BIGINT AS safety_stock_units,
        sum(reorder_point)::BIGINT AS reorder_point_units,

@@ -9,5 +9,6 @@ WITH demand AS {latest_demand}, scored AS (
     FROM {baseline_errors} e
     GROUP BY ALL
 )
-SELECT *, row_number() OVER (PARTITION BY cutoff_date ORDER BY wape_pct, model_name)::INT AS model_rank
+SELECT *, row_number() OVER (PARTITION BY cutoff_date ORDER BY wape_pct, model_name)::INT
+            AS model_rank
 FROM scores

@@ -15,7 +15,8 @@ SELECT DATE '2025-09-28' AS snapshot_date, sku_id, warehouse_id,
        0.95::DOUBLE AS service_level_target, 1.645::DOUBLE AS z_score,
        safety_stock_fixed_lt, safety_stock_variable_lt, reorder_point, eoq,
        baseline_rop, baseline_order_qty,
-       (round_even(200 * on_hand_inventory * n.total_days / greatest(20 * n.total_units, n.total_days), 0)
+       (round_even(200 * on_hand_inventory * n.total_days
+            / greatest(20 * n.total_units, n.total_days), 0)
             ::BIGINT * 0.1)::DECIMAL(18,1) AS days_of_coverage,
        (on_hand_inventory * unit_cost)::DECIMAL(18,2) AS inventory_capital_tied,
        (inventory_position <= reorder_point)::INT AS is_below_rop,

@@ -7,7 +7,8 @@ WITH known AS (
     WHERE demand_date <= count_date
     GROUP BY ALL
 )
-SELECT count_date AS snapshot_date, sku_id, warehouse_id, n AS history_days, mean AS mean_daily_demand,
+SELECT count_date AS snapshot_date, sku_id, warehouse_id, n AS history_days,
+       mean AS mean_daily_demand,
        ceil(1.645 * sqrt(l * variance + pow(mean * v, 2)) - 1e-9)::BIGINT AS safety_stock,
        ceil(mean * l + safety_stock - 1e-9)::BIGINT AS reorder_point,
        on_hand_inventory,

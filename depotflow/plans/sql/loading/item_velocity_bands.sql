@@ -15,7 +15,8 @@ WITH known AS (
     GROUP BY item_id
 ), ranked AS (
     SELECT *, count(*) OVER (PARTITION BY category) AS n,
-           row_number() OVER (PARTITION BY category ORDER BY total_units DESC, item_id) AS velocity_rank
+           row_number() OVER (PARTITION BY category ORDER BY total_units DESC, item_id)
+                AS velocity_rank
     FROM items
 )
 SELECT * EXCLUDE (n),

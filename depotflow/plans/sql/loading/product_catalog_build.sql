@@ -25,7 +25,8 @@ SELECT item_id, printf('SKU-%03d', i) AS sku_id, department || '_' || right(item
        (cost_cents * 0.01)::DECIMAL(18,2) AS unit_cost,
        (100 - kept_pct) / 100 AS gross_margin_rate,
        pool[i % len(pool) + 1] AS preferred_supplier_id,
-       (CASE WHEN cost_cents < 300 THEN 96 WHEN cost_cents < 1000 THEN 48 ELSE 24 END)::BIGINT AS moq,
+       (CASE WHEN cost_cents < 300 THEN 96 WHEN cost_cents < 1000 THEN 48 ELSE 24 END)::BIGINT
+            AS moq,
        moq // 4 AS batch_order_multiple,
        ordering_cost::DECIMAL(18,2) AS fixed_ordering_cost
 FROM costed LEFT JOIN pools USING (category)

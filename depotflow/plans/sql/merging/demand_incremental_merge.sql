@@ -22,7 +22,8 @@ WITH feed AS (
            sum(units - coalesce(stored_units, 0)) AS added_units
     FROM steps WHERE stored_id IS NULL OR id > stored_id GROUP BY ALL
 ), reads AS (
-    SELECT batch_no, count(*) AS n, count(*) FILTER (NOT accepted) AS rejected FROM feed GROUP BY ALL
+    SELECT batch_no, count(*) AS n, count(*) FILTER (NOT accepted) AS rejected
+    FROM feed GROUP BY ALL
 )
 SELECT batch_no, coalesce(n, 0) AS rows_read, coalesce(rejected, 0) AS rows_rejected,
        coalesce(inserted, 0) AS keys_inserted, coalesce(updated, 0) AS keys_updated,

@@ -5,7 +5,8 @@ WITH RECURSIVE steps AS MATERIALIZED (
     FROM replayed
 ), state AS (
     SELECT sku_id, warehouse_id, policy_name, reorder_point, order_qty, lead_days,
-           0::BIGINT AS step, 0::BIGINT AS received, 0::BIGINT AS beginning, opening_stock AS ending,
+           0::BIGINT AS step, 0::BIGINT AS received, 0::BIGINT AS beginning,
+           opening_stock AS ending,
            false AS ordered, []::BIGINT[] AS due
     FROM policies
     UNION ALL

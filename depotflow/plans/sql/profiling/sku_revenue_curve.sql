@@ -3,7 +3,8 @@ SELECT *,
        sum(total_revenue * 100) OVER (ORDER BY total_revenue DESC, sku_id)::BIGINT AS running_cents,
        nullif(sum(total_revenue * 100) OVER (), 0)::BIGINT AS all_cents
 FROM (
-    SELECT sku_id, sum(revenue)::DECIMAL(28,2) AS total_revenue, sum(cogs)::DECIMAL(28,2) AS total_cogs,
+    SELECT sku_id, sum(revenue)::DECIMAL(28,2) AS total_revenue,
+           sum(cogs)::DECIMAL(28,2) AS total_cogs,
            sum(demand_units)::BIGINT AS total_units, count(*) AS total_days,
            count(*) FILTER (demand_units = 0) AS zero_demand_days,
            zero_demand_days / total_days AS zero_demand_ratio,

@@ -1,5 +1,6 @@
 WITH findings(table_name, rule, column_name, violations) AS (
-    SELECT 'daily_demand', 'not_null', 'demand_date', count(*) - count(demand_date) FROM daily_demand
+    SELECT 'daily_demand', 'not_null', 'demand_date', count(*) - count(demand_date)
+    FROM daily_demand
     UNION ALL
     SELECT 'daily_demand', 'not_null', 'sku_id', count(*) - count(sku_id) FROM daily_demand
     UNION ALL
@@ -44,13 +45,15 @@ WITH findings(table_name, rule, column_name, violations) AS (
     SELECT 'daily_demand', 'unique', 'demand_id', count(*) - count(DISTINCT demand_id)
     FROM daily_demand
     UNION ALL
-    SELECT 'purchase_orders', 'unique', 'po_id', count(*) - count(DISTINCT po_id) FROM purchase_orders
+    SELECT 'purchase_orders', 'unique', 'po_id', count(*) - count(DISTINCT po_id)
+    FROM purchase_orders
     UNION ALL
     SELECT 'stock_counts', 'unique', 'count_date,sku_id,warehouse_id',
            count(*) - count(DISTINCT (count_date, sku_id, warehouse_id))
     FROM stock_counts
     UNION ALL
-    SELECT 'product_master', 'unique', 'sku_id', count(*) - count(DISTINCT sku_id) FROM product_master
+    SELECT 'product_master', 'unique', 'sku_id', count(*) - count(DISTINCT sku_id)
+    FROM product_master
     UNION ALL
     SELECT 'warehouse_master', 'unique', 'warehouse_id', count(*) - count(DISTINCT warehouse_id)
     FROM warehouse_master

@@ -2,7 +2,8 @@ SELECT sku_id, warehouse_id, warehouse_name, sku_name,
        on_hand_inventory, on_order_inventory, backorders, lead_time_days,
        (mean_daily_demand * lead_time_days)::DECIMAL(18,3) AS lead_time_demand,
        safety_stock_variable_lt AS safety_stock, reorder_point,
-       (round(10000 * on_hand_inventory / nullif(1000 * mean_daily_demand, 0)::BIGINT)::BIGINT * 0.1)
+       (round(10000 * on_hand_inventory
+            / nullif(1000 * mean_daily_demand, 0)::BIGINT)::BIGINT * 0.1)
             ::DECIMAL(18,1) AS days_until_stockout,
        CASE WHEN on_hand_inventory <= 0 THEN 'stocked_out'
             WHEN on_hand_inventory < lead_time_demand THEN 'out_before_delivery'

@@ -11,5 +11,6 @@ SELECT *,
        (new_eoq / 2 + new_safety_stock) * unit_cost AS capital,
        capital * r AS holding,
        fixed_ordering_cost * greatest(1, 365 * d) / new_eoq AS ordering,
-       (on_hand_inventory < d * l - 1e-9 OR inventory_position <= new_reorder_point)::INT AS is_at_risk
+       (on_hand_inventory < d * l - 1e-9 OR inventory_position <= new_reorder_point)::INT
+            AS is_at_risk
 FROM shocked

@@ -11,7 +11,8 @@ WITH totals AS (
     FROM {scenario_node_impact} n JOIN {stress_scenarios} USING (scenario)
     GROUP BY ALL
 ), baseline AS (
-    SELECT annual_policy_cost AS cost, working_capital AS capital FROM totals WHERE scenario = 'baseline'
+    SELECT annual_policy_cost AS cost, working_capital AS capital
+    FROM totals WHERE scenario = 'baseline'
 )
 SELECT *, annual_policy_cost - (SELECT cost FROM baseline) AS cost_gap,
        100 * (annual_policy_cost / (SELECT nullif(cost, 0) FROM baseline) - 1) AS cost_gap_pct,

@@ -5,7 +5,8 @@ SELECT received_at::DATE AS received_date,
        count(*) FILTER (
            demand_date IS NOT NULL AND demand_date NOT IN (SELECT date_id FROM retail_calendar)
            OR sku_id IS NOT NULL AND sku_id NOT IN (SELECT sku_id FROM product_master)
-           OR warehouse_id IS NOT NULL AND warehouse_id NOT IN (SELECT warehouse_id FROM warehouse_master)
+           OR warehouse_id IS NOT NULL
+              AND warehouse_id NOT IN (SELECT warehouse_id FROM warehouse_master)
        ) AS unknown_key_rows,
        count(*) FILTER (demand_units < 0) AS negative_rows,
        count(*) FILTER (received_at::DATE - demand_date > 1) AS late_rows
