@@ -14,6 +14,7 @@ from depotflow.functions.inventory import at_cost
 from depotflow.functions.moments import demand_moments
 from depotflow.functions.rounding import MONEY
 from depotflow.operators.calendar import calendar_dim, dates_between
+from depotflow.operators.skew import left_join_skewed
 from depotflow.sources.schemas import DEMAND_KEY, FACT_DAILY_DEMAND, LIVE_DEMAND, NODE
 
 
@@ -34,16 +35,16 @@ def with_unknown_keys(
     feed: DataFrame, products: DataFrame, warehouses: DataFrame, calendar: DataFrame
 ) -> DataFrame:
     """Add ``unknown_date``, ``unknown_warehouse`` and ``unknown_sku``; a null is not unknown."""
-    lookups = {
-        "unknown_date": calendar.select(F.col("date_id").alias("demand_date")),
-        "unknown_warehouse": warehouses.select("warehouse_id"),
-        "unknown_sku": products.select("sku_id"),
-    }
-    for flag, known in lookups.items():
-        (key,) = known.columns
-        feed = feed.join(known.withColumn(flag, F.lit(False)), key, "left")
-        feed = feed.withColumn(flag, F.coalesce(flag, F.col(key).isNotNull()))
-    return feed
+    skus = products.selectExpr("sku_id", "false AS unknown_sku")
+    dates = calendar.selectExpr("date_id AS demand_date", "false AS unknown_date")
+    places = warehouses.selectExpr("warehouse_id", "false AS unknown_warehouse")
+    looked_up = (
+        left_join_skewed(feed, skus, "sku_id")
+        .join(dates, "demand_date", "left")
+        .join(places, "warehouse_id", "left")
+    )
+    flags = (known.columns for known in (skus, dates, places))
+    return looked_up.withColumns({flag: F.coalesce(flag, F.isnotnull(key)) for key, flag in flags})
 
 
 def rejected_rows(

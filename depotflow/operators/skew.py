@@ -1,0 +1,19 @@
+"""A lookup join for raw rows that cannot be aggregated first, and may mostly share one key."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+HEAVY_KEYS = 50
+
+
+def left_join_skewed(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Left-join ``rows`` to a ``lookup`` of any size that has one row per ``key``.
+
+    Rows with a null key or one of the ``HEAVY_KEYS`` most frequent ones stay where they are, and
+    their few lookup rows are broadcast. All others are joined as usual. Adaptive execution alone
+    can miss such a key: it looks at bytes, and identical rows compress to almost nothing.
+    """
+    frequent = rows.groupBy(key).count().orderBy(F.desc("count"), key).take(HEAVY_KEYS)
+    is_heavy = F.isnull(key) | F.col(key).isin([row[0] for row in frequent if row[0] is not None])
+    heavy = rows.where(is_heavy).join(F.broadcast(lookup.where(is_heavy)), key, "left")
+    return heavy.unionByName(rows.where(~is_heavy).join(lookup, key, "left"))

@@ -30,12 +30,13 @@ class LiveDemand:
         products, warehouses, calendar = Star(spark, self._data_dir).demand_masters
         candidates = demand.candidate_rows(feed, warehouses, calendar)
         upsert = partial(demand.merge_demand, products=products)
-        faulty = demand.rejected_rows(feed, products, warehouses, calendar)
-        _, rejected = run_together(
-            feed.sparkSession,
-            partial(self.table.merge, batch, candidates, upsert),
-            partial(self._output.write_partition, "rejected_arrivals", faulty, "batch", batch),
-        )
+
+        def quarantine() -> DataFrame:
+            faulty = demand.rejected_rows(feed, products, warehouses, calendar)
+            return self._output.write_partition("rejected_arrivals", faulty, "batch", batch)
+
+        merge = partial(self.table.merge, batch, candidates, upsert)
+        _, rejected = run_together(feed.sparkSession, merge, quarantine)
         return rejected
 
 

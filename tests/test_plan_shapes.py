@@ -5,8 +5,10 @@ import re
 import pytest
 
 from depotflow.cli import COMMANDS
+from depotflow.operators.skew import left_join_skewed
 from depotflow.plans import forecasting, inventory, policies, profiling
 from depotflow.plans.star import Star
+from tests.support import assert_same_rows
 
 PER_ROW_REPORTS = [
     "capital_coverage",
@@ -57,6 +59,16 @@ def test_the_feed_is_pruned_filtered_and_combined_before_its_shuffle(spark, awkw
     assert "partial_max_by" in plan
 
 
+def test_a_hot_key_is_joined_where_its_rows_lie(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = spark.range(3000, numPartitions=4).selectExpr("nullif(if(id % 3 = 0, 0, id), 1) AS key")
+    lookup = spark.range(0, 3000, 2).selectExpr("id AS key", "true AS even")
+    joined = left_join_skewed(rows, lookup, "key")
+    assert_same_rows(joined.collect(), rows.join(lookup, "key", "left").collect())
+    placed = joined.selectExpr("key", "spark_partition_id() AS task").collect()
+    assert len({row.task for row in placed if row.key == 0}) == 4
+
+
 def test_the_backtest_window_reaches_the_scan(spark, awkward_dir, plan_of):
     plan = plan_of(policies.policy_ledger(spark, awkward_dir))
     assert f"GreaterThanOrEqual(demand_date,{Star(spark, awkward_dir).cutoff})" in plan
