@@ -13,6 +13,12 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The path with its file system's scheme, for readers and writers other than Spark."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = _resolve(spark, path)
@@ -52,10 +58,15 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Store one JSON document, replacing an earlier one."""
+    write_bytes(spark, path, json.dumps(content, indent=1).encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store one small file, replacing an earlier one."""
     system, location = _resolve(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(json.dumps(content, indent=1).encode())
+        stream.write(content)
     finally:
         stream.close()
 
