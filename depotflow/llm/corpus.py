@@ -18,9 +18,9 @@ def row_key() -> Column:
     return F.struct(doc_id, F.xxhash64("text").alias("digest"))
 
 
-def spare_name(docs: DataFrame) -> str:
+def spare_name(docs: DataFrame, *reserved: str) -> str:
     """A name for a working column that no column of ``docs`` has."""
-    taken = {name.lower() for name in docs.columns}
+    taken = {name.lower() for name in (*docs.columns, *reserved)}
     return next(name for number in count() if (name := f"_work{number}") not in taken)
 
 

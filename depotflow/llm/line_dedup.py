@@ -35,14 +35,18 @@ class Chunking:
 
 
 def remove_repeated_chunks(
-    docs: DataFrame, chunking: Chunking = Chunking(), *, keep_first: bool = True
+    docs: DataFrame,
+    chunking: Chunking = Chunking(),
+    *,
+    keep_first: bool = True,
+    count_as: str = "lines_removed",
 ) -> DataFrame:
-    """Cut repeated chunks out of ``text``, and add the number of ``lines_removed``.
+    """Cut repeated chunks out of ``text``, and add the number of lines cut as ``count_as``.
 
     The first occurrence, by ``doc_id`` (nulls first) and then by position, stays unless
     ``keep_first`` is off. Repeats within one document count too. Lines end at line feeds.
 
-    Every row comes back with its other columns; an existing ``lines_removed`` is replaced. Null
+    Every row comes back with its other columns; one already named ``count_as`` is replaced. Null
     and empty texts are unchanged, and a text that loses all its lines becomes empty. Rows equal in
     ``doc_id`` and ``text`` are one document, not copies of each other, and get the same result.
     """
@@ -54,11 +58,11 @@ def remove_repeated_chunks(
         "key", F.array_distinct(F.flatten(lines)).alias("lines")
     )
 
-    name = spare_name(docs)
+    name = spare_name(docs, count_as)
     removed = F.col(name)["lines"]
     changes = {
         "text": F.when(removed.isNull(), F.col("text")).otherwise(_without_lines(removed)),
-        "lines_removed": F.coalesce(F.array_size(removed), F.lit(0)).cast("long"),
+        count_as: F.coalesce(F.array_size(removed), F.lit(0)).cast("long"),
     }
     return attach(docs, removals.where(F.size("lines") > 0), name).withColumns(changes).drop(name)
 

@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 
 from depotflow.llm import (
     decontamination,
+    language_id,
+    language_model,
     line_dedup,
     near_dedup,
     packing,
+    sanitisation,
     search,
     token_files,
+    toxicity,
 )
 from depotflow.sources import files, scratch
 
@@ -45,6 +49,19 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity and offending spans, learned from four fifths of the labels."""
+    docs, held_out = read_table(spark, folder, "documents"), _in_fold(0, of=5)
+    tagger = toxicity.train_tagger(docs, read_table(spark, folder, "labels").where(~held_out))
+    return toxicity.tag_toxicity(docs, tagger).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+        _joined_spans(F.col("toxic_spans"), "start", "end").alias("spans"),
+    )
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the 1,024-token training sequences."""
     pieces = packing.pack_documents(read_table(spark, folder, "documents"))
@@ -62,6 +79,41 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", _ids_checksum())
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability under a trigram model of four fifths of the corpus."""
+    docs, held_out = read_table(spark, folder, "documents"), _in_fold(1, of=5)
+    output = scratch.new_folder(spark, "language-model")
+    model = language_model.train_language_model(docs.where(~held_out), output)
+    files.discard_at_exit(spark, output)
+    return language_model.score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_log10_probability").alias("base_score"),
+        F.col("log10_probability").alias("score"),
+        "perplexity",
+    )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data and the terms that disclose it, and its sanitised text."""
+    sanitised = sanitisation.sanitise(read_table(spark, folder, "documents"))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("pii_spans", lambda span: span["kind"].isin(*kinds))
+
+    kinds, fields = sanitisation.BASE_KINDS, ("kind", "start", "end")
+    return sanitised.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(_joined_spans(of_kinds(*kinds), *fields), 256).alias("base_sha256"),
+        _joined_spans(F.col("pii_spans"), *fields).alias("spans"),
+        "sanitised_text",
+    )
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner product."""
     vectors = search.quantise(read_table(spark, folder, "embeddings"))
@@ -74,5 +126,24 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     return near_dedup.near_duplicate_groups(read_table(spark, folder, "documents"), similarity)
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, by a network trained on three quarters of the corpus."""
+    docs, held_out = read_table(spark, folder, "documents"), _in_fold(2, of=4)
+    network = language_id.train_language_network(docs.where(~held_out))
+    return language_id.identify_language(docs, network).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score")
+    )
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether a document is in one of some folds, which its id alone decides."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
+def _joined_spans(spans: Column, *fields: str) -> Column:
+    parts = F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields)))
+    return F.array_join(parts, ",")
+
+
 def _ids_checksum() -> Column:
     return F.crc32("ids").alias("ids_crc32")
