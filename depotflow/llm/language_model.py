@@ -281,8 +281,8 @@ def _with_totals(spark: SparkSession, model: LanguageModel) -> LanguageModel:
             for number, table in enumerate(tables):
                 for values, uses in table.contents(file):
                     count = values[:, 0]
-                    with_count = [uses[count == small].sum() for small in (1, 2, 3, 4)]
-                    yield [[each] for each in (number, uses @ count, uses.sum(), *with_count)]
+                    amounts = (count, count > 0, count == 1, count == 2, count == 3, count == 4)
+                    yield [[number], *([uses @ amount] for amount in amounts)]
 
     figures = ["total", "entries", "once", "twice", "thrice", "four_times"]
     ddl = ", ".join(f"{name} long" for name in ("number", *figures))
