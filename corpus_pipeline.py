@@ -8,12 +8,15 @@ Null and empty texts pass every filter and are packed as the end-of-text id alon
 gives an empty result. For null or repeated ids, see the operator that a stage calls.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.llm import decontamination, line_dedup, near_dedup, packing, toxicity
 from depotflow.llm.corpus import spare_name
 from depotflow.llm.queries import read_table
+from depotflow.session import build_session
 from depotflow.sources.scratch import stage
 
 
@@ -68,3 +71,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, step in STAGES:
         docs = stage(step(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, metavar="DIR", help="folder of the tables")
+    parser.add_argument("--output", required=True, metavar="DIR", help="new Parquet folder")
+    options = parser.parse_args()
+    run(build_session("depotflow corpus pipeline"), options.input).write.parquet(options.output)
