@@ -26,7 +26,8 @@ def sample_deviation(count: Column | str, total: Column | str, squares: Column |
     """Sample standard deviation; null for fewer than two values."""
     n, sum_x, sum_xx = (as_column(part).cast("double") for part in (count, total, squares))
     # Beyond 2**53, rounding could leave the difference just below 0.
-    return F.sqrt(F.try_divide(F.abs(n * sum_xx - sum_x * sum_x), n * (n - 1)))
+    spread = n * sum_xx - sum_x * sum_x
+    return F.sqrt(F.try_divide(F.when(spread < 0, 0.0).otherwise(spread), n * (n - 1)))
 
 
 def demand_moments() -> list[Column]:

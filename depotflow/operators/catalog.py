@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from depotflow.defaults import SEED
 from depotflow.functions.classes import lookup
 from depotflow.functions.rounding import MONEY, rounded, rounded_ratio
+from depotflow.operators.lookups import broadcast_if_small, join_lookup
 from depotflow.operators.ranking import with_row_number, with_row_number_in
 from depotflow.operators.store_export import at_known_stores, day_cells
 
@@ -106,9 +107,9 @@ def with_preferred_supplier(items: DataFrame, suppliers: DataFrame) -> DataFrame
     )
     sizes = seats.groupBy("category").agg(F.count("*").alias("pool_size"))
     return (
-        items.join(sizes, "category", "left")
+        join_lookup(items, sizes, "category", "left")
         .withColumn("seat", F.pmod("position", "pool_size"))
-        .join(seats, ["category", "seat"], "left")
+        .join(broadcast_if_small(seats), ["category", "seat"], "left")
         .drop("seat", "pool_size")
     )
 

@@ -14,8 +14,10 @@ from depotflow.functions.inventory import at_cost
 from depotflow.functions.moments import demand_moments
 from depotflow.functions.rounding import MONEY
 from depotflow.operators.calendar import calendar_dim, dates_between
-from depotflow.operators.skew import left_join_skewed
+from depotflow.operators.combine import stack
+from depotflow.operators.lookups import broadcast_if_small, join_lookup
 from depotflow.sources.schemas import DEMAND_KEY, FACT_DAILY_DEMAND, LIVE_DEMAND, NODE
+from depotflow.sources.scratch import checkpoint, stage
 
 
 def candidate_rows(feed: DataFrame, warehouses: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -34,16 +36,22 @@ def candidate_rows(feed: DataFrame, warehouses: DataFrame, calendar: DataFrame)
 def with_unknown_keys(
     feed: DataFrame, products: DataFrame, warehouses: DataFrame, calendar: DataFrame
 ) -> DataFrame:
-    """Add ``unknown_date``, ``unknown_warehouse`` and ``unknown_sku``; a null is not unknown."""
-    skus = products.selectExpr("sku_id", "false AS unknown_sku")
+    """Add ``unknown_date``, ``unknown_warehouse`` and ``unknown_sku``; a null is not unknown.
+
+    The feed meets only its unknown SKUs, which are few, so it is not shuffled however many products
+    there are.
+    """
+    strangers = feed.select("sku_id").dropna().distinct().join(products, "sku_id", "left_anti")
+    skus = checkpoint(strangers.withColumn("unknown_sku", F.lit(True)))
     dates = calendar.selectExpr("date_id AS demand_date", "false AS unknown_date")
     places = warehouses.selectExpr("warehouse_id", "false AS unknown_warehouse")
     looked_up = (
-        left_join_skewed(feed, skus, "sku_id")
+        join_lookup(feed, skus, "sku_id", "left")
+        .fillna({"unknown_sku": False})
         .join(dates, "demand_date", "left")
         .join(places, "warehouse_id", "left")
     )
-    flags = (known.columns for known in (skus, dates, places))
+    flags = (known.columns for known in (dates, places))
     return looked_up.withColumns({flag: F.coalesce(flag, F.isnotnull(key)) for key, flag in flags})
 
 
@@ -99,15 +107,18 @@ def demand_fact(
 def merge_demand(stored: DataFrame, candidates: DataFrame, products: DataFrame) -> DataFrame:
     """Price ``candidate_rows`` and upsert them into rows of ``LIVE_DEMAND``; the highest id wins.
 
-    ``previous_id`` is the id that a key had before this merge, and null for a new key.
+    Only the keys of the batch are aggregated; all other stored rows pass through. ``previous_id``
+    is the id that a key had before this merge, and null for a new key.
     """
     # Copies are dropped before the join, which would send all of them to one task.
-    arriving = _priced(_winners(candidates, "demand_units", "sell_price"), products)
+    arriving = stage(_priced(_winners(candidates, "demand_units", "sell_price"), products), "batch")
+    keys = broadcast_if_small(arriving.select(DEMAND_KEY))
     before = stored.withColumn("previous_id", F.col("demand_id"))
-    both = before.unionByName(arriving, allowMissingColumns=True)
+    both = stack([before.join(keys, DEMAND_KEY, "left_semi"), arriving])
     previous = F.max("previous_id").alias("previous_id")
     merged = _winners(both, "demand_units", "sell_price", "unit_cost", also=[previous])
-    return with_money(merged).select(LIVE_DEMAND.columns)
+    untouched = before.join(keys, DEMAND_KEY, "left_anti")
+    return with_money(merged).select(LIVE_DEMAND.columns).unionByName(untouched)
 
 
 def demand_dates(demand: DataFrame) -> list[date]:

@@ -1,14 +1,13 @@
 """The inputs of the boosted-tree model."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotflow.functions.moments import sample_deviation
 from depotflow.functions.rounding import ratio
 from depotflow.operators.demand import node_history, with_node_hash
-from depotflow.operators.ranking import with_row_number_in
+from depotflow.operators.lookups import join_lookup
+from depotflow.operators.ranking import with_row_number
 from depotflow.sources.schemas import DEMAND_KEY, NODE
 from depotflow.sources.scratch import checkpoint
 
@@ -34,10 +33,9 @@ def feature_table(
 
     ``nodes`` may be any table that has the same nodes of known products and is cheaper to read.
     """
-    items = products.select("sku_id", "category", "base_sell_price")
-    present = (demand if nodes is None else nodes).select(NODE).distinct().join(items, "sku_id")
+    coded = coded_nodes(demand if nodes is None else nodes, products)
     # The windows and the join both go by node, so they share one shuffle of the daily rows.
-    rows = with_history_features(demand.repartition(*NODE)).join(with_codes(present, CODES), NODE)
+    rows = with_history_features(demand.repartition(*NODE)).join(coded, NODE)
     described = rows.withColumns(calendar_price_features())
     return described.select(*DEMAND_KEY, "demand_units", *FEATURES)
 
@@ -73,14 +71,18 @@ def with_history_features(demand: DataFrame) -> DataFrame:
     return summed.withColumns(features).drop("node_hash", *running)
 
 
-def with_codes(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
-    """Number the values of each text column in ``names`` from 0, in order. Rows are distinct."""
-    own_values = F.create_map(*(part for name in names for part in (F.lit(name), F.col(name))))
-    values = checkpoint(rows).select("*", F.explode(own_values).alias("field", "value"))
-    distinct = values.select("field", "value").distinct()
-    numbers = with_row_number_in(distinct, "field", ["value"], "number", "size")
-    codes = (
-        F.max(F.when(F.col("field") == name, F.col("number") - 1)).alias(code)
-        for name, code in names.items()
-    )
-    return values.join(numbers, ["field", "value"]).groupBy(rows.columns).agg(*codes)
+def coded_nodes(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """The distinct nodes of known products, with their list price and their three ``CODES``."""
+    nodes = checkpoint(rows.select(NODE).distinct().join(products, "sku_id", "left_semi"))
+    items = products.select("sku_id", "category", "base_sell_price")
+    skus = _with_code(items.join(nodes, "sku_id", "left_semi"), "sku_id")
+    categories = _with_code(skus.select("category").distinct(), "category")
+    warehouses = _with_code(nodes.select("warehouse_id").distinct(), "warehouse_id")
+    described = join_lookup(skus, categories, "category")
+    return join_lookup(nodes, warehouses, "warehouse_id").join(described, "sku_id")
+
+
+def _with_code(rows: DataFrame, key: str) -> DataFrame:
+    """Number rows from 0, in the order of their unique ``key``."""
+    code = CODES[key]
+    return with_row_number(rows, [key], code).withColumn(code, F.col(code) - 1)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotflow.functions.inventory import at_cost
+from depotflow.operators.lookups import broadcast_if_small, join_lookup
 from depotflow.sources.schemas import FACT_PURCHASE_ORDERS, PURCHASE_ORDERS
 
 
@@ -31,9 +32,8 @@ def order_fact(
     orders: DataFrame, products: DataFrame, warehouses: DataFrame, suppliers: DataFrame, as_of: date
 ) -> DataFrame:
     """Valid orders with their punctuality, cost and delivery status on ``as_of``."""
-    known = orders.join(warehouses, "warehouse_id", "left_semi").join(
-        products.select("sku_id", "unit_cost"), "sku_id"
-    )
+    placed = orders.join(warehouses, "warehouse_id", "left_semi")
+    known = join_lookup(placed, products.select("sku_id", "unit_cost"), "sku_id")
     delivered = F.col("actual_delivery_date") <= F.lit(as_of)
     enriched = with_punctuality(known, suppliers).withColumns(
         {
@@ -52,7 +52,7 @@ def rejected_orders(
     checked, faults = orders, []
     for kind, master in {"sku": products, "warehouse": warehouses, "supplier": suppliers}.items():
         known = master.select(f"{kind}_id", F.lit(True).alias(f"known_{kind}"))
-        checked = checked.join(known, f"{kind}_id", "left")
+        checked = join_lookup(checked, known, f"{kind}_id", "left")
         faults.append(F.when(F.isnull(f"known_{kind}"), f"unknown_{kind}"))
     reason = F.coalesce(*faults, F.when(_lead_time_days() < 0, "delivered_before_order"))
     return checked.select(*orders.columns, reason.alias("reason")).where(F.isnotnull("reason"))
@@ -84,7 +84,7 @@ def apply_order_updates(book: DataFrame, updates: DataFrame) -> DataFrame:
         }
     ).select(book.columns)
     content = F.struct(*book.drop("po_id", "is_original").columns)
-    changed_ids = updates.select("po_id").distinct()
+    changed_ids = broadcast_if_small(updates.select("po_id").distinct())
     # Null fields sort first, so an unchanged order loses to any change.
     merged = (
         book.join(changed_ids, "po_id", "left_semi")

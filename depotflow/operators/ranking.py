@@ -3,6 +3,7 @@
 A window without ``partitionBy`` sorts everything in a single task. Here the rows are cut into
 ranges of the sort order, each range accumulates on its own, and the totals of the ranges before
 it are added. The order must be unique, which also lets a heavily repeated value span many ranges.
+A table that is found to be small is a single range.
 """
 
 from collections.abc import Sequence
@@ -11,20 +12,28 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from depotflow.operators.lookups import join_lookup
 from depotflow.sources.scratch import checkpoint
 
 Order = Sequence[Column | str]
 
+ONE_RANGE_ROWS = 100_000
+
 
 def with_running_total(
     rows: DataFrame, value: Column, order: Order, name: str, grand_total: str | None = None
 ) -> DataFrame:
     """Add the sum of ``value`` up to and including each row, and optionally over all rows."""
-    # The first checkpoint stops range sampling from computing the input twice. The second fixes
-    # the sampled ranges, so a task that is retried later sees the rows that its offset assumes.
-    ranged = checkpoint(
-        checkpoint(rows).repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
-    )
+    rows = checkpoint(rows)
+    in_range = Window.partitionBy("_range")
+    so_far = in_range.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    if rows.count() <= ONE_RANGE_ROWS:
+        frames = {name: so_far} | ({grand_total: in_range} if grand_total else {})
+        sums = {column: F.sum(value).over(frame) for column, frame in frames.items()}
+        return _numbered_ranges(rows.coalesce(1)).withColumns(sums).drop("_range")
+
+    # This checkpoint fixes the sampled ranges, so a retried task sees the rows its offset assumes.
+    ranged = checkpoint(_numbered_ranges(rows.repartitionByRange(*order)))
     per_range = ranged.groupBy("_range").agg(F.sum(value).alias("total"))
     totals = dict(per_range.collect())
     sizes = (totals.get(index) or 0 for index in range(max(totals, default=0) + 1))
@@ -32,7 +41,6 @@ def with_running_total(
     offsets = F.split(F.lit(",".join(map(str, accumulate(sizes, initial=0)))), ",")
     offsets = offsets.cast(f"array<{sql_type}>")
 
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     added = {name: (offsets[F.col("_range")] + F.sum(value).over(so_far)).cast(sql_type)}
     if grand_total:
         added[grand_total] = F.element_at(offsets, -1)
@@ -53,13 +61,15 @@ def with_row_number_in(
         F.min(name).alias("_first"), F.count("*").alias(group_size)
     )
     in_group = F.col(name) - F.col("_first") + 1
-    return numbered.join(groups, group).withColumn(name, in_group).drop("_first")
+    return join_lookup(numbered, groups, group).withColumn(name, in_group).drop("_first")
 
 
 def with_dense_rank(rows: DataFrame, keys: list[str], order: Order, name: str) -> DataFrame:
     """Rank by non-null ``keys`` in ``order``; ties share a rank and no rank is skipped."""
     rows = checkpoint(rows)
-    return rows.join(with_row_number(rows.select(keys).distinct(), order, name), keys)
+    tie = F.struct(*keys).alias("_tie")
+    ranks = with_row_number(rows.select(keys).distinct(), order, name).select(tie, name)
+    return join_lookup(rows.select("*", tie), ranks, "_tie").drop("_tie")
 
 
 def top(rows: DataFrame, keys: Order, count: int, name: str) -> DataFrame:
@@ -70,3 +80,7 @@ def top(rows: DataFrame, keys: Order, count: int, name: str) -> DataFrame:
     entry = F.struct(F.struct(*keys).alias("keys"), F.struct(*rows.columns).alias("row"))
     best = rows.orderBy(*keys).limit(count).agg(F.sort_array(F.collect_list(entry)).alias("best"))
     return best.select(F.posexplode("best")).select("col.row.*", (F.col("pos") + 1).alias(name))
+
+
+def _numbered_ranges(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_range", F.spark_partition_id())

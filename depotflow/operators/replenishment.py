@@ -17,7 +17,6 @@ from depotflow.functions.inventory import (
 )
 from depotflow.functions.moments import DEMAND_MOMENTS, demand_moments, planning_demand
 from depotflow.functions.rounding import ceil_units, ratio
-from depotflow.operators.ranking import with_row_number
 from depotflow.sources.schemas import NODE
 
 # The rule of thumb that planned policies are measured against, in days of mean demand.
@@ -26,6 +25,8 @@ CLASS_SERVICE_LEVELS = {"A": 0.98, "B": 0.95, "C": 0.90}
 
 REVIEW_CYCLE_DAYS, MIN_CYCLE_DAYS = 18, 7
 NO_HISTORY_DAILY_DEMAND = 2.0
+# The most warehouse ids that are written into a plan as a list.
+LISTED_WAREHOUSES = 10_000
 
 PARAMETER_COLUMNS = [
     *NODE,
@@ -113,15 +114,15 @@ def cycle_order_sizes(
 ) -> DataFrame:
     """One review cycle's order for every product at every warehouse, with or without history.
 
-    Each product is given one slot per warehouse, so the result grows in step with the catalogue.
+    Each product is expanded over the list of warehouses where it lies. For a network too large to
+    list, Spark pairs the two tables partition by partition.
     """
-    slots = with_row_number(warehouses.select("warehouse_id"), ["warehouse_id"], "slot")
-    every_slot = F.sequence(F.lit(1), F.lit(warehouses.count()))
-    pairs = (
-        products.where(F.col("batch_order_multiple") >= 1)
-        .withColumn("slot", F.explode(every_slot))
-        .join(slots, "slot")
-    )
+    items, sites = products.where("batch_order_multiple >= 1"), warehouses.select("warehouse_id")
+    listed = [row.warehouse_id for row in sites.take(LISTED_WAREHOUSES + 1)]
+    if len(listed) <= LISTED_WAREHOUSES:
+        pairs = items.withColumn("warehouse_id", F.explode(F.lit(listed).cast("array<string>")))
+    else:
+        pairs = items.crossJoin(sites)
     mean = F.coalesce(ratio("total_units", "total_days"), F.lit(NO_HISTORY_DAILY_DEMAND))
     return pairs.join(node_totals, NODE, "left").select(
         *NODE,

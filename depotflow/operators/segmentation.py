@@ -17,6 +17,7 @@ from depotflow.functions.rounding import (
     rounded_ratio,
 )
 from depotflow.operators.combine import ALL
+from depotflow.operators.lookups import join_lookup
 from depotflow.operators.ranking import with_running_total
 from depotflow.sources.schemas import NODE
 from depotflow.sources.scratch import checkpoint
@@ -172,6 +173,6 @@ def node_abc_classes(node_totals: DataFrame) -> DataFrame:
         amounts, F.col("combined"), [F.desc("total_revenue")], "running", grand_total="all"
     )
     share = ratio("running", "all")
-    return earning.join(curve, "total_revenue").select(
+    return join_lookup(earning, curve, "total_revenue").select(
         *earning.columns, share.alias("cum_revenue_share"), abc_class(share).alias("abc_class")
     )

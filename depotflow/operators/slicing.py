@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotflow.operators.combine import stack
+from depotflow.operators.lookups import broadcast_if_small
 from depotflow.sources.schemas import NODE
 
 # The columns through which the calendar reaches a fact.
@@ -26,7 +27,8 @@ FACT_UNITS = {
     "snapshot": "on_hand_inventory",
     "orders": "order_quantity",
 }
-VIEW_FILTERS = ["warehouse_id", "category", "supplier_id"]
+STOCK_FILTERS = ["warehouse_id", "category"]
+VIEW_FILTERS = [*STOCK_FILTERS, "supplier_id"]
 
 
 @dataclass(frozen=True)
@@ -79,14 +81,15 @@ class Dimensions:
 def match_views(rows: DataFrame, views: DataFrame, filters: Sequence[str]) -> DataFrame:
     """Pair each row with the saved views whose text ``filters`` it passes; null means all.
 
-    A row asks for every mix of its own values and "all", which makes the match an equi-join.
+    A row asks for every mix of its own values and "all", which makes the match an equi-join. Every
+    row asks for the unfiltered mix, so the views are broadcast wherever their size allows.
     """
     choices = [(F.col(name), F.lit(None).cast("string").alias(name)) for name in filters]
     patterns = F.array(*(F.struct(*pattern) for pattern in product(*choices)))
     # A row with a null of its own asks for some mixes twice.
     is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in filters))
     asked = F.when(is_complete, patterns).otherwise(F.array_distinct(patterns))
-    keyed_views = views.withColumn("pattern", F.struct(*filters)).drop(*filters)
+    keyed_views = broadcast_if_small(views.withColumn("pattern", F.struct(*filters)).drop(*filters))
     return rows.withColumn("pattern", F.explode(asked)).join(keyed_views, "pattern").drop("pattern")
 
 

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
+from depotflow.operators import lookups, ranking
 from tests.awkward import MASTERS, awkward_tables
 from tests.support import write_tables
 
@@ -45,6 +46,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest of the supplied data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
@@ -73,3 +76,12 @@ def configure(spark):
     yield set_option
     for key, value in reversed(changed):
         spark.conf.set(key, value)
+
+
+@pytest.fixture
+def as_if_large(configure, monkeypatch):
+    """Make every size check take the path for tables that are too large to gather or broadcast."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(lookups, "HEAVY_KEYS", 2)
+    monkeypatch.setattr(ranking, "ONE_RANGE_ROWS", -1)

@@ -3,12 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from depotflow import statements
 from depotflow.cli import COMMANDS
-from depotflow.operators.skew import left_join_skewed
+from depotflow.operators import demand, ranking
+from depotflow.operators.lookups import join_lookup
 from depotflow.plans import forecasting, inventory, policies, profiling
 from depotflow.plans.star import Star
-from tests.support import assert_same_rows
+from tests.support import assert_matches_statement, assert_same_rows
 
 PER_ROW_REPORTS = [
     "capital_coverage",
@@ -41,14 +44,57 @@ def plan_of(capsys, configure):
     return explain
 
 
+@pytest.fixture
+def plans_of(spark, monkeypatch, plan_of):
+    """Build a result, and give its plan and that of every checkpoint on the way to it."""
+    frame_type, plans = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    def build(report):
+        result = report()
+        return result, [*plans, plan_of(result)]
+
+    monkeypatch.setattr(frame_type, "checkpoint", recording)
+    return build
+
+
 @pytest.mark.parametrize("name", PER_ROW_REPORTS + COMBINING_REPORTS)
-def test_nothing_is_paired_up_broadcast_or_sent_through_one_task(
-    spark, awkward_dir, configure, plan_of, name
+def test_nothing_large_is_paired_up_broadcast_or_sent_through_one_task(
+    spark, awkward_dir, as_if_large, plans_of, name
+):
+    result, plans = plans_of(lambda: COMMANDS[name](spark, awkward_dir))
+    for plan in plans:
+        assert not re.search("CartesianProduct|BroadcastNestedLoop|BatchEvalPython", plan)
+        # A split join broadcasts its few heavy keys three times, and their lookup rows once.
+        joins = [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
+        assert 3 * len(joins) <= 4 * sum("_heavy_key" in join for join in joins)
+        assert name in COMBINING_REPORTS or not re.search("SinglePartition|Coalesce 1", plan)
+    if name in statements.names():
+        assert_matches_statement(result, name, awkward_dir)
+
+
+@pytest.mark.parametrize("name", ["forecast_features", "item_velocity_bands", "what_if_views"])
+def test_no_join_shuffles_on_a_key_with_few_values(
+    spark, awkward_dir, configure, monkeypatch, plans_of, name
 ):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    plan = plan_of(COMMANDS[name](spark, awkward_dir))
-    assert not re.search("CartesianProduct|Broadcast|BatchEvalPython", plan)
-    assert name in COMBINING_REPORTS or "SinglePartition" not in plan
+    monkeypatch.setattr(ranking, "ONE_RANGE_ROWS", -1)
+    _, plans = plans_of(lambda: COMMANDS[name](spark, awkward_dir))
+    shuffled = r"(SortMerge|ShuffledHash)Join \[(category|field|pattern)#"
+    assert not re.search(shuffled, "".join(plans))
+
+
+def test_rejects_are_found_without_shuffling_the_feed(spark, awkward_dir, configure, plan_of):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    star = Star(spark, awkward_dir)
+    small = (F.broadcast(star.warehouses), F.broadcast(star.calendar))
+    plan = plan_of(demand.rejected_rows(star.feed, star.products, *small))
+    assert "Exchange hashpartitioning" not in plan and "product_master" not in plan
+    assert plan.count("daily_demand") == 1
 
 
 def test_the_feed_is_pruned_filtered_and_combined_before_its_shuffle(spark, awkward_dir, plan_of):
@@ -59,11 +105,10 @@ def test_the_feed_is_pruned_filtered_and_combined_before_its_shuffle(spark, awkw
     assert "partial_max_by" in plan
 
 
-def test_a_hot_key_is_joined_where_its_rows_lie(spark, configure):
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_a_hot_key_is_joined_where_its_rows_lie(spark, as_if_large):
     rows = spark.range(3000, numPartitions=4).selectExpr("nullif(if(id % 3 = 0, 0, id), 1) AS key")
     lookup = spark.range(0, 3000, 2).selectExpr("id AS key", "true AS even")
-    joined = left_join_skewed(rows, lookup, "key")
+    joined = join_lookup(rows, lookup, "key", "left")
     assert_same_rows(joined.collect(), rows.join(lookup, "key", "left").collect())
     placed = joined.selectExpr("key", "spark_partition_id() AS task").collect()
     assert len({row.task for row in placed if row.key == 0}) == 4

@@ -13,9 +13,11 @@ from tests.support import frame, pairs
 SCHEMA = "id int, team string, amount decimal(18,2)"
 
 
-@pytest.fixture
-def rows(configure):
+@pytest.fixture(params=["many ranges", "one range"])
+def rows(configure, request):
     """A third of the amounts are one value."""
+    if request.param == "many ranges":
+        request.getfixturevalue("as_if_large")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rng = Random(1)
     amounts = [Decimal(rng.randrange(-50, 400) if n % 3 else 100) / 4 for n in range(900)]
@@ -35,7 +37,7 @@ def test_running_total(rows):
     assert {row.all for row in result.collect()} == {sum(amounts)}
 
 
-def test_a_repeated_value_does_not_end_up_in_one_task(rows):
+def test_a_repeated_value_does_not_end_up_in_one_task(rows, as_if_large):
     equal = frame(SCHEMA, [(n, team, 1) for n, team, _ in rows])
     result = ranking.with_row_number(equal, ["amount", "id"], "place")
     assert pairs(result, "id", "place") == {n: n + 1 for n in range(len(rows))}
@@ -58,5 +60,5 @@ def test_dense_rank(rows):
     assert pairs(result, "id", "place") == {n: distinct.index(amount) + 1 for n, _, amount in rows}
 
 
-def test_no_rows():
+def test_no_rows(rows):
     assert ranking.with_row_number(frame(SCHEMA, []), ["id"], "place").collect() == []
