@@ -13,7 +13,7 @@ from depotflow.functions.rounding import ratio, rounded, rounded_ratio, sum_or_z
 from depotflow.operators.combine import stack
 from depotflow.operators.demand import node_history, with_node_hash
 from depotflow.operators.segmentation import CLASS_COLUMNS
-from depotflow.sources.schemas import FACT_INVENTORY_SNAPSHOT, NODE
+from depotflow.sources.schemas import FACT_INVENTORY_SNAPSHOT, NODE, REORDER_ALERTS
 
 STOCK_COLUMNS = ["on_hand_inventory", "on_order_inventory", "backorders"]
 
@@ -72,12 +72,12 @@ def excluded_nodes(node_totals: DataFrame, plan: DataFrame, snapshot: DataFrame)
     return missing.join(planned, NODE, "left").fillna({"reason": "unusable_supplier_terms"})
 
 
-def inventory_summary(snapshot: DataFrame) -> DataFrame:
-    """The network's stock, capital, reorder triggers, risk and buffers in one row."""
+def inventory_summary(snapshot: DataFrame, by: Collection[str] = ()) -> DataFrame:
+    """Stock, capital, reorder triggers, risk and buffers in one row, or one for each of ``by``."""
     nodes = F.count("*")
     below, at_risk = sum_or_zero("is_below_rop"), sum_or_zero("is_stockout_risk")
     averaged = ("days_of_coverage", "safety_stock_fixed_lt", "safety_stock_variable_lt")
-    return snapshot.agg(
+    return snapshot.groupBy(*by).agg(
         nodes.alias("nodes"),
         sum_or_zero("on_hand_inventory").alias("on_hand_units"),
         sum_or_zero("inventory_capital_tied").alias("capital_tied"),
@@ -129,31 +129,40 @@ def snapshot_history(
     )
 
 
-def reorder_alerts(counts: DataFrame, reorder_points: DataFrame) -> DataFrame:
+def reorder_alerts(
+    counts: DataFrame, reorder_points: DataFrame, begun: DataFrame | None = None
+) -> DataFrame:
     """One alert per unbroken run of a node's ``distinct_counts`` at or below its reorder point.
 
-    An alert closes on the date of the next count above that point.
+    An alert closes on the date of the next count above that point. Alerts that have ``begun``
+    before their node's ``counts`` stand in for the earlier counts that they sum up.
     """
-    positions = counts.join(reorder_points.select(*NODE, "reorder_point"), NODE).select(
-        *NODE, "count_date", "reorder_point", inventory_position().alias("position")
+    spells = counts.join(reorder_points.select(*NODE, "reorder_point"), NODE).select(
+        *NODE,
+        "reorder_point",
+        F.col("count_date").alias("opened_date"),
+        F.col("count_date").alias("last_low_date"),
+        F.lit(1).cast("bigint").alias("low_counts"),
+        inventory_position().alias("lowest_position"),
     )
-    is_low = F.col("position") <= F.col("reorder_point")
+    if begun is not None:
+        spells = spells.unionByName(begun.select(spells.columns))
+    is_low = F.col("lowest_position") <= F.col("reorder_point")
     # Seen from the newest count backwards, the counts of one run share their closing date.
-    from_newest = Window.partitionBy(NODE).orderBy(F.desc("count_date"))
-    closed = F.min(F.when(~is_low, F.col("count_date"))).over(from_newest)
+    from_newest = Window.partitionBy(NODE).orderBy(F.desc("opened_date"))
+    closed = F.min(F.when(~is_low, F.col("opened_date"))).over(from_newest)
     runs = (
-        positions.withColumn("closed_date", closed)
+        spells.withColumn("closed_date", closed)
         .where(is_low)
         .groupBy(*NODE, "reorder_point", "closed_date")
         .agg(
-            F.min("count_date").alias("opened_date"),
-            F.count("*").alias("low_counts"),
-            F.min("position").alias("lowest_position"),
+            F.min("opened_date").alias("opened_date"),
+            F.max("last_low_date").alias("last_low_date"),
+            F.sum("low_counts").alias("low_counts"),
+            F.min("lowest_position").alias("lowest_position"),
         )
     )
-    return runs.select(
-        *NODE, "opened_date", "closed_date", "low_counts", "lowest_position", "reorder_point"
-    )
+    return runs.select(REORDER_ALERTS.columns)
 
 
 def _position_and_flags() -> dict[str, Column]:

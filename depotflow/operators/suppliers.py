@@ -15,7 +15,6 @@ from depotflow.functions.rounding import (
     rounded_ratio,
     sum_or_zero,
 )
-from depotflow.operators.orders import with_punctuality
 from depotflow.operators.ranking import with_row_number
 
 # Points of the risk score for missed dates, mean delay and spread of lead times.
@@ -147,18 +146,37 @@ def risky_supplier_exposure(
     return risky.join(exposure, "supplier_id", "left").fillna(0)
 
 
-def delivery_scorecard(orders: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """Each supplier's open orders and punctuality, from raw orders of any SKU and warehouse."""
-    is_open = F.isnull("actual_delivery_date")
+def delivery_tallies(orders: DataFrame) -> DataFrame:
+    """Orders and units per month of ordering, supplier and lead time, which is null while open.
+
+    They add up over months and hold no contract terms, so those of an unchanged month stay valid.
+    """
+    lead_time = F.datediff("actual_delivery_date", "order_date").alias("lead_time_days")
+    month = F.trunc("order_date", "month").alias("order_date")
+    return orders.groupBy(month, "supplier_id", lead_time).agg(
+        F.count("*").alias("orders"), F.sum("order_quantity").alias("units")
+    )
+
+
+def delivery_scorecard(tallies: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Each known supplier's open orders and punctuality, from ``delivery_tallies``.
+
+    Orders that were delivered before they were placed are left out.
+    """
+    lead_time, orders = F.col("lead_time_days"), F.col("orders")
+    is_open = lead_time.isNull()
+    dated = sum_or_zero(F.when(~is_open, orders))
+    late = sum_or_zero(F.when(lead_time > F.col("contracted_lead_time_days"), orders))
     return (
-        with_punctuality(orders, suppliers)
+        tallies.where(is_open | (lead_time >= 0))
+        .join(suppliers, "supplier_id")
         .groupBy("supplier_id")
         .agg(
-            F.count_if(is_open).alias("open_orders"),
-            sum_or_zero(F.when(is_open, F.col("order_quantity"))).alias("open_units"),
-            F.count_if(~is_open).alias("dated_orders"),
-            F.count_if(F.col("is_on_time") == 0).alias("late_orders"),
-            F.avg("actual_lead_time_days").alias("avg_actual_lt"),
-            F.avg("is_on_time").alias("otd_rate"),
+            sum_or_zero(F.when(is_open, orders)).alias("open_orders"),
+            sum_or_zero(F.when(is_open, F.col("units"))).alias("open_units"),
+            dated.alias("dated_orders"),
+            late.alias("late_orders"),
+            ratio(F.sum(lead_time * orders), dated).alias("avg_actual_lt"),
+            ratio(dated - late, dated).alias("otd_rate"),
         )
     )

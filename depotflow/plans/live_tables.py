@@ -3,22 +3,24 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from depotflow.operators import demand, orders
-from depotflow.operators.combine import stack
+from depotflow.operators.lookups import broadcast_if_small
 from depotflow.plans.star import Folders, Star
 from depotflow.session import run_together
 from depotflow.sources import schemas
 from depotflow.sources.folders import TableFolder, month_of
+from depotflow.sources.scratch import checkpoint
 
 
 class LiveDemand:
-    """``live_demand``: the latest accepted feed row of every date and node, priced, by month."""
+    """``live_demand``: the latest accepted feed row of every date and node, priced, by day."""
 
     def __init__(self, data_dir: Folders, output: TableFolder):
         self._data_dir = data_dir
         self._output = output
-        self.table = output.versioned(schemas.LIVE_DEMAND, month_of("demand_date"))
+        self.table = output.versioned(schemas.LIVE_DEMAND, F.col("demand_date"))
 
     def merge(self, batch: int, feed: DataFrame) -> DataFrame:
         """Upsert a batch of feed rows, and return those that went to ``rejected_arrivals``.
@@ -56,12 +58,27 @@ class OrderBook:
         """Apply a batch of order changes, unless it has been applied before."""
         if self.table.has_applied(batch):
             return
-        # A change may move an order to another month, so the month it is in now counts too.
-        changed = self.table.read().join(updates.select("po_id").distinct(), "po_id", "left_semi")
-        touched = self.table.partitions_of(stack([changed, updates]))
+        touched = self._months_of(updates)
         merged = orders.apply_order_updates(self.table.read(touched), updates)
         self.table.replace(batch, merged, touched)
 
     def live_orders(self) -> DataFrame:
         """The orders that are not cancelled."""
         return orders.live_orders(self.table.read())
+
+    def _months_of(self, updates: DataFrame) -> list[str]:
+        """The months that the changes name, and those that they move an order out of.
+
+        Other months are searched only for the orders that the named ones lack. Those are mostly
+        new, and where ids rise with time, the files' statistics rule them out without a scan.
+        """
+        named = self.table.partitions_of(updates)
+        ids = updates.select("po_id").distinct()
+        elsewhere = checkpoint(ids.join(self.table.read(named), "po_id", "left_anti"))
+        lowest, highest = elsewhere.agg(F.min("po_id"), F.max("po_id")).first()
+        if lowest is None:
+            return named
+        others = self.table.read(self.table.versions.keys() - named)
+        possible = others.where(F.col("po_id").between(lowest, highest))
+        moved = possible.join(broadcast_if_small(elsewhere), "po_id", "left_semi")
+        return named + self.table.partitions_of(moved)

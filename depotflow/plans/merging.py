@@ -1,18 +1,18 @@
 """Batch jobs that keep a stored table current instead of reloading it."""
 
-from collections.abc import Mapping, Sequence
-from datetime import date, datetime, time, timedelta
+from collections.abc import Sequence
+from datetime import date
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.plans.live_tables import LiveDemand, OrderBook
 from depotflow.plans.star import Folders, Star
 from depotflow.session import run_together
-from depotflow.sources import schemas, scratch
+from depotflow.sources import schemas
 from depotflow.sources.files import Journal, records_frame
-from depotflow.sources.folders import TableFolder, month_of
+from depotflow.sources.folders import TableFolder
 
 # The arrival dates at which one batch of the demand feed ends and the next begins.
 BATCH_BOUNDARIES = (date(2025, 9, 1), date(2025, 9, 15), date(2025, 9, 29))
@@ -30,27 +30,28 @@ def demand_incremental_merge(
 ) -> DataFrame:
     """Merge the demand feed into ``live_demand`` in batches by arrival, and report on each.
 
-    A batch rewrites only the months that it has rows for, and quarantines its faulty rows in
-    ``rejected_arrivals``. A rerun resumes after the last finished batch, and adds batches for
-    the rows received since.
+    A batch rewrites only the days that it has rows for, and quarantines its faulty rows in
+    ``rejected_arrivals``. A rerun resumes after the last finished batch, and adds batches for the
+    files that have come since, however their rows are stamped. A file that was replaced counts as
+    new, and merging its old rows again changes nothing.
     """
     star, output = Star(spark, data_dir), TableFolder.for_output(spark, output_dir)
     output.claim("demand_incremental_merge")
-    live = LiveDemand(data_dir, output)
-    progress = Journal(spark, output.location("_merge_log"))
-    state = {"spans": [], "batches": [], "months": {}} | progress.state
-    # A batch's span is recorded before it runs, so it takes the same rows if it has to run again.
-    state["spans"] = state["spans"] + _new_spans(star.feed, state["spans"], boundaries)
-    progress.commit(state)
+    inbox, live = star.folder_of(schemas.DAILY_DEMAND), LiveDemand(data_dir, output)
+    present = inbox.file_versions(schemas.DAILY_DEMAND)
+    deliveries = _plan_deliveries(inbox, present, output, boundaries)
+    planned = [(each["files"], span) for each in deliveries for span in each["spans"]]
 
-    pending = dict(list(enumerate(state["spans"], start=1))[len(state["batches"]) :])
-    arrivals = _numbered_arrivals(star.feed, pending) if pending else None
-    for number in pending:
-        rows = arrivals.where(F.col("batch_no") == number).drop("batch_no")
-        entry, months = _merge_batch(live, number, rows, state["months"])
-        state = state | {"batches": [*state["batches"], entry], "months": months}
-        progress.commit(state)
-    return records_frame(spark, state["batches"], MERGE_LOG_SCHEMA)
+    progress = Journal(spark, output.location("_merge_log"))
+    log, days = progress.state.get("batches", []), progress.state.get("days", {})
+    for number, (own_files, span) in enumerate(planned[len(log) :], start=len(log) + 1):
+        # A file that has been replaced since it was planned belongs to a later delivery.
+        unchanged = [path for path, mark in own_files.items() if present.get(path) == mark]
+        rows = inbox.read_files(schemas.DAILY_DEMAND, unchanged).where(_received_in(span))
+        entry, days = _merge_batch(live, number, rows, days)
+        log = [*log, entry]
+        progress.commit({"batches": log, "days": days})
+    return records_frame(spark, log, MERGE_LOG_SCHEMA)
 
 
 def po_updates_merge(
@@ -67,38 +68,44 @@ def po_updates_merge(
     return book.live_orders()
 
 
-def _new_spans(feed: DataFrame, planned: list[list[str]], boundaries: Sequence[date]) -> list:
-    """Spans of ``received_at`` from the end of the ``planned`` ones up to the feed's last row.
+def _plan_deliveries(
+    inbox: TableFolder, present: dict[str, str], output: TableFolder, boundaries: Sequence[date]
+) -> list[dict]:
+    """The ``files`` that each run found, and the ``spans`` of arrival that are their batches.
 
-    The first run has a span on each side of every boundary, even one that can hold no row.
+    This is recorded before any of them runs, so a batch takes the same rows if it has to run again.
+    The first run has a batch on each side of every boundary, and later ones only those with rows.
     """
-    start = datetime.fromisoformat(planned[-1][1]) if planned else datetime.min
-    newest = feed.agg(F.max("received_at")).first()[0]
-    end = max(start, newest + timedelta.resolution) if newest else start
-    cuts = [min(datetime.combine(day, time.min), end) for day in sorted(boundaries)]
-    edges = [start, *cuts, end]
-    if planned:
-        edges = sorted({edge for edge in edges if edge >= start})
-    return [[low.isoformat(), high.isoformat()] for low, high in pairwise(edges)]
-
-
-def _numbered_arrivals(feed: DataFrame, spans: Mapping[int, list[str]]) -> DataFrame:
-    """The feed rows of the given batches with their ``batch_no``, taken in one scan of the feed."""
-    cases = (
-        f"WHEN received_at >= TIMESTAMP_NTZ '{start}' AND received_at < TIMESTAMP_NTZ '{end}'"
-        f" THEN {number}"
-        for number, (start, end) in spans.items()
-    )
-    numbered = feed.withColumn("batch_no", F.expr(f"CASE {' '.join(cases)} END"))
-    return scratch.stage(numbered.where("batch_no IS NOT NULL"), "arrivals")
-
-
-def _merge_batch(live: LiveDemand, number: int, rows: DataFrame, months: dict) -> tuple[dict, dict]:
-    """Merge one batch. Returns its log entry, and each month's rows and units after it."""
+    plan = Journal(output.spark, output.location("_merge_plan"))
+    deliveries = plan.state.get("deliveries", [])
+    taken = {version for each in deliveries for version in each["files"].items()}
+    new_files = dict(sorted(present.items() - taken))
+    if deliveries and not new_files:
+        return deliveries
+
+    spans = list(pairwise([None, *(day.isoformat() for day in sorted(boundaries)), None]))
+    if deliveries:
+        rows = inbox.read_files(schemas.DAILY_DEMAND, new_files)
+        counts = rows.agg(*(F.count_if(_received_in(span)) for span in spans)).first()
+        spans = [span for span, count in zip(spans, counts, strict=True) if count]
+    plan.commit({"deliveries": [*deliveries, {"files": new_files, "spans": spans}]})
+    return plan.state["deliveries"]
+
+
+def _received_in(span: Sequence[str | None]) -> Column:
+    """Whether a row came from the first date up to the second; one without a stamp came last."""
+    start, end = (day and F.lit(day).cast("timestamp_ntz") for day in span)
+    stamp = F.col("received_at")
+    has_begun = F.lit(True) if start is None else stamp >= start
+    return has_begun | stamp.isNull() if end is None else has_begun & (stamp < end)
+
+
+def _merge_batch(live: LiveDemand, number: int, rows: DataFrame, days: dict) -> tuple[dict, dict]:
+    """Merge one batch. Returns its log entry, and each day's rows and units after it."""
     rejected = live.merge(number, rows)
-    touched = [month for month, batch in live.table.versions.items() if batch == number]
-    per_month = live.table.read(touched).groupBy(month_of("demand_date").alias("month"))
-    counts = per_month.agg(
+    touched = [day for day, batch in live.table.versions.items() if batch == number]
+    per_day = live.table.read(touched).groupBy("demand_date")
+    counts = per_day.agg(
         F.count("*").alias("rows"),
         F.sum("demand_units").alias("units"),
         F.count_if(F.isnull("previous_id")).alias("inserted"),
@@ -106,14 +113,14 @@ def _merge_batch(live: LiveDemand, number: int, rows: DataFrame, months: dict) -
     )
     spark = rows.sparkSession
     read, refused, changes = run_together(spark, rows.count, rejected.count, counts.collect)
-    months = months | {str(change.month): [change.rows, change.units] for change in changes}
+    days = days | {str(change.demand_date): [change.rows, change.units] for change in changes}
     entry = {
         "batch_no": number,
         "rows_read": read,
         "rows_rejected": refused,
         "keys_inserted": sum(change.inserted for change in changes),
         "keys_updated": sum(change.updated for change in changes),
-        "table_rows": sum(count for count, _ in months.values()),
-        "table_units": sum(units for _, units in months.values()),
+        "table_rows": sum(count for count, _ in days.values()),
+        "table_units": sum(units for _, units in days.values()),
     }
-    return entry, months
+    return entry, days

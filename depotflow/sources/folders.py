@@ -4,6 +4,8 @@ A table is ``<name>.parquet`` or ``<name>.csv``, either one file or a folder of
 write the same layout that they read, so one job's output folder is another's input folder.
 """
 
+import re
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -70,6 +72,27 @@ class TableFolder:
         rows = self.spark.read.schema(table.ddl).parquet(path)
         return rows if rows.columns == table.columns else rows.select(table.columns)
 
+    def file_versions(self, table: Table) -> dict[str, str]:
+        """Each file of a table by its path, with a mark that changes if the file is replaced."""
+        _, path = self._find(table)
+        listing = self.spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+        mark = F.concat_ws(" bytes at ", "length", F.unix_millis("modificationTime"))
+        return dict(listing.select("path", mark).collect())
+
+    def read_files(self, table: Table, paths: Collection[str]) -> DataFrame:
+        """The rows in some of the files that ``file_versions`` lists."""
+        extension, path = self._find(table)
+        if not paths:
+            return self.read(table).limit(0)
+        if files.is_file(self.spark, path):
+            return self.read(table)
+        reader = self.spark.read.schema(table.ddl)
+        if extension == "csv":
+            reader = reader.options(**_CSV_READING, multiLine=table.free_text)
+            reader = reader.schema(self._in_file_order(path, table.schema))
+        literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", each) for each in paths]
+        return reader.load(literal, extension, basePath=path).select(table.columns)
+
     def check_columns(self, table: Table) -> None:
         """Raise if a declared column is absent. Parquet would otherwise read it as all null."""
         extension, path = self._find(table)
@@ -116,11 +139,23 @@ class TableFolder:
         rows = self.spark.read.schema(StructType()).parquet(self.location(f"{name}.parquet"))
         return rows.agg(F.count("*").alias("row_count"))
 
-    def write(self, name: str, rows: DataFrame, *, by_month_of: str | None = None) -> DataFrame:
-        """Replace a Parquet table, and return the rows as stored."""
+    def write(
+        self,
+        name: str,
+        rows: DataFrame,
+        *,
+        by_month_of: str | None = None,
+        split_by: str | None = None,
+    ) -> DataFrame:
+        """Replace a Parquet table, and return the rows as stored.
+
+        Each month of a date column, or each value of ``split_by``, may get a folder of its own.
+        """
         path = self.location(f"{name}.parquet")
         if by_month_of:
             writer = rows.withColumn("month", month_of(by_month_of)).write.partitionBy("month")
+        elif split_by:
+            writer = rows.hint("rebalance", split_by).write.partitionBy(split_by)
         else:
             writer = rows.write
         writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")

@@ -101,6 +101,13 @@ DASHBOARD_VIEWS = Table(
     date_to date, demand_pct int, lead_time_pct int, service_pct int, holding_pct int""",
     ("view_id",),
 )
+MEASURE_REQUESTS = Table(
+    "measure_requests",
+    """request_id bigint, measures array<string>, group_by array<string>, warehouse_id string,
+    category string, supplier_id string, date_from date, date_to date, model_name string,
+    horizon_days int, scenario string""",
+    ("request_id",),
+)
 
 
 def day_labels(days: Iterable[int]) -> list[str]:
@@ -174,6 +181,12 @@ SCENARIO_RESULTS = Table(
     at_risk_pct double, cost_gap double, cost_gap_pct double, capital_gap double, cost_rank int""",
     ("scenario",),
 )
+# As stored: the results of each snapshot date apart.
+DATED_SCENARIO_RESULTS = Table(
+    SCENARIO_RESULTS.name,
+    f"snapshot_date date, {SCENARIO_RESULTS.ddl}",
+    ("snapshot_date", *SCENARIO_RESULTS.key),
+)
 
 # The tables below are updated batch by batch, and stored as versioned tables.
 LIVE_DEMAND = Table(
@@ -203,7 +216,7 @@ REORDER_POINTS = Table(
 REORDER_ALERTS = Table(
     "reorder_alerts",
     """sku_id string, warehouse_id string, opened_date date, closed_date date, low_counts bigint,
-    lowest_position bigint, reorder_point bigint""",
+    lowest_position bigint, reorder_point bigint, last_low_date date""",
     (*NODE, "opened_date"),
 )
 SNAPSHOT_HISTORY = Table(

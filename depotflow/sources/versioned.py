@@ -6,6 +6,7 @@ readers at them. Until that entry exists, readers see the table as it was.
 """
 
 from collections.abc import Callable, Collection
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +59,10 @@ class VersionedTable:
         values = rows.select(self._label.alias(_PART)).distinct()
         return [row[0] or _NULL_PART for row in values.selectExpr(f"string({_PART})").collect()]
 
+    def partitions_from(self, first: date) -> list[str]:
+        """Of a table partitioned by date: that date's partition, later ones, and the undated."""
+        return [part for part in self.versions if part == _NULL_PART or part >= first.isoformat()]
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The committed rows, or those of some partitions."""
         paths = [

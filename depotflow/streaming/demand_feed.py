@@ -1,12 +1,14 @@
 """Live views of the daily demand feed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from depotflow.operators import audits, trends
 from depotflow.plans.live_tables import LiveDemand
 from depotflow.plans.star import Folders, Star
-from depotflow.sources.folders import TableFolder, month_of
+from depotflow.sources.folders import TableFolder
 from depotflow.sources.schemas import DAILY_DEMAND, FEED_ARRIVALS
+from depotflow.sources.scratch import stage
 from depotflow.sources.versioned import DerivedTable
 from depotflow.streaming.runner import CATCH_UP, Pace, consume
 
@@ -50,12 +52,13 @@ def stream_feed_quality(
     """
     star, output = Star(spark, data_dir), TableFolder.for_output(spark, output_dir)
     output.claim("stream_feed_quality")
-    seen = output.versioned(FEED_ARRIVALS, month_of("received_date"))
+    seen = output.versioned(FEED_ARRIVALS, F.col("received_date"))
     quality = DerivedTable(output.location("feed_quality"), seen, audits.feed_quality)
 
     def on_batch(number: int, rows: DataFrame) -> None:
         masters = Star(spark, data_dir).demand_masters
-        seen.merge(number, audits.checked_arrivals(rows, *masters), audits.merge_arrivals)
+        checked = stage(audits.checked_arrivals(rows, *masters), "arrivals")
+        seen.merge(number, checked, audits.merge_arrivals)
         quality.catch_up()
 
     consume(star, DAILY_DEMAND, output, on_batch, pace)

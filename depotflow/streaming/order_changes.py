@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depotflow.operators.suppliers import delivery_scorecard
+from depotflow.operators.orders import live_orders
+from depotflow.operators.suppliers import delivery_scorecard, delivery_tallies
 from depotflow.plans.live_tables import OrderBook
 from depotflow.plans.star import Folders, Star
 from depotflow.sources.folders import TableFolder
 from depotflow.sources.schemas import PO_UPDATES
-from depotflow.sources.versioned import VersionedTable
+from depotflow.sources.versioned import DerivedTable, VersionedTable
 from depotflow.streaming.runner import CATCH_UP, Pace, consume
 
 
@@ -16,18 +17,25 @@ def stream_supplier_otd(
 ) -> DataFrame:
     """Keep ``supplier_otd`` current: each supplier's open orders and on-time rate.
 
-    Changes are merged into ``order_book``, which starts from ``purchase_orders``.
+    Changes are merged into ``order_book``, which starts from ``purchase_orders``. The scores are
+    summed from ``delivery_tallies``, in which only the months that changed are counted again.
     """
     star, output = Star(spark, data_dir), TableFolder.for_output(spark, output_dir)
     output.claim("stream_supplier_otd")
     book = OrderBook(star, output)
+    tallies = DerivedTable(
+        output.location("delivery_tallies"),
+        book.table,
+        lambda rows: delivery_tallies(live_orders(rows)),
+    )
 
     def current_scores() -> DataFrame:
-        return delivery_scorecard(book.live_orders(), Star(spark, data_dir).suppliers)
+        return delivery_scorecard(tallies.read(), Star(spark, data_dir).suppliers)
 
     scorecard = VersionedTable(spark, output.location("supplier_otd"), current_scores().schema)
 
     def publish() -> None:
+        tallies.catch_up()
         if not scorecard.has_applied(book.table.last_batch):
             scorecard.replace(book.table.last_batch, current_scores())
 

@@ -1,12 +1,17 @@
 """Reorder alerts from arriving stock counts."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from depotflow.operators.lookups import broadcast_if_small
 from depotflow.operators.snapshot import distinct_counts, reorder_alerts
 from depotflow.plans.star import Folders, Star
 from depotflow.sources import schemas
-from depotflow.sources.folders import TableFolder, month_of
+from depotflow.sources.folders import TableFolder
 from depotflow.sources.schemas import NODE
+from depotflow.sources.scratch import checkpoint
 from depotflow.streaming.runner import CATCH_UP, Pace, consume
 
 
@@ -15,25 +20,67 @@ def stream_reorder_alerts(
 ) -> DataFrame:
     """Keep ``reorder_alerts`` current: one alert for each spell at or below the reorder point.
 
-    All counts are kept in ``counts_seen``, and the alerts of each newly counted node are derived
-    again from them, so a late count can extend, split or close an alert. The reorder points are
-    fixed by the first run, so that old and new alerts stay comparable.
+    All counts are kept in ``counts_seen``, so a late one can extend, split or close an alert. Each
+    run admits the nodes that have begun to sell. A node keeps the reorder point that it was
+    admitted with, so that its old and new alerts stay comparable.
     """
     star, output = Star(spark, data_dir), TableFolder.for_output(spark, output_dir)
     output.claim("stream_reorder_alerts")
-    points = output.versioned(schemas.REORDER_POINTS)
-    if not points.has_applied(0):
-        points.replace(0, star.plan.select(schemas.REORDER_POINTS.columns))
-    counts = output.versioned(schemas.COUNTS_SEEN, month_of("count_date"))
-    alerts = output.versioned(schemas.REORDER_ALERTS)
-
-    def on_batch(number: int, rows: DataFrame) -> None:
-        counts.merge(number, rows, lambda old, new: distinct_counts(old.unionByName(new)))
-        if not alerts.has_applied(number):
-            counted = rows.select(NODE).distinct()
-            revised = reorder_alerts(counts.read().join(counted, NODE, "left_semi"), points.read())
-            kept = alerts.read().join(counted, NODE, "left_anti")
-            alerts.replace(number, kept.unionByName(revised))
-
-    consume(star, schemas.STOCK_COUNTS, output, on_batch, pace)
-    return alerts.read()
+    tables = _AlertTables(output)
+    tables.admit(star.plan)
+    consume(star, schemas.STOCK_COUNTS, output, tables.merge, pace)
+    return tables.alerts.read().drop("last_low_date")
+
+
+class _AlertTables:
+    """Counts by their date and alerts by their closing date, so that a batch reads recent ones.
+
+    Revising alerts twice gives what revising them once does, so a stop at any point is harmless.
+    """
+
+    def __init__(self, output: TableFolder):
+        self.points = output.versioned(schemas.REORDER_POINTS)
+        self.counts = output.versioned(schemas.COUNTS_SEEN, F.col("count_date"))
+        self.alerts = output.versioned(schemas.REORDER_ALERTS, F.col("closed_date"))
+
+    def admit(self, plan: DataFrame) -> None:
+        """Take in the planned nodes that have no reorder point yet, with their earlier counts."""
+        known = self.points.read()
+        new = checkpoint(plan.select(known.columns).join(known, NODE, "left_anti"))
+        if not new.isEmpty():
+            self._revise(self.counts.read().join(new, NODE, "left_semi"), new)
+            self.points.replace(self.points.last_batch + 1, known.unionByName(new))
+
+    def merge(self, batch: int, rows: DataFrame) -> None:
+        """Store a batch of counts, and revise the alerts that they bear on."""
+        self.counts.merge(batch, rows, lambda old, new: distinct_counts(old.unionByName(new)))
+        self._revise(rows, self.points.read())
+
+    def _revise(self, changed: DataFrame, points: DataFrame) -> None:
+        """Derive each node's alerts again from the first of its ``changed`` counts on."""
+        nodes = checkpoint(changed.groupBy(NODE).agg(F.min("count_date").alias("since")))
+        if (earliest := _earliest(nodes, "since")) is None:
+            return
+        nodes = broadcast_if_small(nodes)
+        recent = self.alerts.partitions_from(earliest)
+        stored = self.alerts.read(recent).join(nodes, NODE, "left")
+        is_stale = F.expr("since IS NOT NULL AND (closed_date IS NULL OR closed_date >= since)")
+
+        # A spell that is under way is carried on as it stands, unless a late count falls inside it.
+        begun = stored.where(is_stale).where("opened_date < since")
+        split = begun.where("last_low_date >= since").select(*NODE, "opened_date")
+        first_needed = min(_earliest(split, "opened_date") or earliest, earliest)
+        counts = (
+            self.counts.read(self.counts.partitions_from(first_needed))
+            .join(nodes, NODE)
+            .join(split, NODE, "left")
+            .where("count_date >= coalesce(opened_date, since)")
+        )
+        revised = checkpoint(reorder_alerts(counts, points, begun.where("last_low_date < since")))
+        rows = stored.where(~is_stale).drop("since").unionByName(revised)
+        touched = {*recent, *self.alerts.partitions_of(revised)}
+        self.alerts.replace(self.alerts.last_batch + 1, rows, touched)
+
+
+def _earliest(rows: DataFrame, column: str) -> date | None:
+    return rows.agg(F.min(column)).first()[0]
