@@ -23,6 +23,7 @@ from depotflow.plans import (
     publishing,
     quality,
     sourcing,
+    stock_dashboard,
     stock_reports,
     stress,
 )
@@ -43,6 +44,7 @@ _MODULES = (
     outlook,
     inventory,
     stock_reports,
+    stock_dashboard,
     policies,
     stress,
     dashboard,
@@ -110,6 +112,13 @@ def _filter(text: str) -> tuple[str, Between | list[str]]:
 _OPTIONS = {
     "as_of": {"type": date.fromisoformat, "metavar": "DATE", "help": "the business date"},
     "service_level": {"type": float, "help": "target chance of no stockout in a cycle, e.g. 0.95"},
+    "point_in_time": {"action": "store_true", "help": "plan only on demand up to that date"},
+    "warehouse": {"nargs": "?", "metavar": "ID", "help": "only this warehouse; no value means all"},
+    "category": {"nargs": "?", "help": "only this product category; no value means all"},
+    "demand_pct": {"type": int, "help": "change in demand, in percent"},
+    "lead_time_pct": {"type": int, "help": "change in lead time, in percent"},
+    "service_pct": {"type": int, "help": "service level, in percent"},
+    "holding_pct": {"type": int, "help": "yearly holding rate, in percent"},
     "strict": {"action": "store_true", "help": "exit with an error if the audit finds a fault"},
     "days": {"type": _day_range, "metavar": "FIRST-LAST", "help": "export day columns to load"},
     "seed": {"type": int, "help": "seed of the random draws"},

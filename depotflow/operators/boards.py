@@ -3,6 +3,7 @@
 They use the snapshot's values as stored, so a report agrees with the table it came from.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from depotflow.functions.classes import lookup
 from depotflow.functions.inventory import at_cost
 from depotflow.functions.rounding import ratio, rounded_ratio
-from depotflow.operators.ranking import top, with_dense_rank, with_row_number
+from depotflow.operators.ranking import top, with_dense_rank, with_row_number, with_row_number_in
 from depotflow.sources.schemas import NODE
 
 # Days of coverage: the healthy range, inclusive, and where slow-moving stock begins.
@@ -162,10 +163,14 @@ def draft_orders(board: DataFrame, suppliers: DataFrame, order_date: date) -> Da
     )
 
 
-def action_board(nodes: DataFrame) -> DataFrame:
-    """Nodes due for an order, with the cost of a standard one, lowest coverage first."""
+def action_board(nodes: DataFrame, within: str | None = None) -> DataFrame:
+    """Nodes due for an order, with the cost of a standard one, lowest coverage first.
+
+    With ``within``, each value of that column has a board of its own.
+    """
+    key = [within, *NODE] if within else NODE
     due = nodes.where("is_below_rop = 1").select(
-        *NODE,
+        *key,
         "warehouse_name",
         "sku_name",
         "category",
@@ -177,8 +182,12 @@ def action_board(nodes: DataFrame) -> DataFrame:
         "eoq",
         at_cost("eoq").alias("order_spend"),
     )
-    ranked = with_row_number(due, ["days_of_coverage", *NODE], "board_rank")
-    return ranked.select(*NODE, "board_rank", *due.drop(*NODE).columns)
+    order = ["days_of_coverage", *NODE]
+    if within:
+        ranked = with_row_number_in(due, within, order, "board_rank", "board_size")
+    else:
+        ranked = with_row_number(due, order, "board_rank")
+    return ranked.select(*key, "board_rank", *due.drop(*key).columns)
 
 
 def slow_moving_stock(nodes: DataFrame, days: int = SLOW_MOVING_DAYS) -> DataFrame:
@@ -200,16 +209,17 @@ def slow_moving_stock(nodes: DataFrame, days: int = SLOW_MOVING_DAYS) -> DataFra
     return with_row_number(locked, [F.desc("capital_locked"), *NODE], "capital_rank")
 
 
-def capital_by_category_warehouse(nodes: DataFrame) -> DataFrame:
-    """Nodes and the capital tied up in them, per category and warehouse."""
-    return nodes.groupBy("category", "warehouse_id", "warehouse_name").agg(
+def capital_by_category_warehouse(nodes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Nodes and the capital tied up in them, per category and warehouse, and ``by`` others."""
+    return nodes.groupBy(*by, "category", "warehouse_id", "warehouse_name").agg(
         F.count("*").alias("nodes"), F.sum("inventory_capital_tied").alias("capital_tied")
     )
 
 
-def coverage_vs_capital(nodes: DataFrame) -> DataFrame:
-    """One point per node for the chart of coverage against capital."""
+def coverage_vs_capital(nodes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One point per node for the chart of coverage against capital, keeping the columns ``by``."""
     return nodes.select(
+        *by,
         *NODE,
         "sku_name",
         "abc_class",

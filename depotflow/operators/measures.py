@@ -153,6 +153,8 @@ _NETWORK_AXES = {"warehouse_id": "warehouse", "category": "category"}
 
 def facts_behind(measures: Collection[str]) -> list[str]:
     """The names of the facts that ``measures`` read."""
+    if not measures:
+        raise ValueError("no measure is asked for")
     if unknown := [name for name in measures if name not in MEASURES]:
         raise ValueError(f"unknown measures {unknown}; choose from {list(MEASURES)}")
     return list(dict.fromkeys(MEASURES[name] for name in measures))

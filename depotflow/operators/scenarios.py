@@ -1,6 +1,6 @@
 """Stress tests: the inventory formulas applied to the snapshot under changed assumptions."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +16,7 @@ from depotflow.functions.inventory import (
     safety_stock,
 )
 from depotflow.functions.rounding import TOLERANCE, as_column, percentage
-from depotflow.operators.slicing import match_views
+from depotflow.operators.slicing import STOCK_FILTERS, match_views
 from depotflow.sources.schemas import NODE
 
 
@@ -144,20 +144,31 @@ def service_level_curve(summary: DataFrame) -> DataFrame:
     )
 
 
+def check_levers(levers: Mapping[str, int]) -> None:
+    """Raise unless every lever is within its ``LEVER_RANGES``."""
+    for lever, (least, most) in LEVER_RANGES.items():
+        if not least <= levers[lever] <= most:
+            raise ValueError(f"{lever} must be from {least} to {most}, not {levers[lever]}")
+
+
 def what_if(
     snapshot: DataFrame, products: DataFrame, warehouses: DataFrame, views: DataFrame
 ) -> DataFrame:
-    """Answer each view's what-if levers for its warehouse and category.
+    """Answer each view's what-if levers for its warehouse and category."""
+    return what_if_summary(what_if_nodes(snapshot, products, warehouses, views), views)
+
+
+def what_if_nodes(
+    snapshot: DataFrame, products: DataFrame, warehouses: DataFrame, views: DataFrame
+) -> DataFrame:
+    """Each view's snapshot rows, with their plan under its levers in columns named ``new_...``.
 
     A view with a lever outside ``LEVER_RANGES`` is skipped. Its holding rate replaces those of
-    the warehouses. Changes are measured against the stored snapshot, and capital against the
-    baseline scenario.
+    the warehouses.
     """
-    for lever, (least, most) in LEVER_RANGES.items():
-        views = views.where(F.col(lever).between(least, most))
     least, most = LEVER_RANGES["service_pct"]
     quantiles = {percent: exact_z_score(percent / 100) for percent in range(least, most + 1)}
-    levers = views.withColumn("view_z", lookup(F.col("service_pct"), quantiles))
+    levers = _answerable(views).withColumn("view_z", lookup(F.col("service_pct"), quantiles))
 
     usual = _replan(1.0, 1.0, exact_z_score(SERVICE_LEVEL), F.col("annual_holding_cost_rate"))
     nodes = _with_cost_terms(snapshot, products, warehouses)
@@ -168,10 +179,16 @@ def what_if(
         F.col("view_z"),
         F.col("holding_pct") / 100,
     )
-    shocked = match_views(nodes, levers, ["warehouse_id", "category"]).withColumns(
+    return match_views(nodes, levers, STOCK_FILTERS).withColumns(
         {f"new_{name}": value for name, value in new.items()}
     )
 
+
+def what_if_summary(shocked: DataFrame, views: DataFrame) -> DataFrame:
+    """Total ``what_if_nodes`` per view.
+
+    Changes are measured against the stored snapshot, and capital against the baseline scenario.
+    """
     buffer, point, at_risk = map(F.col, ("new_safety_stock", "new_reorder_point", "new_is_at_risk"))
     cost = F.col("new_annual_holding_cost") + F.col("new_annual_ordering_cost")
     capital, usual_capital = _stable_sum("new_working_capital"), _stable_sum("usual_capital")
@@ -187,10 +204,16 @@ def what_if(
         F.sum(at_risk - F.col("is_stockout_risk")).alias("at_risk_change"),
         percentage(capital - usual_capital, usual_capital).alias("capital_change_pct"),
     )
-    every_view = views.select("view_id").join(answers, "view_id", "left")
+    every_view = _answerable(views).select("view_id").join(answers, "view_id", "left")
     return every_view.fillna(0, ["nodes", "at_risk_nodes", "at_risk_change"])
 
 
+def _answerable(views: DataFrame) -> DataFrame:
+    for lever, (least, most) in LEVER_RANGES.items():
+        views = views.where(F.col(lever).between(least, most))
+    return views
+
+
 def _with_cost_terms(snapshot: DataFrame, products: DataFrame, warehouses: DataFrame) -> DataFrame:
     terms = ("category", "unit_cost", "moq", "batch_order_multiple", "fixed_ordering_cost")
     rates = warehouses.select("warehouse_id", "annual_holding_cost_rate")

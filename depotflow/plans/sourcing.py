@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from depotflow.defaults import BUSINESS_DATE
-from depotflow.operators import suppliers
+from depotflow.operators import compliance, suppliers
 from depotflow.plans.star import Folders, Star
+from depotflow.sources.folders import TableFolder
 
 
 def supplier_risk_scores(spark: SparkSession, data_dir: Folders) -> DataFrame:
@@ -19,6 +20,26 @@ def supplier_otd_scorecard(spark: SparkSession, data_dir: Folders) -> DataFrame:
     return suppliers.otd_scorecard(Star(spark, data_dir).supplier_stats)
 
 
+def supplier_sla_review_job(
+    spark: SparkSession,
+    data_dir: Folders,
+    output_dir: str | None = None,
+    *,
+    as_of: date = BUSINESS_DATE,
+) -> DataFrame:
+    """Hold every supplier, month by month, to the on-time rate that it has agreed to.
+
+    Orders that are overdue on ``as_of`` count as missed. Writes and returns
+    ``supplier_compliance``, and writes the orders behind each breach as ``breach_orders``, with a
+    folder per supplier.
+    """
+    star, output = Star(spark, data_dir, as_of), TableFolder.for_output(spark, output_dir)
+    due = compliance.due_orders(star.orders, as_of)
+    months = output.write("supplier_compliance", compliance.monthly_compliance(due, star.suppliers))
+    output.write("breach_orders", compliance.breach_orders(due, months), split_by="supplier_id")
+    return months
+
+
 def approx_lead_time_quantiles(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Estimate each supplier's median and tail lead times, which a mean hides."""
     return suppliers.lead_time_quantiles(Star(spark, data_dir).orders)

@@ -202,13 +202,13 @@ class Star:
     @cached_property
     def stock(self) -> DataFrame:
         """The snapshot for reports that need no ABC or XYZ class, which saves ranking all SKUs."""
-        stored = self._stored_snapshot()
+        stored = self._stored_for_date(schemas.FACT_INVENTORY_SNAPSHOT)
         return self._derive_stock() if stored is None else stored
 
     @cached_property
     def snapshot(self) -> DataFrame:
         """The inventory snapshot on ``as_of``."""
-        stored = self._stored_snapshot()
+        stored = self._stored_for_date(schemas.FACT_INVENTORY_SNAPSHOT)
         return self.derive_snapshot() if stored is None else stored
 
     def derive_snapshot(self) -> DataFrame:
@@ -219,6 +219,12 @@ class Star:
         """Snapshot rows with their product's, warehouse's and supplier's names and terms."""
         return boards.described_nodes(stock, *self.masters)
 
+    def selected(self, rows: DataFrame, warehouse: str | None, category: str | None) -> DataFrame:
+        """A fact's rows for one warehouse and product category; None means all."""
+        wanted = {"warehouse_id": warehouse, "category": category}
+        filters = {name: value for name, value in wanted.items() if value is not None}
+        return self.dimensions.slice(rows, filters)
+
     @cached_property
     def forecasts(self) -> DataFrame:
         """The forecast fact; where none is stored, that of the baseline models."""
@@ -255,8 +261,9 @@ class Star:
 
     @cached_property
     def scenarios(self) -> DataFrame:
-        """The network's results under each stress scenario."""
-        return self._fact(schemas.SCENARIO_RESULTS, self.derive_scenarios)
+        """The network's results under each stress scenario, for the stock on ``as_of``."""
+        stored = self._stored_for_date(schemas.DATED_SCENARIO_RESULTS)
+        return self.derive_scenarios() if stored is None else stored.drop("snapshot_date")
 
     def derive_scenarios(self) -> DataFrame:
         return scenarios.scenario_matrix(self.scenario_nodes)
@@ -296,9 +303,8 @@ class Star:
     def _derive_stock(self) -> DataFrame:
         return snapshot.stock_health(self.plan, self.read(schemas.STOCK_COUNTS), self.as_of)
 
-    def _stored_snapshot(self) -> DataFrame | None:
-        if not self.has(schemas.FACT_INVENTORY_SNAPSHOT):
+    def _stored_for_date(self, table: Table) -> DataFrame | None:
+        if not self.has(table):
             return None
-        history = self.read(schemas.FACT_INVENTORY_SNAPSHOT)
-        rows = history.where(F.col("snapshot_date") == F.lit(self.as_of))
+        rows = self.read(table).where(F.col("snapshot_date") == F.lit(self.as_of))
         return None if rows.isEmpty() else rows

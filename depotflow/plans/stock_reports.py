@@ -59,10 +59,15 @@ def purchase_recommendations(
 
 
 def action_board(
-    spark: SparkSession, data_dir: Folders, *, as_of: date = BUSINESS_DATE
+    spark: SparkSession,
+    data_dir: Folders,
+    *,
+    as_of: date = BUSINESS_DATE,
+    warehouse: str | None = None,
+    category: str | None = None,
 ) -> DataFrame:
     """List the nodes due for an order with their supplier, lowest coverage first."""
-    return boards.action_board(_nodes(spark, data_dir, as_of))
+    return boards.action_board(_nodes(spark, data_dir, as_of, warehouse, category))
 
 
 def stockout_vulnerability(
@@ -88,10 +93,15 @@ def capital_coverage(
 
 
 def capital_by_category_warehouse(
-    spark: SparkSession, data_dir: Folders, *, as_of: date = BUSINESS_DATE
+    spark: SparkSession,
+    data_dir: Folders,
+    *,
+    as_of: date = BUSINESS_DATE,
+    warehouse: str | None = None,
+    category: str | None = None,
 ) -> DataFrame:
     """Total the capital held in stock per category and warehouse."""
-    return boards.capital_by_category_warehouse(_nodes(spark, data_dir, as_of))
+    return boards.capital_by_category_warehouse(_nodes(spark, data_dir, as_of, warehouse, category))
 
 
 def slow_moving_stock(
@@ -103,11 +113,17 @@ def slow_moving_stock(
 
 
 def coverage_vs_capital(
-    spark: SparkSession, data_dir: Folders, *, as_of: date = BUSINESS_DATE
+    spark: SparkSession,
+    data_dir: Folders,
+    *,
+    as_of: date = BUSINESS_DATE,
+    warehouse: str | None = None,
+    category: str | None = None,
 ) -> DataFrame:
     """Give each node's coverage, capital, class and demand, for the inventory health chart."""
     star = Star(spark, data_dir, as_of)
-    return boards.coverage_vs_capital(star.described(star.snapshot))
+    nodes = star.selected(star.snapshot, warehouse, category)
+    return boards.coverage_vs_capital(star.described(nodes))
 
 
 def nine_box_value(
@@ -117,6 +133,12 @@ def nine_box_value(
     return boards.nine_box_value(Star(spark, data_dir, as_of).snapshot)
 
 
-def _nodes(spark: SparkSession, data_dir: Folders, as_of: date) -> DataFrame:
+def _nodes(
+    spark: SparkSession,
+    data_dir: Folders,
+    as_of: date,
+    warehouse: str | None = None,
+    category: str | None = None,
+) -> DataFrame:
     star = Star(spark, data_dir, as_of)
-    return star.described(star.stock)
+    return star.described(star.selected(star.stock, warehouse, category))
