@@ -14,9 +14,21 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from depotflow import statements
+from depotflow.operators import boards, replenishment, snapshot
+from depotflow.operators.demand import node_totals
+from depotflow.sources import schemas
 from depotflow.sources.schemas import Table
 
 MONDAY = date(2025, 1, 6)
+TERMS = {
+    "category": "FOODS",
+    "unit_cost": 1.21,
+    "base_sell_price": 2,
+    "preferred_supplier_id": "V",
+    "moq": 8,
+    "batch_order_multiple": 5,
+    "fixed_ordering_cost": 0,
+}
 
 Rows = Iterable[tuple | Mapping]
 
@@ -62,6 +74,29 @@ def demand_frame(series: Mapping[str, Iterable[int | None]]) -> DataFrame:
     )
 
 
+def masters(skus):
+    """Products on ``TERMS``, one warehouse, and one supplier who delivers in exactly 4 days."""
+    supplier = {"supplier_id": "V", "contracted_lead_time_days": 4, "lead_time_std_days": 0}
+    return (
+        frame(schemas.PRODUCT_MASTER, [TERMS | {"sku_id": sku} for sku in skus]),
+        frame(schemas.WAREHOUSE_MASTER, [{"warehouse_id": "W", "annual_holding_cost_rate": 0.25}]),
+        frame(schemas.SUPPLIER_MASTER, [supplier]),
+    )
+
+
+def steady_stock(**levels):
+    """Snapshot rows of SKUs that sell 2 a day and reorder at 8, from (on hand, on order, owed)."""
+    totals = node_totals(demand_frame(dict.fromkeys(levels, [2, 2, 2])))
+    plan = replenishment.replenishment_plan(totals, *masters(levels))
+    counts = frame(schemas.STOCK_COUNTS, [(day(0), sku, "W", *own) for sku, own in levels.items()])
+    return snapshot.stock_health(plan, counts, day(0))
+
+
+def steady_nodes(**levels):
+    """``steady_stock`` with the names and terms that reports need."""
+    return boards.described_nodes(steady_stock(**levels), *masters(levels))
+
+
 def write_tables(folder: Path, tables: Mapping[Table, Rows], part: str | None = None) -> str:
     """Write each table as one Parquet file, or as the file ``part`` of the table's folder."""
     for table, rows in tables.items():
@@ -73,6 +108,11 @@ def write_tables(folder: Path, tables: Mapping[Table, Rows], part: str | None =
     return str(folder)
 
 
+def stored(spark: SparkSession, folder: Path | str, name: str) -> DataFrame:
+    """A Parquet table that a job has written."""
+    return spark.read.parquet(str(Path(folder) / f"{name}.parquet"))
+
+
 def keyed(rows: DataFrame, *key: str) -> dict[object, Row]:
     """The rows by their key, which must be unique."""
     collected = rows.collect()

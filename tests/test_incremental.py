@@ -15,6 +15,7 @@ from depotflow.plans.star import Star
 from depotflow.sources import schemas
 from depotflow.sources.files import Journal
 from depotflow.sources.folders import TableFolder
+from depotflow.sources.versioned import VersionedTable
 from depotflow.streaming import demand_feed, order_changes, stock_counts
 from depotflow.streaming.runner import Pace
 from tests.awkward import days_ago
@@ -37,6 +38,28 @@ STREAMS = {
 }
 
 
+def table_rows(folder, table):
+    return pq.read_table(Path(folder) / f"{table.name}.parquet").to_pylist()
+
+
+@pytest.fixture
+def files_read(monkeypatch):
+    """The files of every read of a versioned table."""
+    read, paths = VersionedTable.read, []
+
+    def recording(table, partitions=None):
+        rows = read(table, partitions)
+        paths.extend(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(VersionedTable, "read", recording)
+    return paths
+
+
+def partitions_among(paths, table):
+    return {Path(path).parent.name.removeprefix("part=") for path in paths if f"/{table}/" in path}
+
+
 @contextmanager
 def stopped_after_commits(count):
     """Expect the body to be stopped just after its ``count``-th journal entry."""
@@ -57,7 +80,7 @@ def stopped_after_commits(count):
 @pytest.mark.parametrize("stream", STREAMS)
 def test_a_stream_takes_shuffled_files_across_runs_and_a_stop(spark, awkward_dir, tmp_path, stream):
     table, inbox, output = STREAMS[stream], tmp_path / "inbox", str(tmp_path / "out")
-    rows = pq.read_table(Path(awkward_dir) / f"{table.name}.parquet").to_pylist()
+    rows = table_rows(awkward_dir, table)
     Random(5).shuffle(rows)
 
     def run():
@@ -93,7 +116,7 @@ def test_the_demand_merge_resumes_inside_a_batch(spark, awkward_dir, tmp_path):
 
 def test_a_later_demand_merge_takes_what_has_arrived_since(spark, awkward_dir, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "out")
-    rows = pq.read_table(Path(awkward_dir) / "daily_demand.parquet").to_pylist()
+    rows = table_rows(awkward_dir, schemas.DAILY_DEMAND)
     for is_late in (False, True):
         part = [row for row in rows if (row["received_at"].date() > days_ago(5)) == is_late]
         write_tables(inbox, {schemas.DAILY_DEMAND: part}, part=f"late-{is_late}")
@@ -105,6 +128,77 @@ def test_a_later_demand_merge_takes_what_has_arrived_since(spark, awkward_dir, t
     assert [second[-2:]] == run_sql(awkward_dir, totals).fetchall()
 
 
+def test_the_demand_merge_takes_late_files_whatever_their_stamps(spark, awkward_dir, tmp_path):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "out")
+    rows = table_rows(awkward_dir, schemas.DAILY_DEMAND)
+    from_the_future = rows[0] | {"received_at": datetime(2099, 1, 1)}
+    old_stamps = [row | {"received_at": datetime(2020, 1, 1)} for row in rows[1:500]]
+    deliveries = {"first": [from_the_future, *rows[500:]], "late [1]": old_stamps}
+
+    logs = []
+    for name, part in deliveries.items():
+        write_tables(inbox, {schemas.DAILY_DEMAND: part}, part=name)
+        logs.append(merging.demand_incremental_merge(spark, [inbox, awkward_dir], output).collect())
+    assert [len(log) for log in logs] == [4, 5] and logs[1][:4] == logs[0]
+    assert sum(batch.rows_read for batch in logs[1]) == len(rows)
+    fact = Star(spark, [output, awkward_dir]).demand
+    assert_matches_statement(fact, "demand_fact_load", awkward_dir)
+
+
+def test_a_one_day_batch_rewrites_only_that_day(spark, awkward_dir, tmp_path):
+    inbox, output, stamp = tmp_path / "inbox", str(tmp_path / "out"), datetime(2025, 9, 29)
+    deliveries = {
+        "first": [(n, days_ago(n // 2), f"K{n % 2}", "W1", 1, 1, stamp) for n in range(6)],
+        "correction": [(9, days_ago(1), "K0", "W1", 5, 1, stamp)],
+    }
+    for name, part in deliveries.items():
+        write_tables(inbox, {schemas.DAILY_DEMAND: part}, part=name)
+        live = demand_feed.stream_demand_upsert(spark, [inbox, awkward_dir], output)
+    assert pairs(live, "demand_id", "demand_units") == {0: 1, 1: 1, 9: 5, 3: 1, 4: 1, 5: 1}
+    versions = TableFolder(spark, output).versioned(schemas.LIVE_DEMAND).versions
+    assert versions == {str(days_ago(0)): 1, str(days_ago(1)): 2, str(days_ago(2)): 1}
+
+
+def test_the_scorecard_reads_only_the_months_that_changed(spark, awkward_dir, tmp_path, files_read):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "out")
+    placed = [("P1", "A", "W", "V0", day(0), day(9), 1), ("P2", "A", "W", "V0", day(31), None, 1)]
+    delivery = (1, "P2", "upsert", datetime(2025, 4, 1), "A", "W", "V0", day(31), day(33), 1, None)
+    write_tables(inbox, {schemas.PURCHASE_ORDERS: placed, schemas.PO_UPDATES: []}, part="first")
+    order_changes.stream_supplier_otd(spark, [inbox, awkward_dir], output)
+
+    files_read.clear()
+    write_tables(inbox, {schemas.PO_UPDATES: [delivery]}, part="second")
+    scores = order_changes.stream_supplier_otd(spark, [inbox, awkward_dir], output)
+    assert scores.collect() == [("V0", 0, 0, 2, 1, 5.5, 0.5)]
+    assert partitions_among(files_read, "order_book") == {"2025-02-01"}
+
+
+def test_alerts_carry_on_from_recent_counts_and_admit_new_nodes(
+    spark, awkward_dir, tmp_path, files_read
+):
+    inbox, output, stamp = tmp_path / "inbox", str(tmp_path / "out"), datetime(2025, 9, 29)
+
+    def run(name, sold, counted):
+        feed = [(n, days_ago(n), sku, "W1", units, 1, stamp) for n, sku, units in sold]
+        counts = [(days_ago(ago), sku, "W1", units, 0, 0) for ago, sku, units in counted]
+        write_tables(inbox, {schemas.DAILY_DEMAND: feed, schemas.STOCK_COUNTS: counts}, part=name)
+        files_read.clear()
+        alerts = stock_counts.stream_reorder_alerts(spark, [inbox, awkward_dir], output)
+        return {(row.sku_id, *row[2:]) for row in alerts.collect()}
+
+    # Both SKUs come in exactly 9 days, so steady demand gives a reorder point of 9 days' worth.
+    run("a", [(1, "K10", 2), (2, "K10", 2)], [(28, "K10", 3), (21, "K10", 9), (28, "K13", 0)])
+    assert run("b", [], [(7, "K10", 18)]) == {("K10", days_ago(28), None, 3, 3, 18)}
+    assert partitions_among(files_read, "counts_seen") == {str(days_ago(7))}
+
+    more_sales = [(3, "K10", 50), (4, "K13", 1), (5, "K13", 1)]
+    assert run("c", more_sales, [(14, "K10", 19)]) == {
+        ("K10", days_ago(28), days_ago(14), 2, 3, 18),
+        ("K10", days_ago(7), None, 1, 18, 18),
+        ("K13", days_ago(28), None, 1, 0, 9),
+    }
+
+
 def test_applying_order_updates_twice_changes_nothing(spark, awkward_dir, tmp_path):
     merging.po_updates_merge(spark, awkward_dir, str(tmp_path))
     again = merging.po_updates_merge(spark, awkward_dir, str(tmp_path))
@@ -136,3 +230,24 @@ def test_the_backfill_resumes_and_redoes_single_dates(spark, awkward_dir, tmp_pa
     before, after = history.collect(), run(dates=[days_ago(7)], service_level=0.99).collect()
     assert len(after) == len(before)
     assert {row.snapshot_date for row in set(before) ^ set(after)} == {days_ago(7)}
+
+
+def test_a_backfill_rerun_takes_in_late_counts_and_late_demand(spark, awkward_dir, tmp_path):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "out")
+    late_count = (days_ago(63), "K0")
+    is_late = {
+        schemas.STOCK_COUNTS: lambda row: (row["count_date"], row["sku_id"]) == late_count,
+        schemas.DAILY_DEMAND: lambda row: row["demand_date"] == days_ago(3),
+    }
+    for late in (False, True):
+        tables = {
+            table: [row for row in table_rows(awkward_dir, table) if test(row) == late]
+            for table, test in is_late.items()
+        }
+        write_tables(inbox, tables, part=f"late-{late}")
+        history = inventory.snapshot_history_backfill(spark, [inbox, awkward_dir], output)
+
+    assert_matches_statement(history, "snapshot_history_backfill", awkward_dir)
+    versions = TableFolder(spark, output).versioned(schemas.SNAPSHOT_HISTORY).versions
+    redone = {day for day, batch in versions.items() if batch > 0}
+    assert redone == {str(days_ago(ago)) for ago in (63, 0, -7)}

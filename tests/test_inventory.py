@@ -6,41 +6,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from depotflow.functions import inventory
-from depotflow.operators import boards, replenishment, scenarios, snapshot
-from depotflow.operators.demand import node_totals
+from depotflow.operators import boards, scenarios, snapshot
 from depotflow.sources import schemas
-from tests.support import assert_same_rows, day, demand_frame, frame, keyed, pairs
-
-TERMS = {
-    "category": "FOODS",
-    "unit_cost": 1.21,
-    "base_sell_price": 2,
-    "preferred_supplier_id": "V",
-    "moq": 8,
-    "batch_order_multiple": 5,
-    "fixed_ordering_cost": 0,
-}
-
-
-def masters(skus):
-    supplier = {"supplier_id": "V", "contracted_lead_time_days": 4, "lead_time_std_days": 0}
-    return (
-        frame(schemas.PRODUCT_MASTER, [TERMS | {"sku_id": sku} for sku in skus]),
-        frame(schemas.WAREHOUSE_MASTER, [{"warehouse_id": "W", "annual_holding_cost_rate": 0.25}]),
-        frame(schemas.SUPPLIER_MASTER, [supplier]),
-    )
-
-
-def steady_stock(**levels):
-    """Snapshot rows of SKUs that sell 2 a day and reorder at 8, from (on hand, on order, owed)."""
-    totals = node_totals(demand_frame(dict.fromkeys(levels, [2, 2, 2])))
-    plan = replenishment.replenishment_plan(totals, *masters(levels))
-    counts = frame(schemas.STOCK_COUNTS, [(day(0), sku, "W", *own) for sku, own in levels.items()])
-    return snapshot.stock_health(plan, counts, day(0))
-
-
-def steady_nodes(**levels):
-    return boards.described_nodes(steady_stock(**levels), *masters(levels))
+from tests.support import (
+    assert_same_rows,
+    day,
+    frame,
+    keyed,
+    masters,
+    pairs,
+    steady_nodes,
+    steady_stock,
+)
 
 
 def test_formulas():
@@ -116,7 +93,10 @@ def test_alerts_span_missed_weeks_and_close_on_recovery():
     points = frame("sku_id string, warehouse_id string, reorder_point bigint", [("A", "W", 5)])
     assert_same_rows(
         snapshot.reorder_alerts(counts, points).collect(),
-        [("A", "W", day(7), day(28), 2, 2, 5), ("A", "W", day(42), None, 1, 4, 5)],
+        [
+            ("A", "W", day(7), day(28), 2, 2, 5, day(21)),
+            ("A", "W", day(42), None, 1, 4, 5, day(42)),
+        ],
     )
 
 

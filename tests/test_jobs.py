@@ -7,7 +7,15 @@ import pytest
 
 from depotflow import statements
 from depotflow.operators.audits import AuditFailure
-from depotflow.plans import full_run, inventory, loading, publishing, stock_reports
+from depotflow.plans import (
+    dashboard,
+    full_run,
+    inventory,
+    loading,
+    publishing,
+    stock_reports,
+    stress,
+)
 from depotflow.sources import schemas
 from depotflow.sources.folders import MissingTable, TableFolder
 from tests.awkward import awkward_tables, days_ago
@@ -17,14 +25,11 @@ from tests.support import (
     keyed,
     pairs,
     run_sql,
+    stored,
     write_tables,
 )
 
 
-def stored(spark, folder, name):
-    return spark.read.parquet(str(Path(folder) / f"{name}.parquet"))
-
-
 def row_count(data_dir, statement):
     return len(run_sql(data_dir, statements.load(statement)).fetchall())
 
@@ -125,6 +130,36 @@ def test_the_export_skips_what_it_cannot_get(spark, tmp_path, caplog):
     assert_same_rows(published.collect(), stored(spark, source, "product_master").collect())
 
 
+def test_a_table_that_is_gone_leaves_no_stale_rows_in_the_export(spark, tmp_path):
+    lacking = (schemas.DAILY_DEMAND, schemas.STOCK_COUNTS)
+    export = TableFolder(spark, tmp_path / "bi_export")
+    publishing.bi_export_job(spark, awkward_without(tmp_path / "a", *lacking), str(tmp_path))
+    assert export.read(schemas.FACT_PURCHASE_ORDERS).count() > 0
+
+    no_orders = awkward_without(tmp_path / "b", *lacking, schemas.PURCHASE_ORDERS)
+    publishing.bi_export_job(spark, no_orders, str(tmp_path))
+    assert export.read(schemas.FACT_PURCHASE_ORDERS).count() == 0
+
+
+def test_stored_scenario_results_answer_only_for_their_own_date(spark, awkward_dir, tmp_path):
+    def cards(data_dir, ago):
+        return dashboard.scenario_measures(spark, data_dir, as_of=days_ago(ago)).collect()
+
+    stress.scenario_matrix_job(spark, awkward_dir, str(tmp_path))
+    earlier = cards(awkward_dir, 200)
+    assert_same_rows(cards([tmp_path, awkward_dir], 200), earlier)
+    assert set(cards(tmp_path, 0)) != set(earlier)
+
+
+def test_a_point_in_time_snapshot_ignores_later_demand(spark, awkward_dir, tmp_path):
+    tables, then = awkward_tables(), days_ago(35)
+    feed = tables[schemas.DAILY_DEMAND]
+    tables[schemas.DAILY_DEMAND] = [row for row in feed if row[1] and row[1] <= then]
+    expected = inventory.inventory_snapshot_job(spark, write_tables(tmp_path, tables), as_of=then)
+    actual = inventory.inventory_snapshot_job(spark, awkward_dir, as_of=then, point_in_time=True)
+    assert_same_rows(actual.collect(), expected.collect())
+
+
 def test_a_full_run_stops_at_a_failed_stage_and_resumes_there(spark, sample_dir, tmp_path, caplog):
     inputs, output = tmp_path / "in", str(tmp_path / "out")
     inputs.mkdir()
@@ -159,7 +194,8 @@ def test_a_full_run_stops_at_a_failed_stage_and_resumes_there(spark, sample_dir,
         "scenario_results": "scenario_matrix_job",
     }
     for table, statement in described_by.items():
-        assert_matches_statement(stored(spark, output, table).drop("month"), statement, inputs)
+        rows = stored(spark, output, table).drop("month", "snapshot_date")
+        assert_matches_statement(rows, statement, inputs)
         assert counts[table] == row_count(inputs, statement)
     assert counts["fact_inventory_snapshot"] == row_count(inputs, "inventory_snapshot_job")
     assert 3 * counts["fact_demand_forecasts"] == 4 * row_count(inputs, "baseline_forecast_fact")
