@@ -137,7 +137,8 @@ def _pack(records: Records, compressor: zstandard.ZstdCompressor) -> bytes:
     parts = [struct.pack("B", len(widths)), widths]
     for column in columns:
         for plane in column.view(np.uint8).reshape(len(steps), -1).T:
-            parts += [frame.compress(plane.tobytes()), frame.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+            parts.append(frame.compress(plane.tobytes()))
+            parts.append(frame.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([*parts, frame.flush()])
 
 

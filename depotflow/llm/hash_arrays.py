@@ -128,7 +128,8 @@ class _MappedFile:
     def contents(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for shard in self._directory[self._directory["entries"] > 0]:
             kind = f"<u{shard['code_bytes']}"
-            uses = np.bincount(np.frombuffer(self._bytes, kind, shard["entries"], shard["codes_at"]))
+            codes = np.frombuffer(self._bytes, kind, shard["entries"], shard["codes_at"])
+            uses = np.bincount(codes)
             yield self._rows[shard["rows_at"] // 8 :: self._rows.shape[1]][: len(uses)], uses
 
 

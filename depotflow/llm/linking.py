@@ -70,7 +70,7 @@ def _link_loose_members(crowd: DataFrame, comparer: Comparer, chunk_weight: int)
 
 
 def _link_tiles(members: DataFrame, tiles: Column, comparer: Comparer) -> DataFrame:
-    """Link each member outside the ``core`` to an ``other``, and say if that joins it to the core."""
+    """Link each member outside the ``core`` to an ``other``, and say if it has joined the core."""
 
     def link_tiles(rows: Iterator[pa.RecordBatch]) -> Iterator[list]:
         found, size = [], 0

@@ -130,10 +130,11 @@ class Policy:
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Add ``pii_spans`` and the ``sanitised_text``, replacing columns of those names.
 
-    A span has a ``kind``, which is ``term`` for a disclosing term, and ``start`` and ``end`` in code
-    points. In the text, an entity is generalised to its kind, such as ``[EMAIL]``, and entities that
-    overlap are masked as one. A null text stays null, and like an empty one has no spans. Every row
-    comes back, and counts as a document also if it is repeated or has no ``doc_id``.
+    A span has a ``kind``, which is ``term`` for a disclosing term, and ``start`` and ``end`` in
+    code points. In the text, an entity is generalised to its kind, such as ``[EMAIL]``, and
+    entities that overlap are masked as one. A null text stays null, and like an empty one has no
+    spans. Every row comes back, and counts as a document also if it is repeated or has no
+    ``doc_id``.
     """
     terms = disclosing_terms(docs, policy)
     substitutes = _safe_substitutes(terms, policy)
@@ -269,8 +270,8 @@ def _safe_substitutes(terms: DataFrame, policy: Policy) -> dict[str, str]:
     words = Words(pa.array(broader), ALPHANUMERIC)
     used = pa.table({"term": words.hashes.view(np.int64), "number": words.text_of})
     disclosing = terms.join(F.broadcast(terms.sparkSession.createDataFrame(used)), "term")
-    unsafe = {row.number for row in disclosing.collect()} | policy.entities(pa.array(broader)).keys()
-    unsafe = {broader[number] for number in unsafe}
+    unsafe = {broader[row.number] for row in disclosing.collect()}
+    unsafe |= {broader[number] for number in policy.entities(pa.array(broader))}
 
     substitutes = {}
     for term, candidate in policy.broader_terms.items():

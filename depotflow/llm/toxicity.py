@@ -65,9 +65,10 @@ def train_tagger(
 ) -> ToxicityTagger:
     """Fit a tagger on at most ``max_documents`` and ``max_bytes`` of the labelled documents.
 
-    ``labels`` has ``doc_id`` and ``toxic``, 0 or 1; null labels are ignored, and of conflicting ones
-    the toxic one counts. Word labels are derived as ``depotflow.llm.toxic_cues`` describes. Without
-    toxic examples the tagger finds nothing. For hand-labelled spans use ``ToxicityTagger.fit``.
+    ``labels`` has ``doc_id`` and ``toxic``, 0 or 1; null labels are ignored, and of conflicting
+    ones the toxic one counts. Word labels are derived as ``depotflow.llm.toxic_cues`` describes.
+    Without toxic examples the tagger finds nothing. For hand-labelled spans use
+    ``ToxicityTagger.fit``.
     """
     known = labels.select("doc_id", F.col("toxic").cast("boolean").alias("label"))
     sample = labelled_sample(docs, known, max_documents, max_bytes, seed)
@@ -76,13 +77,15 @@ def train_tagger(
     return ToxicityTagger.fit(with_cue_spans(sample))
 
 
-def tag_toxicity(docs: DataFrame, tagger: ToxicityTagger, threshold: float = THRESHOLD) -> DataFrame:
+def tag_toxicity(
+    docs: DataFrame, tagger: ToxicityTagger, threshold: float = THRESHOLD
+) -> DataFrame:
     """Add ``toxicity``, ``toxic_words`` and ``toxic_spans``, replacing columns of those names.
 
     ``toxicity`` is the highest marginal of any word, which unlike a sum does not grow with the
-    length of a clean text. ``toxic_words`` is the expected number of toxic words. The spans, in code
-    points, are the runs of words at or above ``threshold``. A null text or one without words scores
-    0 and has no spans. Every row comes back, and only its text affects its result.
+    length of a clean text. ``toxic_words`` is the expected number of toxic words. The spans, in
+    code points, are the runs of words at or above ``threshold``. A null text or one without words
+    scores 0 and has no spans. Every row comes back, and only its text affects its result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
 

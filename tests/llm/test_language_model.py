@@ -136,7 +136,7 @@ def test_the_report_counts_only_the_training_fold(spark, sample_dir):
     texts = pairs(queries.read_table(spark, sample_dir, "documents"), "doc_id", "text")
     report = keyed(queries.language_model_scores(spark, sample_dir), "doc_id")
     tokens = {doc_id: [*spaced_words(text), END] for doc_id, text in texts.items()}
-    counts = Counter(t for doc_id, own in tokens.items() if not report[doc_id].held_out for t in own)
+    counts = Counter(t for n, own in tokens.items() if not report[n].held_out for t in own)
     whole = counts.total() + 0.5 * (len(counts) + 1)
     assert 0 < sum(row.held_out for row in report.values()) < len(texts) / 3
     for doc_id, own in tokens.items():

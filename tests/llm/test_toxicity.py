@@ -59,8 +59,8 @@ def tagger():
 
 
 def test_spans_point_at_insults_also_of_an_unseen_form(tagger):
-    long_text = prose(Random(2), 30_000)
-    texts = ["Öh, du WUZZOCK!", "a zqorxish remark", "a bystander", long_text, f"{long_text} vexwit"]
+    long = prose(Random(2), 30_000)
+    texts = ["Öh, du WUZZOCK!", "a zqorxish remark", "a bystander", long, f"{long} vexwit"]
     rows = keyed(toxicity.tag_toxicity(documents(texts + ODD_TEXTS), tagger), "doc_id")
     found = {n: [row.text[start:end] for start, end in row.toxic_spans] for n, row in rows.items()}
     assert {n: spans for n, spans in found.items() if spans} == {
