@@ -19,6 +19,7 @@ from depotflow.operators.forecasting import (
 from depotflow.plans import forecasting, outlook
 from depotflow.plans.star import Star
 from depotflow.sources.folders import TableFolder
+from depotflow.sources.scratch import stage
 from tests.support import assert_same_rows, day, demand_frame, frame, keyed
 
 WEEK = [2, 1, 0, 3, 6, 12, 9]
@@ -62,6 +63,28 @@ def forecast(model, series, cutoff=CUTOFF):
     return {key: float(row.forecast_units) for key, row in rows.items()}
 
 
+def test_the_trees_do_not_depend_on_how_the_rows_are_partitioned(spark, sample_dir, monkeypatch):
+    star = Star(spark, sample_dir)
+    table = stage(star.derive_features(), "features")
+
+    def forecasts(tasks):
+        monkeypatch.setattr(boosted_trees, "tasks_for", lambda *_: tasks)
+        rows = boosted_trees.holdout_forecasts(table.repartition(tasks), star.cutoff, FEW_TREES)
+        return sorted(rows.collect())
+
+    assert forecasts(1) == forecasts(3)
+
+
+def test_the_full_tree_model_beats_the_naive_forecast_on_the_feed(spark, sample_dir):
+    key = ("forecast_date", "sku_id", "warehouse_id")
+    trees = keyed(forecasting.forecast_boosted_trees(spark, sample_dir), *key)
+    naive = keyed(Star(spark, sample_dir).forecasts.where("model_name = 'naive'"), *key)
+    assert trees.keys() == naive.keys()
+    assert all(row.forecast_units >= 0 for row in trees.values())
+    error = sum(abs(row.actual_units - row.forecast_units) for row in trees.values())
+    assert error < sum(row.absolute_error for row in naive.values())
+
+
 def test_baselines_skip_missing_days():
     series = {"A": [8, None, 1, None, None, None, None, 2, 5, 5], "new": [None] * 8 + [4]}
     fact = accuracy.forecast_fact(baselines.holdout_forecasts(demand_frame(series), day(8)), day(8))
