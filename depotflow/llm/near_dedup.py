@@ -5,7 +5,8 @@ permutation. Either agrees between two documents with a probability equal to the
 similarity, so half as many permutations give a signature of the usual length, with no more
 variance. The search narrows in three steps, of which only the last moves any text:
 
-1. Documents that agree on a whole band of the signature share a bucket.
+1. Documents that agree on a whole band of the signature share a bucket. Near copies share several,
+   so each document stays out of its few most crowded ones, which boilerplate fills.
 2. Within buckets, those whose whole signatures agree well enough are connected into clusters.
 3. Within clusters, links are decided on the full sets of shingles, compared by their words.
 """
@@ -40,14 +41,16 @@ _SHINGLES_IN_CACHE = 1 << 16
 class Similarity:
     """Documents are linked if they share ``percent`` of their ``shingle_words``-word shingles.
 
-    With the default bands, a pair at exactly 80% is overlooked less than once in a million times,
-    and one at 85% once in several billion. Use shorter bands for a lower ``percent``.
+    A pair is examined if it agrees on ``shared_bands`` of the ``bands``. With the defaults, one at
+    exactly 80% is overlooked once in a million times, and one at 85% once in 18 billion. Use
+    fewer ``band_values`` for a lower ``percent``.
     """
 
     shingle_words: int = 5
     percent: int = 80
-    bands: int = 48
+    bands: int = 64
     band_values: int = 6
+    shared_bands: int = 3
     seed: int = 0
 
     def __post_init__(self):
@@ -195,13 +198,19 @@ def _bucketed(signed: DataFrame, similarity: Similarity) -> DataFrame:
         )
         .where("size > 1")
         .groupBy("size", "lowest", "members")
-        .agg(F.min("bucket").alias("bucket"))
-        .select("bucket", "size")
+        .agg(F.min("bucket").alias("bucket"), F.count("*").cast("int").alias("bands"))
+        .select("bucket", "size", "bands")
     )
+    # Everyone sorts buckets alike. So the smallest that two documents share has all their other
+    # shared bands before it, and both keep it.
+    per_band = F.collect_set(F.array_repeat(F.struct("size", "bucket"), "bands"))
+    largest_first = F.sort_array(F.flatten(per_band), asc=False)["bucket"]
+    kept = F.array_distinct(F.slice(largest_first, similarity.shared_bands, F.size(largest_first)))
     memberships = (
         join_lookup(entries, stage(shared, "buckets"), "bucket")
         .groupBy("doc_id")
-        .agg(F.collect_set("bucket").alias("buckets"), F.sum("size").alias("centrality"))
+        .agg(kept.alias("buckets"), F.sum("size").alias("centrality"))
+        .where(F.size("buckets") > 0)
     )
     return memberships.join(signed.select("doc_id", "signature"), "doc_id")
 
