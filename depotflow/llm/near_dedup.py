@@ -150,7 +150,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         F.greatest(F.octet_length("text"), F.lit(CHUNK_BYTES // CHUNK_TEXTS)).alias("weight"),
         F.col("text").alias("content"),
     )
-    links = spanning_links(stage(members, "cluster-texts"), similarity.compare_texts, CHUNK_BYTES)
+    members = stage(members.distinct(), "cluster-texts")
+    links = spanning_links(members, similarity.compare_texts, CHUNK_BYTES)
 
     sizes = signed.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
     return sizes.join(connected_components(links), "doc_id", "left").select(
@@ -212,7 +213,7 @@ def _bucketed(signed: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(kept.alias("buckets"), F.sum("size").alias("centrality"))
         .where(F.size("buckets") > 0)
     )
-    return memberships.join(signed.select("doc_id", "signature"), "doc_id")
+    return memberships.join(signed.select("doc_id", "signature"), "doc_id").distinct()
 
 
 def _clustered(suspects: DataFrame, similarity: Similarity) -> DataFrame:

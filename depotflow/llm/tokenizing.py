@@ -45,7 +45,8 @@ class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
     A byte-level BPE never merges across the end of a word, so a text's ids are those of its words,
-    and most words have been seen before. Any other kind of tokenizer is given whole texts.
+    and most words have been seen before. Any other kind of tokenizer is given whole texts. As in
+    the library, a special token that is spelled out in a text becomes that token.
     """
 
     def __init__(self, definition: str):

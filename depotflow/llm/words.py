@@ -22,6 +22,7 @@ ALPHANUMERIC = _word_bytes(value for value in range(128) if not chr(value).isaln
 
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], dtype=np.uint64)
 _LONG_WORD_BYTES = 32
+_PHRASES_AT_ONCE = 1 << 16
 
 
 def utf8(texts: pa.Array) -> tuple[bytes, np.ndarray]:
@@ -108,9 +109,13 @@ class Words:
     def phrases(self, first: np.ndarray, lengths: np.ndarray | int) -> pa.Array:
         """Runs of words, joined by single spaces, as binary values."""
         lengths = np.broadcast_to(lengths, first.shape)
-        words = self._words_and_gaps.take(2 * arrays.ranges(first, lengths))
-        runs = pa.LargeListArray.from_arrays(arrays.offsets(lengths), words)
-        return pc.binary_join(runs, pa.scalar(b" ", pa.large_binary()))
+        space, joined = pa.scalar(b" ", pa.large_binary()), []
+        for start in range(0, max(len(first), 1), _PHRASES_AT_ONCE):
+            part = slice(start, start + _PHRASES_AT_ONCE)
+            words = self._words_and_gaps.take(2 * arrays.ranges(first[part], lengths[part]))
+            runs = pa.LargeListArray.from_arrays(arrays.offsets(lengths[part]), words)
+            joined.append(pc.binary_join(runs, space))
+        return pa.concat_arrays(joined)
 
     def code_points(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where in their text the words ``first`` begin and the words ``last`` end."""

@@ -52,6 +52,11 @@ def test_a_hash_hit_counts_only_if_the_words_agree(monkeypatch):
     assert first.tolist() == [1] and windows.items_with(found) == ["2"]
 
 
+def test_a_long_text_that_is_all_benchmark():
+    row = find_contamination(documents(["a b " * 80_000]), frame(BENCHMARK, [(1, "b a")])).first()
+    assert (row.n_words, row.n_hit, row.spans) == (160_000, 159_998, [(2, 319_997)])
+
+
 def test_documents_are_dropped_or_their_spans_cut_out():
     nine_words = " ".join(QUESTION.split()[:9])
     docs = documents([f"Café: {QUESTION.title()}? Answer.", nine_words, None])
