@@ -55,30 +55,36 @@ class HashTable:
         """A function that appends a shard to a file: its number, sorted hashes and columns."""
         directory = np.zeros(self._shards_per_file, _DIRECTORY)
 
+        def store(values: np.ndarray) -> int:
+            """Write an array, pad it to whole rows, and return where it begins."""
+            offset = stream.tell()
+            stream.write(values.tobytes() + bytes(-values.nbytes % (8 * self.width)))
+            return offset
+
         def append(shard: int, hashes: np.ndarray, values: list[np.ndarray]) -> None:
             bits = max(len(hashes).bit_length() - 4, 0)
             bucket, remainder = _split(hashes, np.uint64(bits))
             buckets = np.searchsorted(bucket, np.arange((1 << bits) + 1)).astype("<u4")
             codes, rows = _distinct_rows(values)
-            offsets = [_append(stream, part) for part in (buckets, remainder, codes, rows)]
+            offsets = map(store, (buckets, remainder, codes, rows))
             directory[shard // self.files] = (bits, len(hashes), codes.itemsize, *offsets)
 
         with shared_files.create(self._uri(file)) as stream:
-            # The one, empty bucket to which the directory leads for a shard without entries.
-            stream.write(bytes(8))
+            # The row of absent hashes, and the one, empty bucket of a shard without entries.
+            store(np.zeros(self.width, np.int64))
             yield append
-            _append(stream, directory)
+            stream.write(directory.tobytes())
 
     def get(self, hashes: np.ndarray) -> np.ndarray:
         """The row of each hash, or zeros where there is none."""
-        rows = np.zeros((len(hashes), self.width), np.int64)
         slot, file = np.divmod(shard_of(hashes, self.shards), np.uint32(self.files))
         order = np.argsort(file.astype(np.uint16), kind="stable")
-        for start, stop in pairwise(arrays.run_bounds(file[order])):
-            own = order[start:stop]
-            found, values = self._open(file[own[0]]).get(hashes[own], slot[own])
-            rows[own[found]] = values
-        return rows
+        hashes, slot, file = hashes[order], slot[order].astype(np.int64), file[order]
+        rows, place = np.empty((len(order), self.width), np.int64), np.empty_like(order)
+        for start, stop in pairwise(arrays.run_bounds(file)):
+            rows[start:stop] = self._open(file[start]).get(hashes[start:stop], slot[start:stop])
+        place[order] = np.arange(len(order))
+        return rows.take(place, axis=0)
 
     def contents(self, file: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each shard of a file, its distinct rows and the number of hashes that have each."""
@@ -102,35 +108,37 @@ class _MappedFile:
         self._directory = self._bytes[-shards * _DIRECTORY.itemsize :].view(_DIRECTORY)
         self._words = self._bytes.view("<u4")
         self._words_anywhere = np.ndarray(len(self._bytes) - 3, "<u4", self._bytes, strides=1)
-        self._rows = np.lib.stride_tricks.sliding_window_view(self._bytes.view("<i8"), width)
+        numbers = self._bytes.view("<i8")
+        self._rows = numbers[: len(numbers) // width * width].reshape(-1, width)
+        self._first_row = self._directory["rows_at"] // (8 * width)
 
-    def get(self, hashes: np.ndarray, slot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The indexes of the hashes that are stored, and their rows."""
-        shards = self._directory
+    def get(self, hashes: np.ndarray, slot: np.ndarray) -> np.ndarray:
+        shards, words = self._directory, self._words
         bucket, remainder = _split(hashes, shards["bits"].astype(np.uint64)[slot])
         bucket += (shards["buckets_at"] // 4)[slot]
         origin = (shards["hashes_at"] // 4)[slot]
 
         # A binary search of all buckets at once, for the last hash that is not above the wanted.
-        first = self._words[bucket]
-        place, size = origin + first, self._words[bucket + 1] - first
+        first = words[bucket]
+        place, size = origin + first, words[bucket + 1] - first
         for _ in range(int(size.max()).bit_length()):
             half = size >> 1
-            place += half * (self._words[place + half] <= remainder)
+            place += half * (words.take(place + half) <= remainder)
             size -= half
-        found = np.flatnonzero((self._words[place] == remainder) & (size > 0))
+        found = (words[place] == remainder) & (size > 0)
 
-        slot, code_bytes = slot[found], shards["code_bytes"][slot[found]]
-        code_at = shards["codes_at"][slot] + (place - origin)[found] * code_bytes
+        code_bytes = shards["code_bytes"][slot]
+        code_at = shards["codes_at"][slot] + (place - origin) * code_bytes
         codes = self._words_anywhere[code_at] & ((1 << 8 * code_bytes) - 1)
-        return found, self._rows[(shards["rows_at"] // 8)[slot] + codes * self._rows.shape[1]]
+        return self._rows.take(found * (self._first_row[slot] + codes), axis=0)
 
     def contents(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for shard in self._directory[self._directory["entries"] > 0]:
-            kind = f"<u{shard['code_bytes']}"
-            codes = np.frombuffer(self._bytes, kind, shard["entries"], shard["codes_at"])
-            uses = np.bincount(codes)
-            yield self._rows[shard["rows_at"] // 8 :: self._rows.shape[1]][: len(uses)], uses
+        for shard, first_row in zip(self._directory, self._first_row):
+            if shard["entries"]:
+                kind = f"<u{shard['code_bytes']}"
+                codes = np.frombuffer(self._bytes, kind, shard["entries"], shard["codes_at"])
+                uses = np.bincount(codes)
+                yield self._rows[first_row : first_row + len(uses)], uses
 
 
 def _split(hashes: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -149,10 +157,3 @@ def _distinct_rows(values: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     example[codes] = np.arange(len(codes))
     rows = np.column_stack([column[example].astype("<i8") for column in values])
     return codes.astype(np.min_scalar_type(len(example))), rows
-
-
-def _append(stream: pa.NativeFile, values: np.ndarray) -> int:
-    """Write an array, pad to a multiple of 8 bytes, and return where it begins."""
-    offset = stream.tell()
-    stream.write(values.tobytes() + bytes(-values.nbytes % 8))
-    return offset

@@ -178,8 +178,8 @@ def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _look_up(table: HashTable, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rows of the distinct hashes, and which of them belongs to each hash."""
-    distinct = pa.array(hashes).dictionary_encode()
-    return table.get(distinct.dictionary.to_numpy()), distinct.indices.to_numpy()
+    distinct, which = np.unique(hashes, return_inverse=True)
+    return table.get(distinct), which
 
 
 def _store_vocabulary(texts: DataFrame, model: LanguageModel) -> DataFrame:
