@@ -261,8 +261,8 @@ def _store(
     dealt = (
         exchange.route(blocks)
         .unionByName(every_file, allowMissingColumns=True)
-        .withColumn("file", F.col("shard") % table.files)
-        .repartition(table.files, "file")
+        .withColumn("file", (F.col("shard") % table.files).cast("int"))
+        .repartitionById(table.files, "file")
         .sortWithinPartitions("file", "shard")
     )
     return batches.map_batches(dealt, store_shards, BLOCKS_TYPE)
