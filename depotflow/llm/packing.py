@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from depotflow.llm import arrays, batches, tokenizing
 from depotflow.llm.words import utf8
+from depotflow.session import task_count
 
 SEQUENCE_TOKENS = 1024
 GROUP_DOCUMENTS = 8192
@@ -108,7 +109,7 @@ def pack_documents(
     pieces = (
         batches.map_batches(drawn, cut_pieces, f"{piece}, draw long, ids binary")
         .withColumn("group", F.pmod("draw", F.lit(groups)))
-        .repartition("group")
+        .repartitionById(min(groups, task_count(docs.sparkSession)), F.col("group").cast("int"))
         .sortWithinPartitions("group", F.desc("length"), "draw", "start")
     )
     placed = f"{piece}, sequence_id long, offset long, ids binary"
