@@ -12,6 +12,7 @@ any entity is generalised or removed wherever it occurs, also where the entity i
 """
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -30,6 +31,8 @@ from depotflow.operators.lookups import join_lookup
 from depotflow.sources.scratch import stage
 
 _SIEVE_BITS = 25
+# A task passes its counts on whenever it holds this many.
+_TERMS_PER_TASK = 500_000
 
 
 class Span(NamedTuple):
@@ -235,11 +238,16 @@ def _sifted(words: Words, sieve: Broadcast) -> np.ndarray:
 
 def _document_frequencies(texts: DataFrame, sieve: Broadcast) -> DataFrame:
     def count_terms(rows: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        documents = Counter()
         for part in batches.slices(rows):
             words = Words(part["text"], ALPHANUMERIC)
             passed = _sifted(words, sieve)
             once = passed[arrays.first_in_row(words.hashes[passed], words.text_of[passed])]
-            yield np.unique(words.hashes[once].view(np.int64), return_counts=True)
+            documents.update(words.hashes[once].view(np.int64).tolist())
+            if len(documents) >= _TERMS_PER_TASK:
+                yield [list(documents), list(documents.values())]
+                documents.clear()
+        yield [list(documents), list(documents.values())]
 
     counts = batches.map_batches(texts, count_terms, "term long, documents long")
     return counts.groupBy("term").agg(F.sum("documents").alias("with_term"))
