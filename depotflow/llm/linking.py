@@ -9,6 +9,7 @@ for a group of copies that is everyone, and the work is linear. The loose member
 meet all other members in further tiles, so no link is missed.
 """
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,6 +25,8 @@ from depotflow.sources.scratch import stage
 # Given a tile's contents, a test of one member against an array of others.
 Comparer = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
 
+# The first pass need only find the core, and small chunks do that with fewer comparisons.
+_FIRST_PASS_SPLIT = 16
 _OUTPUT_ROWS = 10_000
 
 
@@ -37,9 +40,10 @@ def spanning_links(members: DataFrame, comparer: Comparer, chunk_weight: int) ->
         F.sum("weight").alias("total"),
         F.max_by("doc_id", F.struct("centrality", F.bitwise_not("doc_id"))).alias("anchor"),
     )
-    large = stage(sizes.where(F.col("total") > chunk_weight), "large-groups")
+    first_weight = math.ceil(chunk_weight / _FIRST_PASS_SPLIT)
+    large = stage(sizes.where(F.col("total") > first_weight), "large-groups")
 
-    chunks = _chunks(F.coalesce("total", F.lit(1)), chunk_weight)
+    chunks = _chunks(F.coalesce("total", F.lit(1)), first_weight)
     is_anchor = F.col("doc_id").eqNullSafe(F.col("anchor"))
     own_tiles = F.when(is_anchor, _numbers(chunks)).otherwise(F.array(_dealt(chunks)))
     dealt = join_lookup(members, large, "group", "left").withColumn("core", is_anchor)
