@@ -7,18 +7,20 @@ variance. The search narrows in three steps, of which only the last moves any te
 
 1. Documents that agree on a whole band of the signature share a bucket. Near copies share several,
    so each document stays out of its few most crowded ones, which boilerplate fills.
-2. Within buckets, those whose whole signatures agree well enough are connected into clusters.
+2. Within buckets, those whose whole signatures agree well enough are connected into clusters. In a
+   large family of copies, a few members stand in for all those close to them.
 3. Within clusters, links are decided on the full sets of shingles, compared by their words.
 """
 
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotflow.llm import arrays, batches
@@ -32,6 +34,8 @@ from depotflow.sources.scratch import stage
 CHUNK_SIGNATURES = 2048
 CHUNK_TEXTS = 1024
 CHUNK_BYTES = 2 << 20
+# From this size on, the first document of a bucket may stand in for others.
+FAMILY_SIZE = 64
 
 _SIGNATURE_RISK = 1e-7
 _SHINGLES_IN_CACHE = 1 << 16
@@ -85,13 +89,17 @@ class Similarity:
         extremes = arrays.mix(np.vstack([least, greatest]).astype(np.uint64))
         return sizes, np.ascontiguousarray(extremes.T, np.uint8)
 
-    def compare_signatures(self, signatures: pa.Array, needed: int) -> Callable:
-        """A test of whether two of ``signatures`` agree in ``needed`` values."""
-        matrix = np.frombuffer(utf8(signatures)[0], np.uint8).reshape(len(signatures), -1)
+    def compare_signatures(self, members: pa.StructArray, needed: int) -> Callable:
+        """A test of whether two members, or any they stand in for, may agree in ``needed`` values.
+
+        A member's ``signature`` differs from those it stands in for in at most ``radius`` values.
+        """
+        signatures, radius = members.field("signature"), members.field("radius").to_numpy()
+        matrix = np.frombuffer(utf8(signatures)[0], np.uint8).reshape(len(members), -1)
 
         def agree(member: int, others: np.ndarray) -> np.ndarray:
-            equal = (matrix[others] == matrix[member]).view(np.uint8)
-            return equal.sum(axis=1, dtype=np.uint16) >= needed
+            equal = (matrix[others] == matrix[member]).view(np.uint8).sum(axis=1, dtype=np.uint16)
+            return equal + radius[others] + radius[member] >= needed
 
         return agree
 
@@ -183,7 +191,7 @@ def _signed(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _bucketed(signed: DataFrame, similarity: Similarity) -> DataFrame:
-    """The documents that share ``buckets``, with their ``signature`` and ``centrality``."""
+    """The documents that share ``buckets``, with their ``centrality``, as ``_with_stand_ins``."""
     width = similarity.band_values
     bands = signed.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))))
     values = F.substring("signature", F.col("band") * width + 1, F.lit(width))
@@ -200,32 +208,76 @@ def _bucketed(signed: DataFrame, similarity: Similarity) -> DataFrame:
         .where("size > 1")
         .groupBy("size", "lowest", "members")
         .agg(F.min("bucket").alias("bucket"), F.count("*").cast("int").alias("bands"))
-        .select("bucket", "size", "bands")
+        .drop("members")
     )
+    shared = stage(shared, "buckets")
+
     # Everyone sorts buckets alike. So the smallest that two documents share has all their other
     # shared bands before it, and both keep it.
-    per_band = F.collect_set(F.array_repeat(F.struct("size", "bucket"), "bands"))
-    largest_first = F.sort_array(F.flatten(per_band), asc=False)["bucket"]
-    kept = F.array_distinct(F.slice(largest_first, similarity.shared_bands, F.size(largest_first)))
+    per_band = F.collect_set(F.array_repeat(F.struct("size", "bucket", "lowest"), "bands"))
+    largest_first = F.sort_array(F.flatten(per_band), asc=False)
+    kept = F.slice(largest_first, similarity.shared_bands, F.size(largest_first))
     memberships = (
-        join_lookup(entries, stage(shared, "buckets"), "bucket")
+        join_lookup(entries, shared, "bucket")
         .groupBy("doc_id")
-        .agg(kept.alias("buckets"), F.sum("size").alias("centrality"))
+        .agg(
+            F.array_distinct(kept["bucket"]).alias("buckets"),
+            F.get(kept, 0)["lowest"].alias("stand_in"),
+            F.sum("size").alias("centrality"),
+        )
         .where(F.size("buckets") > 0)
     )
-    return memberships.join(signed.select("doc_id", "signature"), "doc_id").distinct()
+    suspects = memberships.join(signed.select("doc_id", "signature"), "doc_id").distinct()
+    heads = shared.where(F.col("size") >= FAMILY_SIZE).select(F.col("lowest").alias("doc_id"))
+    heads = signed.join(broadcast_if_small(heads), "doc_id", "semi")
+    return _with_stand_ins(suspects, heads, similarity)
+
+
+def _with_stand_ins(suspects: DataFrame, heads: DataFrame, similarity: Similarity) -> DataFrame:
+    """Keep each proposed ``stand_in`` that is among ``heads`` and close enough to be linked.
+
+    Such a document takes on its stand-in's ``signature``, from which its own is ``radius`` away.
+    """
+    values = similarity.bands * similarity.band_values
+
+    def differs(place: Column) -> Column:
+        return F.substring("signature", place, F.lit(1)) != F.substring("theirs", place, F.lit(1))
+
+    distance = F.size(F.filter(F.sequence(F.lit(1), F.lit(values)), differs))
+    is_close = F.col("radius") <= values - similarity.agreement_needed()
+    offers = heads.selectExpr("doc_id AS stand_in", "signature AS theirs")
+    return (
+        join_lookup(suspects, offers, "stand_in", "left")
+        .withColumn("radius", F.when(F.isnotnull("theirs"), distance))
+        .select(
+            "doc_id",
+            "buckets",
+            "centrality",
+            F.when(is_close, F.col("stand_in")).alias("stand_in"),
+            F.when(is_close, F.col("theirs")).otherwise(F.col("signature")).alias("signature"),
+            F.when(is_close, F.col("radius")).otherwise(0).alias("radius"),
+        )
+    )
 
 
 def _clustered(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     """The cluster, as ``group``, of each document whose signature is close to another's."""
-    needed = similarity.agreement_needed()
-    members = suspects.selectExpr(
-        "explode(buckets) AS group", "doc_id", "centrality", "1 AS weight", "signature AS content"
-    )
-    links = spanning_links(
-        members, lambda content: similarity.compare_signatures(content, needed), CHUNK_SIGNATURES
+    represented = suspects.where("stand_in IS NOT NULL")
+    widest = F.max("radius").alias("radius"), F.max("centrality").alias("centrality")
+    stand_ins = (
+        represented.groupBy("stand_in", "signature", "buckets")
+        .agg(*widest)
+        .withColumn("group", F.explode("buckets"))
+        .groupBy(F.col("stand_in").alias("doc_id"), "signature", "group")
+        .agg(*widest)
     )
-    followers = connected_components(links).toDF("doc_id", "group")
-    leaders = followers.selectExpr("group AS doc_id", "group").distinct()
+    on_their_own = suspects.where("stand_in IS NULL").withColumn("group", F.explode("buckets"))
+    members = on_their_own.select(stand_ins.columns).union(stage(stand_ins, "stand-ins"))
+    members = members.withColumns({"weight": F.lit(1), "content": F.struct("signature", "radius")})
+
+    compare = partial(similarity.compare_signatures, needed=similarity.agreement_needed())
+    links = spanning_links(members, compare, CHUNK_SIGNATURES)
+    followers = connected_components(links.union(represented.select("doc_id", "stand_in")))
+    leaders = followers.select("component_id", "component_id").distinct()
     centrality = suspects.select("doc_id", "centrality").distinct()
-    return followers.unionByName(leaders).join(centrality, "doc_id")
+    return followers.union(leaders).toDF("doc_id", "group").join(centrality, "doc_id")

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from depotflow.llm import near_dedup, queries, statements
+from depotflow.llm import linking, near_dedup, queries, statements
 from depotflow.llm.components import connected_components
 from depotflow.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import (
@@ -70,13 +70,25 @@ def test_groups_equal_those_of_all_pairs(texts, length):
     assert sorted(groups.collect()) == plain_groups(texts, length)
 
 
-def test_no_link_is_lost_when_buckets_and_clusters_are_split(texts, monkeypatch):
+@pytest.mark.parametrize("family_size", [2, 1000])
+def test_no_link_is_lost_to_split_groups_or_to_stand_ins(texts, monkeypatch, family_size):
+    monkeypatch.setattr(near_dedup, "FAMILY_SIZE", family_size)
+    monkeypatch.setattr(linking, "_FIRST_PASS_SPLIT", 2)
     monkeypatch.setattr(near_dedup, "CHUNK_SIGNATURES", 6)
     monkeypatch.setattr(near_dedup, "CHUNK_BYTES", 5000)
     groups = near_duplicate_groups(documents(texts), Similarity(shingle_words=2))
     assert sorted(groups.collect()) == plain_groups(texts, 2)
 
 
+def test_a_passage_that_all_documents_share_makes_few_of_them_suspects():
+    rng, similarity = Random(5), Similarity()
+    footer = prose(rng, 50)
+    docs = documents(f"{prose(rng, 90)} {footer}" for _ in range(900))
+    signed = near_dedup._signed(docs, similarity)
+    assert near_dedup._bucketed(signed, similarity).count() < 18
+    assert near_dedup._bucketed(signed, Similarity(shared_bands=1)).count() > 18
+
+
 def test_minima_and_maxima_both_estimate_the_similarity_without_bias():
     rng, texts = Random(2), []
     for _ in range(300):
