@@ -23,6 +23,7 @@ from depotflow.sources import files, scratch
 
 SLICE_BYTES = 4 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _shipped_to = weakref.WeakSet()
 
 
@@ -34,7 +35,7 @@ def annotate(
     ``kernel`` gets a slice of ``text`` and of each further input, and returns one array for each
     new column. No other column leaves the JVM.
     """
-    _ship_package(docs.sparkSession)
+    _prepare(docs.sparkSession)
     schema = StructType.fromDDL(ddl)
     arrow_schema = to_arrow_schema(schema)
 
@@ -53,7 +54,7 @@ def map_batches(
     rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], ddl: str
 ) -> DataFrame:
     """``mapInArrow`` for a task that yields lists of NumPy or Arrow columns."""
-    _ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(ddl))
 
     def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,6 +71,8 @@ def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy()
         for start, stop in pairwise(arrays.run_bounds(arrays.offsets(sizes)[:-1] // SLICE_BYTES)):
             yield batch.slice(start, stop - start)
+            # Arrow's allocator would keep its peak beside NumPy's, for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
 
 
 def groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tuple[tuple, pa.RecordBatch]]:
@@ -100,10 +103,17 @@ def _record_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(typed, schema=schema)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ready a session for Python tasks. Unless it says otherwise, batches are one slice large."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+    if spark.sparkContext not in _shipped_to:
+        _ship_package(spark)
+        _shipped_to.add(spark.sparkContext)
+
+
 def _ship_package(spark: SparkSession) -> None:
     """Let executors import this package although it is installed only where the job starts."""
-    if spark.sparkContext in _shipped_to:
-        return
     package = Path(depotflow.__file__).parent
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
@@ -113,4 +123,3 @@ def _ship_package(spark: SparkSession) -> None:
     files.write_bytes(spark, path, content.getvalue())
     files.discard_at_exit(spark, path)
     spark.sparkContext.addPyFile(files.uri(spark, path))
-    _shipped_to.add(spark.sparkContext)
