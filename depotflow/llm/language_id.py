@@ -6,19 +6,20 @@ bounded sample and broadcast. Tasks cut every text into windows that cover all o
 in batches, and average the probabilities by length.
 """
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.llm import arrays, batches
 from depotflow.llm.sampling import labelled_sample
 from depotflow.llm.words import utf8
+from depotflow.sources import files
 
 UNDETERMINED = "und"
 TRAINING_DOCUMENTS = 20_000
@@ -143,6 +144,24 @@ class LanguageNetwork:
                 layer -= rate * first / (np.sqrt(second) + 1e-8)
         return cls(tuple(languages.tolist()), architecture, weights)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageNetwork":
+        """Read a network that ``save`` has stored."""
+        stored = files.read_json(spark, path)
+        sizes = stored["architecture"]
+        return cls(
+            tuple(stored["languages"]),
+            Architecture(**sizes | {"filter_widths": tuple(sizes["filter_widths"])}),
+            Weights(*(np.array(stored["weights"][name], np.float32) for name in Weights._fields)),
+        )
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the network as a new JSON file, for corpora that have no ``lang`` to learn from."""
+        if files.exists(spark, path):
+            raise FileExistsError(path)
+        layers = {name: layer.tolist() for name, layer in self.weights._asdict().items()}
+        files.write_json(spark, path, asdict(self) | {"weights": layers})
+
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """Each text's probability of each language: the mean over its windows, by their length."""
         source, size = _Windows(texts, self.architecture), self.architecture.window_bytes

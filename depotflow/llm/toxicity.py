@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.llm import arrays, batches
@@ -19,6 +19,7 @@ from depotflow.llm.crf import Crf, Tokens
 from depotflow.llm.sampling import labelled_sample
 from depotflow.llm.toxic_cues import with_cue_spans, word_forms
 from depotflow.llm.words import ALPHANUMERIC, Words
+from depotflow.sources import files
 
 TRAINING_DOCUMENTS = 20_000
 TRAINING_BYTES = 16 << 20
@@ -51,6 +52,20 @@ class ToxicityTagger:
         tokens, tags, weight = _training_sequences(labelled, features, uses[uses > 1])
         return cls(features, Crf.fit(tokens, len(features), tags, weight, _L2))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityTagger":
+        """Read a tagger that ``save`` has stored."""
+        stored = files.read_json(spark, path)
+        features = arrays.HashSet(np.array(stored["features"], np.uint64))
+        return cls(features, Crf(np.array(stored["parameters"])))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the tagger as a new JSON file, so that later corpora are judged alike."""
+        if files.exists(spark, path):
+            raise FileExistsError(path)
+        parameters, features = self.field.parameters.tolist(), self.features.hashes.tolist()
+        files.write_json(spark, path, {"features": features, "parameters": parameters})
+
     def marginals(self, words: Words) -> np.ndarray:
         """The probability that each word is toxic, given its whole text."""
         return self.field.marginals(_tokens(words, self.features))

@@ -3,10 +3,11 @@
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from depotflow.llm import language_id, queries
-from depotflow.llm.language_id import Architecture, Weights, identify_language
+from depotflow.llm.language_id import Architecture, LanguageNetwork, Weights, identify_language
 from tests.llm.support import documents
 from tests.support import frame, keyed
 
@@ -50,6 +51,18 @@ def test_whole_texts_decide_and_texts_without_letters_are_undetermined():
     assert mixed.lang_score == pytest.approx(0.75, abs=0.03) and found[None].lang_score == 0
 
 
+def test_a_stored_network_gives_the_same_probabilities(spark, tmp_path):
+    texts = pa.array([speak(Random(3), lang, 30) for lang in SYLLABLES])
+    network = LanguageNetwork.fit(texts, list(SYLLABLES), Architecture(steps=5), seed=0)
+    path = str(tmp_path / "network.json")
+    network.save(spark, path)
+    loaded = LanguageNetwork.load(spark, path)
+    assert (loaded.languages, loaded.architecture) == (network.languages, network.architecture)
+    assert np.array_equal(loaded.probabilities(texts), network.probabilities(texts))
+    with pytest.raises(FileExistsError):
+        network.save(spark, path)
+
+
 def test_held_out_accuracy(spark, sample_dir):
     report = queries.document_languages(spark, sample_dir).where("held_out")
     rows = report.join(queries.read_table(spark, sample_dir, "documents"), "doc_id").collect()

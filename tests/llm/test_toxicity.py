@@ -73,6 +73,15 @@ def test_spans_point_at_insults_also_of_an_unseen_form(tagger):
     assert {row.doc_id for row in toxicity.drop_toxic(documents(texts), tagger).collect()} == {2, 3}
 
 
+def test_a_stored_tagger_gives_the_same_marginals(spark, tagger, tmp_path):
+    path, words = str(tmp_path / "tagger.json"), Words(pa.array(["you wuzzock"]), ALPHANUMERIC)
+    tagger.save(spark, path)
+    marginals = toxicity.ToxicityTagger.load(spark, path).marginals(words)
+    assert np.array_equal(marginals, tagger.marginals(words)) and marginals[1] > 0.5
+    with pytest.raises(FileExistsError):
+        tagger.save(spark, path)
+
+
 def test_hand_labelled_spans_teach_a_phrase_of_harmless_words():
     phrases = ["wet blanket", "wet day", "warm blanket", "dry day"] * 30
     texts = [f"{n:04d} {phrase} {n}" for n, phrase in enumerate(phrases)]
