@@ -3,17 +3,19 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that holds ``documents``,
 ``labels`` and ``benchmark``. All but the last return the columns that they were given. Each result
 is stored as Parquet before the next stage reads it, so a lost executor repeats no finished stage.
+With ``--work`` the results outlive the application, and a run that was stopped can be resumed.
 
 Null and empty texts pass every filter and are packed as the end-of-text id alone. An empty table
 gives an empty result. For null or repeated ids, see the operator that a stage calls.
 """
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotflow.llm import decontamination, line_dedup, near_dedup, packing, toxicity
+from depotflow.llm import decontamination, line_dedup, near_dedup, packing, resuming, toxicity
 from depotflow.llm.corpus import spare_name
 from depotflow.llm.queries import read_table
 from depotflow.session import build_session
@@ -73,9 +75,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-if __name__ == "__main__":
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline as the command line asks, and store the packed pieces."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--input", required=True, metavar="DIR", help="folder of the tables")
     parser.add_argument("--output", required=True, metavar="DIR", help="new Parquet folder")
-    options = parser.parse_args()
-    run(build_session("depotflow corpus pipeline"), options.input).write.parquet(options.output)
+    parser.add_argument("--work", metavar="DIR", help="keep each stage here, and resume from it")
+    options = parser.parse_args(argv)
+    spark = build_session("depotflow corpus pipeline")
+    if options.work:
+        pieces = resuming.run_stages(spark, STAGES, options.input, options.work)
+        resuming.stage_report(spark, options.work).show(truncate=False)
+    else:
+        pieces = run(spark, options.input)
+    pieces.write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
