@@ -117,3 +117,14 @@ def test_the_command_line_stores_a_report(spark, odd_folder, tmp_path):
     output = str(tmp_path / "found")
     command_line.main(["nearest_vectors", "--input", odd_folder, "--output", output])
     assert spark.read.parquet(output).collect() == [(0, 1, 2, 256 * 512)]
+
+
+def test_the_pipeline_resumes_from_its_work_folder(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
+    folder = corpus_folder(tmp_path, [(1, "kept"), (2, "a test item")], items=[(1, "test item")])
+    for output in (f"{tmp_path}/first", f"{tmp_path}/again"):
+        corpus_pipeline.main(["--input", folder, "--output", output, "--work", f"{tmp_path}/work"])
+        (piece,) = spark.read.parquet(output).collect()
+        assert id_list(piece.ids) == plain_ids("kept")
+        assert "decontamination" in capsys.readouterr().out
+    assert len(list(tmp_path.glob("work/packing-*"))) == 1
