@@ -125,6 +125,7 @@ _OPTIONS = {
     "model": {"help": "name of a model in the forecast fact"},
     "promoted": {"action": "store_true", "help": "use the model that retraining last promoted"},
     "cycle_days": {"type": int, "help": "length of the review cycle"},
+    "cover_days": {"type": int, "help": "days of demand to hold above the reorder point"},
     "dates": {"type": date.fromisoformat, "nargs": "+", "help": "redo only these count dates"},
     "boundaries": {"type": date.fromisoformat, "nargs": "+", "help": "dates between the batches"},
     "stage": {"type": int, "choices": full_run.STAGE_NUMBERS, "help": "run this stage alone"},

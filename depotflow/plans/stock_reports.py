@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.defaults import BUSINESS_DATE
-from depotflow.operators import boards
+from depotflow.operators import boards, transfers
 from depotflow.plans.star import Folders, Star
 from depotflow.session import run_together
 from depotflow.sources.folders import TableFolder
@@ -58,6 +58,18 @@ def purchase_recommendations(
     return boards.purchase_recommendations(_nodes(spark, data_dir, as_of))
 
 
+def stock_transfer_plan(
+    spark: SparkSession,
+    data_dir: Folders,
+    *,
+    as_of: date = BUSINESS_DATE,
+    cover_days: int = transfers.COVER_DAYS,
+) -> DataFrame:
+    """Supply the nodes that are due for an order from other warehouses' spare stock."""
+    star = Star(spark, data_dir, as_of)
+    return transfers.stock_transfers(star.stock, star.products, cover_days)
+
+
 def action_board(
     spark: SparkSession,
     data_dir: Folders,
