@@ -1,15 +1,21 @@
 """What the operators share about a corpus: a DataFrame with ``doc_id`` and ``text`` columns."""
 
 from itertools import count
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depotflow.operators.lookups import broadcast_if_small
+from depotflow.operators.lookups import fits_broadcast
 from depotflow.sources.scratch import stage
 
 ROW_KEY_TYPE = "struct<doc_id: long, digest: long>"
 SPANS_TYPE = "array<struct<start: long, end: long>>"
+# The size of the sieve that keeps documents without findings out of a shuffle: 16 MB.
+SIEVE_BITS = 1 << 27
+
+# What one value of Spark's ``bitmap_construct_agg`` holds.
+_BITMAP_BITS = 1 << 15
 
 
 def row_key() -> Column:
@@ -29,10 +35,56 @@ def attach(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
 
     Findings concern few documents as a rule, and then no text is shuffled.
     """
-    findings = broadcast_if_small(stage(findings.select(F.struct("*").alias(name)), "findings"))
-    return docs.join(findings, row_key() == F.col(name)["key"], "left")
+    findings = stage(findings.select(F.struct("*").alias(name)), "findings")
+    return join_findings(docs, row_key(), findings, F.col(name)["key"], "left")
+
+
+def join_findings(
+    docs: DataFrame,
+    key: Column,
+    findings: DataFrame,
+    their_key: Column,
+    how: Literal["inner", "left", "anti"] = "inner",
+) -> DataFrame:
+    """Join ``docs`` to stored ``findings`` on keys of one type, moving as little text as possible.
+
+    Small findings are broadcast. Of larger ones a bitmap of fixed size is, and only the documents
+    that pass this sieve are shuffled. With more findings than bits, nearly all would pass, so the
+    sieve is left out. The rows are the same in each case.
+    """
+    matches = key == their_key
+    if fits_broadcast(findings):
+        return docs.join(F.broadcast(findings), matches, how)
+    if findings.count() > SIEVE_BITS:
+        return docs.join(findings, matches, how)
+
+    likely, spared = _sifted(docs, key, findings.select(their_key.alias("key")))
+    joined = likely.join(findings, matches, how)
+    if how == "left":
+        spared = spared.select("*", *(F.lit(None).cast(each.dataType) for each in findings.schema))
+    return joined if how == "inner" else joined.union(spared)
 
 
 def text_bytes(docs: DataFrame) -> int:
     """The size of all texts in UTF-8."""
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
+def _sifted(docs: DataFrame, key: Column, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents whose ``key`` may be among the ``wanted``, and those whose key is not."""
+    name = spare_name(docs)
+    number, bit = _place_in_sieve(F.col("key"))
+    bitmaps = wanted.groupBy(number.alias("number")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    sieve = stage(bitmaps.select(F.struct("number", "bits").alias(name)), "sieve")
+
+    number, bit = _place_in_sieve(key)
+    byte = F.substring(F.col(name)["bits"], (bit / 8).cast("int") + 1, F.lit(1))
+    passes = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (bit % 8).cast("int")).eqNullSafe(1)
+    marked = docs.join(F.broadcast(sieve), number == F.col(name)["number"], "left")
+    return marked.where(passes).drop(name), marked.where(~passes).drop(name)
+
+
+def _place_in_sieve(key: Column) -> tuple[Column, Column]:
+    """The number of a key's bitmap, and its bit there."""
+    place = F.pmod(F.xxhash64(key), F.lit(SIEVE_BITS))
+    return F.floor(place / _BITMAP_BITS), place % _BITMAP_BITS

@@ -13,8 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depotflow.llm.corpus import attach, row_key, spare_name
-from depotflow.operators.lookups import broadcast_if_small, join_lookup
+from depotflow.llm.corpus import attach, join_findings, row_key, spare_name
+from depotflow.operators.lookups import join_lookup
 from depotflow.sources.scratch import stage
 
 
@@ -121,7 +121,7 @@ def _staying_chunks(docs: DataFrame, suspects: DataFrame, keep_first: bool) -> D
     Equal chunks are combined before the shuffle, so one that millions of documents share moves
     once per task.
     """
-    texts = docs.select(row_key().alias("key"), "text").join(broadcast_if_small(suspects), "key")
+    texts = join_findings(docs.select("doc_id", "text"), row_key(), suspects, F.col("key"))
 
     def occurrences(lines: Column) -> Column:
         def occurrence(chunk: Column) -> Column:

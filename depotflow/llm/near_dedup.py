@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from depotflow.llm import arrays, batches
 from depotflow.llm.components import connected_components
+from depotflow.llm.corpus import join_findings, spare_name
 from depotflow.llm.linking import spanning_links
 from depotflow.llm.words import NON_SPACE, Words, cut, utf8
 from depotflow.operators.lookups import broadcast_if_small, join_lookup
@@ -151,7 +152,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     suspects = stage(_bucketed(signed.where("n_shingles > 0"), similarity), "suspects")
     clustered = stage(_clustered(suspects, similarity), "clusters")
 
-    members = docs.join(broadcast_if_small(clustered), "doc_id").select(
+    clustered = clustered.withColumnRenamed("doc_id", "member")
+    members = join_findings(docs, F.col("doc_id"), clustered, F.col("member")).select(
         "group",
         "doc_id",
         "centrality",
@@ -176,8 +178,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Rows without an id stay, and rows that share one stay or go together.
     """
     copies = near_duplicate_groups(docs, similarity).where("NOT kept").select("doc_id")
-    copies = broadcast_if_small(stage(copies, "copies"))
-    return docs.join(copies, docs["doc_id"] == copies["doc_id"], "anti")
+    name = spare_name(docs)
+    copies = stage(copies.toDF(name), "copies")
+    return join_findings(docs, F.col("doc_id").cast("long"), copies, F.col(name), "anti")
 
 
 def _signed(docs: DataFrame, similarity: Similarity) -> DataFrame:
