@@ -1,10 +1,10 @@
 """Exact top-k search by inner product, with block-max pruning (Mallia et al., 2024).
 
-The corpus is dealt into shards and the queries into batches, and one task searches one shard for
-one batch. It cuts the shard into blocks of consecutive ids. Each dimension is two terms, its
-positive and its negative side, and a block's maxima of those terms bound what any of its vectors
-can score. A query visits the blocks in the order of its bounds and scores them through their
-forward index, until the next bound is below its k-th best score.
+Ranges of the corpus are dealt into shards and the queries into batches, and one task searches one
+shard for one batch. It cuts the shard into blocks of consecutive ids. Each dimension is two terms,
+its positive and its negative side, and a block's maxima of those terms bound what any of its
+vectors can score. A query visits the blocks in the order of its bounds and scores them through
+their forward index, until the next bound is below its k-th best score.
 """
 
 import math
@@ -21,6 +21,7 @@ from depotflow.llm import arrays, batches
 BLOCK_VECTORS = 32
 SHARD_VECTORS = 8192
 BATCH_QUERIES = 4096
+_RANGES_PER_SHARD = 32
 _LONG = np.iinfo(np.int64)
 
 
@@ -65,8 +66,9 @@ def top_k(
                 index = BlockIndex(*_matrix(stored, width), block_vectors)
                 yield index.search(*_matrix(asking, width), k, skip_own_id)
 
-    stored = corpus.withColumns({"asks": F.lit(False), "shard": _dealt(shards)})
-    asking = queries.withColumns({"asks": F.lit(True), "batch": _dealt(query_batches)})
+    stored = corpus.withColumns({"asks": F.lit(False), "shard": shard_of(shards, shard_vectors)})
+    batch = _dealt(F.col("vec_id"), query_batches)
+    asking = queries.withColumns({"asks": F.lit(True), "batch": batch})
     tiles = (
         stored.withColumn("batch", _each(query_batches))
         .unionByName(asking.withColumn("shard", _each(shards)))
@@ -78,6 +80,11 @@ def top_k(
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def shard_of(shards: int, shard_vectors: int) -> Column:
+    """The shard of each ``vec_id``. Neighbouring ids stay together, which keeps bounds tight."""
+    return _dealt(F.expr(f"vec_id div {max(shard_vectors // _RANGES_PER_SHARD, 1)}"), shards)
+
+
 class BlockIndex:
     """One shard's vectors in id order, with the term maxima of each block of them."""
 
@@ -165,8 +172,8 @@ def _vectors(rows: DataFrame) -> DataFrame:
     return typed.dropna().where(F.forall("vector", lambda x: x.isNotNull()))
 
 
-def _dealt(parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(parts))
+def _dealt(key: Column, parts: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(parts))
 
 
 def _each(parts: int) -> Column:

@@ -51,6 +51,18 @@ def test_most_blocks_are_skipped_where_neighbouring_ids_are_alike():
     assert index.blocks_scored < 0.1 * 64 * len(expected)
 
 
+def test_blocks_are_still_skipped_in_one_shard_of_many(spark):
+    rng = np.random.default_rng(3)
+    centres = np.repeat(rng.integers(-100, 100, (4096, 16)), 32, axis=0)
+    vectors = centres + rng.integers(-5, 5, centres.shape)
+    corpus = spark.range(len(vectors)).toDF("vec_id")
+    ids = corpus.where(search.shard_of(16, 8192) == 0).toArrow()["vec_id"].to_numpy()
+    index = search.BlockIndex(ids, vectors[ids], 32)
+    index.search(np.arange(128), vectors[::1024], 5, skip_own_id=False)
+    assert 4096 < len(ids) < 16384
+    assert index.blocks_scored < 0.1 * 128 * len(ids) / 32
+
+
 def test_fewer_candidates_than_wanted():
     two = frame(VECTORS, [(1, [2]), (2, [-3])])
     assert sorted(search.top_k(two.where("vec_id = 1"), two, 5).collect()) == [
