@@ -1,14 +1,13 @@
-"""Removal of repeated runs of lines, found by content-defined chunking. Plain Spark SQL throughout.
+"""Removal of repeated runs of lines, found by overlapping chunks. Plain Spark SQL throughout.
 
-A chunk ends wherever a rolling hash of the last few line hashes is divisible by the mean chunk
-length. Boundaries thus depend on nearby lines only, and a passage is cut in the same places
-wherever it stands in a document. Only fingerprints are counted over the corpus. The text of a
-chunk is shuffled only if its fingerprint repeats, and is then compared byte for byte.
+A chunk starts at every line that is not blank. A repeated run is thus covered by repeated chunks
+from its first line to its last, wherever it stands and whatever surrounds it. Only fingerprints are
+counted over the corpus. The text of a chunk is shuffled only if its fingerprint repeats, and is
+then compared byte for byte.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,15 +21,13 @@ from depotflow.sources.scratch import stage
 class Chunking:
     """How lines form the chunks that may be removed.
 
-    The rolling hash covers ``window`` lines and ends a chunk every ``mean_lines`` on average. A
-    chunk counts if it has several lines and ``min_bytes`` of text, so that short lines which agree
-    by chance stay. A line of ``paragraph_bytes`` or more is a passage without line breaks, and
-    also counts as a chunk by itself.
+    A chunk is ``window`` successive lines that are not blank, with the blank lines between them, so
+    a short line that agrees by chance stays. A line of ``paragraph_bytes`` or more is a passage
+    without line breaks, and also counts as a chunk by itself. So does a whole text that is shorter
+    than the window or has blank lines at an end, so that nothing is left of an exact copy.
     """
 
     window: int = 2
-    mean_lines: int = 3
-    min_bytes: int = 64
     paragraph_bytes: int = 200
 
 
@@ -52,7 +49,7 @@ def remove_repeated_chunks(
     """
     suspects = stage(_suspect_chunks(docs, chunking), "suspect-chunks")
     staying = _staying_chunks(docs, suspects, keep_first)
-    going = F.array_except("chunks", F.coalesce("staying", F.array()))
+    going = _other_chunks(F.col("chunks"), F.coalesce("staying", F.array()))
     lines = F.transform(going, lambda chunk: F.sequence(chunk["first"], chunk["stop"] - 1))
     removals = suspects.join(staying, "key", "left").select(
         "key", F.array_distinct(F.flatten(lines)).alias("lines")
@@ -84,25 +81,25 @@ def _chunks(lines: Column, hashes: Column, chunking: Chunking) -> Column:
         fingerprint = F.xxhash64(_between(hashes, first, stop))
         return F.struct(first.alias("first"), stop.alias("stop"), fingerprint.alias("fingerprint"))
 
-    def ends_chunk(stop: Column) -> Column:
-        recent = (_rotated(F.get(hashes, stop - 1 - age), age) for age in range(chunking.window))
-        rolling = reduce(lambda total, term: total.bitwiseXOR(F.coalesce(term, F.lit(0))), recent)
-        return (stop == F.size(lines)) | (rolling % chunking.mean_lines == 0)
-
-    def cut_at(stops: Column) -> Column:
-        return F.transform(
-            stops, lambda stop, index: chunk(F.coalesce(F.get(stops, index - 1), F.lit(0)), stop)
+    def runs_over(filled: Column) -> Column:
+        count = F.greatest(F.size(filled) - chunking.window + 1, F.lit(0))
+        runs = F.transform(
+            F.slice(filled, 1, count),
+            lambda end, index: chunk(end - 1, filled[index + chunking.window - 1]),
         )
+        covered = (count > 0) & (F.array_min(filled) == 1) & (F.array_max(filled) == F.size(lines))
+        one_paragraph = (F.size(lines) == 1) & ends_paragraph(F.lit(1))
+        with_whole = F.concat(runs, F.array(chunk(F.lit(0), F.size(lines))))
+        return F.when(covered | one_paragraph | (F.size(filled) == 0), runs).otherwise(with_whole)
 
-    def counts(run: Column) -> Column:
-        content = F.trim(F.concat_ws("", _between(lines, run["first"], run["stop"])))
-        return (run["stop"] - run["first"] > 1) & (F.octet_length(content) >= chunking.min_bytes)
+    def ends_filled_line(stop: Column) -> Column:
+        return F.element_at(lines, stop).rlike(r"\S")
 
     def ends_paragraph(stop: Column) -> Column:
         return F.octet_length(F.element_at(lines, stop)) >= chunking.paragraph_bytes
 
     line_ends = F.sequence(F.lit(1), F.size(lines))
-    runs = F.filter(_let(F.filter(line_ends, ends_chunk), cut_at), counts)
+    runs = _let(F.filter(line_ends, ends_filled_line), runs_over)
     paragraphs = F.transform(F.filter(line_ends, ends_paragraph), lambda end: chunk(end - 1, end))
     return F.concat(runs, paragraphs)
 
@@ -140,6 +137,20 @@ def _staying_chunks(docs: DataFrame, suspects: DataFrame, keep_first: bool) -> D
     return staying.select("earliest.*").groupBy("key").agg(F.collect_list("chunk").alias("staying"))
 
 
+def _other_chunks(chunks: Column, excluded: Column) -> Column:
+    """Compared as numbers, which Spark hashes. Structs would each be compared with every other."""
+
+    def packed(chunk: Column) -> Column:
+        return F.shiftleft(chunk["first"].cast("long"), 32) + chunk["stop"]
+
+    def unpacked(number: Column) -> Column:
+        first, stop = F.shiftright(number, 32).cast("int"), (number % (1 << 32)).cast("int")
+        return F.struct(first.alias("first"), stop.alias("stop"))
+
+    others = F.array_except(F.transform(chunks, packed), F.transform(excluded, packed))
+    return F.transform(others, unpacked)
+
+
 def _without_lines(numbers: Column) -> Column:
     def rejoined(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
@@ -156,10 +167,6 @@ def _between(items: Column, first: Column, stop: Column) -> Column:
     return F.slice(items, first + 1, stop - first)
 
 
-def _rotated(value: Column, bits: int) -> Column:
-    return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))
-
-
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once. Written into a lambda, it would be evaluated for every element."""
     return F.transform(F.array(value), body)[0]

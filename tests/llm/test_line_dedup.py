@@ -1,10 +1,10 @@
 """Repeated chunks of lines go, and everything else stays."""
 
 from collections import Counter
+from itertools import combinations
 from random import Random
 
 import pytest
-import xxhash
 from pyspark.sql import functions as F
 
 from depotflow.llm import line_dedup
@@ -14,20 +14,13 @@ from tests.support import frame, pairs
 
 
 def plain_chunks(lines, chunking):
-    hashes = [xxhash.xxh64_intdigest(line.encode(), seed=42) for line in lines]
-    first = 0
-    for stop in range(1, len(lines) + 1):
-        rolling = 0
-        for age, value in enumerate(hashes[:stop][::-1][: chunking.window]):
-            rolling ^= (value << age | value >> 64 - age) % 2**64
-        signed = rolling - (rolling >> 63 << 64)
-        if stop == len(lines) or signed % chunking.mean_lines == 0:
-            size = len("".join(lines[first:stop]).strip(" ").encode())
-            if stop - first > 1 and size >= chunking.min_bytes:
-                yield range(first, stop)
-            first = stop
-        if len(lines[stop - 1].encode()) >= chunking.paragraph_bytes:
-            yield range(stop - 1, stop)
+    """Every run of lines, of any length, that may not occur twice."""
+    filled = [bool(line.encode().strip()) for line in lines]
+    for first, stop in combinations(range(len(lines) + 1), 2):
+        run = filled[first] and filled[stop - 1] and sum(filled[first:stop]) >= chunking.window
+        paragraph = stop - first == 1 and len(lines[first].encode()) >= chunking.paragraph_bytes
+        if run or paragraph or (stop - first == len(lines) and any(filled)):
+            yield range(first, stop)
 
 
 def plain_dedup(texts, chunking=Chunking(), keep_first=True):
@@ -62,7 +55,7 @@ def texts():
 
 
 @pytest.mark.parametrize(
-    ("chunking", "keep_first"), [(Chunking(), True), (Chunking(3, 2, 10, 1000), False)]
+    ("chunking", "keep_first"), [(Chunking(), True), (Chunking(3, 1000), False)]
 )
 def test_it_equals_a_plain_version(texts, chunking, keep_first):
     result = remove_repeated_chunks(documents(texts), chunking, keep_first=keep_first)
@@ -94,6 +87,26 @@ def test_a_passage_is_found_at_any_offset_and_in_plain_sql(capsys):
     assert "Python" not in plan and "Arrow" not in plan
 
 
+@pytest.mark.parametrize("words", [1, 12])
+def test_runs_of_two_to_eight_lines_go_whole_in_any_surroundings(words):
+    rng, texts, expected = Random(5), [], []
+    for length in range(2, 9):
+        run = [f"{length}.{number} {prose(rng, words)}" for number in range(length)]
+        for use in range(12):
+            before = [f"before {len(texts)}.{number}" for number in range(use % 4)]
+            after = [f"after {len(texts)}.{number}" for number in range(use % 3)]
+            texts.append("\n".join(before + run + after))
+            expected.append("\n".join(before + after) if use else texts[-1])
+    result = remove_repeated_chunks(documents(texts))
+    assert pairs(result, "doc_id", "text") == dict(enumerate(expected))
+
+
+def test_blank_lines_go_inside_a_run_but_make_no_run_of_a_single_line():
+    texts = ["a\n\nHome\n\nb\nx\n\ny", "c\n\nHome\n\nd\nx\n\ny\ne"]
+    result = pairs(remove_repeated_chunks(documents(texts)), "doc_id", "text")
+    assert result == {0: texts[0], 1: "c\n\nHome\n\nd\ne"}
+
+
 def test_equal_rows_are_one_document_and_a_null_id_comes_first():
     one, other = prose(Random(3), 60), prose(Random(4), 60)
     rows = [(1, one), (1, one), (1, f"own\n{other}"), (None, other), (2, one)]
