@@ -82,6 +82,17 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     }
 
 
+def test_exact_copies_of_short_lines_leave_nothing_to_pack(spark, tmp_path):
+    rng = Random(3)
+    texts = ["\n".join(f"{n}.{line} {prose(rng, 3)}" for line in range(n)) for n in range(1, 41)]
+    texts += [f"\n \n{prose(rng, 3)}\n\n{prose(rng, 70)}\nend\n", f"\n{prose(rng, 3)}\n"]
+    folder = corpus_folder(tmp_path, enumerate(texts * 3))
+    pieces = keyed(corpus_pipeline.run(spark, folder), "doc_id")
+    assert {n: id_list(piece.ids) for n, piece in pieces.items()} == {
+        n: plain_ids(text) for n, text in enumerate(texts)
+    }
+
+
 @pytest.mark.parametrize(("name", "step"), corpus_pipeline.STAGES[:-1])
 def test_a_filter_leaves_odd_rows_and_clashing_columns_alone(spark, odd_folder, name, step):
     docs = read_table(spark, odd_folder, "documents")
