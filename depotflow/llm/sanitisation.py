@@ -6,7 +6,7 @@ away. So the corpus is asked how much each term ``t`` discloses of each entity `
 
     disclosure = PMI(c, t) / IC(c) = log(p(c, t) / (p(c) p(t))) / -log p(c)
 
-Probabilities are shares of documents, and ``p(c, t)`` counts those where ``t`` stands near ``c``.
+Probabilities are shares of documents, and ``p(c, t)`` counts those that have both, anywhere.
 At a disclosure of 1 the term identifies the entity outright. A term at or above the threshold for
 any entity is generalised or removed wherever it occurs, also where the entity itself does not.
 """
@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotflow.llm import arrays, batches
@@ -100,14 +100,15 @@ BASE_KINDS = tuple(kind.name for kind in _KINDS)
 class Policy:
     """What is protected, and how strictly.
 
-    A term is near an entity within ``window_words``, and must be so in ``min_documents`` for its
-    disclosure to be estimated at all. ``protected_terms`` are further entities, in any case.
+    Every entity is scored, however rare. The estimate for a term is smoothed if it shares fewer
+    than ``min_documents`` with the entity although the entity has more: each one that is missing
+    counts as a further document with the term alone. So a word found only in an entity's single
+    document discloses it. ``protected_terms`` are further entities, in any case.
     ``broader_terms`` leads from a lower-case term to a more general one; a disclosing term becomes
     the first on that path which is safe, and is removed if there is none.
     """
 
     threshold: float = 0.98
-    window_words: int = 10
     min_documents: int = 3
     protected_terms: tuple[str, ...] = ()
     broader_terms: Mapping[str, str] = field(default_factory=dict)
@@ -163,31 +164,62 @@ def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The hash of each ``term`` that reaches the threshold, and its highest ``disclosure``."""
     texts = docs.select("text")
     mentions = stage(_mentions(texts, policy), "mentions")
-    entities = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"))
-    entities = stage(entities.where(F.col("with_entity") >= policy.min_documents), "entities")
+    size = F.lit(float(texts.count()))
+    terms = mentions.select("document", F.explode("terms").alias("term"))
+    candidates = stage(_candidates(texts, terms, size, policy.threshold), "candidate-terms")
     pairs = (
-        join_lookup(mentions, entities, "entity")
-        .withColumn("term", F.explode("terms"))
-        .groupBy("entity", "with_entity", "term")
+        join_lookup(terms, candidates, "term")
+        .join(_distinct_entities(mentions), "document")
+        .groupBy("entity", "with_entity", "term", "with_term")
         .agg(F.count("*").alias("with_both"))
-        .where(F.col("with_both") >= policy.min_documents)
     )
-    pairs = stage(pairs.drop("entity"), "co-occurrences")
-    frequencies = stage(_document_frequencies(texts, _sieve(pairs)), "term-frequencies")
 
-    information = F.log(F.lit(float(texts.count())) / F.col("with_entity"))
-    mutual = information + F.log(F.col("with_both") / F.col("with_term"))
+    expected = F.least("with_entity", F.lit(policy.min_documents))
+    missing = F.greatest(expected - F.col("with_both"), F.lit(0))
+    share = F.col("with_both") / (F.col("with_term") + missing)
     disclosing = (
-        join_lookup(pairs, frequencies, "term")
-        .groupBy("term")
-        .agg(F.max(F.try_divide(mutual, information)).alias("disclosure"))
+        pairs.groupBy("term")
+        .agg(F.max(_disclosure(share, F.log(size / F.col("with_entity")))).alias("disclosure"))
         .where(F.col("disclosure") >= policy.threshold)
     )
     return stage(disclosing, "disclosing-terms")
 
 
+def _disclosure(share: Column, information: Column) -> Column:
+    """From the ``share`` of a term's documents that have an entity, and its ``information``."""
+    return F.try_divide(information + F.log(share), information)
+
+
+def _candidates(texts: DataFrame, terms: DataFrame, size: Column, threshold: float) -> DataFrame:
+    """Each ``term`` that can reach the threshold, and the number of documents ``with_term``.
+
+    No term discloses more than it would if all its documents with any entity had the same one, and
+    that one were as informative as an entity can be. Common words are thus never paired.
+    """
+    beside = stage(terms.groupBy("term").agg(F.count("*").alias("with_any")), "terms")
+    best = _disclosure(F.col("with_any") / F.col("with_term"), F.log(size))
+    counted = beside.join(_document_frequencies(texts, _sieve(beside)), "term")
+    return counted.where(best >= threshold).select("term", "with_term")
+
+
+def _distinct_entities(mentions: DataFrame) -> DataFrame:
+    """Each ``document`` and ``entity`` in it, and the number of documents ``with_entity``.
+
+    Entities that have the same documents score alike, so one stands for all of them. A long list
+    of addresses then costs no more than a single address.
+    """
+    places = mentions.select("document", F.explode("entities").alias("entity"))
+    entities = (
+        places.groupBy("entity")
+        .agg(F.count("*").alias("with_entity"), F.bit_xor(F.xxhash64("document")).alias("digest"))
+        .groupBy("with_entity", "digest")
+        .agg(F.min("entity").alias("entity"))
+    )
+    return join_lookup(places, stage(entities.drop("digest"), "entities"), "entity")
+
+
 def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
-    """For each document and ``entity`` in it, the distinct ``terms`` in and near that entity.
+    """A number for each ``document`` with entities, and its distinct ``entities`` and ``terms``.
 
     Both are hashes, so that no personal data is left in intermediate files.
     """
@@ -195,29 +227,28 @@ def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
     def find_mentions(rows: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for part in batches.slices(rows):
             if found := policy.entities(part["text"]):
-                yield _contexts(part["text"].take(list(found)), found.values(), policy.window_words)
+                yield _contexts(part["text"].take(list(found)), found.values())
 
-    mentions = batches.map_batches(texts, find_mentions, "entity string, terms array<long>")
-    return mentions.withColumn("entity", F.xxhash64("entity"))
+    ddl = "entities array<string>, terms array<long>"
+    return batches.map_batches(texts, find_mentions, ddl).select(
+        F.monotonically_increasing_id().alias("document"),
+        F.transform("entities", lambda entity: F.xxhash64(entity)).alias("entities"),
+        "terms",
+    )
 
 
-def _contexts(texts: pa.Array, entities: Iterable[list[Span]], window: int) -> list:
-    numbers, places = {}, []
-    for row, (text, spans) in enumerate(zip(texts.to_pylist(), entities)):
-        for kind, start, end in spans:
-            value = _digits(text[start:end]) if kind in ("card", "phone") else text[start:end]
-            number = numbers.setdefault((row, f"{kind}:{value.lower()}"), len(numbers))
-            places.append((number, row, start, end))
-    number, row, start, end = np.array(sorted(places)).T
+def _contexts(texts: pa.Array, entities: Iterable[list[Span]]) -> list:
+    def named(kind: str, value: str) -> str:
+        return f"{kind}:{_digits(value) if kind in ('card', 'phone') else value.lower()}"
 
+    names = [
+        sorted({named(kind, text[start:end]) for kind, start, end in spans})
+        for text, spans in zip(texts.to_pylist(), entities)
+    ]
     words = Words(texts, ALPHANUMERIC)
-    first, stop = words.overlapping(row, start, end)
-    first = np.maximum(first - window, words.bounds[row])
-    lengths = np.minimum(stop + window, words.bounds[row + 1]) - first
-    terms, number = words.hashes[arrays.ranges(first, lengths)], np.repeat(number, lengths)
-    once = np.sort(arrays.first_in_row(terms, number))
-    counts = np.bincount(number[once], minlength=len(numbers))
-    return [[entity for _, entity in numbers], batches.lists(terms[once].view(np.int64), counts)]
+    once = np.sort(arrays.first_in_row(words.hashes, words.text_of))
+    counts = np.bincount(words.text_of[once], minlength=len(texts))
+    return [names, batches.lists(words.hashes[once].view(np.int64), counts)]
 
 
 def _sieve(terms: DataFrame) -> Broadcast:
@@ -243,7 +274,8 @@ def _document_frequencies(texts: DataFrame, sieve: Broadcast) -> DataFrame:
             words = Words(part["text"], ALPHANUMERIC)
             passed = _sifted(words, sieve)
             once = passed[arrays.first_in_row(words.hashes[passed], words.text_of[passed])]
-            documents.update(words.hashes[once].view(np.int64).tolist())
+            terms, counts = np.unique(words.hashes[once].view(np.int64), return_counts=True)
+            documents.update(dict(zip(terms.tolist(), counts.tolist())))
             if len(documents) >= _TERMS_PER_TASK:
                 yield [list(documents), list(documents.values())]
                 documents.clear()

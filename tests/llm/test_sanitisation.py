@@ -76,9 +76,10 @@ def test_a_term_that_discloses_an_entity_goes_even_where_the_entity_is_absent(co
     assert rows[0].sanitised_text.endswith(" write to  at [EMAIL] today")
     assert [span.kind for span in rows[0].pii_spans] == ["term", "email"]
     assert (rows[20].pii_spans, rows[20].sanitised_text) == ([("term", 7, 14)], "Ökonom  was seen")
-    # Too far from its entity, and seen with it too seldom.
-    assert "Dunmere" in rows[21].sanitised_text and rows[21].sanitised_text.endswith("[IP]")
-    assert rows[31].sanitised_text == "once Farrowgate [PHONE]"
+    # Far from its entity, and beside an entity that has one document.
+    assert "Dunmere" not in rows[21].sanitised_text
+    assert [span.kind for span in rows[21].pii_spans] == ["term", "ip"]
+    assert rows[31].sanitised_text == "  [PHONE]"
     for row in (row for doc_id, row in rows.items() if doc_id > 31):
         assert (row.pii_spans, row.sanitised_text) == ([], row.text)
 
@@ -91,6 +92,31 @@ def test_disclosure_is_mutual_information_over_information_content(corpus, as_if
     assert disclosing_terms(documents(corpus), Policy(threshold=0.99)).count() == len(found) - 1
 
 
+@pytest.mark.parametrize("threshold", [0.6, 0.98])
+def test_disclosures_equal_those_of_all_pairs_however_rare(threshold):
+    rng, texts, with_term, with_entity = Random(2), [], {}, {}
+    for number in range(200):
+        words = [f"w{int(400 * rng.random() ** 3)}" for _ in range(15)]
+        addresses = [f"u{int(60 * rng.random() ** 2)}@mail.example" for _ in range(number % 5 - 2)]
+        texts.append(" ".join(words + addresses))
+        for term in re.findall("[a-z0-9]+", texts[-1]):
+            with_term.setdefault(term, set()).add(number)
+        for address in addresses:
+            with_entity.setdefault(address, set()).add(number)
+
+    def disclosure(entity, term):
+        both, information = len(entity & term), math.log(len(texts) / len(entity))
+        return 1 + math.log(both / (len(term) + max(min(len(entity), 3) - both, 0))) / information
+
+    highest = (
+        max((disclosure(each, term) for each in with_entity.values() if each & term), default=0)
+        for term in with_term.values()
+    )
+    expected = sorted(value for value in highest if value >= threshold)
+    found = disclosing_terms(documents(texts), Policy(threshold)).collect()
+    assert expected and sorted(row.disclosure for row in found) == pytest.approx(expected)
+
+
 def test_a_term_is_generalised_until_it_is_safe(corpus):
     broader = {"zentrovir": "marsh fever drug", "marsh fever drug": "medicine"}
     policy = Policy(protected_terms=("Marsh Fever",), broader_terms=broader)
