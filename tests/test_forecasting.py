@@ -75,6 +75,22 @@ def test_the_trees_do_not_depend_on_how_the_rows_are_partitioned(spark, sample_d
     assert forecasts(1) == forecasts(3)
 
 
+def test_split_points_come_from_all_rows_and_tell_a_rare_flag_apart(spark):
+    columns = dict.fromkeys(features.FEATURES, "0") | {
+        "demand_date": "date'2025-01-01'",
+        "sku_id": "string(id)",
+        "warehouse_id": "'W'",
+        "lag_7": "id",
+        "is_event": "int(id % 30000 = 9000)",
+        "demand_units": "if(id % 30000 = 9000, 500, 1)",
+    }
+    rows = spark.range(64_000).selectExpr(*(f"{sql} AS {name}" for name, sql in columns.items()))
+    model = boosted_trees.fit(rows, boosted_trees.BoostingSettings(trees=1, feature_fraction=1))
+    predicted = model.transform(rows).select("is_event", "prediction").distinct()
+    assert sorted(predicted.collect()) == [(0, 1), (1, 500)]
+    assert model.edges["lag_7"] == pytest.approx(list(range(1999, 62_000, 2000)), abs=32)
+
+
 def test_the_full_tree_model_beats_the_naive_forecast_on_the_feed(spark, sample_dir):
     key = ("forecast_date", "sku_id", "warehouse_id")
     trees = keyed(forecasting.forecast_boosted_trees(spark, sample_dir), *key)
