@@ -15,6 +15,7 @@ from depotflow.llm import (
     line_dedup,
     near_dedup,
     packing,
+    quality,
     sanitisation,
     search,
     token_files,
@@ -135,6 +136,21 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality counts, and whether they are usual for its language and source."""
+    return quality.judge_quality(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        F.array_join("failed_signals", ",").alias("failed_signals"),
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a document is in one of some folds, which its id alone decides."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

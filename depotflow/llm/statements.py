@@ -86,3 +86,28 @@ SELECT doc_id, n_shingles, min(reached) AS component_id, doc_id = min(reached) A
 FROM sizes JOIN reachable USING (doc_id)
 GROUP BY doc_id, n_shingles
 """
+
+# The counts and the base of ``quality_verdicts``. Its thresholds have a plain version in the tests.
+QUALITY_COUNTS = r"""
+WITH texts AS (
+    SELECT doc_id, text, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words,
+           [line FOR line IN string_split(text, chr(10))
+            IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM (SELECT doc_id, coalesce(text, '') AS text FROM documents)
+), repeated AS (
+    SELECT doc_id, first
+    FROM (SELECT doc_id, words, unnest(range(1, len(words) - 1)) AS first FROM texts)
+    QUALIFY count(*) OVER (PARTITION BY doc_id, words[first], words[first + 1], words[first + 2]) > 1
+), covered AS (
+    SELECT doc_id, count(DISTINCT word) AS words_covered
+    FROM (SELECT doc_id, unnest([first, first + 1, first + 2]) AS word FROM repeated)
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words,
+       length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+       len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols,
+       len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+       coalesce(words_covered, 0) AS n_repeat_words,
+       n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+FROM texts LEFT JOIN covered USING (doc_id)
+"""

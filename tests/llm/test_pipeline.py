@@ -111,7 +111,7 @@ def test_every_report_takes_odd_rows(spark, odd_folder):
     texts = [row.text for row in read_table(spark, odd_folder, "documents").collect()]
     pieces = sum(-(-len(plain_ids(text)) // 1024) for text in texts)
     counts = row_counts(spark, odd_folder)
-    assert len(counts) == 11
+    assert len(counts) == 12
     assert counts == dict.fromkeys(counts, len(texts)) | {
         "packed_pieces": pieces,
         "pipeline": pieces,
