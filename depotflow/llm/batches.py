@@ -77,6 +77,15 @@ def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tuple[tuple, pa.RecordBatch]]:
     """Each run of equal integer ``keys`` in sorted batches. The caller bounds a run's size."""
+    for key, run in streamed_groups(batches, *keys):
+        parts = list(run)
+        yield key, parts[0] if len(parts) == 1 else pa.concat_batches(parts)
+
+
+def streamed_groups(
+    batches: Iterable[pa.RecordBatch], *keys: str
+) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
+    """As ``groups``, for runs of any size: each comes as a stream of batches."""
 
     def fragments() -> Iterator[tuple[tuple, pa.RecordBatch]]:
         for batch in batches:
@@ -86,8 +95,19 @@ def groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tuple[tupl
                 yield key, batch.slice(start, stop - start)
 
     for key, run in groupby(fragments(), itemgetter(0)):
-        parts = [part for _, part in run]
-        yield key, parts[0] if len(parts) == 1 else pa.concat_batches(parts)
+        yield key, map(itemgetter(1), run)
+
+
+def gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Join successive batches until they have ``rows`` together. No batch is cut."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        if (size := size + batch.num_rows) >= rows:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+    if size:
+        yield pa.concat_batches(waiting)
 
 
 def lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.Array:
