@@ -1,34 +1,53 @@
-"""Removal of repeated runs of lines, found by overlapping chunks. Plain Spark SQL throughout.
+"""Removal of repeated runs of lines, found by content-defined chunks. Plain Spark SQL throughout.
 
-A chunk starts at every line that is not blank. A repeated run is thus covered by repeated chunks
-from its first line to its last, wherever it stands and whatever surrounds it. Only fingerprints are
-counted over the corpus. The text of a chunk is shuffled only if its fingerprint repeats, and is
-then compared byte for byte.
+1. A rolling hash over the hashes of a text's lines cuts it into chunks, at each local minimum. A
+   cut depends on the few lines around it, so a passage is cut alike wherever it stands.
+2. Chunks are counted over the corpus by their fingerprints.
+3. Each repeated chunk is matched with its first occurrence, and the match is extended both ways
+   over equal lines. That finds the ends of a passage, whose chunks take in their surroundings.
+4. Matches that continue each other form a run, and the whole run decides whether it is long enough.
+5. Its lines are compared byte for byte with those that they repeat. No other text is shuffled.
+
+Blank lines are passed over in all of this, and line numbers count only the others.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotflow.llm.corpus import attach, join_findings, row_key, spare_name
+from depotflow.llm.expressions import NON_SPACE, between, let, numbers
 from depotflow.operators.lookups import join_lookup
 from depotflow.sources.scratch import stage
 
+_RUN = ["key", "source", "shift", "first", "stop"]
+
 
 @dataclass(frozen=True)
 class Chunking:
-    """How lines form the chunks that may be removed.
+    """How texts are cut into chunks, and which repeated runs of lines go.
+
+    The rolling hash covers ``window`` lines. It cuts only where it is lowest among its neighbours,
+    and not near an end of the text. So a stretch of under ``min_lines`` joins the chunk beside it,
+    except among equal lines. A match is extended by up to ``reach`` lines each way; by then a
+    repeated passage practically always has another chunk.
+
+    A run goes if it has ``min_lines`` and, without indentation, ``min_bytes``. Closing braces or a
+    "Yes" above a "No" therefore stay. A copy of a whole text goes however short it is, and a single
+    line only if ``paragraph_bytes`` is set and it has that many.
 
-    A chunk is ``window`` successive lines that are not blank, with the blank lines between them, so
-    a short line that agrees by chance stays. A line of ``paragraph_bytes`` or more is a passage
-    without line breaks, and also counts as a chunk by itself. So does a whole text that is shorter
-    than the window or has blank lines at an end, so that nothing is left of an exact copy.
+    A run of two or three lines seldom holds a whole chunk. To find those too, a line of
+    ``long_line_bytes`` also starts a match by itself. ``None`` turns that off.
     """
 
     window: int = 2
-    paragraph_bytes: int = 200
+    min_lines: int = 2
+    min_bytes: int = 40
+    long_line_bytes: int | None = 20
+    paragraph_bytes: int | None = None
+    reach: int = 10
 
 
 def remove_repeated_chunks(
@@ -38,135 +57,235 @@ def remove_repeated_chunks(
     keep_first: bool = True,
     count_as: str = "lines_removed",
 ) -> DataFrame:
-    """Cut repeated chunks out of ``text``, and add the number of lines cut as ``count_as``.
+    """Cut repeated runs out of ``text``, and add the number of lines cut as ``count_as``.
 
     The first occurrence, by ``doc_id`` (nulls first) and then by position, stays unless
-    ``keep_first`` is off. Repeats within one document count too. Lines end at line feeds.
+    ``keep_first`` is off. Repeats within one document count too. Lines end at line feeds, and blank
+    ones go with the run that they lie in. Texts of any length are taken whole.
 
     Every row comes back with its other columns; one already named ``count_as`` is replaced. Null
-    and empty texts are unchanged, and a text that loses all its lines becomes empty. Rows equal in
-    ``doc_id`` and ``text`` are one document, not copies of each other, and get the same result.
+    and blank texts are unchanged, and one that is left with blank lines alone becomes empty. Rows
+    equal in ``doc_id`` and ``text`` are one document, not copies of each other, and get the same
+    result.
     """
-    suspects = stage(_suspect_chunks(docs, chunking), "suspect-chunks")
-    staying = _staying_chunks(docs, suspects, keep_first)
-    going = _other_chunks(F.col("chunks"), F.coalesce("staying", F.array()))
-    lines = F.transform(going, lambda chunk: F.sequence(chunk["first"], chunk["stop"] - 1))
-    removals = suspects.join(staying, "key", "left").select(
-        "key", F.array_distinct(F.flatten(lines)).alias("lines")
-    )
+    outlines = stage(line_outlines(docs), "line-outlines")
+    matches = _extended_matches(stage(_repeated_seeds(outlines, chunking), "repeated-seeds"))
+    runs = _verified(stage(_long_runs(matches, outlines, chunking), "repeated-runs"), docs)
+    going = runs.select("key", "first", "stop")
+    if not keep_first:
+        going = going.union(runs.selectExpr("source", "first - shift", "stop - shift"))
+    removals = going.groupBy("key").agg(F.collect_set(F.struct("first", "stop")).alias("runs"))
 
     name = spare_name(docs, count_as)
-    removed = F.col(name)["lines"]
+    found = F.col(name)
+    marked = attach(docs, removals, name)
+    # A generator evaluates the struct once, where selecting its fields would do so for each.
+    outcome = F.when(found.isNotNull(), _without_runs(found["runs"]))
     changes = {
-        "text": F.when(removed.isNull(), F.col("text")).otherwise(_without_lines(removed)),
-        count_as: F.coalesce(F.array_size(removed), F.lit(0)).cast("long"),
+        "text": F.coalesce(found["text"], F.col("text")),
+        count_as: F.coalesce(found["removed"], F.lit(0)).cast("long"),
     }
-    return attach(docs, removals.where(F.size("lines") > 0), name).withColumns(changes).drop(name)
+    return marked.withColumn(name, F.explode(F.array(outcome))).withColumns(changes).drop(name)
+
+
+def line_outlines(docs: DataFrame) -> DataFrame:
+    """Per document ``key``, the ``hashes`` and ``sizes`` of its lines that are not blank."""
+
+    def outline(lines: Column) -> Column:
+        hashes = F.transform(lines, lambda line: _line_hash(line))
+        return F.struct(hashes.alias("hashes"), F.transform(lines, line_size).alias("sizes"))
+
+    return docs.select(row_key().alias("key"), F.inline(F.array(let(_filled_lines(), outline))))
+
+
+def line_chunks(outlines: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
+    """All that may start a match: its ``key``, lines ``first`` to ``stop``, and ``fingerprint``.
+
+    Its ``kind`` is ``chunk``, ``line`` or, for the whole of a document, ``text``.
+    """
+    count = F.size("hashes")
+
+    def seed(kind: str, first: Column, stop: Column) -> Column:
+        place = F.struct(F.lit(kind).alias("kind"), first.alias("first"), stop.alias("stop"))
+        return place.withField("fingerprint", _fingerprint(place))
 
+    def chunks_between(cuts: Column) -> Column:
+        starts, stops = F.array_prepend(cuts, 0), F.array_append(cuts, count)
+        return F.zip_with(starts, stops, lambda first, stop: seed("chunk", first, stop))
 
-def line_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """One row per chunk: its document's ``key``, lines ``first`` to ``stop``, ``fingerprint``."""
+    seeds = [let(_cuts(chunking), chunks_between), F.array(seed("text", F.lit(0), count))]
+    if limits := {chunking.long_line_bytes, chunking.paragraph_bytes} - {None}:
+        long = F.filter(numbers(F.lit(0), count), lambda line: F.col("sizes")[line] >= min(limits))
+        seeds.append(F.transform(long, lambda line: seed("line", line, line + 1)))
+    return outlines.where(count > 0).select("key", F.inline(F.concat(*seeds)))
 
-    def of_lines(lines: Column) -> Column:
-        hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        return _let(hashes, lambda hashes: _chunks(lines, hashes, chunking))
 
-    chunks = docs.select(row_key().alias("key"), _let(_lines(), of_lines).alias("chunks"))
-    # Unlike the plain generator, the outer one brings no filter that would chunk each text twice.
-    return chunks.select("key", F.inline_outer("chunks")).where(F.col("first").isNotNull())
+def line_size(line: Column) -> Column:
+    """The bytes of a line, without the white space at its ends."""
+    return F.octet_length(F.btrim(line, F.lit(" \t\r")))
 
 
-def _chunks(lines: Column, hashes: Column, chunking: Chunking) -> Column:
-    def chunk(first: Column, stop: Column) -> Column:
-        fingerprint = F.xxhash64(_between(hashes, first, stop))
-        return F.struct(first.alias("first"), stop.alias("stop"), fingerprint.alias("fingerprint"))
+def filled_line_numbers(lines: Column) -> Column:
+    """The indexes of those ``lines`` that are not blank."""
+    return F.filter(numbers(F.lit(0), F.size(lines)), lambda number: lines[number].rlike(NON_SPACE))
 
-    def runs_over(filled: Column) -> Column:
-        count = F.greatest(F.size(filled) - chunking.window + 1, F.lit(0))
-        runs = F.transform(
-            F.slice(filled, 1, count),
-            lambda end, index: chunk(end - 1, filled[index + chunking.window - 1]),
+
+def _cuts(chunking: Chunking) -> Column:
+    """The lines before which a chunk ends."""
+    hashes, least = F.col("hashes"), chunking.min_lines
+
+    def rolling_hash(latest: Column, line: Column) -> Column:
+        """A cyclic polynomial: each line's hash is rotated by its distance from the latest."""
+        ages = range(1, chunking.window)
+        older = (_rotated(F.coalesce(F.get(hashes, line - age), F.lit(0)), age) for age in ages)
+        return reduce(lambda total, part: total.bitwiseXOR(part), older, latest)
+
+    def minima(rolling: Column) -> Column:
+        return F.filter(
+            numbers(F.lit(least), F.size(hashes) - least + 1),
+            lambda at: rolling[at] == F.array_min(between(rolling, at - least + 1, at + least)),
         )
-        covered = (count > 0) & (F.array_min(filled) == 1) & (F.array_max(filled) == F.size(lines))
-        one_paragraph = (F.size(lines) == 1) & ends_paragraph(F.lit(1))
-        with_whole = F.concat(runs, F.array(chunk(F.lit(0), F.size(lines))))
-        return F.when(covered | one_paragraph | (F.size(filled) == 0), runs).otherwise(with_whole)
 
-    def ends_filled_line(stop: Column) -> Column:
-        return F.element_at(lines, stop).rlike(r"\S")
+    return let(F.transform(hashes, rolling_hash), minima)
+
 
-    def ends_paragraph(stop: Column) -> Column:
-        return F.octet_length(F.element_at(lines, stop)) >= chunking.paragraph_bytes
+def _repeated_seeds(outlines: DataFrame, chunking: Chunking) -> DataFrame:
+    """The seeds that occur more than once, with the line hashes ``before`` and ``after`` them."""
+    seeds = line_chunks(outlines, chunking)
+    repeated = seeds.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
+    places = (
+        join_lookup(seeds, stage(repeated, "repeated-chunks"), "fingerprint", "semi")
+        .groupBy("key")
+        .agg(F.collect_set(F.struct("kind", "first", "stop")).alias("places"))
+    )
+
+    def in_context(place: Column) -> Column:
+        first, stop, hashes = place["first"], place["stop"], F.col("hashes")
+        before = between(hashes, F.greatest(first - chunking.reach, F.lit(0)), first)
+        return (
+            place.withField("fingerprint", _fingerprint(place))
+            .withField("before", F.reverse(before))
+            .withField("after", between(hashes, stop, stop + chunking.reach))
+        )
 
-    line_ends = F.sequence(F.lit(1), F.size(lines))
-    runs = _let(F.filter(line_ends, ends_filled_line), runs_over)
-    paragraphs = F.transform(F.filter(line_ends, ends_paragraph), lambda end: chunk(end - 1, end))
-    return F.concat(runs, paragraphs)
+    suspects = places.join(outlines.distinct(), "key")
+    return suspects.select("key", F.inline(F.transform("places", in_context)))
+
+
+def _extended_matches(seeds: DataFrame) -> DataFrame:
+    """Lines ``first`` to ``stop`` of ``key`` hash as those ``shift`` earlier in ``source``."""
+    earliest = F.min(F.struct("key", "first", "before", "after")).alias("origin")
+    origins = stage(seeds.groupBy("fingerprint").agg(earliest), "chunk-origins")
+
+    def equal_lines(side: str) -> Column:
+        agree = F.zip_with(side, f"origin.{side}", lambda own, other: own.eqNullSafe(other))
+        return F.array_position(F.array_append(agree, False), False).cast("int") - 1
+
+    return (
+        join_lookup(seeds, origins, "fingerprint")
+        .where("key != origin.key OR first != origin.first")
+        .select(
+            "key",
+            F.col("origin.key").alias("source"),
+            (F.col("first") - F.col("origin.first")).alias("shift"),
+            (F.col("first") - equal_lines("before")).alias("first"),
+            (F.col("stop") + equal_lines("after")).alias("stop"),
+            (F.col("kind") == "text").alias("is_copy"),
+        )
+    )
 
 
-def _suspect_chunks(docs: DataFrame, chunking: Chunking) -> DataFrame:
-    """Per document ``key``, the ``chunks`` whose fingerprint occurs more than once."""
-    chunks = stage(line_chunks(docs, chunking), "line-chunks")
-    repeated = chunks.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-    suspects = join_lookup(chunks, stage(repeated, "repeated-chunks"), "fingerprint", "semi")
-    return suspects.groupBy("key").agg(F.collect_set(F.struct("first", "stop")).alias("chunks"))
+def _long_runs(matches: DataFrame, outlines: DataFrame, chunking: Chunking) -> DataFrame:
+    """Join the matches that touch or overlap in both documents, and keep the runs that may go."""
+    in_step = Window.partitionBy("key", "source", "shift").orderBy("first", "stop")
+    reached = F.max("stop").over(in_step.rowsBetween(Window.unboundedPreceding, -1))
+    runs = (
+        matches.repartition("key")
+        .withColumn("after_gap", F.col("first") > reached)
+        .withColumn("run", F.count_if("after_gap").over(in_step))
+        .groupBy("key", "source", "shift", "run")
+        .agg(
+            F.min("first").alias("first"),
+            F.max("stop").alias("stop"),
+            F.bool_or("is_copy").alias("is_copy"),
+        )
+    )
+    sizes = between(F.col("sizes"), F.col("first"), F.col("stop"))
+    size = F.aggregate(sizes, F.lit(0), lambda total, own: total + own)
+    goes = F.col("is_copy") | (F.size(sizes) >= chunking.min_lines) & (size >= chunking.min_bytes)
+    if chunking.paragraph_bytes is not None:
+        goes |= F.array_max(sizes) >= chunking.paragraph_bytes
+    return runs.join(outlines.select("key", "sizes").distinct(), "key").where(goes).select(_RUN)
 
 
-def _staying_chunks(docs: DataFrame, suspects: DataFrame, keep_first: bool) -> DataFrame:
-    """Per document ``key``, the suspect chunks that are ``staying`` once bytes are compared.
+def _verified(runs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The runs whose every line has the bytes of the line that it is taken to repeat.
 
-    Equal chunks are combined before the shuffle, so one that millions of documents share moves
-    once per task.
+    A line meets its repeats under a hash of its place. Equal ones are combined before the shuffle,
+    so a line that millions of documents share moves once per task.
     """
-    texts = join_findings(docs.select("doc_id", "text"), row_key(), suspects, F.col("key"))
+    claims = runs.withColumn("line", F.explode(numbers(F.col("first"), F.col("stop"))))
+    source_line = F.col("line") - F.col("shift")
+    claims = claims.withColumn("original", F.xxhash64("source", source_line))
+    wanted = (
+        claims.select("key", "line", "original")
+        .union(claims.select("source", source_line, "original"))
+        .groupBy("key")
+        .agg(F.collect_set(F.struct("line", "original")).alias("wanted"))
+    )
+    texts = join_findings(
+        docs.select("doc_id", "text"), row_key(), stage(wanted, "lines-to-compare"), F.col("key")
+    )
 
-    def occurrences(lines: Column) -> Column:
-        def occurrence(chunk: Column) -> Column:
-            content = F.array_join(_between(lines, chunk["first"], chunk["stop"]), "\n")
-            place = F.struct("key", chunk.alias("chunk"))
-            return F.struct(content.cast("binary").alias("content"), place.alias("place"))
+    def contents(lines: Column) -> Column:
+        def content(entry: Column) -> Column:
+            own = lines[entry["line"]].cast("binary").alias("content")
+            return F.struct(entry["original"].alias("original"), own)
 
-        return F.transform("chunks", occurrence)
+        return F.transform("wanted", content)
 
-    distinct = (
-        texts.select(F.inline(_let(_lines(), occurrences)))
-        .groupBy("content")
-        .agg(F.min("place").alias("earliest"), F.max("place").alias("latest"))
-    )
-    staying = distinct if keep_first else distinct.where("earliest = latest")
-    return staying.select("earliest.*").groupBy("key").agg(F.collect_list("chunk").alias("staying"))
+    versions = texts.select(F.inline(let(_filled_lines(), contents))).distinct()
+    unequal = versions.groupBy("original").count().where("count > 1").select("original")
+    unequal = stage(unequal, "unequal-lines")
+    if unequal.isEmpty():
+        return runs
+    return runs.join(join_lookup(claims, unequal, "original", "semi"), _RUN, "anti")
 
 
-def _other_chunks(chunks: Column, excluded: Column) -> Column:
-    """Compared as numbers, which Spark hashes. Structs would each be compared with every other."""
+def _without_runs(runs: Column) -> Column:
+    """The ``text`` that is left, and the number of lines ``removed``."""
 
-    def packed(chunk: Column) -> Column:
-        return F.shiftleft(chunk["first"].cast("long"), 32) + chunk["stop"]
+    def outcome(lines: Column) -> Column:
+        def remaining(filled: Column) -> Column:
+            spans = F.transform(
+                runs, lambda run: F.sequence(filled[run["first"]], filled[run["stop"] - 1])
+            )
+            kept = F.array_except(numbers(F.lit(0), F.size(lines)), F.flatten(spans))
+            return F.transform(kept, lambda number: lines[number])
 
-    def unpacked(number: Column) -> Column:
-        first, stop = F.shiftright(number, 32).cast("int"), (number % (1 << 32)).cast("int")
-        return F.struct(first.alias("first"), stop.alias("stop"))
+        def rejoined(left: Column) -> Column:
+            left = F.when(F.exists(left, lambda line: line.rlike(NON_SPACE)), left)
+            removed = F.size(lines) - F.coalesce(F.array_size(left), F.lit(0))
+            return F.struct(F.concat_ws("\n", left).alias("text"), removed.alias("removed"))
 
-    others = F.array_except(F.transform(chunks, packed), F.transform(excluded, packed))
-    return F.transform(others, unpacked)
+        return let(let(filled_line_numbers(lines), remaining), rejoined)
 
+    return let(F.split("text", "\n"), outcome)
 
-def _without_lines(numbers: Column) -> Column:
-    def rejoined(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
-        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
-    return _let(_lines(), rejoined)
+def _filled_lines() -> Column:
+    lines = F.split(F.coalesce("text", F.lit("")), "\n")
+    return F.filter(lines, lambda line: line.rlike(NON_SPACE))
 
 
-def _lines() -> Column:
-    return F.split("text", "\n")
+def _line_hash(line: Column) -> Column:
+    return F.xxhash64(line)
 
 
-def _between(items: Column, first: Column, stop: Column) -> Column:
-    return F.slice(items, first + 1, stop - first)
+def _fingerprint(place: Column) -> Column:
+    lines = between(F.col("hashes"), place["first"], place["stop"])
+    return F.xxhash64(place["kind"] == "text", lines)
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once. Written into a lambda, it would be evaluated for every element."""
-    return F.transform(F.array(value), body)[0]
+def _rotated(value: Column, bits: int) -> Column:
+    return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))

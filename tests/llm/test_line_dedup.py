@@ -1,10 +1,13 @@
 """Repeated chunks of lines go, and everything else stays."""
 
+import math
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 from random import Random
 
+import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from depotflow.llm import line_dedup
@@ -13,32 +16,63 @@ from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, prose
 from tests.support import frame, pairs
 
 
-def plain_chunks(lines, chunking):
-    """Every run of lines, of any length, that may not occur twice."""
-    filled = [bool(line.encode().strip()) for line in lines]
-    for first, stop in combinations(range(len(lines) + 1), 2):
-        run = filled[first] and filled[stop - 1] and sum(filled[first:stop]) >= chunking.window
-        paragraph = stop - first == 1 and len(lines[first].encode()) >= chunking.paragraph_bytes
-        if run or paragraph or (stop - first == len(lines) and any(filled)):
-            yield range(first, stop)
+def filled(text):
+    return [line for line in (text or "").encode().split(b"\n") if line.strip()]
+
+
+def lines_left(result):
+    return [filled(row.text) for row in result.orderBy("doc_id").collect()]
+
+
+def may_go(run, chunking):
+    sizes = [len(line.strip()) for line in run]
+    long_enough = len(run) >= chunking.min_lines and sum(sizes) >= chunking.min_bytes
+    return long_enough or max(sizes) >= (chunking.paragraph_bytes or math.inf)
+
+
+def plain_seeds(lines, chunking):
+    hashes = np.array([xxhash.xxh64_intdigest(line, 42) for line in lines], np.uint64)
+    rolling, least = hashes.copy(), chunking.min_lines
+    for age in range(1, chunking.window):
+        rolling[age:] ^= (hashes << age | hashes >> 64 - age)[:-age]
+    rolling, inner = rolling.view(np.int64), range(least, len(lines) - least + 1)
+    cuts = [at for at in inner if rolling[at] == min(rolling[at - least + 1 : at + least])]
+    long = [n for n, line in enumerate(lines) if len(line.strip()) >= chunking.long_line_bytes]
+    return [*pairwise([0, *cuts, len(lines)]), *((n, n + 1) for n in long)] if lines else []
 
 
 def plain_dedup(texts, chunking=Chunking(), keep_first=True):
-    split = {n: text.split("\n") for n, text in enumerate(texts) if text is not None}
-    chunks = [
-        (n, numbers, "\n".join(lines[i] for i in numbers))
-        for n, lines in split.items()
-        for numbers in plain_chunks(lines, chunking)
-    ]
-    uses, seen, removed = Counter(content for *_, content in chunks), set(), set()
-    for n, numbers, content in chunks:
-        if content in seen or (uses[content] > 1 and not keep_first):
-            removed |= {(n, i) for i in numbers}
-        seen.add(content)
-    return dict.fromkeys(range(len(texts))) | {
-        n: "\n".join(line for i, line in enumerate(lines) if (n, i) not in removed)
-        for n, lines in split.items()
-    }
+    """The lines that are left once each seed is extended against its first occurrence."""
+    docs, origins, removed = [dict(enumerate(filled(text))) for text in texts], {}, set()
+    for n, own in enumerate(docs):
+        lines = list(own.values())
+        runs = [(origins.setdefault((None, *lines), n), 0, range(len(lines)))]
+        for first, stop in sorted(plain_seeds(lines, chunking)):
+            source, start = origins.setdefault(tuple(lines[first:stop]), (n, first))
+            shift = first - start
+            while own.get(first - 1, "") == docs[source].get(first - 1 - shift):
+                first -= 1
+            while own.get(stop, "") == docs[source].get(stop - shift):
+                stop += 1
+            if may_go(lines[first:stop], chunking):
+                runs.append((source, shift, range(first, stop)))
+        for source, shift, numbers in (run for run in runs if run[:2] != (n, 0)):
+            removed |= {(n, number) for number in numbers}
+            removed |= {(source, number - shift) for number in numbers if not keep_first}
+    return [[own[i] for i in own if (n, i) not in removed] for n, own in enumerate(docs)]
+
+
+def lines_in_any_repeated_run(texts):
+    """Their number in each text, from comparing every run of every length."""
+    seen = set()
+    for lines in map(filled, texts):
+        repeated = set(range(len(lines))) if (None, *lines) in seen else set()
+        seen.add((None, *lines))
+        for first, stop in combinations(range(len(lines) + 1), 2):
+            if (run := tuple(lines[first:stop])) in seen and may_go(run, Chunking()):
+                repeated.update(range(first, stop))
+            seen.add(run)
+        yield len(repeated)
 
 
 @pytest.fixture(scope="module")
@@ -55,12 +89,21 @@ def texts():
 
 
 @pytest.mark.parametrize(
-    ("chunking", "keep_first"), [(Chunking(), True), (Chunking(3, 1000), False)]
+    ("chunking", "keep_first"), [(Chunking(), True), (Chunking(3, 3, paragraph_bytes=200), False)]
 )
 def test_it_equals_a_plain_version(texts, chunking, keep_first):
     result = remove_repeated_chunks(documents(texts), chunking, keep_first=keep_first)
     expected = plain_dedup(texts, chunking, keep_first)
-    assert pairs(result, "doc_id", "text") == expected != dict(enumerate(texts))
+    assert lines_left(result) == expected != list(map(filled, texts))
+    assert all(row.text == texts[row.doc_id] for row in result.where("lines_removed = 0").collect())
+
+
+def test_it_cuts_only_repeated_runs_and_misses_hardly_any(texts):
+    left = lines_left(remove_repeated_chunks(documents(texts)))
+    cut = np.array([len(filled(text)) - len(lines) for text, lines in zip(texts, left)])
+    repeated = np.array(list(lines_in_any_repeated_run(texts)))
+    assert (cut <= repeated).all() and cut.sum() > 0.99 * repeated.sum()
+    assert left[-35:] == [[]] * 35
 
 
 def test_bytes_decide_even_if_all_fingerprints_collide(texts, monkeypatch, as_if_large):
@@ -68,7 +111,14 @@ def test_bytes_decide_even_if_all_fingerprints_collide(texts, monkeypatch, as_if
     monkeypatch.setattr(
         line_dedup, "line_chunks", lambda *given: chunks(*given).withColumn("fingerprint", F.lit(1))
     )
-    assert pairs(remove_repeated_chunks(documents(texts)), "doc_id", "text") == plain_dedup(texts)
+    assert lines_left(remove_repeated_chunks(documents(texts))) == plain_dedup(texts)
+
+
+def test_lines_that_only_hash_alike_stay(monkeypatch):
+    monkeypatch.setattr(line_dedup, "_line_hash", lambda line: F.xxhash64(F.length(line)))
+    texts = [f"{'a' * 30}\n{letter * 40}" for letter in "bc"] + [f"{'d' * 50}\n{'e' * 60}"] * 2
+    result = pairs(remove_repeated_chunks(documents(texts)), "doc_id", "text")
+    assert result == dict(enumerate([*texts[:3], ""]))
 
 
 def test_a_passage_is_found_at_any_offset_and_in_plain_sql(capsys):
@@ -76,7 +126,7 @@ def test_a_passage_is_found_at_any_offset_and_in_plain_sql(capsys):
     passage, paragraph = [prose(rng, 8) for _ in range(40)], prose(rng, 51)
     own = [[prose(rng, 8) for _ in range(offset)] for offset in range(6)]
     texts = ["\n".join([*lines, *passage, prose(rng, 3), paragraph]) for lines in own]
-    result = remove_repeated_chunks(documents(texts))
+    result = remove_repeated_chunks(documents(texts), Chunking(paragraph_bytes=200))
     first, *others = sorted(result.collect())
     assert first[1:] == (texts[0], 0)
     for row in others:
@@ -87,8 +137,10 @@ def test_a_passage_is_found_at_any_offset_and_in_plain_sql(capsys):
     assert "Python" not in plan and "Arrow" not in plan
 
 
-@pytest.mark.parametrize("words", [1, 12])
-def test_runs_of_two_to_eight_lines_go_whole_in_any_surroundings(words):
+@pytest.mark.parametrize(
+    ("words", "chunking"), [(1, Chunking(min_bytes=14, long_line_bytes=7)), (12, Chunking())]
+)
+def test_runs_of_two_to_eight_lines_go_whole_in_any_surroundings(words, chunking):
     rng, texts, expected = Random(5), [], []
     for length in range(2, 9):
         run = [f"{length}.{number} {prose(rng, words)}" for number in range(length)]
@@ -97,18 +149,63 @@ def test_runs_of_two_to_eight_lines_go_whole_in_any_surroundings(words):
             after = [f"after {len(texts)}.{number}" for number in range(use % 3)]
             texts.append("\n".join(before + run + after))
             expected.append("\n".join(before + after) if use else texts[-1])
+    result = remove_repeated_chunks(documents(texts), chunking)
+    assert pairs(result, "doc_id", "text") == dict(enumerate(expected))
+
+
+def test_chunks_tile_a_text_and_do_not_move_when_lines_are_put_before_them():
+    lines = prose(Random(6), 300).split()
+    texts = ["\n".join([*map(str, range(offset)), *lines]) for offset in range(4)]
+    chunks = line_dedup.line_chunks(line_dedup.line_outlines(documents(texts)))
+    inner_cuts = set()
+    for offset in range(4):
+        own = chunks.where(f"kind = 'chunk' AND key.doc_id = {offset}").orderBy("first").collect()
+        assert [0, *(row.stop for row in own)] == [*(row.first for row in own), 300 + offset]
+        assert min(row.stop - row.first for row in own) == 2 and 80 < len(own) < 120
+        inner_cuts.add(tuple(row.stop - offset for row in own if row.stop - offset > 1))
+    assert len(inner_cuts) == 1
+
+
+def test_chunks_alone_find_a_menu_of_short_lines_and_extension_finds_its_ends():
+    rng = Random(7)
+    menu = prose(rng, 14).split()
+    around = [(prose(rng, n % 5).split(), prose(rng, n % 4).split()) for n in range(1, 21)]
+    texts = ["\n".join(before + menu + after) for before, after in around]
+    expected = [texts[0], *("\n".join(before + after) for before, after in around[1:])]
+    result = remove_repeated_chunks(documents(texts), Chunking(long_line_bytes=None))
+    assert pairs(result, "doc_id", "text") == dict(enumerate(expected))
+
+
+def test_short_lines_that_agree_by_chance_and_single_lines_stay():
+    paragraph = prose(Random(8), 80)
+    texts = [
+        "int f(int a) {\n    if (a) {\n        return 1;\n    }\n}\n" + paragraph,
+        "void g(void) {\n    for (;;) {\n        wait();\n    }\n}",
+        "Is it red?\nYes\nNo\nIs it round?\nYes\nNo\n" + paragraph,
+    ]
+    result = remove_repeated_chunks(documents(texts))
+    assert pairs(result, "doc_id", "text") == dict(enumerate(texts))
+
+
+def test_a_very_long_text_and_one_that_repeats_itself():
+    rng = Random(9)
+    lines, stanza = [prose(rng, 4) for _ in range(30_000)], [prose(rng, 4) for _ in range(3)]
+    texts = ["\n".join(each) for each in (lines, ["new", *lines[5:]], stanza * 3000)]
+    expected = [texts[0], "new", "\n".join(stanza)]
     result = remove_repeated_chunks(documents(texts))
     assert pairs(result, "doc_id", "text") == dict(enumerate(expected))
 
 
 def test_blank_lines_go_inside_a_run_but_make_no_run_of_a_single_line():
     texts = ["a\n\nHome\n\nb\nx\n\ny", "c\n\nHome\n\nd\nx\n\ny\ne"]
-    result = pairs(remove_repeated_chunks(documents(texts)), "doc_id", "text")
+    chunking = Chunking(min_bytes=2, long_line_bytes=1)
+    result = pairs(remove_repeated_chunks(documents(texts), chunking), "doc_id", "text")
     assert result == {0: texts[0], 1: "c\n\nHome\n\nd\ne"}
 
 
 def test_equal_rows_are_one_document_and_a_null_id_comes_first():
     one, other = prose(Random(3), 60), prose(Random(4), 60)
     rows = [(1, one), (1, one), (1, f"own\n{other}"), (None, other), (2, one)]
-    result = Counter(map(tuple, remove_repeated_chunks(frame(DOCUMENTS, rows)).collect()))
+    shortened = remove_repeated_chunks(frame(DOCUMENTS, rows), Chunking(paragraph_bytes=200))
+    result = Counter(map(tuple, shortened.collect()))
     assert result == {(1, one, 0): 2, (1, "own", 1): 1, (None, other, 0): 1, (2, "", 1): 1}
