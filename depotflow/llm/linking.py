@@ -6,11 +6,13 @@ member. Members that are already connected are not compared again.
 A small group is one tile. A large one is dealt into chunks, each with a copy of the group's most
 central member. Those that connect to it form the core, within which nothing is left to compare;
 for a group of copies that is everyone, and the work is linear. The loose members that remain then
-meet all other members in further tiles, so no link is missed.
+meet all other members in further tiles, so no link is missed. That work grows with the square of
+their number, so a caller may link the groups with a crowd of them in a way of its own.
 """
 
 import math
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,16 @@ _FIRST_PASS_SPLIT = 16
 _OUTPUT_ROWS = 10_000
 
 
-def spanning_links(members: DataFrame, comparer: Comparer, chunk_weight: int) -> DataFrame:
+class CrowdRule(NamedTuple):
+    """Groups with over ``size`` loose members go to ``link``, whole and with their ``anchor``."""
+
+    size: int
+    link: Callable[[DataFrame], DataFrame]
+
+
+def spanning_links(
+    members: DataFrame, comparer: Comparer, chunk_weight: int, crowds: CrowdRule | None = None
+) -> DataFrame:
     """Links ``doc_id``, ``other`` that connect just what the similar pairs of each group connect.
 
     ``members`` is read several times, and has ``group``, ``doc_id``, the ``content`` to compare,
@@ -56,14 +67,22 @@ def spanning_links(members: DataFrame, comparer: Comparer, chunk_weight: int) ->
     crowd = join_lookup(members, large, "group")
     crowd = crowd.join(broadcast_if_small(stage(core, "core-members")), ["group", "doc_id"], "left")
     crowd = crowd.withColumn("core", F.coalesce("core", is_anchor))
+    loose = crowd.where("NOT core").groupBy("group")
+    loose = loose.agg(F.sum("weight").alias("loose_total"), F.count("*").alias("loose_members"))
+    loose = stage(loose, "loose-groups")
+    if crowds:
+        is_crowded = F.col("loose_members") > crowds.size
+        crowded, loose = loose.where(is_crowded), loose.where(~is_crowded)
+        if not crowded.isEmpty():
+            links = links.unionByName(crowds.link(join_lookup(crowd, crowded, "group", "semi")))
+    if loose.isEmpty():
+        return links
+    crowd = join_lookup(crowd, loose, "group")
     return links.unionByName(_link_loose_members(crowd, comparer, chunk_weight))
 
 
 def _link_loose_members(crowd: DataFrame, comparer: Comparer, chunk_weight: int) -> DataFrame:
     """Pair each chunk of a group's loose members with each other chunk of the group."""
-    loose = crowd.where("NOT core").groupBy("group").agg(F.sum("weight").alias("loose_total"))
-    crowd = join_lookup(crowd, stage(loose, "loose-groups"), "group")
-
     loose_chunks = _chunks(F.col("loose_total"), chunk_weight)
     core_chunks = _chunks(F.col("total") - F.col("loose_total"), chunk_weight)
     chunks = loose_chunks + core_chunks

@@ -9,7 +9,8 @@ variance. The search narrows in three steps, of which only the last moves any te
    so each document stays out of its few most crowded ones, which boilerplate fills.
 2. Within buckets, those whose whole signatures agree well enough are connected into clusters. In a
    large family of copies, a few members stand in for all those close to them.
-3. Within clusters, links are decided on the full sets of shingles, compared by their words.
+3. Within clusters, links are decided on the full sets of shingles, compared by their words. A
+   cluster with a crowd of unlinked texts is first broken up by its rare shingles.
 """
 
 import math
@@ -23,10 +24,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depotflow.llm import arrays, batches
+from depotflow.llm import arrays, batches, rare_shingles
 from depotflow.llm.components import connected_components
 from depotflow.llm.corpus import join_findings, spare_name
-from depotflow.llm.linking import spanning_links
+from depotflow.llm.linking import CrowdRule, spanning_links
 from depotflow.llm.words import NON_SPACE, Words, cut, utf8
 from depotflow.operators.lookups import broadcast_if_small, join_lookup
 from depotflow.sources.scratch import stage
@@ -37,6 +38,9 @@ CHUNK_TEXTS = 1024
 CHUNK_BYTES = 2 << 20
 # From this size on, the first document of a bucket may stand in for others.
 FAMILY_SIZE = 64
+# With more unlinked members than this, a bucket or a cluster is not compared pair by pair.
+CROWD_SIGNATURES = 8192
+CROWD_TEXTS = 1024
 
 _SIGNATURE_RISK = 1e-7
 _SHINGLES_IN_CACHE = 1 << 16
@@ -142,7 +146,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     The component is the smallest id that links lead to, and that document is the one kept. Words
     are separated by ASCII white space, with A-Z in lower case. A text with too few words is one
-    shingle; a null or blank one has none and is linked to nothing.
+    shingle; a null or blank one has none and is linked to nothing. Long texts are taken whole.
 
     Rows without an id are left out. Rows that share one are one document, with the links of them
     all and the size of the largest set. Other columns are ignored.
@@ -161,7 +165,12 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         F.col("text").alias("content"),
     )
     members = stage(members.distinct(), "cluster-texts")
-    links = spanning_links(members, similarity.compare_texts, CHUNK_BYTES)
+    link = partial(spanning_links, comparer=similarity.compare_texts, chunk_weight=CHUNK_BYTES)
+
+    def link_regrouped(crowd: DataFrame) -> DataFrame:
+        return link(rare_shingles.regrouped(crowd, similarity.shingle_words, similarity.percent))
+
+    links = link(members, crowds=CrowdRule(CROWD_TEXTS, link_regrouped))
 
     sizes = signed.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
     return sizes.join(connected_components(links), "doc_id", "left").select(
@@ -172,17 +181,43 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     )
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), other_versions: DataFrame | None = None
+) -> DataFrame:
     """The rows of ``docs``, unchanged, but for those that ``near_duplicate_groups`` does not keep.
 
     Rows without an id stay, and rows that share one stay or go together.
+
+    ``other_versions`` may give a further ``text`` for some ``doc_id``s, such as the one before an
+    edit. A document then goes if either version is grouped with any version of a smaller id. Its
+    two versions are grouped on their own, so that they do not join two groups.
     """
-    copies = near_duplicate_groups(docs, similarity).where("NOT kept").select("doc_id")
+    if other_versions is None:
+        copies = near_duplicate_groups(docs, similarity).where("NOT kept").select("doc_id")
+    else:
+        copies = _copies_in_any_version(docs, other_versions, similarity)
     name = spare_name(docs)
     copies = stage(copies.toDF(name), "copies")
     return join_findings(docs, F.col("doc_id").cast("long"), copies, F.col(name), "anti")
 
 
+def _copies_in_any_version(docs: DataFrame, others: DataFrame, similarity: Similarity) -> DataFrame:
+    owner = F.col("doc_id").cast("long")
+    # A second version is known by its document's id with the sign bit flipped.
+    versions = docs.select(owner.alias("doc_id"), owner.alias("owner"), "text").union(
+        others.select(owner.bitwiseXOR(F.lit(-(1 << 63))), owner, "text")
+    )
+    followers = near_duplicate_groups(versions, similarity).where("NOT kept")
+    grouped = followers.select(
+        F.explode(F.array("doc_id", "component_id")).alias("doc_id"), "component_id"
+    )
+    owners = versions.select("doc_id", "owner").distinct()
+    grouped = stage(grouped.distinct().join(owners, "doc_id"), "grouped-versions")
+    firsts = stage(grouped.groupBy("component_id").agg(F.min("owner").alias("first")), "originals")
+    copies = join_lookup(grouped, firsts, "component_id").where("owner > first")
+    return copies.select("owner").distinct()
+
+
 def _signed(docs: DataFrame, similarity: Similarity) -> DataFrame:
     def sign(rows):
         for part in batches.slices(rows):
@@ -279,7 +314,9 @@ def _clustered(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     members = members.withColumns({"weight": F.lit(1), "content": F.struct("signature", "radius")})
 
     compare = partial(similarity.compare_signatures, needed=similarity.agreement_needed())
-    links = spanning_links(members, compare, CHUNK_SIGNATURES)
+    # A crowded bucket becomes one cluster, which its texts will take apart.
+    as_one = CrowdRule(CROWD_SIGNATURES, lambda rows: rows.selectExpr("doc_id", "anchor AS other"))
+    links = spanning_links(members, compare, CHUNK_SIGNATURES, as_one)
     followers = connected_components(links.union(represented.select("doc_id", "stand_in")))
     leaders = followers.select("component_id", "component_id").distinct()
     centrality = suspects.select("doc_id", "centrality").distinct()

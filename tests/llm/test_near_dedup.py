@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from depotflow.llm import linking, near_dedup, queries, statements
+from depotflow.llm import linking, near_dedup, queries, rare_shingles, statements
 from depotflow.llm.components import connected_components
 from depotflow.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import (
@@ -80,6 +80,46 @@ def test_no_link_is_lost_to_split_groups_or_to_stand_ins(texts, monkeypatch, fam
     assert sorted(groups.collect()) == plain_groups(texts, 2)
 
 
+def templated(rng, count, own_words, vocabulary=None):
+    """Pages of one 300-word template, each with some words of its own."""
+    template = prose(rng, 300)
+    own = (rng.choice(own_words) for _ in range(count))
+    if vocabulary is None:
+        return [f"{template} {prose(rng, size)}" for size in own]
+    return [f"{template} {' '.join(rng.choices(vocabulary, k=size))}" for size in own]
+
+
+def test_no_link_is_lost_when_crowds_are_broken_up_by_rare_shingles(texts, monkeypatch):
+    monkeypatch.setattr(near_dedup, "CROWD_SIGNATURES", 0)
+    monkeypatch.setattr(near_dedup, "CROWD_TEXTS", 0)
+    monkeypatch.setattr(near_dedup, "CHUNK_SIGNATURES", 32)
+    monkeypatch.setattr(near_dedup, "CHUNK_BYTES", 50_000)
+    rng = Random(6)
+    texts = texts + templated(rng, 60, range(33, 48))
+    texts += templated(rng, 90, [44, 52], vocabulary="abcdefghijklm")
+    groups = near_duplicate_groups(documents(texts), Similarity(shingle_words=2))
+    assert sorted(groups.collect()) == plain_groups(texts, 2)
+
+
+@pytest.mark.parametrize("vocabulary", [None, prose(Random(0), 200).split()])
+def test_of_templated_pages_hardly_any_but_copies_have_their_texts_compared(vocabulary):
+    pages = templated(Random(7), 1500, [50], vocabulary)
+    pages += [f"{page} extra" for page in pages[:10]]
+    crowd = documents(pages).selectExpr("0L AS group", "doc_id", "1 AS weight", "text AS content")
+    groups = pairs(rare_shingles.regrouped(crowd, 2, 80), "doc_id", "group")
+    assert all(groups[number] == groups[1500 + number] for number in range(10))
+    assert len(groups) < 30 and len(set(groups.values())) >= 10
+
+
+def test_either_version_of_a_document_can_be_a_copy_but_they_join_no_groups():
+    rng = Random(8)
+    one, other = prose(rng, 60), prose(rng, 60)
+    docs = frame(DOCUMENTS, [(-1, one), (0, other), (1, "stub"), (2, "stub"), (3, "a"), (4, "a")])
+    before = frame(DOCUMENTS, [(1, f"{one} stub"), (2, f"{other} stub"), (4, prose(rng, 9))])
+    kept = drop_near_duplicates(docs, other_versions=before)
+    assert sorted(row.doc_id for row in kept.collect()) == [-1, 0, 3]
+
+
 def test_a_passage_that_all_documents_share_makes_few_of_them_suspects():
     rng, similarity = Random(5), Similarity()
     footer = prose(rng, 50)
