@@ -65,11 +65,11 @@ def map_batches(
     return rows.mapInArrow(per_partition, ddl)
 
 
-def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches into parts with at most ``SLICE_BYTES`` of ``text``, plus one whole text."""
+def slices(batches: Iterable[pa.RecordBatch], most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into parts with at ``most`` so many bytes of ``text``, plus one whole text."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy()
-        for start, stop in pairwise(arrays.run_bounds(arrays.offsets(sizes)[:-1] // SLICE_BYTES)):
+        for start, stop in pairwise(arrays.run_bounds(arrays.offsets(sizes)[:-1] // most)):
             yield batch.slice(start, stop - start)
             # Arrow's allocator would keep its peak beside NumPy's, for as long as the worker lives.
             pa.default_memory_pool().release_unused()

@@ -6,7 +6,7 @@ Sequences are laid end to end, and ``continues`` is false at the first token of
 """
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -30,25 +30,25 @@ class Crf:
     parameters: np.ndarray
 
     @classmethod
-    def fit(
-        cls, tokens: Tokens, features: int, tags: np.ndarray, weight: np.ndarray, l2: float
-    ) -> "Crf":
-        """Maximise the penalised likelihood of ``tags``. A sequence's tokens share one weight."""
-        both_on = tags & np.roll(tags, 1) & tokens.continues
+    def fit(cls, parts: Sequence[tuple[Tokens, np.ndarray]], features: int, l2: float) -> "Crf":
+        """Maximise the penalised likelihood of ``parts``: whole sequences, and their tags."""
 
         def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-            chain = _Chain(cls(parameters), tokens)
-            scored = tags * np.log(chain.odds) + both_on * np.log(chain.coupling)
-            loss = np.sum(weight * (np.log1p(chain.forward) - scored))
-            error = weight * (chain.marginals() - tags)
-            per_feature = np.bincount(tokens.feature, error[tokens.token], features)
-            transition = np.sum(weight * (chain.pair_marginals() - both_on))
-            gradient = np.append(per_feature, [error.sum(), transition])
-            return loss + l2 * np.sum(parameters**2) / 2, gradient + l2 * parameters
-
+            loss, gradient = l2 * np.sum(parameters**2) / 2, l2 * parameters
+            for tokens, tags in parts:
+                chain = _Chain(cls(parameters), tokens)
+                both_on = tags & np.roll(tags, 1) & tokens.continues
+                scored = np.log(chain.odds[tags]).sum() + np.log(chain.coupling[both_on]).sum()
+                loss += np.log1p(chain.forward).sum() - scored
+                error = chain.marginals() - tags
+                gradient[:-2] += np.bincount(tokens.feature, error[tokens.token], features)
+                gradient[-2:] += error.sum(), chain.pair_marginals().sum() - both_on.sum()
+            return loss, gradient
+
+        on, size = sum(tags.sum() for _, tags in parts), sum(len(tags) for _, tags in parts)
         start = np.zeros(features + 2)
-        start[-2] = np.log((weight[tags].sum() + 0.5) / (weight[~tags].sum() + 1))
-        return cls(_minimise(objective, start) if len(tags) else start)
+        start[-2] = np.log((on + 0.5) / (size - on + 1))
+        return cls(_minimise(objective, start) if size else start)
 
     def marginals(self, tokens: Tokens) -> np.ndarray:
         """The probability that each token is on, given its whole sequence."""

@@ -27,8 +27,8 @@ THRESHOLD = 0.5
 
 _SUFFIX_BYTES = 4
 _L2 = 0.1
-_SEQUENCE_WORDS = 8
-_PLAIN_SEQUENCE_WEIGHT = 16
+# Training passes over its sample many times, in parts that fit a processor's cache.
+_PART_BYTES = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -42,15 +42,16 @@ class ToxicityTagger:
     def fit(cls, labelled: pa.Table) -> "ToxicityTagger":
         """Learn from each ``text`` and its toxic ``spans``; all its other words count as clean.
 
-        A feature must occur on two toxic words to get a weight.
+        Every text is one chain of all its words. A feature must occur on two toxic words to get a
+        weight.
         """
         on_toxic_words = [
             hashes[tags] for words, tags in _tagged(labelled) for hashes in _features(words)
         ]
         hashes, uses = np.unique(np.concatenate(on_toxic_words), return_counts=True)
         features = arrays.HashSet(hashes[uses > 1])
-        tokens, tags, weight = _training_sequences(labelled, features, uses[uses > 1])
-        return cls(features, Crf.fit(tokens, len(features), tags, weight, _L2))
+        parts = [(_tokens(words, features), tags) for words, tags in _tagged(labelled)]
+        return cls(features, Crf.fit(parts, len(features), _L2))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ToxicityTagger":
@@ -144,35 +145,6 @@ def _tokens(words: Words, features: arrays.HashSet) -> Tokens:
 
 
 def _tagged(labelled: pa.Table) -> Iterator[tuple[Words, np.ndarray]]:
-    for part in batches.slices(labelled.to_batches()):
+    for part in batches.slices(labelled.to_batches(), _PART_BYTES):
         words = Words(part["text"], ALPHANUMERIC)
         yield words, words.within(part["spans"])
-
-
-def _training_sequences(
-    labelled: pa.Table, features: arrays.HashSet, toxic_uses: np.ndarray
-) -> tuple[Tokens, np.ndarray, np.ndarray]:
-    """The texts as short sequences, with their tags and weights.
-
-    Sequences with a toxic word, or with one that shares a telling feature with toxic words, are all
-    kept. Of the plain rest, one stands for several.
-    """
-    continues, token, feature, tags = [], [], [], []
-    for words, own_tags in _tagged(labelled):
-        tokens = _tokens(words, features)
-        continues.append(tokens.continues)
-        token.append((tokens.token + sum(map(len, tags))).astype(np.int32))
-        feature.append(tokens.feature.astype(np.int32))
-        tags.append(own_tags)
-    continues, token, feature, tags = map(np.concatenate, (continues, token, feature, tags))
-
-    continues[::_SEQUENCE_WORDS] = False
-    telling = 4 * toxic_uses >= np.bincount(feature, minlength=len(features))
-    weight = np.zeros(len(tags) // _SEQUENCE_WORDS + 1, np.uint8)
-    weight[::_PLAIN_SEQUENCE_WEIGHT] = _PLAIN_SEQUENCE_WEIGHT
-    weight[np.union1d(np.flatnonzero(tags), token[telling[feature]]) // _SEQUENCE_WORDS] = 1
-    weight = np.repeat(weight, _SEQUENCE_WORDS)[: len(tags)]
-
-    kept, used = np.flatnonzero(weight), weight[token] > 0
-    tokens = Tokens(continues[kept], np.searchsorted(kept, token[used]), feature[used].astype(int))
-    return tokens, tags[kept], weight[kept].astype(np.float64)

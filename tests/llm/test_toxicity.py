@@ -1,18 +1,19 @@
 """The random field is exact, and finds made-up insults in texts that it has not seen."""
 
-from itertools import pairwise, product
+from itertools import groupby, pairwise, product
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from depotflow.llm import queries, toxicity
 from depotflow.llm.crf import Crf, Tokens
 from depotflow.llm.sampling import labelled_sample
 from depotflow.llm.words import ALPHANUMERIC, Words
-from tests.llm.support import ODD_TEXTS, documents, prose
-from tests.support import frame, keyed
+from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, prose, word_matches
+from tests.support import assert_same_rows, frame, keyed
 
 LABELS = "doc_id bigint, toxic int"
 # Made up for the test, as is the stem "zqorx" of a further family of insults.
@@ -73,6 +74,53 @@ def test_spans_point_at_insults_also_of_an_unseen_form(tagger):
     assert {row.doc_id for row in toxicity.drop_toxic(documents(texts), tagger).collect()} == {2, 3}
 
 
+def test_scores_and_spans_equal_a_sum_over_all_taggings_of_each_text(tagger):
+    texts = ["Öh, Wuzzock vexwit! so jyxling", "vexwit", "a zqorxy, b", "ok", "wuzzocks ä wuzz"]
+    *weights, bias, transition = tagger.field.parameters
+    weight_of = dict(zip(tagger.features.hashes, weights))
+    for row in toxicity.tag_toxicity(documents(texts).coalesce(1), tagger).collect():
+        features = zip(*toxicity._features(Words(pa.array([row.text]), ALPHANUMERIC)))
+        scores = [bias + sum(weight_of.get(each, 0) for each in own) for own in features]
+        taggings = np.array(list(product([0, 1], repeat=len(scores))))
+        odds = np.exp(taggings @ scores + transition * (taggings[:, 1:] * taggings[:, :-1]).sum(1))
+        marginals = odds @ taggings / odds.sum()
+        runs = groupby(zip(word_matches(row.text), marginals >= 0.5), lambda word: word[1])
+        toxic_runs = ([match for match, _ in run] for is_toxic, run in runs if is_toxic)
+        assert row.toxic_spans == [(run[0].start(), run[-1].end()) for run in toxic_runs]
+        assert (row.toxicity, row.toxic_words) == pytest.approx((marginals.max(), marginals.sum()))
+
+
+def test_training_maximises_the_likelihood_of_every_word_in_whole_chains():
+    rng, parts = np.random.default_rng(1), []
+    for size in (40, 1, 300):
+        tags = np.repeat(rng.random(size) < 0.2, 3)[:size]
+        feature = (rng.integers(3, size=size) + tags) % 4
+        parts.append((Tokens(np.arange(size) > 0, np.arange(size), feature), tags))
+
+    def log_likelihood(parameters):
+        total, (bias, transition) = -0.1 * np.sum(parameters**2) / 2, parameters[-2:]
+        for tokens, tags in parts:
+            scores, off, on = parameters[tokens.feature] + bias, 0, -np.inf
+            for score in scores:
+                off, on = np.logaddexp(off, on), score + np.logaddexp(off, on + transition)
+            total += scores @ tags + transition * np.sum(tags[1:] & tags[:-1])
+            total -= np.logaddexp(off, on)
+        return total
+
+    best = Crf.fit(parts, 4, l2=0.1).parameters
+    for step in np.vstack([np.eye(6), -np.eye(6)]) / 4:
+        assert log_likelihood(best + step) < log_likelihood(best)
+
+
+def test_a_trained_tagger_takes_odd_rows_and_clashing_columns(tagger):
+    clean = [*enumerate(ODD_TEXTS), (4, "one"), (None, "no id"), (None, None)]
+    toxic = [(4, "a wuzzock"), (4, "a wuzzock"), (None, "vexwit")]
+    clashing = {name: F.lit("own") for name in ("toxicity", "toxic_spans", "row", "_work0")}
+    kept = toxicity.drop_toxic(frame(DOCUMENTS, clean + toxic).withColumns(clashing), tagger)
+    assert_same_rows(kept.collect(), frame(DOCUMENTS, clean).withColumns(clashing).collect())
+    assert toxicity.drop_toxic(documents([]), tagger).collect() == []
+
+
 def test_a_stored_tagger_gives_the_same_marginals(spark, tagger, tmp_path):
     path, words = str(tmp_path / "tagger.json"), Words(pa.array(["you wuzzock"]), ALPHANUMERIC)
     tagger.save(spark, path)
