@@ -22,36 +22,39 @@ GROUP_DOCUMENTS = 8192
 
 
 class FirstFit:
-    """Bins of one size. Each tree node holds the most room in any bin below it."""
+    """Bins of one size. Each tree node holds the most room in any bin below it.
+
+    The tree starts with ``open_bins`` leaves, and doubles whenever none of them has room.
+    """
 
     def __init__(self, size: int, open_bins: int):
-        self._size = size
-        self._leaves = 1 << (open_bins - 1).bit_length()
-        self._used = 0
-        self._open_new_bins()
+        self._size, self._used = size, 0
+        self._numbers: list[int] = []
+        self._build([size] * (1 << (open_bins - 1).bit_length()))
 
     def place(self, length: int) -> tuple[int, int]:
         """Put an item in the first bin with room, and return the bin and the item's offset."""
         if length == self._size:
             return self._next_number(), 0
         if self._room[1] < length:
-            self._open_new_bins()
+            self._build(self._room[self._leaves :] + [self._size] * self._leaves)
         room, node = self._room, 1
         while node < self._leaves:
             node = 2 * node if room[2 * node] >= length else 2 * node + 1
 
         offset = self._size - room[node]
         if offset == 0:
-            self._numbers[node] = self._next_number()
-        number = self._numbers[node]
+            self._numbers.append(self._next_number())
+        number = self._numbers[node - self._leaves]
         room[node] -= length
         while node := node // 2:
             room[node] = max(room[2 * node], room[2 * node + 1])
         return number, offset
 
-    def _open_new_bins(self) -> None:
-        self._room = [self._size] * (2 * self._leaves)
-        self._numbers: dict[int, int] = {}
+    def _build(self, leaves: list[int]) -> None:
+        self._leaves, self._room = len(leaves), [0] * len(leaves) + leaves
+        for node in range(len(leaves) - 1, 0, -1):
+            self._room[node] = max(self._room[2 * node], self._room[2 * node + 1])
 
     def _next_number(self) -> int:
         self._used += 1
@@ -72,8 +75,9 @@ def pack_documents(
     ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence, and ``ids`` as little-endian
     unsigned 32-bit integers. Other columns are not carried over.
 
-    A null or empty text is the end id alone. Every row is packed, also with a null or repeated
-    ``doc_id``. The result depends on the rows and ``seed``, but not on how they are partitioned.
+    A null or empty text is the end id alone, and a long one loses no id. Every row is packed, also
+    with a null or repeated ``doc_id``. Pieces of equal length are placed in the order of a hash, so
+    the result depends on the rows and ``seed``, but not on how they are partitioned.
     """
     groups = max(math.ceil(docs.count() / group_documents), 1)
     shared = tokenizing.broadcast_tokenizer(docs.sparkSession, tokenizer)
@@ -96,7 +100,7 @@ def pack_documents(
             places = []
             for own_group, own_length in zip(group.tolist(), length.tolist()):
                 if own_group != current:
-                    current, bins = own_group, FirstFit(sequence_tokens, 2 * group_documents)
+                    current, bins = own_group, FirstFit(sequence_tokens, group_documents)
                 places.append(bins.place(own_length))
             number, offset = np.array(places).T
             narrow, _ = utf8(batch["ids"])

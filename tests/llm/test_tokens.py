@@ -50,9 +50,9 @@ def test_the_encoder_equals_the_library_also_when_it_must_forget(name, monkeypat
 
 
 @settings(max_examples=100)
-@given(st.lists(st.integers(1, 20), max_size=64))
-def test_the_tournament_tree_equals_a_scan_for_the_first_fit(lengths):
-    tree, filled = packing.FirstFit(20, 64), []
+@given(st.lists(st.integers(1, 20), max_size=64), st.sampled_from([1, 3, 64]))
+def test_the_tournament_tree_equals_a_scan_for_the_first_fit(lengths, open_bins):
+    tree, filled = packing.FirstFit(20, open_bins), []
     for length in lengths:
         number = next((n for n, used in enumerate(filled) if used + length <= 20), len(filled))
         filled += [0] * (number == len(filled))
@@ -60,9 +60,9 @@ def test_the_tournament_tree_equals_a_scan_for_the_first_fit(lengths):
         filled[number] += length
 
 
-def test_a_group_may_outgrow_its_tree():
+def test_the_first_bin_stays_open_when_a_group_outgrows_its_tree():
     tree = packing.FirstFit(10, 2)
-    assert [tree.place(length) for length in (7, 7, 7, 3)] == [(0, 0), (1, 0), (2, 0), (2, 7)]
+    assert [tree.place(length) for length in (7, 7, 7, 3)] == [(0, 0), (1, 0), (2, 0), (0, 7)]
 
 
 def test_packing_keeps_every_id_and_wastes_little(texts):
