@@ -65,6 +65,15 @@ def join_findings(
     return joined if how == "inner" else joined.union(spared)
 
 
+def with_text(docs: DataFrame, text: Column) -> DataFrame:
+    """Put ``text`` in place of a row's own unless it is null, and keep any ``n_chars`` true."""
+    changes = {"text": F.coalesce(text, F.col("text"))}
+    if "n_chars" in docs.columns:
+        length = F.length(text).cast(docs.schema["n_chars"].dataType)
+        changes["n_chars"] = F.coalesce(length, F.col("n_chars"))
+    return docs.withColumns(changes)
+
+
 def text_bytes(docs: DataFrame) -> int:
     """The size of all texts in UTF-8."""
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

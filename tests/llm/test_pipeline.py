@@ -11,7 +11,7 @@ from depotflow.llm.queries import read_table
 from depotflow.session import run_together
 from depotflow.sources.schemas import Table
 from depotflow.sources.scratch import stage
-from tests.llm.support import ODD_TEXTS, id_list, plain_ids, prose
+from tests.llm.support import ODD_TEXTS, documents, id_list, plain_ids, prose
 from tests.support import assert_same_rows, keyed, write_tables
 
 # Names that the operators use for their own columns.
@@ -71,8 +71,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
         removed[name], docs = keyed(docs, "doc_id").keys() - keyed(kept, "doc_id").keys(), kept
     assert removed == {
         "toxicity": toxic.keys(),
-        "line_dedup": {200},
-        "near_dedup": {300},
+        "line_dedup": set(),
+        "near_dedup": {200, 300},
         "decontamination": {400},
     }
     assert docs.where(F.length("text") != F.col("n_chars")).isEmpty()
@@ -93,6 +93,61 @@ def test_exact_copies_of_short_lines_leave_nothing_to_pack(spark, tmp_path):
     }
 
 
+def test_near_copies_go_whole_and_every_clean_passage_survives_once(spark, tmp_path):
+    rng = Random(4)
+
+    def lines(count):
+        return [prose(rng, 15) for _ in range(count)]
+
+    def edited(original, *places):
+        return [f"{line} changed" if n in places else line for n, line in enumerate(original)]
+
+    article, report, story, footer, item = lines(30), lines(30), lines(30), lines(2), lines(1)
+    quoted, reprinted, appended, own, more = (lines(2) for _ in range(5))
+    given = {
+        1: article + footer,
+        # Near copies, of which the line stage leaves only the changed lines.
+        2: edited(article, 3, 20) + footer,
+        3: edited(article, 29),
+        # A contaminated document has two passages first; one of them is all that another has.
+        4: lines(3) + quoted + item + reprinted,
+        5: own + quoted,
+        6: reprinted,
+        # So has a near copy.
+        7: report + footer,
+        8: report + appended,
+        9: more[:1] + appended + more[1:] + footer,
+        10: appended,
+        # The document that stays of a group is the contaminated one.
+        11: story + item,
+        12: story,
+        13: lines(2) + item + footer,
+    }
+    expected = {
+        1: article + footer,
+        4: quoted + reprinted,
+        5: own,
+        7: report,
+        9: more[:1] + appended + more[1:],
+        11: story,
+    }
+    texts = [(doc_id, "\n".join(each)) for doc_id, each in given.items()]
+    folder = corpus_folder(tmp_path, texts, items=[(1, item[0])])
+    docs = read_table(spark, folder, "documents")
+    for name, step in corpus_pipeline.STAGES[:-1]:
+        docs = stage(step(spark, docs, folder), name)
+    assert {row.doc_id: row.text.split("\n") for row in docs.collect()} == expected
+    assert docs.count() == docs.where(F.length("text") == F.col("n_chars")).count() == len(expected)
+
+
+def test_a_text_is_not_judged_by_an_unrelated_one_of_the_same_id(spark, tmp_path):
+    rng = Random(5)
+    folder = corpus_folder(tmp_path, enumerate([prose(rng, 40)] * 2))
+    docs = documents([prose(rng, 40), prose(rng, 40)])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, folder)
+    assert_same_rows(kept.collect(), docs.collect())
+
+
 @pytest.mark.parametrize(("name", "step"), corpus_pipeline.STAGES[:-1])
 def test_a_filter_leaves_odd_rows_and_clashing_columns_alone(spark, odd_folder, name, step):
     docs = read_table(spark, odd_folder, "documents")
