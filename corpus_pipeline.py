@@ -5,56 +5,90 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that
 is stored as Parquet before the next stage reads it, so a lost executor repeats no finished stage.
 With ``--work`` the results outlive the application, and a run that was stopped can be resumed.
 
-Null and empty texts pass every filter and are packed as the end-of-text id alone. An empty table
-gives an empty result. For null or repeated ids, see the operator that a stage calls.
+Lines are cut before two stages that drop documents. Those two therefore also look at ``documents``
+as it was before the cut, so that no near copy gets through as a fragment, and no clean passage
+disappears with the one document that it was left in (``depotflow.llm.last_copies``).
+
+Texts of any length are taken whole. Null and empty ones pass every filter, and are packed as the
+end-of-text id alone. Among equals, the smallest ``doc_id`` keeps its text. Repeated rows stay or go
+together, further columns pass through whatever their names, and an empty table gives no rows.
 """
 
 import argparse
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotflow.llm import decontamination, line_dedup, near_dedup, packing, resuming, toxicity
-from depotflow.llm.corpus import spare_name
+from depotflow.llm import (
+    decontamination,
+    last_copies,
+    line_dedup,
+    near_dedup,
+    packing,
+    resuming,
+    toxicity,
+)
+from depotflow.llm.corpus import spare_name, with_text
 from depotflow.llm.queries import read_table
 from depotflow.session import build_session
 from depotflow.sources.scratch import stage
 
+# In prose a paragraph is one line, so a repeated line of this length is a repeated passage too.
+CHUNKING = line_dedup.Chunking(paragraph_bytes=200)
+
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents what is toxic, and drop every document that has it."""
+    """Learn from the labelled documents what is toxic, and drop every document that has it.
+
+    A text without words stays. Without toxic examples among ``docs``, so does every other.
+    """
     tagger = toxicity.train_tagger(docs, read_table(spark, sf_dir, "labels"))
     return toxicity.drop_toxic(docs, tagger)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep only the first occurrence of each passage, and drop documents that had nothing else.
+    """Keep only the first occurrence of each passage; a null ``doc_id`` comes before all others.
 
-    ``n_chars``, where there is such a column, is brought up to date for the texts that change.
+    Every row comes back, a copy with an empty text. ``n_chars``, where there is such a column, is
+    brought up to date for the texts that change, here and in the next two stages.
     """
     count = spare_name(docs)
-    shortened = line_dedup.remove_repeated_chunks(docs, count_as=count)
-    untouched = F.col(count) == 0
-    if "n_chars" in docs.columns:
-        length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        length = F.when(untouched, F.col("n_chars")).otherwise(length)
-        shortened = shortened.withColumn("n_chars", length)
-    return shortened.where(untouched | F.col("text").rlike(r"\S")).drop(count)
+    shortened = line_dedup.remove_repeated_chunks(docs, CHUNKING, count_as=count)
+    return with_text(shortened, F.when(F.col(count) > 0, F.col("text"))).drop(count)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that is linked by sharing 80% of five-word shingles."""
-    return near_dedup.drop_near_duplicates(docs)
+    """Keep one document of each group that is linked by sharing 80% of five-word shingles.
+
+    A document that has lost lines is compared both as it is and as it was. Where a dropped copy
+    alone had a passage, the first document that lost it gets it back. A document that is left with
+    no line goes. Rows without an id, and texts that never had a word, stay.
+    """
+    cut = last_copies.shortened(docs, read_table(spark, sf_dir, "documents"))
+    uncut = cut.selectExpr("doc_id", "uncut AS text")
+    kept = near_dedup.drop_near_duplicates(docs, other_versions=uncut)
+    return last_copies.hand_back(docs, kept, cut, CHUNKING)
 
 
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that has ten consecutive words of a benchmark item."""
-    return decontamination.decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop every document that has ten consecutive words of a benchmark item, or a shorter item.
+
+    One that has the last copy of a passage from a clean document is cut down to that passage
+    instead, and checked again. A text without words stays, and an empty benchmark drops nothing.
+    """
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    clean = partial(decontamination.decontaminate, benchmark=benchmark)
+    kept, sharers = clean(docs), clean(read_table(spark, sf_dir, "documents"))
+    return kept.union(clean(last_copies.shared_remains(docs, kept, sharers, CHUNKING)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize what is left, and place every piece, with its ids, in a 1,024-token sequence."""
+    """Tokenize what is left, and place every piece, with its ids, in a 1,024-token sequence.
+
+    Every row is packed, a long text in several pieces. Only ``doc_id`` is carried over.
+    """
     return packing.pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
