@@ -1,28 +1,46 @@
-"""Exact top-k search by inner product, with block-max pruning (Mallia et al., 2024).
+"""Exact top-k search by inner product, with block-max pruning.
 
-Ranges of the corpus are dealt into shards and the queries into batches, and one task searches one
-shard for one batch. It cuts the shard into blocks of consecutive ids. Each dimension is two terms,
-its positive and its negative side, and a block's maxima of those terms bound what any of its
-vectors can score. A query visits the blocks in the order of its bounds and scores them through
-their forward index, until the next bound is below its k-th best score.
+Bounds prune only where a block holds similar vectors. So the index sorts the corpus by similarity,
+cuts it into shards and those into blocks, and stores the blocks. A search then has two passes:
+
+1. Each query searches the part of the corpus that suits it best. Its k-th score there is a floor.
+2. It visits just those other parts whose bound reaches the floor, and in them, just such blocks.
+
+Few queries are broadcast to the stored blocks, and nothing but hits is shuffled. Many are sent to
+the shards that they visit, and stream past them. Either way, no vector of the corpus is copied.
 """
 
 import math
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Accumulator, Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotflow.llm import arrays, batches
+from depotflow.llm.bisection import Bisection
+from depotflow.llm.block_max import BlockIndex, Queries, upper_bounds
+from depotflow.operators.lookups import fits_broadcast
+from depotflow.session import tasks_for
+from depotflow.sources.scratch import stage
 
 BLOCK_VECTORS = 32
-SHARD_VECTORS = 8192
-BATCH_QUERIES = 4096
-_RANGES_PER_SHARD = 32
-_LONG = np.iinfo(np.int64)
+SHARD_VECTORS = 32_768
+BATCH_QUERIES = 1024
+# The order of the shards is fitted on a sample of at most this size. Every vector is indexed.
+SAMPLE_BYTES = 8 << 20
+# Neighbouring shards form a zone with one bound, as far as needed to keep all bounds this small.
+ZONES_BYTES = 8 << 20
+
+_BLOCKS_TYPE = (
+    "shard int, ids array<long>, vectors array<long>, highest array<long>, lowest array<long>"
+)
+_HITS_TYPE = "query_id long, vec_id long, score long"
 
 
 def quantise(embeddings: DataFrame, scale: int = 256) -> DataFrame:
@@ -49,152 +67,239 @@ def top_k(
     """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both inputs have a ``vec_id`` and an integer ``vector``; other columns are ignored. Ties go to
-    the smaller ``vec_id``, and a query gets fewer rows if there are fewer candidates. Rows with a
-    null id, vector or component take no part. Where an id repeats, the vector with the lowest hash
-    stands for it. A shorter vector counts as padded with zeros. Ranks are always exact; a score
-    beyond 64 bits counts as the nearest that fits.
+    the smaller ``vec_id``, and a query gets fewer rows if there are fewer candidates, or none. Rows
+    with a null id, vector or component take no part. Where an id repeats, the vector with the
+    lowest hash stands for it. A shorter vector counts as padded with zeros. Ranks are always exact;
+    a score beyond 64 bits counts as the nearest that fits.
     """
-    queries, corpus = _vectors(queries), _vectors(corpus)
-    shards = max(math.ceil(corpus.count() / shard_vectors), 1)
-    query_batches = max(math.ceil(queries.count() / batch_queries), 1)
-
-    def search_shards(rows):
-        for _, tile in batches.groups(rows, "shard", "batch"):
-            asking, stored = (tile.filter(pc.equal(tile["asks"], side)) for side in (True, False))
-            if asking.num_rows and stored.num_rows:
-                width = pc.max(pc.list_value_length(tile["vector"])).as_py()
-                index = BlockIndex(*_matrix(stored, width), block_vectors)
-                yield index.search(*_matrix(asking, width), k, skip_own_id)
-
-    stored = corpus.withColumns({"asks": F.lit(False), "shard": shard_of(shards, shard_vectors)})
-    batch = _dealt(F.col("vec_id"), query_batches)
-    asking = queries.withColumns({"asks": F.lit(True), "batch": batch})
-    tiles = (
-        stored.withColumn("batch", _each(query_batches))
-        .unionByName(asking.withColumn("shard", _each(shards)))
-        .repartition("shard", "batch")
-        .sortWithinPartitions("shard", "batch", "vec_id", F.xxhash64("vector"))
-    )
-    found = batches.map_batches(tiles, search_shards, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    index = VectorIndex.build(corpus, block_vectors, shard_vectors)
+    return index.search(queries, k, skip_own_id=skip_own_id, batch_queries=batch_queries)
 
 
-def shard_of(shards: int, shard_vectors: int) -> Column:
-    """The shard of each ``vec_id``. Neighbouring ids stay together, which keeps bounds tight."""
-    return _dealt(F.expr(f"vec_id div {max(shard_vectors // _RANGES_PER_SHARD, 1)}"), shards)
+@dataclass(frozen=True)
+class Zones:
+    """The box and the centre of each run of ``stride`` shards."""
 
+    stride: int
+    highest: np.ndarray
+    lowest: np.ndarray
+    centre: np.ndarray
 
-class BlockIndex:
-    """One shard's vectors in id order, with the term maxima of each block of them."""
+    @property
+    def width(self) -> int:
+        """The dimensions of the corpus."""
+        return self.centre.shape[1]
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, block_vectors: int):
-        self._ids, self._vectors = ids, vectors
-        self._starts = np.arange(0, len(ids), block_vectors)
-        self._size = block_vectors
-        self._highest = np.maximum.reduceat(vectors, self._starts)
-        self._lowest = np.minimum.reduceat(vectors, self._starts)
-        self.blocks_scored = 0
+    def visits(self, rows: pa.RecordBatch, zones: np.ndarray, at_home: bool) -> np.ndarray:
+        """Whether each query has to search each of the ``zones`` in this pass."""
+        is_home = rows["home"].to_numpy()[:, None] == zones
+        if at_home:
+            return is_home
+        asking = _queries(rows, self.width)
+        bounds = upper_bounds(asking.vectors, self.highest[zones], self.lowest[zones])
+        reaches = bounds >= asking.floor_score.astype(bounds.dtype)[:, None]
+        return ~is_home & (reaches | ~asking.has_floor[:, None])
 
-    def search(
-        self, query_ids: np.ndarray, queries: np.ndarray, k: int, skip_own_id: bool
-    ) -> list[np.ndarray]:
-        """The query id, vector id and score of each query's ``k`` best vectors."""
-        exact = _exact_type(queries, self._vectors)
-        queries, vectors = queries.astype(exact), self._vectors.astype(exact)
-        bounds = _saturated(
-            np.maximum(queries, 0) @ self._highest.astype(exact).T
-            + np.minimum(queries, 0) @ self._lowest.astype(exact).T
+
+@dataclass(frozen=True)
+class VectorIndex:
+    """A corpus as stored ``blocks``, for any number of searches.
+
+    ``blocks_scored`` counts the visits of a query to a block that no bound could spare.
+    """
+
+    blocks: DataFrame
+    shards: int
+    zones: Broadcast
+    blocks_scored: Accumulator
+
+    @classmethod
+    def build(
+        cls,
+        corpus: DataFrame,
+        block_vectors: int = BLOCK_VECTORS,
+        shard_vectors: int = SHARD_VECTORS,
+    ) -> "VectorIndex":
+        """Index the rows that ``top_k`` describes, in one shuffle."""
+        spark, (corpus, count, width) = corpus.sparkSession, _vectors(corpus)
+
+        def cut_blocks(rows: Iterator[pa.RecordBatch]) -> Iterator[list]:
+            for batch in batches.gathered(rows, 2 * shard_vectors):
+                vectors = _matrix(batch["vector"], width)
+                leaves = Bisection(vectors, block_vectors).leaves
+                order, sizes = np.concatenate(leaves), np.array(list(map(len, leaves)))
+                vectors, starts = vectors[order], arrays.offsets(sizes)[:-1]
+                boxes = np.maximum.reduceat(vectors, starts), np.minimum.reduceat(vectors, starts)
+                yield [
+                    batch["shard"][: len(sizes)],
+                    batches.lists(batch["vec_id"].take(order), sizes),
+                    batches.lists(vectors.ravel(), sizes * width),
+                    *(batches.lists(edge.ravel(), np.full(len(sizes), width)) for edge in boxes),
+                ]
+
+        # With the id in the key, copies of one vector spread over as many shards as they fill.
+        order = ["leaf", "along", "vec_id"]
+        shards = tasks_for(spark, count, (math.ceil(shard_vectors / 16), shard_vectors))
+        sharded = (
+            _placed(corpus, count, width)
+            .repartitionByRange(shards, *order)
+            .sortWithinPartitions(*order)
+            .withColumn("shard", F.spark_partition_id())
         )
-        order = np.argsort(-bounds, axis=1, kind="stable")
-        best = _Leaders(len(queries), k, exact)
-
-        # All queries advance together, by twice as many blocks each time, so that a block is
-        # scored in one matrix product for all the queries that have reached it.
-        for step in range(len(self._starts).bit_length()):
-            blocks = order[:, (1 << step) - 1 : (2 << step) - 1]
-            query, block = np.indices(blocks.shape)[0].ravel(), blocks.ravel()
-            live = np.flatnonzero(
-                best.beaten_by(query, bounds[query, block], self._ids[self._starts[block]])
+        blocks = stage(batches.map_batches(sharded, cut_blocks, _BLOCKS_TYPE), "vector-blocks")
+        shards = (blocks.agg(F.max("shard")).first()[0] or 0) + 1
+        zones = spark.sparkContext.broadcast(_zones(blocks, shards, width))
+        blocks = blocks.drop("highest", "lowest")
+        return cls(blocks, shards, zones, spark.sparkContext.accumulator(0))
+
+    def search(
+        self,
+        queries: DataFrame,
+        k: int,
+        *,
+        skip_own_id: bool = False,
+        batch_queries: int = BATCH_QUERIES,
+    ) -> DataFrame:
+        """The result of ``top_k``."""
+        zones, scored = self.zones, self.blocks_scored
+
+        def find_homes(rows: Iterator[pa.RecordBatch]) -> Iterator[list]:
+            for part in _in_parts(rows, batch_queries):
+                scores = _matrix(part["vector"], zones.value.width) @ zones.value.centre.T
+                yield [*part.columns, scores.argmax(axis=1)]
+
+        def search_shard(blocks: pa.RecordBatch, visitors: Iterable) -> Iterator[list]:
+            index = _block_index(blocks, zones.value.width)
+            for part in _in_parts(batches.gathered(visitors, batch_queries), batch_queries):
+                yield index.search(_queries(part, zones.value.width), k, skip_own_id)
+            scored.add(index.blocks_scored)
+
+        def in_place(asking: DataFrame, at_home: bool) -> DataFrame:
+            shared = asking.sparkSession.sparkContext.broadcast(asking.toArrow().combine_chunks())
+
+            def search_stored_shards(rows: Iterator[pa.RecordBatch]) -> Iterator[list]:
+                for (shard,), blocks in batches.groups(rows, "shard"):
+                    zone = np.array([shard // zones.value.stride])
+                    visitors = (
+                        part.filter(zones.value.visits(part, zone, at_home)[:, 0])
+                        for part in _in_parts(shared.value.to_batches(), batch_queries)
+                    )
+                    yield from search_shard(blocks, visitors)
+
+            return batches.map_batches(self.blocks, search_stored_shards, _HITS_TYPE)
+
+        def routed(asking: DataFrame, at_home: bool) -> DataFrame:
+            def route_queries(rows: Iterator[pa.RecordBatch]) -> Iterator[list]:
+                every = np.arange(len(zones.value.centre))
+                for part in _in_parts(rows, batch_queries):
+                    visits = zones.value.visits(part, every, at_home)
+                    yield [*part.columns, batches.lists(visits.nonzero()[1], visits.sum(axis=1))]
+
+            def search_visited_shards(rows: Iterator[pa.RecordBatch]) -> Iterator[list]:
+                runs = batches.streamed_groups(rows, "shard", "asks")
+                for _, shard in groupby(runs, lambda run: run[0][0]):
+                    (_, asks), parts = next(shard)
+                    if not asks:
+                        blocks = pa.concat_batches(list(parts))
+                        yield from search_shard(blocks, (part for _, run in shard for part in run))
+
+            stride, ddl = zones.value.stride, f"{asking.schema.toDDL()}, zones array<int>"
+            visitors = (
+                batches.map_batches(asking, route_queries, ddl)
+                .select(*asking.columns, F.explode("zones").alias("zone"))
+                .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(stride - 1))))
+                .selectExpr(*asking.columns, f"zone * {stride} + step AS shard", "1 AS asks")
+            )
+            met = (
+                self.blocks.withColumn("asks", F.lit(0))
+                .unionByName(visitors, allowMissingColumns=True)
+                .repartitionById(self.shards, "shard")
+                .sortWithinPartitions("shard", "asks")
             )
-            live = live[np.argsort(block[live], kind="stable")]
-            if not len(live):
-                break
-            self.blocks_scored += len(live)
-            for first, stop in pairwise(arrays.run_bounds(block[live])):
-                visitors, start = query[live[first:stop]], self._starts[block[live[first]]]
-                ids = self._ids[start : start + self._size]
-                scores = _saturated(queries[visitors] @ vectors[start : start + self._size].T)
-                better = best.beaten_by(visitors[:, None], scores, ids)
-                if skip_own_id:
-                    better &= query_ids[visitors, None] != ids
-                row, column = np.nonzero(better)
-                best.offer(visitors[row], ids[column], scores[row, column])
-            best.settle()
-        query, ids, scores = best.entries
-        return [query_ids[query], ids, scores.astype(np.int64)]
-
-
-class _Leaders:
-    """The best ``k`` entries of each query so far."""
-
-    _MOST_OFFERS = 1 << 20
-
-    def __init__(self, queries: int, k: int, score_type: type):
-        self._k = k
-        self._last_score = np.full(queries, -math.inf, score_type)
-        self._last_id = np.zeros(queries, np.int64)
-        self.entries = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, score_type)]
-        self._offers, self._offered = [], 0
-
-    def beaten_by(self, query: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        last = self._last_score[query]
-        return (scores > last) | ((scores == last) & (ids < self._last_id[query]))
-
-    def offer(self, query: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
-        self._offers.append((query, ids, scores))
-        self._offered += len(query)
-        if self._offered > self._MOST_OFFERS:
-            self.settle()
-
-    def settle(self) -> None:
-        query, ids, scores = map(np.concatenate, zip(self.entries, *self._offers))
-        order = np.lexsort((ids, -scores, query))
-        rank = arrays.ranges(1, np.diff(arrays.run_bounds(query[order])))
-        kept, last = order[rank <= self._k], order[rank == self._k]
-        self.entries = [query[kept], ids[kept], scores[kept]]
-        self._last_score[query[last]], self._last_id[query[last]] = scores[last], ids[last]
-        self._offers, self._offered = [], 0
-
-
-def _vectors(rows: DataFrame) -> DataFrame:
+            return batches.map_batches(met, search_visited_shards, _HITS_TYPE)
+
+        ddl = "vec_id long, vector array<long>, home long"
+        asking = stage(batches.map_batches(_vectors(queries)[0], find_homes, ddl), "queries")
+        visit = in_place if fits_broadcast(asking) else routed
+        no_floor = dict.fromkeys(["floor_score", "floor_id"], F.lit(None).cast("long"))
+        nearby = stage(_ranked(visit(asking.withColumns(no_floor), True), k), "first-hits")
+        floors = nearby.where(F.col("rank") == k).selectExpr(
+            "query_id AS vec_id", "score AS floor_score", "vec_id AS floor_id"
+        )
+        further = visit(asking.join(floors, "vec_id", "left"), False)
+        return _ranked(nearby.drop("rank").unionByName(further), k)
+
+
+def _vectors(rows: DataFrame) -> tuple[DataFrame, int, int]:
+    """The usable vector of each id, their number, and the most dimensions that one has."""
     typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    return typed.dropna().where(F.forall("vector", lambda x: x.isNotNull()))
+    usable = typed.dropna().where(F.forall("vector", lambda x: x.isNotNull()))
+    count, ids, width = usable.agg(
+        F.count("*"), F.count_distinct("vec_id"), F.max(F.size("vector"))
+    ).first()
+    if ids < count:
+        chosen = F.min_by("vector", F.xxhash64("vector"))
+        usable = usable.groupBy("vec_id").agg(chosen.alias("vector"))
+    return usable, ids, width or 1
+
+
+def _placed(corpus: DataFrame, count: int, width: int) -> DataFrame:
+    """Add the ``leaf`` and the place ``along`` it, by which similar vectors sort together."""
+    most = max(SAMPLE_BYTES // (8 * width), 1)
+    drawn = corpus.where(F.xxhash64("vec_id") % (count // most + 1) == 0).limit(most)
+    sample = _matrix(drawn.toArrow()["vector"].combine_chunks(), width)
+    tree = corpus.sparkSession.sparkContext.broadcast(Bisection(sample, BLOCK_VECTORS))
+
+    def place_vectors(rows: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in rows:
+            yield [*batch.columns, *tree.value.places(_matrix(batch["vector"], width))]
+
+    ddl = "vec_id long, vector array<long>, leaf long, along double"
+    return batches.map_batches(corpus, place_vectors, ddl)
+
+
+def _zones(blocks: DataFrame, shards: int, width: int) -> Zones:
+    stride = math.ceil(shards / max(ZONES_BYTES // (3 * 8 * width), 1))
+    edges = blocks.select(
+        F.expr(f"shard div {stride} AS zone"),
+        F.posexplode(F.arrays_zip("highest", "lowest")).alias("dimension", "box"),
+    )
+    middle = F.col("box.highest") / 2 + F.col("box.lowest") / 2
+    found = edges.groupBy("zone", "dimension").agg(
+        F.max("box.highest"), F.min("box.lowest"), F.avg(middle)
+    )
+    zone, dimension, *columns = (column.to_numpy() for column in found.toArrow().columns)
+    matrices = [np.zeros((math.ceil(shards / stride), width), each.dtype) for each in columns]
+    for matrix, values in zip(matrices, columns):
+        matrix[zone, dimension] = values
+    return Zones(stride, *matrices)
 
 
-def _dealt(key: Column, parts: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(parts))
+def _ranked(hits: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _each(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1).cast("long")))
+def _in_parts(rows: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, size) for batch in rows for start in range(0, batch.num_rows, size))
 
 
-def _matrix(rows: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids of rows in id order, and their zero-padded vectors."""
-    rows = rows.take(arrays.run_bounds(rows["vec_id"].to_numpy())[:-1])
-    filled = np.arange(width) < pc.list_value_length(rows["vector"]).to_numpy()[:, None]
-    matrix = np.zeros(filled.shape, np.int64)
-    matrix[filled] = rows["vector"].flatten().to_numpy()
-    return rows["vec_id"].to_numpy(), matrix
+def _block_index(blocks: pa.RecordBatch, width: int) -> BlockIndex:
+    ids, vectors = (blocks[name].flatten().to_numpy() for name in ("ids", "vectors"))
+    sizes = pc.list_value_length(blocks["ids"]).to_numpy()
+    return BlockIndex(ids, vectors.reshape(-1, width), sizes)
 
 
-def _exact_type(queries: np.ndarray, vectors: np.ndarray) -> type:
-    """Doubles, which BLAS multiplies, unless a sum could outgrow the integers that they hold."""
-    query_reach = np.abs(queries, dtype=np.float64).sum(axis=1).max()
-    reach = query_reach * np.abs(vectors, dtype=np.float64).max(initial=0)
-    return np.float64 if reach < 2.0**52 else object
+def _queries(rows: pa.RecordBatch, width: int) -> Queries:
+    has_floor = rows["floor_id"].is_valid().to_numpy(zero_copy_only=False)
+    floors = (pc.fill_null(rows[name], 0).to_numpy() for name in ("floor_score", "floor_id"))
+    return Queries(rows["vec_id"].to_numpy(), _matrix(rows["vector"], width), has_floor, *floors)
 
 
-def _saturated(scores: np.ndarray) -> np.ndarray:
-    return np.clip(scores, _LONG.min, _LONG.max) if scores.dtype == object else scores
+def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
+    """The vectors, padded with zeros or cut to the ``width`` beyond which the corpus has zeros."""
+    lengths = pc.list_value_length(vectors).to_numpy()
+    filled = np.arange(lengths.max(initial=width)) < lengths[:, None]
+    matrix = np.zeros(filled.shape, np.int64)
+    matrix[filled] = vectors.flatten().to_numpy()
+    return matrix[:, :width]

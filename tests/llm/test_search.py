@@ -1,9 +1,11 @@
 """Pruned search returns exactly what scoring everything would."""
 
 import math
+import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from depotflow.llm import queries, search, statements
 from tests.llm.support import assert_matches_sql
@@ -22,8 +24,13 @@ def plain_top_k(asked, corpus, k):
     return sorted(found)
 
 
-@pytest.mark.parametrize("reach", [2, 300, 2**30, 2**62])
-def test_it_equals_a_full_scan_with_ties_copies_and_huge_values(reach):
+@pytest.mark.parametrize(
+    ("reach", "routed"),
+    [(2, False), (300, False), (2**30, False), (2**62, False), (2, True), (2**62, True)],
+)
+def test_it_equals_a_full_scan_with_ties_copies_and_huge_values(reach, routed, request):
+    if routed:
+        request.getfixturevalue("as_if_large")
     rng = np.random.default_rng(1)
     vectors = [rng.integers(-reach, reach, rng.choice([0, 5, 6, 6])).tolist() for _ in range(200)]
     corpus = [(n - 20, vectors[n % 200] if n % 3 else vectors[1]) for n in range(300)]
@@ -40,27 +47,35 @@ def test_it_equals_a_full_scan_with_ties_copies_and_huge_values(reach):
     assert sorted(found.collect()) == plain_top_k(corpus[::7], corpus, 4)
 
 
-def test_most_blocks_are_skipped_where_neighbouring_ids_are_alike():
+@pytest.mark.parametrize(("zones_bytes", "share"), [(search.ZONES_BYTES, 0.05), (1200, 0.2)])
+def test_most_blocks_of_clustered_vectors_are_skipped_whatever_their_ids(
+    zones_bytes, share, monkeypatch, as_if_large
+):
+    monkeypatch.setattr(search, "ZONES_BYTES", zones_bytes)
+    monkeypatch.setattr(search, "SAMPLE_BYTES", 1 << 18)
     rng = np.random.default_rng(2)
-    centres = np.repeat(rng.integers(-100, 100, (64, 16)), 32, axis=0)
-    ids, vectors = np.arange(2048), centres + rng.integers(-5, 5, (2048, 16))
-    index = search.BlockIndex(ids, vectors, 32)
-    _, found, _ = index.search(ids[::50], vectors[::50], 5, skip_own_id=False)
+    centres = np.repeat(rng.integers(-100, 100, (256, 16)), 32, axis=0)
+    vectors = rng.permutation(centres + rng.integers(-5, 5, centres.shape))
+    corpus = frame(VECTORS, list(enumerate(vectors.tolist())))
+    index = search.VectorIndex.build(corpus, shard_vectors=512)
+    found = sorted(index.search(corpus.where("vec_id % 50 = 0"), 5).collect())
     expected = np.argsort(-vectors[::50] @ vectors.T, axis=1, kind="stable")[:, :5]
-    assert found.tolist() == expected.ravel().tolist()
-    assert index.blocks_scored < 0.1 * 64 * len(expected)
+    assert [row.vec_id for row in found] == expected.ravel().tolist()
+    assert index.shards == 16
+    assert 0 < index.blocks_scored.value < share * len(expected) * len(vectors) / 32
 
 
-def test_blocks_are_still_skipped_in_one_shard_of_many(spark):
+def test_copies_of_one_vector_spread_over_shards_and_few_queries_move_no_vector(capsys):
     rng = np.random.default_rng(3)
-    centres = np.repeat(rng.integers(-100, 100, (4096, 16)), 32, axis=0)
-    vectors = centres + rng.integers(-5, 5, centres.shape)
-    corpus = spark.range(len(vectors)).toDF("vec_id")
-    ids = corpus.where(search.shard_of(16, 8192) == 0).toArrow()["vec_id"].to_numpy()
-    index = search.BlockIndex(ids, vectors[ids], 32)
-    index.search(np.arange(128), vectors[::1024], 5, skip_own_id=False)
-    assert 4096 < len(ids) < 16384
-    assert index.blocks_scored < 0.1 * 128 * len(ids) / 32
+    rows = [(n, rng.integers(-9, 9, 4).tolist() if n % 3 else [20] * 4) for n in range(3000)]
+    index = search.VectorIndex.build(frame(VECTORS, rows), shard_vectors=200)
+    sizes = index.blocks.groupBy("shard").agg(F.sum(F.size("ids")).alias("size"))
+    assert max(row.size for row in sizes.collect()) < 400
+    found = index.search(frame(VECTORS, rows[:9]), 3, skip_own_id=True)
+    assert sorted(found.collect()) == plain_top_k(rows[:9], rows, 3)
+    found.explain()
+    exchanges = re.findall(r"Exchange \w+\((\w+)", capsys.readouterr().out)
+    assert set(exchanges) == {"query_id"}
 
 
 def test_fewer_candidates_than_wanted():
