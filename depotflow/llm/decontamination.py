@@ -80,7 +80,8 @@ def find_contamination(
     ``n_hit`` marked ones, their ``spans`` in code points, and the sorted ``items`` that were found.
 
     Null and empty texts have no words, on either side. Items that share an id are listed once, and
-    one without an id marks words but is not listed. Every row comes back, repeated or not.
+    one without an id marks words but is not listed. Every row comes back, repeated or not, and
+    texts of any length are scanned whole.
 
     A benchmark of over ``part_bytes`` is broadcast in parts, with one scan of the corpus for each.
     """

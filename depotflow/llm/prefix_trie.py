@@ -28,6 +28,8 @@ from depotflow.sources.scratch import stage
 _ROOT = bytes(32)
 # The ids of a node's conversations are listed in pieces, one for each range of so many ids.
 _IDS_PER_PIECE = 1 << 14
+# The first member of the parent, as the first member of a node sees it.
+_PARENT = "CASE depth WHEN 0 THEN NULL WHEN fork_depth + 1 THEN fork_first ELSE conv_id END"
 
 
 @dataclass(frozen=True)
@@ -77,9 +79,8 @@ def build_trie(
 
     # Of a tail, only the first node must ask who its parent's first member is.
     tops = screened.where("tail_step = 0").join(forks, "conv_id", "left")
-    tails = _unique_nodes(tops.withColumn("parent_conv_id", F.expr(_PARENT))).unionByName(
-        _unique_nodes(screened.where("tail_step > 0").withColumn("parent_conv_id", F.col("conv_id")))
-    )
+    rest = screened.where("tail_step > 0")
+    tails = _unique_nodes(tops, _PARENT).union(_unique_nodes(rest, "conv_id"))
     endings = screened.where("is_last").select("conv_id", "node")
     return PrefixTrie(tails.unionByName(grouped), endings)
 
@@ -208,10 +209,6 @@ def _forks(shared: DataFrame) -> DataFrame:
     )
 
 
-# The first member of the parent, as the first member of a node sees it.
-_PARENT = "CASE depth WHEN 0 THEN NULL WHEN fork_depth + 1 THEN fork_first ELSE conv_id END"
-
-
 def _shared_nodes(members: DataFrame) -> DataFrame:
     totals = {
         "conv_id": "min(conv_id)",
@@ -227,12 +224,12 @@ def _shared_nodes(members: DataFrame) -> DataFrame:
     )
 
 
-def _unique_nodes(prefixes: DataFrame) -> DataFrame:
+def _unique_nodes(prefixes: DataFrame, parent: str) -> DataFrame:
     return prefixes.selectExpr(
         "node",
         "conv_id",
         "depth",
-        "parent_conv_id",
+        f"{parent} AS parent_conv_id",
         "1L AS n_convs",
         "bigint(is_last) AS n_ends",
         "bigint(NOT is_last) AS n_children",

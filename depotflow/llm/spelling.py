@@ -13,7 +13,6 @@ way, and even a million anagrams, which no k-d tree can tell apart, spread over
 
 import string
 from collections.abc import Iterator
-from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 
 from depotflow.llm import arrays, batches
 from depotflow.llm.kd_tree import KdForest
+from depotflow.operators.combine import stack
 from depotflow.operators.lookups import join_lookup
 from depotflow.session import task_count
 from depotflow.sources.scratch import stage
@@ -147,10 +147,12 @@ def _grouped(words: DataFrame, tree_words: int) -> DataFrame:
         sizes = members.where(stop - first > 1).groupBy("group").count()
         large = stage(sizes.where(F.col("count") > tree_words).select("group"), "large-groups")
         if large.isEmpty():
-            return reduce(DataFrame.unionByName, settled, members)
+            return stack([*settled, members])
         settled.append(join_lookup(members, large, "group", "anti"))
         middle = F.shiftright(first + stop, 1)
-        halves = F.array(F.struct(first, middle.alias("stop")), F.struct(middle.alias("first"), stop))
+        halves = F.array(
+            F.struct(first, middle.alias("stop")), F.struct(middle.alias("first"), stop)
+        )
         crowded = join_lookup(members, large, "group", "semi")
         members = stage(crowded.select("word", "n", "length", F.inline(halves)), "halved-groups")
 

@@ -97,7 +97,7 @@ WITH texts AS (
 ), repeated AS (
     SELECT doc_id, first
     FROM (SELECT doc_id, words, unnest(range(1, len(words) - 1)) AS first FROM texts)
-    QUALIFY count(*) OVER (PARTITION BY doc_id, words[first], words[first + 1], words[first + 2]) > 1
+    QUALIFY count(*) OVER (PARTITION BY doc_id, words[first:first + 2]) > 1
 ), covered AS (
     SELECT doc_id, count(DISTINCT word) AS words_covered
     FROM (SELECT doc_id, unnest([first, first + 1, first + 2]) AS word FROM repeated)
