@@ -26,11 +26,13 @@ from pyspark.sql import functions as F
 
 from depotflow.llm import arrays, batches
 from depotflow.llm.corpus import ROW_KEY_TYPE, attach, row_key, spare_name
+from depotflow.llm.overlaps import shared_documents
 from depotflow.llm.words import ALPHANUMERIC, Words
 from depotflow.operators.lookups import join_lookup
 from depotflow.sources.scratch import stage
 
 _SIEVE_BITS = 25
+_ROUNDING_ALLOWANCE = 1e-9
 # A task passes its counts on whenever it holds this many.
 _TERMS_PER_TASK = 500_000
 
@@ -103,13 +105,18 @@ class Policy:
     Every entity is scored, however rare. The estimate for a term is smoothed if it shares fewer
     than ``min_documents`` with the entity although the entity has more: each one that is missing
     counts as a further document with the term alone. So a word found only in an entity's single
-    document discloses it. ``protected_terms`` are further entities, in any case.
-    ``broader_terms`` leads from a lower-case term to a more general one; a disclosing term becomes
-    the first on that path which is safe, and is removed if there is none.
+    document discloses it. Counts cannot tell such a word from a name, but its spelling can. With
+    ``spare_plain_words``, a term that is seen with its entity in fewer than ``min_documents`` stays
+    in a text that has it in lower-case letters only, and not as part of an entity.
+
+    ``protected_terms`` are further entities, in any case. ``broader_terms`` leads from a lower-case
+    term to a more general one; a disclosing term becomes the first on that path which is safe, and
+    is removed if there is none.
     """
 
     threshold: float = 0.98
     min_documents: int = 3
+    spare_plain_words: bool = True
     protected_terms: tuple[str, ...] = ()
     broader_terms: Mapping[str, str] = field(default_factory=dict)
 
@@ -137,8 +144,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     A span has a ``kind``, which is ``term`` for a disclosing term, and ``start`` and ``end`` in
     code points. In the text, an entity is generalised to its kind, such as ``[EMAIL]``, and
     entities that overlap are masked as one. A null text stays null, and like an empty one has no
-    spans. Every row comes back, and counts as a document also if it is repeated or has no
-    ``doc_id``.
+    spans; a long one is searched whole. Every row comes back, and counts as a document also if it
+    is repeated or has no ``doc_id``.
     """
     terms = disclosing_terms(docs, policy)
     substitutes = _safe_substitutes(terms, policy)
@@ -146,8 +153,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     def rewrite(texts: pa.Array, term_spans: pa.Array) -> list:
         found = policy.entities(texts)
         for row in pc.indices_nonzero(term_spans.is_valid()).to_pylist():
-            own = [Span("term", **span) for span in term_spans[row].as_py()]
-            found[row] = list(_without_inner_terms(_by_start(found.get(row, []) + own)))
+            places = term_spans[row].as_py()
+            found[row] = _with_terms(texts[row].as_py(), found.get(row, []), places, policy)
         rewritten = [None] * len(texts)
         for row, spans in found.items():
             rewritten[row] = _rewritten(texts[row].as_py(), spans, substitutes)
@@ -161,28 +168,35 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """The hash of each ``term`` that reaches the threshold, and its highest ``disclosure``."""
+    """The hash of each ``term`` that reaches the threshold, and its highest ``disclosure``.
+
+    Its ``evidence`` is the most documents that it shares with an entity which it discloses.
+    """
     texts = docs.select("text")
     mentions = stage(_mentions(texts, policy), "mentions")
     size = F.lit(float(texts.count()))
     terms = mentions.select("document", F.explode("terms").alias("term"))
     candidates = stage(_candidates(texts, terms, size, policy.threshold), "candidate-terms")
-    pairs = (
-        join_lookup(terms, candidates, "term")
-        .join(_distinct_entities(mentions), "document")
-        .groupBy("entity", "with_entity", "term", "with_term")
-        .agg(F.count("*").alias("with_both"))
-    )
 
-    expected = F.least("with_entity", F.lit(policy.min_documents))
-    missing = F.greatest(expected - F.col("with_both"), F.lit(0))
-    share = F.col("with_both") / (F.col("with_term") + missing)
-    disclosing = (
-        pairs.groupBy("term")
-        .agg(F.max(_disclosure(share, F.log(size / F.col("with_entity")))).alias("disclosure"))
-        .where(F.col("disclosure") >= policy.threshold)
+    def disclosure(with_both: Column) -> Column:
+        with_both = F.least(with_both, F.col("with_entity"))
+        expected = F.least("with_entity", F.lit(policy.min_documents))
+        share = with_both / (F.col("with_term") + F.greatest(expected - with_both, F.lit(0)))
+        return _disclosure(share, F.log(size / F.col("with_entity")))
+
+    # Terms of a kind have the same documents and score alike, so one stands for all of them.
+    stand_ins = candidates.groupBy("kind", "with_term", "needed").agg(F.min("term").alias("term"))
+    pairs = shared_documents(
+        stage(join_lookup(terms, stage(stand_ins, "term-kinds"), "term"), "term-mentions"),
+        stage(_distinct_entities(mentions), "entity-mentions"),
+        lambda with_both: disclosure(with_both) >= policy.threshold,
+    )
+    kinds = pairs.groupBy("kind").agg(
+        F.max(disclosure(F.col("with_both"))).alias("disclosure"),
+        F.max("with_both").alias("evidence"),
     )
-    return stage(disclosing, "disclosing-terms")
+    disclosing = join_lookup(candidates, stage(kinds, "disclosing-kinds"), "kind")
+    return stage(disclosing.select("term", "disclosure", "evidence"), "disclosing-terms")
 
 
 def _disclosure(share: Column, information: Column) -> Column:
@@ -191,15 +205,24 @@ def _disclosure(share: Column, information: Column) -> Column:
 
 
 def _candidates(texts: DataFrame, terms: DataFrame, size: Column, threshold: float) -> DataFrame:
-    """Each ``term`` that can reach the threshold, and the number of documents ``with_term``.
+    """Each ``term`` that can reach the threshold, its ``kind`` and the documents ``with_term``.
 
-    No term discloses more than it would if all its documents with any entity had the same one, and
-    that one were as informative as an entity can be. Common words are thus never paired.
+    Even the most informative entity must be in a certain share of a term's documents. A common
+    word does not have the number ``needed`` among those with any entity, and is thus never paired.
     """
-    beside = stage(terms.groupBy("term").agg(F.count("*").alias("with_any")), "terms")
-    best = _disclosure(F.col("with_any") / F.col("with_term"), F.log(size))
-    counted = beside.join(_document_frequencies(texts, _sieve(beside)), "term")
-    return counted.where(best >= threshold).select("term", "with_term")
+    beside = terms.groupBy("term").agg(
+        F.count("*").alias("with_any"), F.bit_xor(F.xxhash64("document")).alias("digest")
+    )
+    beside = stage(beside, "terms")
+    least_share = F.pow(size, threshold - 1) * (1 - _ROUNDING_ALLOWANCE)
+    counted = beside.join(_document_frequencies(texts, _sieve(beside)), "term").select(
+        "term",
+        "with_term",
+        F.xxhash64("with_term", "with_any", "digest").alias("kind"),
+        "with_any",
+        F.ceil(least_share * F.col("with_term")).alias("needed"),
+    )
+    return counted.where("with_any >= needed").drop("with_any")
 
 
 def _distinct_entities(mentions: DataFrame) -> DataFrame:
@@ -298,8 +321,9 @@ def _occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
     ddl = f"key {ROW_KEY_TYPE}, term long, start long, end long"
     located = batches.map_batches(docs.select(row_key().alias("key"), "text"), locate_terms, ddl)
-    confirmed = join_lookup(stage(located, "term-places"), terms.select("term"), "term", "semi")
-    return confirmed.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    confirmed = join_lookup(stage(located, "term-places"), terms.select("term", "evidence"), "term")
+    spans = F.collect_set(F.struct("start", "end", "evidence"))
+    return confirmed.groupBy("key").agg(spans.alias("spans"))
 
 
 def _safe_substitutes(terms: DataFrame, policy: Policy) -> dict[str, str]:
@@ -328,6 +352,23 @@ def _by_start(spans: list[Span]) -> list[Span]:
     return sorted(spans, key=lambda span: span.start)
 
 
+def _with_terms(text: str, entities: list[Span], places: list[dict], policy: Policy) -> list[Span]:
+    """The entities of a text, and the terms outside them that the policy does not spare."""
+    evidence = {Span("term", place["start"], place["end"]): place["evidence"] for place in places}
+    spans = list(_without_inner_terms(_by_start([*entities, *evidence])))
+    if not policy.spare_plain_words:
+        return spans
+    words, outside = {span: text[span.start : span.end] for span in evidence}, set(spans)
+    telling = {
+        word.lower()
+        for span, word in words.items()
+        if evidence[span] >= policy.min_documents
+        or span not in outside
+        or not (word.islower() and re.fullmatch(r"\D+", word))
+    }
+    return [span for span in spans if span.kind != "term" or words[span].lower() in telling]
+
+
 def _without_inner_terms(spans: list[Span]) -> Iterator[Span]:
     reached = 0
     for span in spans:

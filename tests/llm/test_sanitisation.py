@@ -13,11 +13,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from depotflow.llm import queries
+from depotflow.llm import overlaps, queries
 from depotflow.llm.sanitisation import Policy, disclosing_terms, sanitise
 from tests.llm.support import ODD_TEXTS, documents, prose
-from tests.support import keyed, pairs
+from tests.support import frame, keyed, pairs
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -72,7 +73,7 @@ def corpus():
 
 
 def test_a_term_that_discloses_an_entity_goes_even_where_the_entity_is_absent(corpus):
-    rows = keyed(sanitise(documents(corpus)), "doc_id")
+    rows = keyed(sanitise(documents(corpus), Policy(spare_plain_words=False)), "doc_id")
     assert rows[0].sanitised_text.endswith(" write to  at [EMAIL] today")
     assert [span.kind for span in rows[0].pii_spans] == ["term", "email"]
     assert (rows[20].pii_spans, rows[20].sanitised_text) == ([("term", 7, 14)], "Ökonom  was seen")
@@ -92,12 +93,14 @@ def test_disclosure_is_mutual_information_over_information_content(corpus, as_if
     assert disclosing_terms(documents(corpus), Policy(threshold=0.99)).count() == len(found) - 1
 
 
-@pytest.mark.parametrize("threshold", [0.6, 0.98])
-def test_disclosures_equal_those_of_all_pairs_however_rare(threshold):
+@pytest.mark.parametrize(("threshold", "directories"), [(0.6, 0), (0.98, 0), (0.7, 9), (0.9, 9)])
+def test_disclosures_equal_those_of_all_pairs_however_rare(threshold, directories, monkeypatch):
+    monkeypatch.setattr(overlaps, "TILE_ROWS", 4 if directories else 1024)
     rng, texts, with_term, with_entity = Random(2), [], {}, {}
     for number in range(200):
         words = [f"w{int(400 * rng.random() ** 3)}" for _ in range(15)]
-        addresses = [f"u{int(60 * rng.random() ** 2)}@mail.example" for _ in range(number % 5 - 2)]
+        listed = range(5 * number if number < directories else number % 5 - 2)
+        addresses = [f"u{int(60 * rng.random() ** 2)}@mail.example" for _ in listed]
         texts.append(" ".join(words + addresses))
         for term in re.findall("[a-z0-9]+", texts[-1]):
             with_term.setdefault(term, set()).add(number)
@@ -117,6 +120,35 @@ def test_disclosures_equal_those_of_all_pairs_however_rare(threshold):
     assert expected and sorted(row.disclosure for row in found) == pytest.approx(expected)
 
 
+def test_a_directory_page_is_not_paired_with_itself(monkeypatch):
+    joined, join = [], overlaps.join_in_tiles
+    monkeypatch.setattr(
+        overlaps, "join_in_tiles", lambda *given: joined.append(join(*given)) or joined[-1]
+    )
+    addresses = [f"user{number}@mail.example" for number in range(20_000)]
+    directory = " ".join(f"room{number} {each}" for number, each in enumerate(addresses))
+    docs = documents([directory, *(f"write to {each}" for each in addresses)])
+    assert disclosing_terms(docs).where("evidence = 2").count() == len(addresses)
+    assert sum(rows.count() for rows in joined) <= 5 * len(addresses)
+
+
+def test_a_key_that_is_frequent_on_both_sides_is_joined_in_many_tasks(monkeypatch):
+    monkeypatch.setattr(overlaps, "TILE_ROWS", 20)
+    one = frame("key int, a int", [(min(n, 3), n) for n in range(200)] + [(7, 0)] * 30)
+    other = frame("key int, b int", [(min(n, 3), n) for n in range(1, 300)])
+    joined = overlaps.join_in_tiles(one, other, "key")
+    assert sorted(joined.collect()) == sorted(one.join(other, "key").collect())
+    per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < sum(per_task) / 4
+
+
+def test_a_rare_plain_word_stays_but_a_rare_name_goes(corpus):
+    text = "Ask Bobbin, or bobbin, zed or k9, at zed@mail.example about photosynthesis in ferns"
+    texts = pairs(sanitise(documents([text, "ask or", *corpus])), "doc_id", "sanitised_text")
+    assert texts[0] == "Ask , or ,  or , at [EMAIL] about photosynthesis in ferns"
+    assert texts[33] == "once  [PHONE]"
+
+
 def test_a_term_is_generalised_until_it_is_safe(corpus):
     broader = {"zentrovir": "marsh fever drug", "marsh fever drug": "medicine"}
     policy = Policy(protected_terms=("Marsh Fever",), broader_terms=broader)
