@@ -1,14 +1,15 @@
-"""Summing integer records by key through a Spark shuffle, at a few bytes per record.
+"""Summing integer records by key, for writers that each store some shards of the sums.
 
-A corpus has nearly as many distinct n-grams as words, and as Spark rows they would take several
-times its size. So each task sums its own records, which leaves nothing of a frequent key's skew,
-and sends every shard its share as one compressed block. Shards are drawn by a hash of the whole
-key, and so are of equal size.
+Each task first sums its own records, which leaves nothing of a frequent key's skew. Shards are
+drawn by a hash of the whole key, and so are of equal size. ``RowSums`` leaves the rest to Spark's
+``groupBy().sum()``. But a corpus has nearly as many distinct n-grams as words, and as rows they
+take several times its size. Where disk is short, ``PackedSums`` moves them in compressed blocks.
 """
 
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -16,6 +17,7 @@ import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from depotflow.llm import arrays, batches
 from depotflow.llm.hash_arrays import shard_of
@@ -23,8 +25,9 @@ from depotflow.session import task_count
 
 # Unsigned integer columns of one length: first those of the key, then the amounts.
 Records = list[np.ndarray]
+RecordsOf = Callable[[Iterator[pa.RecordBatch]], Iterable[Records]]
 
-BLOCKS_TYPE = "shard long, block binary"
+_BLOCKS_TYPE = "shard long, block binary"
 _BUFFER_RECORDS = 1 << 20
 
 
@@ -37,36 +40,79 @@ def key_hashes(keys: Records) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class Exchange:
-    """Brings records whose first ``keys`` columns are equal to the same one of ``shards``.
-
-    A task writes at most ``fan_out`` blocks at a time, so that blocks stay large. With more shards
-    than that, records first go to any shard near their own, which sums them and passes them on.
-    """
+class RowSums:
+    """Sums records of so many ``keys`` and ``amounts`` into ``shards``, as plain Spark rows."""
 
     keys: int
+    amounts: int
     shards: int
-    fan_out: int = 256
 
-    def send(self, stream: Iterable[Records]) -> Iterator[list]:
-        """In a task: turn records into rows of ``BLOCKS_TYPE``."""
-        return self._blocks(stream, self._strides()[0], TaskContext.get().partitionId())
+    def send(self, rows: DataFrame, records_of: RecordsOf) -> DataFrame:
+        """The records that tasks make of ``rows``, each addressed to a ``shard``."""
 
-    def route(self, blocks: DataFrame) -> DataFrame:
-        """Pass the rows of ``send`` on until each block is addressed to its records' own shard."""
-        for stride in self._strides()[1:]:
-            blocks = self._relayed(blocks, stride)
-        return blocks
+        def send_rows(source: Iterator[pa.RecordBatch]) -> Iterator[list]:
+            for records in _buffered(records_of(source)):
+                hashes, summed = self._by_hash(records)
+                columns = shard_of(hashes, self.shards), *summed
+                yield [column.astype(np.int64) for column in columns]
 
-    def receive(self, blocks: pa.Array) -> tuple[np.ndarray, Records]:
+        ddl = ", ".join(f"{name} long" for name in ("shard", *self._names))
+        return batches.map_batches(rows, send_rows, ddl)
+
+    def add_up(self, sent: DataFrame) -> DataFrame:
+        """Sum what ``send`` gave. Rows that are already dealt by shard need no further shuffle."""
+        amounts = self._names[self.keys :]
+        keys = sent.drop(*amounts).columns
+        return sent.groupBy(keys).agg(*(F.sum(name).alias(name) for name in amounts))
+
+    def receive(self, shard: pa.RecordBatch) -> tuple[np.ndarray, Records]:
         """In a task: the sorted hashes of a shard's distinct keys, and their summed records."""
-        records = _joined(map(_unpack, blocks))
+        records = [shard[name].to_numpy().view(np.uint64) for name in self._names]
+        hashes = key_hashes(records[: self.keys])
+        order = np.argsort(hashes)
+        return hashes[order], [_narrow(column[order]) for column in records]
+
+    @property
+    def _names(self) -> list[str]:
+        return [f"column{number}" for number in range(self.keys + self.amounts)]
+
+    def _by_hash(self, records: Records) -> tuple[np.ndarray, Records]:
         hashes = key_hashes(records[: self.keys])
         order = np.argsort(hashes)
         hashes = hashes[order]
         starts = arrays.run_bounds(hashes)[:-1]
         return hashes[starts], self._summed(records, order, starts)
 
+    def _summed(self, records: Records, order: np.ndarray, starts: np.ndarray) -> Records:
+        keys = [column[order[starts]] for column in records[: self.keys]]
+        amounts = (column[order] for column in records[self.keys :])
+        return keys + [_narrow(np.add.reduceat(each, starts, dtype=np.uint64)) for each in amounts]
+
+
+@dataclass(frozen=True)
+class PackedSums(RowSums):
+    """The same sums at some five bytes a record: a row is a task's whole share for one shard.
+
+    A task writes at most ``fan_out`` blocks at a time, so that blocks stay large. With more shards
+    than that, records first go to any shard near their own, which sums them and passes them on.
+    """
+
+    fan_out: int = 256
+
+    def send(self, rows: DataFrame, records_of: RecordsOf) -> DataFrame:
+        widest, *narrower = self._strides()
+
+        def send_blocks(source: Iterator[pa.RecordBatch]) -> Iterator[list]:
+            return self._blocks(records_of(source), widest, TaskContext.get().partitionId())
+
+        return reduce(self._relayed, narrower, batches.map_batches(rows, send_blocks, _BLOCKS_TYPE))
+
+    def add_up(self, sent: DataFrame) -> DataFrame:
+        return sent
+
+    def receive(self, shard: pa.RecordBatch) -> tuple[np.ndarray, Records]:
+        return self._by_hash(_joined(map(_unpack, shard["block"])))
+
     def _strides(self) -> list[int]:
         """For each hop, how many neighbouring shards a record may still be sent to."""
         strides = [1]
@@ -80,7 +126,7 @@ class Exchange:
                 yield from self._blocks(map(_unpack, group["block"]), stride, shard)
 
         dealt = blocks.repartition(task_count(blocks.sparkSession), "shard")
-        return batches.map_batches(dealt.sortWithinPartitions("shard"), relay, BLOCKS_TYPE)
+        return batches.map_batches(dealt.sortWithinPartitions("shard"), relay, _BLOCKS_TYPE)
 
     def _blocks(self, stream: Iterable[Records], stride: int, sender: int) -> Iterator[list]:
         """A record's address depends on its key and ``sender`` alone, so a retry sends it alike."""
@@ -102,11 +148,6 @@ class Exchange:
             blocks = [_pack(part, compressor) for part in parts]
             yield [lowest + sender % np.minimum(stride, self.shards - lowest), blocks]
 
-    def _summed(self, records: Records, order: np.ndarray, starts: np.ndarray) -> Records:
-        keys = [column[order[starts]] for column in records[: self.keys]]
-        amounts = (column[order] for column in records[self.keys :])
-        return keys + [_narrow(np.add.reduceat(each, starts, dtype=np.uint64)) for each in amounts]
-
 
 def _buffered(stream: Iterable[Records]) -> Iterator[Records]:
     waiting, size = [], 0

@@ -11,6 +11,9 @@ rows        the distinct rows, which are few, since most n-grams have the same s
 
 That is five or six bytes per entry. An absent hash is mistaken for a stored one less than once in
 250 million lookups. The file ends with the offsets of these arrays for each of its shards.
+
+One task writes one file, and the files grow in number with the table. A lookup pays for each
+mapping that it visits, though, so a worker maps very many files as a few volumes of them.
 """
 
 from collections.abc import Callable, Iterator
@@ -24,11 +27,11 @@ import pyarrow as pa
 
 from depotflow.llm import arrays, shared_files
 
-# A lookup visits each file once, however many shards it holds.
-MAX_FILES = 256
+MAX_VOLUMES = 256
+SHARDS_PER_FILE = 8
 
-_FIELDS = ("bits", "entries", "code_bytes", "buckets_at", "hashes_at", "codes_at", "rows_at")
-_DIRECTORY = np.dtype([(name, "<i8") for name in _FIELDS])
+_OFFSETS = ("buckets_at", "hashes_at", "codes_at", "rows_at")
+_DIRECTORY = np.dtype([(name, "<i8") for name in ("bits", "entries", "code_bytes", *_OFFSETS)])
 
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -47,8 +50,8 @@ class HashTable:
 
     @property
     def files(self) -> int:
-        """Shard ``s`` lies in file ``s % files``."""
-        return min(self.shards, MAX_FILES)
+        """Shard ``s`` lies in file ``s % files``, with at most ``SHARDS_PER_FILE`` in all."""
+        return self._volumes * -(-self.shards // (self._volumes * SHARDS_PER_FILE))
 
     @contextmanager
     def writer(self, file: int) -> Iterator[Callable]:
@@ -73,22 +76,29 @@ class HashTable:
             # The row of absent hashes, and the one, empty bucket of a shard without entries.
             store(np.zeros(self.width, np.int64))
             yield append
-            stream.write(directory.tobytes())
+            stream.write(bytes(-directory.nbytes % (8 * self.width)) + directory.tobytes())
 
     def get(self, hashes: np.ndarray) -> np.ndarray:
         """The row of each hash, or zeros where there is none."""
-        slot, file = np.divmod(shard_of(hashes, self.shards), np.uint32(self.files))
-        order = np.argsort(file.astype(np.uint16), kind="stable")
-        hashes, slot, file = hashes[order], slot[order].astype(np.int64), file[order]
+        slot, volume = np.divmod(shard_of(hashes, self.shards), np.uint32(self._volumes))
+        order = np.argsort(volume.astype(np.uint16), kind="stable")
+        hashes, slot, volume = hashes[order], slot[order].astype(np.int64), volume[order]
         rows, place = np.empty((len(order), self.width), np.int64), np.empty_like(order)
-        for start, stop in pairwise(arrays.run_bounds(file)):
-            rows[start:stop] = self._open(file[start]).get(hashes[start:stop], slot[start:stop])
+        for start, stop in pairwise(arrays.run_bounds(volume)):
+            mapped = _mapped(self, range(volume[start], self.files, self._volumes))
+            rows[start:stop] = mapped.get(hashes[start:stop], slot[start:stop])
         place[order] = np.arange(len(order))
         return rows.take(place, axis=0)
 
     def contents(self, file: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each shard of a file, its distinct rows and the number of hashes that have each."""
-        return self._open(file).contents()
+        with shared_files.open_file(self._uri(file)) as stream:
+            content = stream.read_buffer()
+        return _Volume(content, [content.size], self._shards_per_file, self.width).contents()
+
+    @property
+    def _volumes(self) -> int:
+        return min(self.shards, MAX_VOLUMES)
 
     @property
     def _shards_per_file(self) -> int:
@@ -97,15 +107,25 @@ class HashTable:
     def _uri(self, file: int) -> str:
         return f"{self.folder_uri}/{self.name}-{file:05d}.hashes"
 
-    def _open(self, file: int) -> "_MappedFile":
-        return _MappedFile(self._uri(file), self._shards_per_file, self.width)
+    def _map(self, files: range) -> "_Volume":
+        content, sizes = shared_files.memory_map(list(map(self._uri, files)))
+        return _Volume(content, sizes, self._shards_per_file, self.width)
+
+
+_mapped = lru_cache(maxsize=8 * MAX_VOLUMES)(HashTable._map)
+
 
+class _Volume:
+    """Files of the given ``sizes``, end to end. Their shards take the slots in turn."""
 
-@lru_cache(maxsize=8 * MAX_FILES)
-class _MappedFile:
-    def __init__(self, uri: str, shards: int, width: int):
-        self._bytes = np.frombuffer(shared_files.memory_map(uri), np.uint8)
-        self._directory = self._bytes[-shards * _DIRECTORY.itemsize :].view(_DIRECTORY)
+    def __init__(self, content: pa.Buffer, sizes: list[int], shards_per_file: int, width: int):
+        self._bytes = np.frombuffer(content, np.uint8)
+        bounds, length = arrays.offsets(sizes), shards_per_file * _DIRECTORY.itemsize
+        directories = [self._bytes[end - length : end].view(_DIRECTORY) for end in bounds[1:]]
+        directories = np.stack(directories, axis=1)
+        for name in _OFFSETS:
+            directories[name] += bounds[:-1]
+        self._directory = directories.ravel()
         self._words = self._bytes.view("<u4")
         self._words_anywhere = np.ndarray(len(self._bytes) - 3, "<u4", self._bytes, strides=1)
         numbers = self._bytes.view("<i8")

@@ -1,7 +1,7 @@
 """An interpolated, modified Kneser-Ney n-gram model (Chen and Goodman, 1998), for perplexity.
 
 Training is one shuffle for the vocabulary and one for each order, from the highest down, with no
-join and no pruning. A task sums a shard of n-grams, stores it as sorted hash arrays, and sends on
+join and no pruning. A task stores a shard of summed n-grams as sorted hash arrays, and sends on
 two records for each: one adds to its suffix's continuation count, the other to the totals of its
 context. The tables keep those counts, and probabilities are worked out when a text is scored.
 
@@ -13,6 +13,7 @@ import math
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 from itertools import groupby
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from depotflow.llm import arrays, batches
 from depotflow.llm.corpus import text_bytes
-from depotflow.llm.counting import BLOCKS_TYPE, Exchange, Records, key_hashes
+from depotflow.llm.counting import PackedSums, Records, RecordsOf, RowSums, key_hashes
 from depotflow.llm.hash_arrays import HashTable
 from depotflow.llm.words import NON_SPACE, Words
 from depotflow.sources import files
@@ -123,13 +124,20 @@ class TokenStream:
 
 
 def train_language_model(
-    docs: DataFrame, folder: str, order: int = ORDER, shard_text_bytes: int = SHARD_TEXT_BYTES
+    docs: DataFrame,
+    folder: str,
+    order: int = ORDER,
+    shard_text_bytes: int = SHARD_TEXT_BYTES,
+    packed: bool = False,
 ) -> LanguageModel:
-    """Count all n-grams of every ``text``, and store the model in ``folder``.
+    """Count all n-grams of every ``text``, however long, and store the model in ``folder``.
 
     Tokens are words between ASCII white space, with A-Z in lower case, and one end per text; a null
     or empty text is that end alone. Repeated rows count repeatedly. A model of no rows knows only
     the unknown token, and gives it probability 1. A folder that has a model is not written to.
+
+    Spark sums the n-grams as rows. With ``packed`` they travel in compressed blocks, which gives
+    the same model for a fraction of the shuffle.
     """
     spark, description = docs.sparkSession, files.child(folder, "model.json")
     if files.exists(spark, description):
@@ -138,11 +146,9 @@ def train_language_model(
     shards = max(math.ceil(text_bytes(texts) / shard_text_bytes), 1)
     model = LanguageModel(files.uri(spark, folder), uuid.uuid4().hex, order, shards)
 
-    _run(_store_vocabulary(texts, model))
-    blocks = _send_ngrams(texts, model)
-    for lower in range(order, 0, -1):
-        blocks = _store_ngrams(blocks, model, lower)
-    _run(blocks)
+    summing = PackedSums if packed else RowSums
+    _store_vocabulary(texts, model, summing(1, 1, shards))
+    _store_ngrams(texts, model, summing)
 
     model = _with_totals(spark, model)
     files.write_json(spark, description, asdict(model))
@@ -154,7 +160,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Also adds its ``n_tokens``, the ``n_known`` of them that training saw, and as a yardstick its
     ``unigram_log10_probability`` under word counts smoothed by adding one half. A null or empty
-    text is scored as its end alone. Every row comes back, and only its text affects its result.
+    text is scored as its end alone, and a long one whole. Every row comes back, and only its text
+    affects its result.
     """
 
     def score(texts: pa.Array) -> list:
@@ -182,94 +189,85 @@ def _look_up(table: HashTable, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return table.get(distinct), which
 
 
-def _store_vocabulary(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    exchange = Exchange(1, model.shards)
-
-    def count_words(rows: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        hashes = (_token_hashes(part["text"])[0] for part in batches.slices(rows))
-        return exchange.send(np.unique(each, return_counts=True) for each in hashes)
+def _store_vocabulary(texts: DataFrame, model: LanguageModel, sums: RowSums) -> None:
+    def words_of(rows: Iterator[pa.RecordBatch]) -> Iterator[Records]:
+        for part in batches.slices(rows):
+            yield np.unique(_token_hashes(part["text"])[0], return_counts=True)
 
     def with_ids(shard: int, records: Records) -> Records:
         # Frequent words get small ids, which compress well in the shuffles that follow.
         rank = np.argsort(np.argsort(~records[1], kind="stable"))
         return [records[1], _FIRST_WORD + rank * model.shards + shard]
 
-    blocks = batches.map_batches(texts, count_words, BLOCKS_TYPE)
-    return _store(blocks, exchange, model.vocabulary, with_ids, pass_on=None)
-
-
-def _send_ngrams(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    def ngrams_of(part: pa.RecordBatch) -> Records:
-        tokens = TokenStream(part["text"], model.vocabulary)
-        records = [tokens.ids, np.ones(len(tokens.ids), np.uint8)]
-        for _ in range(model.order - 1):
-            records.insert(0, tokens.previous(records[0], _BEGIN))
-        return records
-
-    def count_ngrams(rows: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        return Exchange(model.order, model.shards).send(map(ngrams_of, batches.slices(rows)))
-
-    return batches.map_batches(texts, count_ngrams, BLOCKS_TYPE)
-
-
-def _store_ngrams(blocks: DataFrame, model: LanguageModel, order: int) -> DataFrame:
-    def shorter_ngrams(shards: Iterator[Records]) -> Iterator[Records]:
-        for records in shards:
-            occurs = records[order] > 0
-            *words, count = (column[occurs] for column in records[: order + 1])
-            none = np.zeros(len(count), np.uint8)
-            yield [*words[1:], none + 1, none, none, none, none]
-            yield [*words[:-1], none, count, count == 1, count == 2, count >= 3]
-
-    def pass_on(shards: Iterator[Records]) -> Iterator[list]:
-        return Exchange(order - 1, model.shards).send(shorter_ngrams(shards))
-
-    return _store(
-        blocks,
-        Exchange(order, model.shards),
-        model.ngrams(order),
-        lambda _, records: records[order:],
-        pass_on if order > 1 else None,
-    )
-
-
-def _store(
-    blocks: DataFrame,
-    exchange: Exchange,
+    _run(*_storing(sums.send(texts, words_of), sums, model.vocabulary, with_ids))
+
+
+def _store_ngrams(texts: DataFrame, model: LanguageModel, summing: type[RowSums]) -> None:
+    def longest_ngrams(rows: Iterator[pa.RecordBatch]) -> Iterator[Records]:
+        for part in batches.slices(rows):
+            tokens = TokenStream(part["text"], model.vocabulary)
+            records = [tokens.ids, np.ones(len(tokens.ids), np.uint8)]
+            for _ in range(model.order - 1):
+                records.insert(0, tokens.previous(records[0], _BEGIN))
+            yield records
+
+    rows, ngrams_of = texts, longest_ngrams
+    for order in range(model.order, 0, -1):
+        table = model.ngrams(order)
+        sums = summing(order, table.width, model.shards)
+        rows, stored = _storing(sums.send(rows, ngrams_of), sums, table)
+        ngrams_of = partial(_shorter_ngrams, stored, order)
+    _run(rows, stored)
+
+
+def _shorter_ngrams(
+    stored: RecordsOf, order: int, rows: Iterator[pa.RecordBatch]
+) -> Iterator[Records]:
+    for records in stored(rows):
+        occurs = records[order] > 0
+        *words, count = (column[occurs] for column in records[: order + 1])
+        none = np.zeros(len(count), np.uint8)
+        yield [*words[1:], none + 1, none, none, none, none]
+        yield [*words[:-1], none, count, count == 1, count == 2, count >= 3]
+
+
+def _storing(
+    sent: DataFrame,
+    sums: RowSums,
     table: HashTable,
-    values: Callable[[int, Records], Records],
-    pass_on: Callable[[Iterator[Records]], Iterator[list]] | None,
-) -> DataFrame:
-    """Sum each shard into ``table``, and return the blocks that ``pass_on`` makes of the sums."""
+    values: Callable[[int, Records], Records] | None = None,
+) -> tuple[DataFrame, RecordsOf]:
+    """A partition for each file of ``table``, and a task that writes it and yields each shard.
+
+    The table gets the amounts of the summed records, or the ``values`` made of them.
+    """
 
     def stored_shards(rows: Iterator[pa.RecordBatch]) -> Iterator[Records]:
         shards = batches.groups(rows, "file", "shard")
         for file, own_shards in groupby(shards, lambda group: group[0][0]):
             with table.writer(file) as append:
                 for (_, shard), group in own_shards:
-                    if len(received := group["block"].drop_null()):
-                        hashes, records = exchange.receive(received)
-                        append(shard, hashes, values(shard, records))
+                    if len(received := group.drop_null()):
+                        hashes, records = sums.receive(received)
+                        row = values(shard, records) if values else records[sums.keys :]
+                        append(shard, hashes, row)
                         yield records
 
-    def store_shards(rows: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        shards = stored_shards(rows)
-        return pass_on(shards) if pass_on else ([[], []] for _ in shards)
-
-    # A row without a block for each file, so that files without entries are written too.
-    every_file = blocks.sparkSession.range(table.files, numPartitions=1).toDF("shard")
+    # A row without a record for each file, so that files without entries are written too.
+    every_file = sent.sparkSession.range(table.files, numPartitions=1).toDF("shard")
     dealt = (
-        exchange.route(blocks)
-        .unionByName(every_file, allowMissingColumns=True)
+        sent.unionByName(every_file, allowMissingColumns=True)
         .withColumn("file", (F.col("shard") % table.files).cast("int"))
         .repartitionById(table.files, "file")
-        .sortWithinPartitions("file", "shard")
     )
-    return batches.map_batches(dealt, store_shards, BLOCKS_TYPE)
+    return sums.add_up(dealt).sortWithinPartitions("file", "shard"), stored_shards
+
 
+def _run(rows: DataFrame, stored: RecordsOf) -> None:
+    def store_shards(source: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        return ([[]] for _ in stored(source))
 
-def _run(rows: DataFrame) -> None:
-    rows.write.format("noop").mode("append").save()
+    batches.map_batches(rows, store_shards, "none long").write.format("noop").mode("append").save()
 
 
 def _with_totals(spark: SparkSession, model: LanguageModel) -> LanguageModel:

@@ -84,7 +84,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability under a trigram model of four fifths of the corpus."""
     docs, held_out = read_table(spark, folder, "documents"), _in_fold(1, of=5)
     output = scratch.new_folder(spark, "language-model")
-    model = language_model.train_language_model(docs.where(~held_out), output)
+    model = language_model.train_language_model(docs.where(~held_out), output, packed=True)
     files.discard_at_exit(spark, output)
     return language_model.score_documents(docs, model).select(
         "doc_id",

@@ -1,10 +1,11 @@
 """Binary files that tasks write to, and read from, a folder that all executors reach."""
 
+import fcntl
 import hashlib
 import posixpath
 import shutil
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -35,22 +36,33 @@ def open_file(uri: str) -> pa.NativeFile:
     return system.open_input_file(path)
 
 
-def memory_map(uri: str) -> pa.Buffer:
-    """Map a file that never changes, so that all workers of a machine share its pages.
+def memory_map(uris: Sequence[str]) -> tuple[pa.Buffer, list[int]]:
+    """Map files that never change, end to end, so that all workers of a machine share the pages.
 
-    A file on a mounted file system is mapped in place. One in a remote store cannot be, so each
-    executor first caches it beside the other files that Spark has fetched for the application.
+    Also returns their sizes. A single file on a mounted file system is mapped in place. Otherwise
+    each executor first joins them in a cache, beside the other files that Spark has fetched for the
+    application. Its workers take turns there, so that only one of them makes the copy.
     """
-    system, path = _locate(uri)
-    if not isinstance(system, LocalFileSystem):
-        name = hashlib.sha256(uri.encode()).hexdigest()
+    located = list(map(_locate, uris))
+    sizes = [system.get_file_info(path).size for system, path in located]
+    system, path = located[0]
+    if len(uris) > 1 or not isinstance(system, LocalFileSystem):
+        name = hashlib.sha256("\n".join(uris).encode()).hexdigest()
         cached = Path(SparkFiles.getRootDirectory(), name).absolute()
-        if not cached.exists():
-            with open_file(uri) as source, create(cached.as_uri()) as target:
-                shutil.copyfileobj(source, target)
+        with cached.with_suffix(".lock").open("w") as lock:
+            fcntl.flock(lock, fcntl.LOCK_EX)
+            if not cached.exists():
+                _join(uris, cached.as_uri())
         path = str(cached)
     with pa.memory_map(path) as mapped:
-        return mapped.read_buffer()
+        return mapped.read_buffer(), sizes
+
+
+def _join(uris: Sequence[str], target_uri: str) -> None:
+    with create(target_uri) as target:
+        for uri in uris:
+            with open_file(uri) as source:
+                shutil.copyfileobj(source, target)
 
 
 def _locate(uri: str) -> tuple[FileSystem, str]:

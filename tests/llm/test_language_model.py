@@ -9,7 +9,7 @@ import pytest
 from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 
 from depotflow.llm import arrays, batches, hash_arrays, language_model, queries, shared_files
-from depotflow.llm.counting import BLOCKS_TYPE, Exchange
+from depotflow.llm.counting import PackedSums, RowSums
 from depotflow.llm.language_model import LanguageModel, score_documents, train_language_model
 from tests.llm.support import ODD_TEXTS, documents, spaced_words
 from tests.support import keyed, pairs
@@ -63,11 +63,12 @@ def chatter(seed, count):
     return texts
 
 
+@pytest.mark.parametrize("packed", [False, True])
 @pytest.mark.parametrize(("order", "shard_bytes"), [(1, 10**6), (3, 4000), (4, 10**6)])
-def test_scores_equal_those_of_a_plain_model(spark, tmp_path, order, shard_bytes):
+def test_scores_equal_those_of_a_plain_model(spark, tmp_path, order, shard_bytes, packed):
     training = [*chatter(1, 300), *ODD_TEXTS]
     texts = [*training[-30:], *chatter(2, 30), "never seen W1 w1 W0"]
-    train_language_model(documents(training), str(tmp_path), order, shard_bytes)
+    train_language_model(documents(training), str(tmp_path), order, shard_bytes, packed)
     model, plain = LanguageModel.load(spark, str(tmp_path)), PlainModel(training, order)
     assert plain.discounts[order] != language_model.FALLBACK_DISCOUNTS
 
@@ -90,20 +91,19 @@ def test_a_model_with_more_shards_than_words_or_with_no_words(tmp_path):
         assert pairs(scored, "doc_id", "log10_probability") == pytest.approx(expected)
 
 
-def test_records_reach_their_shard_over_several_hops(spark):
-    exchange = Exchange(keys=2, shards=11, fan_out=3)
-
-    def send(rows):
+@pytest.mark.parametrize("sums", [RowSums(2, 1, 11), PackedSums(2, 1, 11, fan_out=3)])
+def test_records_reach_their_shard_also_over_several_hops(spark, sums):
+    def records_of(rows):
         numbers = (batch["id"].to_numpy() for batch in rows)
-        return exchange.send([n % 7 << 50, n % 300 * (n % 3 > 0), n] for n in numbers)
+        return ([n % 7 << 50, n % 300 * (n % 3 > 0), n] for n in numbers)
 
     def receive(rows):
         for _, group in batches.groups(rows, "shard"):
-            yield exchange.receive(group["block"])[1]
+            yield sums.receive(group)[1]
 
     numbers = spark.range(20_000, numPartitions=5)
-    blocks = exchange.route(batches.map_batches(numbers, send, BLOCKS_TYPE))
-    by_shard = blocks.repartition("shard").sortWithinPartitions("shard")
+    by_shard = sums.add_up(sums.send(numbers, records_of).repartition("shard"))
+    by_shard = by_shard.sortWithinPartitions("shard")
     summed = batches.map_batches(by_shard, receive, "a long, b long, total long")
     keys = numbers.selectExpr("shiftleft(id % 7, 50) a", "if(id % 3 > 0, id % 300, 0) b", "id")
     assert sorted(summed.collect()) == sorted(keys.groupBy("a", "b").sum("id").collect())
@@ -114,7 +114,7 @@ def test_a_table_in_a_remote_store_with_several_shards_per_file(tmp_path, monkey
     monkeypatch.setattr(
         shared_files, "_locate", lambda uri: (store, uri[6:]) if "far://" in uri else locate(uri)
     )
-    monkeypatch.setattr(hash_arrays, "MAX_FILES", 2)
+    monkeypatch.setattr(hash_arrays, "MAX_VOLUMES", 2)
     table = hash_arrays.HashTable("far://model", "test", shards=5, width=2)
     numbers = np.arange(1, 800_001, dtype=np.uint64)
     hashes = arrays.mix(numbers)
@@ -132,6 +132,24 @@ def test_a_table_in_a_remote_store_with_several_shards_per_file(tmp_path, monkey
     assert (table.get(hashes) == rows * stored[:, None]).all()
 
 
+def test_writers_grow_with_the_input_and_are_mapped_as_a_few_volumes(tmp_path, monkeypatch):
+    assert hash_arrays.HashTable("", "", shards=1_000_000, width=1).files >= 125_000
+    monkeypatch.setattr(hash_arrays, "MAX_VOLUMES", 3)
+    table = hash_arrays.HashTable(tmp_path.as_uri(), "test", shards=100, width=5)
+    numbers = np.arange(1, 20_001, dtype=np.uint64)
+    hashes = np.sort(arrays.mix(numbers))
+    shard = hash_arrays.shard_of(hashes, 100)
+    rows = numbers[:, None] % np.arange(3, 8, dtype=np.uint64)
+    stored = (numbers % 3 > 0) & (shard != 7)
+    assert table.files == 15
+    for file in range(table.files):
+        with table.writer(file) as append:
+            for number in set(range(file, 100, table.files)) - {7}:
+                own = stored & (shard == number)
+                append(number, hashes[own], list(rows[own].T))
+    assert (table.get(hashes) == rows * stored[:, None]).all()
+
+
 def test_the_report_counts_only_the_training_fold(spark, sample_dir):
     texts = pairs(queries.read_table(spark, sample_dir, "documents"), "doc_id", "text")
     report = keyed(queries.language_model_scores(spark, sample_dir), "doc_id")
