@@ -187,7 +187,11 @@ def train_language_network(
     max_bytes: int = TRAINING_BYTES,
     seed: int = 0,
 ) -> LanguageNetwork:
-    """Fit on at most ``max_documents`` and ``max_bytes`` of the texts that have a ``lang``."""
+    """Fit on at most ``max_documents`` and ``max_bytes`` of the texts that have a ``lang``.
+
+    Rows without an id or a text teach nothing, rows that share an id count once, and other columns
+    are ignored. From an empty table comes a network that calls every text ``und``.
+    """
     labels = docs.select("doc_id", F.col("lang").alias("label"))
     sample = labelled_sample(docs, labels, max_documents, max_bytes, seed)
     texts = sample["text"].combine_chunks()

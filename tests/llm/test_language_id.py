@@ -5,11 +5,12 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from depotflow.llm import language_id, queries
 from depotflow.llm.language_id import Architecture, LanguageNetwork, Weights, identify_language
-from tests.llm.support import documents
-from tests.support import frame, keyed
+from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents
+from tests.support import assert_same_rows, frame, keyed
 
 # Made-up languages. The first two have the same letters, so only their order tells them apart.
 SYLLABLES = {"kan": ["kan", "tol", "mis"], "nak": ["nak", "lot", "sim"], "東": ["東京", "大阪"]}
@@ -51,6 +52,52 @@ def test_whole_texts_decide_and_texts_without_letters_are_undetermined():
     assert mixed.lang_score == pytest.approx(0.75, abs=0.03) and found[None].lang_score == 0
 
 
+def plain_language(network, text):
+    """One window, filter and position at a time."""
+    if not any(character.isalpha() for character in text or ""):
+        return "und", 0.0
+    data, sizes, weights, total = text.encode().lower(), network.architecture, network.weights, 0
+    embedded = weights.embedding[list(data + b" " * 2 * sizes.window_bytes)]
+    for start in range(0, len(data), sizes.window_bytes):
+        pooled = []
+        for number, width in enumerate(np.repeat(sizes.filter_widths, sizes.filters_per_width)):
+            taps = weights.filters[: width * sizes.embedding_size, number]
+            places = range(start, start + sizes.window_bytes)
+            pooled.append(max(embedded[at : at + width].ravel() @ taps for at in places))
+        hidden = np.maximum(pooled + weights.filter_bias, 0)
+        odds = np.exp(hidden @ weights.output + weights.output_bias)
+        total += odds / odds.sum() * len(data[start : start + sizes.window_bytes]) / len(data)
+    return network.languages[total.argmax()], float(total.max())
+
+
+def test_a_trained_network_equals_a_plain_forward_pass_also_on_odd_rows():
+    rng, small = Random(4), Architecture(window_bytes=16, filters_per_width=2, steps=30)
+    texts = [speak(rng, lang, 12) for lang in SYLLABLES]
+    network = LanguageNetwork.fit(pa.array(texts), list(SYLLABLES), small, seed=0)
+    rows = [*enumerate(texts + ODD_TEXTS), (0, texts[0]), (None, "No Id")]
+    docs = frame(DOCUMENTS, rows).withColumns({"lang_pred": F.lit(1), "_work0": F.lit("own")})
+    found = identify_language(docs, network).collect()
+    assert_same_rows([(row.doc_id, row.text) for row in found], rows)
+    for row in found:
+        language, score = plain_language(network, row.text)
+        assert (row.lang_pred, row.lang_score) == (language, pytest.approx(score, rel=1e-4))
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first():
+    network = LanguageNetwork.fit(pa.array(["b", "a"]), ["zu", "af"], Architecture(steps=0), seed=0)
+    network.weights.output[:] = 0
+    assert identify_language(documents(["b"]), network).first()[2:] == ("af", 0.5)
+
+
+def test_held_out_labels_and_sources_have_no_effect(spark, sample_dir, tmp_path):
+    wrong = F.expr("if(crc32(string(doc_id)) % 4 = 2, 'wrong', lang)")
+    docs = queries.read_table(spark, sample_dir, "documents")
+    docs = docs.withColumns({"lang": wrong, "source": wrong})
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    reports = (queries.document_languages(spark, folder) for folder in (sample_dir, str(tmp_path)))
+    assert_same_rows(*(report.collect() for report in reports))
+
+
 def test_a_stored_network_gives_the_same_probabilities(spark, tmp_path):
     texts = pa.array([speak(Random(3), lang, 30) for lang in SYLLABLES])
     network = LanguageNetwork.fit(texts, list(SYLLABLES), Architecture(steps=5), seed=0)
