@@ -45,17 +45,18 @@ class Bisection:
 
 def _split(points: np.ndarray) -> tuple[np.ndarray, float, np.ndarray, int]:
     """A direction and a threshold on it, the points' order along it, and how many lie below."""
-    centre = points.mean(axis=0)
-    low, high = centre, points[np.square(points - centre).sum(axis=1).argmax()]
+    centred = points - points.mean(axis=0)
+    direction = centred[np.square(centred).sum(axis=1).argmax()]
+    is_high = centred @ direction > 0
     for _ in range(_MEANS_STEPS):
-        direction = high - low
-        along = points @ direction
-        is_high = along > (low + high) @ direction / 2
         if is_high.all() or not is_high.any():
             is_high = np.arange(len(points)) >= len(points) // 2
             break
         low, high = points[~is_high].mean(axis=0), points[is_high].mean(axis=0)
+        direction = high - low
+        is_high = points @ direction > (low + high) @ direction / 2
 
+    along = points @ direction
     least = max(int(_LEAST_SHARE * len(points)), 1)
     left = min(max(len(points) - int(is_high.sum()), least), len(points) - least)
     order = np.argsort(along, kind="stable")

@@ -7,12 +7,13 @@ cuts it into shards and those into blocks, and stores the blocks. A search then
 2. It visits just those other parts whose bound reaches the floor, and in them, just such blocks.
 
 Few queries are broadcast to the stored blocks, and nothing but hits is shuffled. Many are sent to
-the shards that they visit, and stream past them. Either way, no vector of the corpus is copied.
+the shards that they visit, and stream past them. A shard is then copied only for every further
+million of its visitors, so that a popular one does not hold up the rest.
 """
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 
 import numpy as np
@@ -25,13 +26,16 @@ from pyspark.sql import functions as F
 from depotflow.llm import arrays, batches
 from depotflow.llm.bisection import Bisection
 from depotflow.llm.block_max import BlockIndex, Queries, upper_bounds
+from depotflow.operators.combine import stack
 from depotflow.operators.lookups import fits_broadcast
-from depotflow.session import tasks_for
+from depotflow.session import task_count, tasks_for
 from depotflow.sources.scratch import stage
 
 BLOCK_VECTORS = 32
 SHARD_VECTORS = 32_768
 BATCH_QUERIES = 1024
+# A shard that more queries visit is searched by several tasks, each with a lane of them.
+LANE_QUERIES = 1 << 20
 # The order of the shards is fitted on a sample of at most this size. Every vector is indexed.
 SAMPLE_BYTES = 8 << 20
 # Neighbouring shards form a zone with one bound, as far as needed to keep all bounds this small.
@@ -90,16 +94,6 @@ class Zones:
         """The dimensions of the corpus."""
         return self.centre.shape[1]
 
-    def visits(self, rows: pa.RecordBatch, zones: np.ndarray, at_home: bool) -> np.ndarray:
-        """Whether each query has to search each of the ``zones`` in this pass."""
-        is_home = rows["home"].to_numpy()[:, None] == zones
-        if at_home:
-            return is_home
-        asking = _queries(rows, self.width)
-        bounds = upper_bounds(asking.vectors, self.highest[zones], self.lowest[zones])
-        reaches = bounds >= asking.floor_score.astype(bounds.dtype)[:, None]
-        return ~is_home & (reaches | ~asking.has_floor[:, None])
-
 
 @dataclass(frozen=True)
 class VectorIndex:
@@ -161,74 +155,104 @@ class VectorIndex:
         batch_queries: int = BATCH_QUERIES,
     ) -> DataFrame:
         """The result of ``top_k``."""
-        zones, scored = self.zones, self.blocks_scored
+        zones = self.zones
 
         def find_homes(rows: Iterator[pa.RecordBatch]) -> Iterator[list]:
             for part in _in_parts(rows, batch_queries):
                 scores = _matrix(part["vector"], zones.value.width) @ zones.value.centre.T
                 yield [*part.columns, scores.argmax(axis=1)]
 
-        def search_shard(blocks: pa.RecordBatch, visitors: Iterable) -> Iterator[list]:
-            index = _block_index(blocks, zones.value.width)
-            for part in _in_parts(batches.gathered(visitors, batch_queries), batch_queries):
-                yield index.search(_queries(part, zones.value.width), k, skip_own_id)
-            scored.add(index.blocks_scored)
-
-        def in_place(asking: DataFrame, at_home: bool) -> DataFrame:
-            shared = asking.sparkSession.sparkContext.broadcast(asking.toArrow().combine_chunks())
-
-            def search_stored_shards(rows: Iterator[pa.RecordBatch]) -> Iterator[list]:
-                for (shard,), blocks in batches.groups(rows, "shard"):
-                    zone = np.array([shard // zones.value.stride])
-                    visitors = (
-                        part.filter(zones.value.visits(part, zone, at_home)[:, 0])
-                        for part in _in_parts(shared.value.to_batches(), batch_queries)
-                    )
-                    yield from search_shard(blocks, visitors)
-
-            return batches.map_batches(self.blocks, search_stored_shards, _HITS_TYPE)
-
-        def routed(asking: DataFrame, at_home: bool) -> DataFrame:
-            def route_queries(rows: Iterator[pa.RecordBatch]) -> Iterator[list]:
-                every = np.arange(len(zones.value.centre))
-                for part in _in_parts(rows, batch_queries):
-                    visits = zones.value.visits(part, every, at_home)
-                    yield [*part.columns, batches.lists(visits.nonzero()[1], visits.sum(axis=1))]
-
-            def search_visited_shards(rows: Iterator[pa.RecordBatch]) -> Iterator[list]:
-                runs = batches.streamed_groups(rows, "shard", "asks")
-                for _, shard in groupby(runs, lambda run: run[0][0]):
-                    (_, asks), parts = next(shard)
-                    if not asks:
-                        blocks = pa.concat_batches(list(parts))
-                        yield from search_shard(blocks, (part for _, run in shard for part in run))
-
-            stride, ddl = zones.value.stride, f"{asking.schema.toDDL()}, zones array<int>"
-            visitors = (
-                batches.map_batches(asking, route_queries, ddl)
-                .select(*asking.columns, F.explode("zones").alias("zone"))
-                .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(stride - 1))))
-                .selectExpr(*asking.columns, f"zone * {stride} + step AS shard", "1 AS asks")
-            )
-            met = (
-                self.blocks.withColumn("asks", F.lit(0))
-                .unionByName(visitors, allowMissingColumns=True)
-                .repartitionById(self.shards, "shard")
-                .sortWithinPartitions("shard", "asks")
-            )
-            return batches.map_batches(met, search_visited_shards, _HITS_TYPE)
-
         ddl = "vec_id long, vector array<long>, home long"
         asking = stage(batches.map_batches(_vectors(queries)[0], find_homes, ddl), "queries")
-        visit = in_place if fits_broadcast(asking) else routed
+        visit = self._in_place if fits_broadcast(asking) else self._routed
+        at_home = _Pass(zones, self.blocks_scored, k, skip_own_id, batch_queries, at_home=True)
+
         no_floor = dict.fromkeys(["floor_score", "floor_id"], F.lit(None).cast("long"))
-        nearby = stage(_ranked(visit(asking.withColumns(no_floor), True), k), "first-hits")
+        nearby = stage(_ranked(visit(asking.withColumns(no_floor), at_home), k), "first-hits")
         floors = nearby.where(F.col("rank") == k).selectExpr(
             "query_id AS vec_id", "score AS floor_score", "vec_id AS floor_id"
         )
-        further = visit(asking.join(floors, "vec_id", "left"), False)
+        further = visit(asking.join(floors, "vec_id", "left"), replace(at_home, at_home=False))
         return _ranked(nearby.drop("rank").unionByName(further), k)
 
+    def _in_place(self, asking: DataFrame, search: "_Pass") -> DataFrame:
+        shared = asking.sparkSession.sparkContext.broadcast(asking.toArrow().combine_chunks())
+
+        def search_stored_shards(rows: Iterator[pa.RecordBatch]) -> Iterator[list]:
+            for (shard,), blocks in batches.groups(rows, "shard"):
+                zone = np.array([shard // search.zones.value.stride])
+                parts = _in_parts(shared.value.to_batches(), search.batch_queries)
+                visitors = (part.filter(search.visits(part, zone)[:, 0]) for part in parts)
+                yield from search.hits(blocks, visitors)
+
+        return batches.map_batches(self.blocks, search_stored_shards, _HITS_TYPE)
+
+    def _routed(self, asking: DataFrame, search: "_Pass") -> DataFrame:
+        def route_queries(rows: Iterator[pa.RecordBatch]) -> Iterator[list]:
+            for part in _in_parts(rows, search.batch_queries):
+                visits = search.visits(part, np.arange(len(search.zones.value.centre)))
+                yield [*part.columns, batches.lists(visits.nonzero()[1], visits.sum(axis=1))]
+
+        def search_visited_shards(rows: Iterator[pa.RecordBatch]) -> Iterator[list]:
+            runs = batches.streamed_groups(rows, "shard", "lane", "asks")
+            for _, sides in groupby(runs, lambda run: run[0][:2]):
+                (*_, asks), parts = next(sides)
+                if not asks:
+                    blocks = pa.concat_batches(list(parts))
+                    yield from search.hits(blocks, (part for _, run in sides for part in run))
+
+        stride, ddl = self.zones.value.stride, f"{asking.schema.toDDL()}, zones array<long>"
+        routes = stage(batches.map_batches(asking, route_queries, ddl), "query-routes")
+        visitors = routes.select(*asking.columns, F.explode("zones").alias("zone"))
+        # One row for each zone that is visited, so ``ZONES_BYTES`` bounds this broadcast.
+        lanes = visitors.groupBy("zone").agg(F.ceil(F.count("*") / LANE_QUERIES).alias("lanes"))
+        lanes = F.broadcast(stage(lanes, "zone-lanes"))
+        visitors = visitors.join(lanes, "zone").selectExpr(
+            *asking.columns,
+            f"explode(sequence(zone * {stride}, (zone + 1) * {stride} - 1)) AS shard",
+            "pmod(xxhash64(vec_id), lanes) AS lane",
+            "1 AS asks",
+        )
+        visited = self.blocks.join(lanes, F.expr(f"shard div {stride} = zone")).selectExpr(
+            *self.blocks.columns, "explode(sequence(0, lanes - 1)) AS lane", "0 AS asks"
+        )
+        met = (
+            stack([visited, visitors])
+            .repartition(max(self.shards, task_count(asking.sparkSession)), "shard", "lane")
+            .sortWithinPartitions("shard", "lane", "asks")
+        )
+        return batches.map_batches(met, search_visited_shards, _HITS_TYPE)
+
+
+@dataclass(frozen=True)
+class _Pass:
+    """What a task needs to know of a search, which is either ``at_home`` or everywhere else."""
+
+    zones: Broadcast
+    blocks_scored: Accumulator
+    k: int
+    skip_own_id: bool
+    batch_queries: int
+    at_home: bool
+
+    def visits(self, rows: pa.RecordBatch, numbers: np.ndarray) -> np.ndarray:
+        """Whether each query has to search each of the zones with these ``numbers``."""
+        zones, is_home = self.zones.value, rows["home"].to_numpy()[:, None] == numbers
+        if self.at_home:
+            return is_home
+        asking = _queries(rows, zones.width)
+        bounds = upper_bounds(asking.vectors, zones.highest[numbers], zones.lowest[numbers])
+        reaches = bounds >= asking.floor_score.astype(bounds.dtype)[:, None]
+        return ~is_home & (reaches | ~asking.has_floor[:, None])
+
+    def hits(self, blocks: pa.RecordBatch, visitors: Iterable[pa.RecordBatch]) -> Iterator[list]:
+        """The best vectors of one shard, for any number of queries."""
+        width, size = self.zones.value.width, self.batch_queries
+        index = _block_index(blocks, width)
+        for part in _in_parts(batches.gathered(visitors, size), size):
+            yield index.search(_queries(part, width), self.k, self.skip_own_id)
+        self.blocks_scored.add(index.blocks_scored)
+
 
 def _vectors(rows: DataFrame) -> tuple[DataFrame, int, int]:
     """The usable vector of each id, their number, and the most dimensions that one has."""

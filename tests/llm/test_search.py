@@ -28,8 +28,11 @@ def plain_top_k(asked, corpus, k):
     ("reach", "routed"),
     [(2, False), (300, False), (2**30, False), (2**62, False), (2, True), (2**62, True)],
 )
-def test_it_equals_a_full_scan_with_ties_copies_and_huge_values(reach, routed, request):
+def test_it_equals_a_full_scan_with_ties_copies_and_huge_values(
+    reach, routed, request, monkeypatch
+):
     if routed:
+        monkeypatch.setattr(search, "LANE_QUERIES", 15)
         request.getfixturevalue("as_if_large")
     rng = np.random.default_rng(1)
     vectors = [rng.integers(-reach, reach, rng.choice([0, 5, 6, 6])).tolist() for _ in range(200)]
