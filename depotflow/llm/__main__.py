@@ -1,30 +1,40 @@
-"""``python -m depotflow.llm REPORT --input DIR --output DIR``: run one operator and store it."""
+"""``python -m depotflow.llm NAME --input DIR --output DIR``: run one operator and store it."""
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from types import ModuleType
 
-from depotflow.llm import queries
+from depotflow.llm import exports, queries
 from depotflow.session import build_session
 
-REPORTS = {
-    name: function
-    for name, function in inspect.getmembers(queries, inspect.isfunction)
-    if list(inspect.signature(function).parameters) == ["spark", "folder"]
-}
+
+def _commands(module: ModuleType, *parameters: str) -> dict[str, Callable]:
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if tuple(inspect.signature(function).parameters) == parameters
+    }
+
+
+REPORTS = _commands(queries, "spark", "folder")
+EXPORTS = _commands(exports, "spark", "folder", "output")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the report that the command line names."""
+    """Run the report or export that the command line names."""
     parser = argparse.ArgumentParser("depotflow.llm", description="Corpus preparation on Spark.")
-    commands = parser.add_subparsers(dest="report", required=True, metavar="REPORT")
-    for name, function in REPORTS.items():
+    commands = parser.add_subparsers(dest="name", required=True, metavar="NAME")
+    for name, function in (REPORTS | EXPORTS).items():
         command = commands.add_parser(name, help=inspect.getdoc(function).replace("%", "%%"))
         command.add_argument("--input", required=True, metavar="DIR", help="folder of the tables")
-        command.add_argument("--output", required=True, metavar="DIR", help="new Parquet folder")
+        command.add_argument("--output", required=True, metavar="DIR", help="new folder")
     options = parser.parse_args(argv)
-    spark = build_session(f"depotflow {options.report}")
-    REPORTS[options.report](spark, options.input).write.parquet(options.output)
+    spark = build_session(f"depotflow {options.name}")
+    if options.name in EXPORTS:
+        EXPORTS[options.name](spark, options.input, options.output)
+    else:
+        REPORTS[options.name](spark, options.input).write.parquet(options.output)
 
 
 if __name__ == "__main__":

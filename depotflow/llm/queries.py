@@ -1,8 +1,8 @@
 """Each operator applied to the tables of a folder, with production settings.
 
-The folder holds ``documents``, ``labels``, ``benchmark`` and ``embeddings`` as Parquet. The results
-are reports for auditing a run: they carry checksums in place of bulky token ids, and say which
-documents a model did not learn from.
+The folder holds ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``conversations`` as
+Parquet. The results are reports for auditing a run: they carry checksums in place of bulky token
+ids, and say which documents a model did not learn from.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,9 +15,11 @@ from depotflow.llm import (
     line_dedup,
     near_dedup,
     packing,
+    prefix_trie,
     quality,
     sanitisation,
     search,
+    spelling,
     token_files,
     toxicity,
 )
@@ -136,6 +138,17 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def conversation_trie(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct opening of the conversations, and the text that sharing it would save."""
+    trie = prefix_trie.build_trie(read_table(spark, folder, "conversations"))
+    return prefix_trie.nodes_with_ending_digests(trie)
+
+
+def spelling_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each frequent word of the documents, and the much more frequent one that it misspells."""
+    return spelling.spelling_variants(spelling.letter_runs(read_table(spark, folder, "documents")))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality counts, and whether they are usual for its language and source."""
     return quality.judge_quality(read_table(spark, folder, "documents")).select(

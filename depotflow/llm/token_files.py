@@ -48,9 +48,10 @@ def write_token_files(
 ) -> DataFrame:
     """Tokenize each ``text``, append ``end_id``, write the ids, and return the manifest.
 
-    A null or empty text is the end id alone. Every row is written: null ids first, and rows that
-    share an id in the order of their text's hash. Other columns are not stored. A task begins a
-    new file once one has ``file_tokens`` ids. A folder that has a manifest is not written to.
+    A null or empty text is the end id alone, and a long one is encoded whole. Every row is written:
+    null ids first, and rows that share an id in the order of their text's hash. Other columns are
+    not stored. A task begins a new file once one has ``file_tokens`` ids. A folder that has a
+    manifest is not written to.
     """
     spark, manifest = docs.sparkSession, files.child(folder, "manifest")
     if files.exists(spark, manifest):

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from depotflow.llm import __main__ as command_line
+from depotflow.llm.language_model import LanguageModel
 from depotflow.llm.queries import read_table
+from depotflow.llm.token_files import read_token_files
 from depotflow.session import run_together
 from depotflow.sources.schemas import Table
 from depotflow.sources.scratch import stage
@@ -25,6 +27,7 @@ DOCUMENTS = Table(
 LABELS = Table("labels", "doc_id bigint, toxic int, text string, label string")
 BENCHMARK = Table("benchmark", "item_id bigint, text string, doc_id string")
 EMBEDDINGS = Table("embeddings", "vec_id bigint, embedding array<float>, vector string")
+CONVERSATIONS = Table("conversations", "conv_id bigint, turn int, role string, text string")
 
 
 def corpus_folder(folder, docs, labels=(), items=(), embeddings=()):
@@ -35,6 +38,7 @@ def corpus_folder(folder, docs, labels=(), items=(), embeddings=()):
         LABELS: [(*row, "own", "own") for row in labels],
         BENCHMARK: [(*row, "own") for row in items],
         EMBEDDINGS: [(*row, "own") for row in embeddings],
+        CONVERSATIONS: [(1, None, None, row["text"]) for row in rows],
     }
     return write_tables(folder, tables)
 
@@ -166,11 +170,13 @@ def test_every_report_takes_odd_rows(spark, odd_folder):
     texts = [row.text for row in read_table(spark, odd_folder, "documents").collect()]
     pieces = sum(-(-len(plain_ids(text)) // 1024) for text in texts)
     counts = row_counts(spark, odd_folder)
-    assert len(counts) == 12
+    assert len(counts) == 14
     assert counts == dict.fromkeys(counts, len(texts)) | {
         "packed_pieces": pieces,
         "pipeline": pieces,
         "nearest_vectors": 1,
+        "conversation_trie": len(texts) + 1,
+        "spelling_groups": 0,
         "near_duplicate_components": len(ODD_TEXTS) + 1,
     }
 
@@ -185,6 +191,17 @@ def test_the_command_line_stores_a_report(spark, odd_folder, tmp_path):
     assert spark.read.parquet(output).collect() == [(0, 1, 2, 256 * 512)]
 
 
+def test_the_command_line_keeps_token_files_sequences_and_the_model(spark, tmp_path):
+    folder = corpus_folder(tmp_path, [(1, "two words")])
+    for name in command_line.EXPORTS:
+        command_line.main([name, "--input", folder, "--output", f"{tmp_path}/{name}"])
+    ids = plain_ids("two words")
+    assert id_list(read_token_files(spark, f"{tmp_path}/token_files").first().ids) == ids
+    (sequence,) = spark.read.parquet(f"{tmp_path}/training_sequences").collect()
+    assert id_list(sequence.ids) == ids + [0] * (1024 - len(ids))
+    assert LanguageModel.load(spark, f"{tmp_path}/language_model").tokens == 3
+
+
 def test_the_pipeline_resumes_from_its_work_folder(spark, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
     folder = corpus_folder(tmp_path, [(1, "kept"), (2, "a test item")], items=[(1, "test item")])
