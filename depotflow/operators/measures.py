@@ -61,7 +61,8 @@ TALLIES = {
         "delay_days": "lead_time_variance_days",
     },
 }
-_PRODUCT_TERMS = {"snapshot": ["moq", "unit_cost"]}
+# The product attributes that the tallies of a fact read.
+PRODUCT_TERMS = {"snapshot": ["moq", "unit_cost"]}
 
 
 def _units(tally: str) -> str:
@@ -178,10 +179,10 @@ def evaluate(
     tallies_by_keys: dict[tuple[str, ...], list[DataFrame]] = {}
     reached = set()
     for fact in facts_behind(measures):
-        rows = dimensions.attach(facts[fact], [*by, *filters, *_PRODUCT_TERMS.get(fact, [])])
+        rows = dimensions.attach(facts[fact], [*by, *filters, *PRODUCT_TERMS.get(fact, [])])
         reached.update(rows.columns)
         keys = tuple(name for name in by if name in rows.columns)
-        tallies = _tally(fact, dimensions.slice(rows, filters), keys)
+        tallies = tally(fact, dimensions.slice(rows, filters), keys)
         tallies_by_keys.setdefault(keys, []).append(tallies)
     if unreached := [name for name in filters if name not in reached]:
         raise ValueError(f"the filters {unreached} reach none of these measures")
@@ -230,7 +231,7 @@ def inventory_page(snapshot: DataFrame, products: DataFrame) -> DataFrame:
 def supplier_page(orders: DataFrame) -> DataFrame:
     """Orders, spend and punctuality by supplier and warehouse, with totals."""
     axes = {"supplier_id": "supplier", "warehouse_id": "warehouse"}
-    return with_totals(_tally("orders", orders, axes), axes, _formulas(FORMULAS["orders"]))
+    return with_totals(tally("orders", orders, axes), axes, _formulas(FORMULAS["orders"]))
 
 
 def scenario_page(matrix: DataFrame) -> DataFrame:
@@ -244,16 +245,18 @@ def scenario_page(matrix: DataFrame) -> DataFrame:
     return alone.unionByName(matrix.agg(F.lit(ALL).alias("selection"), *cards))
 
 
-def _tally(fact: str, rows: DataFrame, by: Collection[str]) -> DataFrame:
+def tally(fact: str, rows: DataFrame, by: Collection[str], again: bool = False) -> DataFrame:
+    """Sum a fact's ``TALLIES`` per group, from its rows or ``again`` from finer tallies."""
     if fact not in TALLIES:
         return rows
-    sums = (F.expr(f"sum({amount}) AS {name}") for name, amount in TALLIES[fact].items())
+    amounts = {name: name if again else amount for name, amount in TALLIES[fact].items()}
+    sums = (F.expr(f"sum({amount}) AS {name}") for name, amount in amounts.items())
     return rows.groupBy(*by).agg(*sums)
 
 
 def _network_cells(fact: str, rows: DataFrame, products: DataFrame, *also_by: str) -> DataFrame:
-    attributes = products.select("sku_id", "category", *_PRODUCT_TERMS.get(fact, []))
-    return _tally(fact, rows.join(attributes, "sku_id"), [*_NETWORK_AXES, *also_by])
+    attributes = products.select("sku_id", "category", *PRODUCT_TERMS.get(fact, []))
+    return tally(fact, rows.join(attributes, "sku_id"), [*_NETWORK_AXES, *also_by])
 
 
 def _formulas(names: Iterable[str]) -> list[Column]:

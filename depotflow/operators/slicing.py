@@ -57,7 +57,7 @@ class Dimensions:
             wanted.add("supplier_id")
         products = self.products.withColumn("supplier_id", F.col("preferred_supplier_id"))
         links = {"sku_id": products, "warehouse_id": self.warehouses, "supplier_id": self.suppliers}
-        if (day := _calendar_link(rows)) and wanted & set(self.calendar.columns):
+        if (day := calendar_link(rows)) and wanted & set(self.calendar.columns):
             rows = rows.withColumn("date_id", F.col(day))
             links["date_id"] = self.calendar
         for key, dimension in links.items():
@@ -100,11 +100,11 @@ def view_totals(
 
     Each fact is read once for all views, and summed per node and period before it meets them.
     """
-    periods = _periods(dimensions.calendar, views)
-    sums = stack(_period_sums(fact, rows, dimensions, periods) for fact, rows in facts.items())
+    starts = periods(dimensions.calendar, views)
+    sums = stack(_period_sums(fact, rows, dimensions, starts) for fact, rows in facts.items())
     period = F.col("period")
     passing = match_views(sums, views, VIEW_FILTERS).where(
-        period.isNull() | _within(period, F.col("date_from"), F.col("date_to"))
+        period.isNull() | within(period, F.col("date_from"), F.col("date_to"))
     )
     totals = passing.groupBy("view_id", "fact_name").agg(
         F.sum("rows").alias("row_count"),
@@ -115,7 +115,7 @@ def view_totals(
     return every_fact.join(totals, ["view_id", "fact_name"], "left").fillna(0)
 
 
-def _periods(calendar: DataFrame, views: DataFrame) -> DataFrame:
+def periods(calendar: DataFrame, views: DataFrame) -> DataFrame:
     """Map each date to the start of its period: days of one year that no view tells apart."""
     edges = views.select(F.explode(F.array("date_from", F.date_add("date_to", 1))).alias("edge"))
     days = stack([calendar.select("date_id"), edges.dropna()])
@@ -126,11 +126,11 @@ def _periods(calendar: DataFrame, views: DataFrame) -> DataFrame:
 
 
 def _period_sums(
-    fact: str, rows: DataFrame, dimensions: Dimensions, periods: DataFrame
+    fact: str, rows: DataFrame, dimensions: Dimensions, starts: DataFrame
 ) -> DataFrame:
     owner = [name for name in (*NODE, "supplier_id") if name in rows.columns]
-    if day := _calendar_link(rows):
-        rows = rows.join(periods.withColumnRenamed("date_id", day), day)
+    if day := calendar_link(rows):
+        rows = rows.join(starts.withColumnRenamed("date_id", day), day)
     else:
         rows = rows.withColumn("period", F.lit(None).cast("date"))
     sums = rows.groupBy(*owner, "period").agg(
@@ -139,17 +139,19 @@ def _period_sums(
     return dimensions.attach(sums, VIEW_FILTERS).withColumn("fact_name", F.lit(fact))
 
 
-def _calendar_link(rows: DataFrame) -> str | None:
+def calendar_link(rows: DataFrame) -> str | None:
+    """The column through which dates reach a fact, if any does."""
     return next((name for name in CALENDAR_LINKS if name in rows.columns), None)
 
 
 def _passes(value: Column, allowed: Any) -> Column:
     if isinstance(allowed, Between):
-        return _within(value, F.lit(allowed.low), F.lit(allowed.high))
+        return within(value, F.lit(allowed.low), F.lit(allowed.high))
     if isinstance(allowed, list | tuple | set):
         return value.isin(list(allowed))
     return value.eqNullSafe(F.lit(allowed))
 
 
-def _within(value: Column, low: Column, high: Column) -> Column:
+def within(value: Column, low: Column, high: Column) -> Column:
+    """Whether a value lies in an inclusive range, of which a null end is open."""
     return (low.isNull() | (value >= low)) & (high.isNull() | (value <= high))

@@ -3,31 +3,22 @@
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
-from functools import partial
-from itertools import batched
 from typing import Any
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.defaults import BUSINESS_DATE
+from depotflow.operators import measure_requests, slicing
 from depotflow.operators import measures as dashboard
-from depotflow.operators import slicing
-from depotflow.operators.combine import stack
 from depotflow.operators.segmentation import CLASS_COLUMNS
-from depotflow.plans.star import Folders, Star
-from depotflow.session import run_together
+from depotflow.plans.star import FACTS, Folders, Star
 from depotflow.sources import schemas
-from depotflow.sources.files import records_frame
 from depotflow.sources.scratch import stage
 
 # What the dashboard's model and scenario selectors show when it opens.
 OPENING_SELECTION = {"model_name": "seasonal_naive", "scenario": "baseline"}
 
-REQUEST_FILTERS = (*slicing.VIEW_FILTERS, "model_name", "horizon_days", "scenario")
-ANSWER_SCHEMA = "request_id bigint, cell string, measure string, value double, refusal string"
-_REQUESTS_AT_ONCE = 8
-
 
 def executive_measures(
     spark: SparkSession, data_dir: Folders, *, as_of: date = BUSINESS_DATE
@@ -95,49 +86,24 @@ def ad_hoc_measure_query(
 def saved_measure_answers(
     spark: SparkSession, data_dir: Folders, *, as_of: date = BUSINESS_DATE
 ) -> DataFrame:
-    """Answer every question saved in ``measure_requests``, from facts that are derived once.
+    """Answer every question saved in ``measure_requests``, with one scan of each fact needed.
 
     One row per request, group and measure; ``cell`` names the group in JSON. Repeated and null
-    entries of a request's lists are ignored. A request that cannot be answered as it stands gets
-    a single row with the ``refusal``, rather than the answer to some other question.
+    entries of a request's lists are ignored. So is a filter that reaches none of its facts, which
+    ``ad_hoc_measure_query`` would refuse: a saved filter bar may hold settings for other pages. A
+    request that cannot be answered gets a single row with the ``refusal``.
     """
     star = Star(spark, data_dir, as_of)
-    star.share_inputs_of(dashboard.FORMULAS)
-    star.share(*dashboard.FORMULAS)
     calendar = star.calendar.withColumn("year_month", F.date_format("date_id", "yyyy-MM"))
-    answer = partial(_answer, star, replace(star.dimensions, calendar=calendar))
-
-    answers = [records_frame(spark, [], ANSWER_SCHEMA)]
-    saved = star.read(schemas.MEASURE_REQUESTS).toLocalIterator()
-    for requests in batched(saved, _REQUESTS_AT_ONCE):
-        answers += run_together(spark, *(partial(answer, request) for request in requests))
-    return stack(answers)
-
-
-def _answer(star: Star, dimensions: slicing.Dimensions, request: Row) -> DataFrame:
-    measures, by = (
-        list(dict.fromkeys(name for name in names or () if name is not None))
-        for names in (request.measures, request.group_by)
-    )
-    filters = {name: request[name] for name in REQUEST_FILTERS if request[name] is not None}
-    if request.date_from or request.date_to:
-        filters["date_id"] = slicing.Between(request.date_from, request.date_to)
-    try:
-        facts = {name: getattr(star, name) for name in dashboard.facts_behind(measures)}
-        # A saved filter bar may hold settings that bear on none of the measures asked for.
-        reached = {c for rows in facts.values() for c in dimensions.attach(rows, filters).columns}
-        filters = {name: allowed for name, allowed in filters.items() if name in reached}
-        cells = _evaluate(facts, dimensions, measures, by, filters)
-    except ValueError as refusal:
-        record = {"request_id": request.request_id, "refusal": str(refusal)}
-        return records_frame(star.spark, [record], ANSWER_SCHEMA)
-
-    wide = cells.select(
-        F.lit(request.request_id).cast("bigint").alias("request_id"),
-        F.to_json(F.struct(*by), {"ignoreNullFields": "false"}).alias("cell"),
-        *(F.col(name).cast("double") for name in measures),
+    tables = (*FACTS.values(), *star.masters, calendar)
+    saved = star.read(schemas.MEASURE_REQUESTS)
+    asked = stage(measure_requests.questions(saved, OPENING_SELECTION), "questions")
+    names, attributes = measure_requests.names_in_use(
+        asked, {name for table in tables for name in table.columns}
     )
-    return stage(wide.unpivot(["request_id", "cell"], measures, "measure", "value"), "answer")
+    facts = _facts(star, names, with_classes=not set(CLASS_COLUMNS).isdisjoint(attributes))
+    dimensions = replace(star.dimensions, calendar=calendar)
+    return measure_requests.answers(asked, facts, dimensions, attributes)
 
 
 def _evaluate(
