@@ -4,6 +4,7 @@ import json
 import statistics
 from datetime import date
 from decimal import Decimal
+from functools import partial
 from random import Random
 
 import pytest
@@ -20,7 +21,7 @@ from depotflow.plans import forecasting, outlook
 from depotflow.plans.star import Star
 from depotflow.sources.folders import TableFolder
 from depotflow.sources.scratch import stage
-from tests.support import assert_same_rows, day, demand_frame, frame, keyed
+from tests.support import assert_same_rows, day, demand_frame, frame, keyed, stored
 
 WEEK = [2, 1, 0, 3, 6, 12, 9]
 TRAINING_DAYS = 112
@@ -210,6 +211,31 @@ def test_learned_models_beat_the_naive_one_on_the_sample(spark, sample_dir, repo
     assert error < sum(row.absolute_error for row in naive.values())
 
 
+def test_the_benchmark_agrees_with_the_forecasts_that_its_job_wrote(
+    spark, sample_dir, tmp_path, monkeypatch
+):
+    few_trees = partial(boosted_trees.holdout_forecasts, settings=FEW_TREES)
+    monkeypatch.setattr(boosted_trees, "holdout_forecasts", few_trees)
+    baselines = forecasting.baseline_forecast_fact(spark, sample_dir, str(tmp_path))
+    simple = baselines.where("model_name IN ('naive', 'seasonal_naive')").collect()
+    benchmark = forecasting.forecast_benchmark_job(spark, sample_dir, str(tmp_path))
+    written = stored(spark, tmp_path, "fact_demand_forecasts").collect()
+
+    assert_same_rows([row for row in written if row.model_name.endswith("naive")], simple)
+    assert len(written) == 2 * len(simple)
+    cutoff, expected = min(row.forecast_date for row in written), []
+    for model in ("naive", "seasonal_naive", "holt_winters", "boosted_trees"):
+        for horizon in (7, 14, 28):
+            own = (row for row in written if row.model_name == model)
+            rows = [row for row in own if (row.forecast_date - cutoff).days < horizon]
+            errors = [float(row.forecast_units) - row.actual_units for row in rows]
+            actuals, missed = sum(row.actual_units for row in rows), sum(map(abs, errors))
+            rmse, wape = statistics.fmean(e * e for e in errors) ** 0.5, 100 * missed / actuals
+            metrics = missed / len(rows), rmse, statistics.fmean(errors), wape, 100 - wape
+            expected.append((model, horizon, len(rows), actuals, *metrics))
+    assert_same_rows(benchmark.collect(), expected)
+
+
 def test_the_outlook_is_plausible_and_follows_from_the_saved_model(spark, sample_dir, tmp_path):
     rows = outlook.forecast_next_28_days(spark, sample_dir, str(tmp_path)).collect()
     totals = {row[:3]: row.forecast_units for row in rows}
