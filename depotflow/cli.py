@@ -119,6 +119,7 @@ _OPTIONS = {
     "lead_time_pct": {"type": int, "help": "change in lead time, in percent"},
     "service_pct": {"type": int, "help": "service level, in percent"},
     "holding_pct": {"type": int, "help": "yearly holding rate, in percent"},
+    "share": {"type": float, "help": "part of the volume to move, e.g. 0.3"},
     "strict": {"action": "store_true", "help": "exit with an error if the audit finds a fault"},
     "days": {"type": _day_range, "metavar": "FIRST-LAST", "help": "export day columns to load"},
     "seed": {"type": int, "help": "seed of the random draws"},

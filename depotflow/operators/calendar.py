@@ -2,6 +2,8 @@
 
 from datetime import date
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,3 +37,10 @@ def dates_between(calendar: DataFrame, first: date | None, last: date | None) ->
     """The calendar's dates from ``first`` to ``last`` as ``demand_date``; none without both."""
     within = F.col("date_id").between(F.lit(first), F.lit(last))
     return calendar.where(within).select(F.col("date_id").alias("demand_date"))
+
+
+def days_between(calendar: DataFrame, days: range, first: date | None, last: date | None) -> range:
+    """The part of ``days`` that covers the dates from ``first`` to ``last``; it may be empty."""
+    wanted = calendar_days(calendar, days).where(F.col("date_id").between(first, last))
+    lowest, highest = wanted.agg(F.min("day_index"), F.max("day_index")).first()
+    return days[:0] if lowest is None else days[lowest : highest + 1]

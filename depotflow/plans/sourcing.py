@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from depotflow.defaults import BUSINESS_DATE
-from depotflow.operators import compliance, suppliers
+from depotflow.operators import compliance, second_sources, suppliers
 from depotflow.plans.star import Folders, Star
 from depotflow.sources.folders import TableFolder
+from depotflow.sources.scratch import checkpoint
 
 
 def supplier_risk_scores(spark: SparkSession, data_dir: Folders) -> DataFrame:
@@ -40,6 +41,28 @@ def supplier_sla_review_job(
     return months
 
 
+def dual_sourcing_job(
+    spark: SparkSession,
+    data_dir: Folders,
+    output_dir: str | None = None,
+    *,
+    share: float = second_sources.MOVED_SHARE,
+) -> DataFrame:
+    """Plan to move a share of each high-risk supplier's volume to a safer, quicker second source.
+
+    Writes and returns the plan by node as ``dual_sourcing_plan``, and writes what each supplier
+    loses or gains in a year as ``supplier_volume_shifts``.
+    """
+    star, output = Star(spark, data_dir), TableFolder.for_output(spark, output_dir)
+    scores = checkpoint(suppliers.risk_scores(star.supplier_stats))
+    plan = second_sources.dual_sourcing_plan(
+        star.plan, scores, star.products, star.suppliers, share
+    )
+    plan = output.write("dual_sourcing_plan", plan)
+    output.write("supplier_volume_shifts", second_sources.volume_shifts(plan))
+    return plan
+
+
 def approx_lead_time_quantiles(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Estimate each supplier's median and tail lead times, which a mean hides."""
     return suppliers.lead_time_quantiles(Star(spark, data_dir).orders)
