@@ -65,8 +65,9 @@ def map_batches(
     return rows.mapInArrow(per_partition, ddl)
 
 
-def slices(batches: Iterable[pa.RecordBatch], most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], most: int | None = None) -> Iterator[pa.RecordBatch]:
     """Cut batches into parts with at ``most`` so many bytes of ``text``, plus one whole text."""
+    most = most or SLICE_BYTES
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy()
         for start, stop in pairwise(arrays.run_bounds(arrays.offsets(sizes)[:-1] // most)):
