@@ -23,7 +23,8 @@ WITH periods AS (
     GROUP BY ALL
 )
 SELECT sku_id, warehouse_id, opening_date, closing_date, opening_stock,
-       coalesce(units_in, 0)::BIGINT AS received_units, coalesce(units_out, 0)::BIGINT AS sold_units,
+       coalesce(units_in, 0)::BIGINT AS received_units,
+       coalesce(units_out, 0)::BIGINT AS sold_units,
        closing_stock, (closing_date - opening_date - coalesce(days, 0))::INT AS missing_days,
        closing_stock - (opening_stock + received_units - sold_units) AS variance_units,
        (variance_units * unit_cost)::DECIMAL(28,2) AS variance_value,

@@ -5,7 +5,8 @@ WITH scores AS (
     FROM scores s JOIN supplier_master USING (supplier_id)
     WHERE risk_tier IN ('low', 'moderate')
     QUALIFY row_number() OVER (
-        PARTITION BY category_specialty ORDER BY s.contracted_lead_time_days, risk_score, supplier_id
+        PARTITION BY category_specialty
+        ORDER BY s.contracted_lead_time_days, risk_score, supplier_id
     ) = 1
 )
 SELECT sku_id, warehouse_id, risky.supplier_id, second.supplier_id AS second_supplier_id,
