@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from depotflow.llm.corpus import attach, join_findings, row_key, spare_name
 from depotflow.llm.expressions import NON_SPACE, between, let, numbers
+from depotflow.operators.combine import stack
 from depotflow.operators.lookups import join_lookup
 from depotflow.sources.scratch import stage
 
@@ -224,34 +225,48 @@ def _verified(runs: DataFrame, docs: DataFrame) -> DataFrame:
     A line meets its repeats under a hash of its place. Equal ones are combined before the shuffle,
     so a line that millions of documents share moves once per task.
     """
-    claims = runs.withColumn("line", F.explode(numbers(F.col("first"), F.col("stop"))))
-    source_line = F.col("line") - F.col("shift")
-    claims = claims.withColumn("original", F.xxhash64("source", source_line))
+    runs = runs.withColumn("place", _place_of_first_line(F.col("source")) - F.col("shift"))
+    repeats = runs.select("key", F.struct("first", "stop", "place").alias("run"))
+    # The runs that repeat one document overlap at will, so its lines are listed one by one.
+    source_lines = F.explode(numbers(F.expr("first - shift"), F.expr("stop - shift")))
+    originals = runs.select(F.col("source").alias("key"), source_lines.alias("line"))
     wanted = (
-        claims.select("key", "line", "original")
-        .union(claims.select("source", source_line, "original"))
+        stack([repeats, originals])
         .groupBy("key")
-        .agg(F.collect_set(F.struct("line", "original")).alias("wanted"))
+        .agg(F.collect_list("run").alias("repeats"), F.collect_set("line").alias("originals"))
     )
     texts = join_findings(
         docs.select("doc_id", "text"), row_key(), stage(wanted, "lines-to-compare"), F.col("key")
     )
 
     def contents(lines: Column) -> Column:
-        def content(entry: Column) -> Column:
-            own = lines[entry["line"]].cast("binary").alias("content")
-            return F.struct(entry["original"].alias("original"), own)
+        def placed(chosen: Column, place: Column) -> Column:
+            def entry(line: Column) -> Column:
+                content = lines[line].cast("binary").alias("content")
+                return F.struct((place + line).alias("original"), content)
 
-        return F.transform("wanted", content)
+            return F.transform(chosen, entry)
+
+        repeated = F.transform(
+            "repeats", lambda run: placed(numbers(run["first"], run["stop"]), run["place"])
+        )
+        own = placed(F.col("originals"), _place_of_first_line(F.col("key")))
+        return F.concat(F.flatten(repeated), own)
 
     versions = texts.select(F.inline(let(_filled_lines(), contents))).distinct()
     unequal = versions.groupBy("original").count().where("count > 1").select("original")
     unequal = stage(unequal, "unequal-lines")
     if unequal.isEmpty():
         return runs
+    claims = runs.selectExpr("*", "explode(sequence(place + first, place + stop - 1)) AS original")
     return runs.join(join_lookup(claims, unequal, "original", "semi"), _RUN, "anti")
 
 
+def _place_of_first_line(key: Column) -> Column:
+    """A hash that leaves room to add the numbers of a document's other lines."""
+    return F.shiftright(F.xxhash64(key), 1)
+
+
 def _without_runs(runs: Column) -> Column:
     """The ``text`` that is left, and the number of lines ``removed``."""
 
