@@ -20,6 +20,9 @@ from depotflow.session import task_count
 SEQUENCE_TOKENS = 1024
 GROUP_DOCUMENTS = 8192
 
+# Encoding takes fifteen times a slice's size, beside all that the tokenizer holds.
+_SLICE_BYTES = 2 << 20
+
 
 class FirstFit:
     """Bins of one size. Each tree node holds the most room in any bin below it.
@@ -84,7 +87,7 @@ def pack_documents(
 
     def cut_pieces(rows: Iterator[pa.RecordBatch]) -> Iterator[list]:
         encoder = tokenizing.encoder_for(shared.value)
-        for part in batches.slices(rows):
+        for part in batches.slices(rows, _SLICE_BYTES):
             ids, totals = encoder.encode(part["text"], end_id)
             counts = -(-totals // sequence_tokens)
             row, start = arrays.owners(counts), arrays.ranges(0, counts) * sequence_tokens
