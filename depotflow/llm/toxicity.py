@@ -141,7 +141,8 @@ def _continues(words: Words) -> np.ndarray:
 
 def _tokens(words: Words, features: arrays.HashSet) -> Tokens:
     token, feature = zip(*map(features.find, _features(words)))
-    return Tokens(_continues(words), np.concatenate(token), np.concatenate(feature))
+    places = (np.concatenate(each, dtype=np.int32) for each in (token, feature))
+    return Tokens(_continues(words), *places)
 
 
 def _tagged(labelled: pa.Table) -> Iterator[tuple[Words, np.ndarray]]:
