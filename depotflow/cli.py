@@ -129,6 +129,7 @@ _OPTIONS = {
     "cover_days": {"type": int, "help": "days of demand to hold above the reorder point"},
     "dates": {"type": date.fromisoformat, "nargs": "+", "help": "redo only these count dates"},
     "boundaries": {"type": date.fromisoformat, "nargs": "+", "help": "dates between the batches"},
+    "max_files": {"type": int, "help": "most feed files to merge at a time"},
     "stage": {"type": int, "choices": full_run.STAGE_NUMBERS, "help": "run this stage alone"},
     "restart": {"action": "store_true", "help": "redo the stages that an earlier run finished"},
     "measures": {"nargs": "+", "metavar": "NAME", "help": "measures to evaluate (default: all)"},

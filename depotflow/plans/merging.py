@@ -1,6 +1,6 @@
 """Batch jobs that keep a stored table current instead of reloading it."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
 from itertools import pairwise
 
@@ -11,7 +11,8 @@ from depotflow.plans.live_tables import LiveDemand, OrderBook
 from depotflow.plans.star import Folders, Star
 from depotflow.session import run_together
 from depotflow.sources import schemas
-from depotflow.sources.files import Journal, records_frame
+from depotflow.sources.deliveries import MAX_FILES, Deliveries
+from depotflow.sources.files import Journal
 from depotflow.sources.folders import TableFolder
 
 # The arrival dates at which one batch of the demand feed ends and the next begins.
@@ -27,31 +28,27 @@ def demand_incremental_merge(
     output_dir: str | None = None,
     *,
     boundaries: Sequence[date] = BATCH_BOUNDARIES,
+    max_files: int = MAX_FILES,
 ) -> DataFrame:
     """Merge the demand feed into ``live_demand`` in batches by arrival, and report on each.
 
     A batch rewrites only the days that it has rows for, and quarantines its faulty rows in
     ``rejected_arrivals``. A rerun resumes after the last finished batch, and adds batches for the
     files that have come since, however their rows are stamped. A file that was replaced counts as
-    new, and merging its old rows again changes nothing.
+    new, and merging its old rows again changes nothing. A backlog of over ``max_files`` is merged
+    so many files at a time, oldest first, until none is left.
     """
     star, output = Star(spark, data_dir), TableFolder.for_output(spark, output_dir)
     output.claim("demand_incremental_merge")
     inbox, live = star.folder_of(schemas.DAILY_DEMAND), LiveDemand(data_dir, output)
-    present = inbox.file_versions(schemas.DAILY_DEMAND)
-    deliveries = _plan_deliveries(inbox, present, output, boundaries)
-    planned = [(each["files"], span) for each in deliveries for span in each["spans"]]
-
+    deliveries = Deliveries(inbox, schemas.DAILY_DEMAND, output.location("_merge_plan"), max_files)
     progress = Journal(spark, output.location("_merge_log"))
-    log, days = progress.state.get("batches", []), progress.state.get("days", {})
-    for number, (own_files, span) in enumerate(planned[len(log) :], start=len(log) + 1):
-        # A file that has been replaced since it was planned belongs to a later delivery.
-        unchanged = [path for path, mark in own_files.items() if present.get(path) == mark]
-        rows = inbox.read_files(schemas.DAILY_DEMAND, unchanged).where(_received_in(span))
-        entry, days = _merge_batch(live, number, rows, days)
-        log = [*log, entry]
-        progress.commit({"batches": log, "days": days})
-    return records_frame(spark, log, MERGE_LOG_SCHEMA)
+
+    finished = progress.state["batch_no"] if progress.state else 0
+    for number, rows in _open_batches(deliveries, boundaries, finished):
+        entry, days = _merge_batch(live, number, rows, progress.state.get("days", {}))
+        progress.commit(entry | {"days": days})
+    return progress.entries(MERGE_LOG_SCHEMA).orderBy("batch_no")
 
 
 def po_updates_merge(
@@ -68,28 +65,38 @@ def po_updates_merge(
     return book.live_orders()
 
 
-def _plan_deliveries(
-    inbox: TableFolder, present: dict[str, str], output: TableFolder, boundaries: Sequence[date]
-) -> list[dict]:
-    """The ``files`` that each run found, and the ``spans`` of arrival that are their batches.
+def _open_batches(
+    deliveries: Deliveries, boundaries: Sequence[date], finished: int
+) -> Iterator[tuple[int, DataFrame]]:
+    """The number and rows of each batch after the ``finished`` one, until no new file is left."""
+    plan = deliveries.latest or _plan_delivery(deliveries, boundaries)
+    while plan:
+        numbered = enumerate(plan["spans"], start=plan["first_batch"])
+        if due := [(number, span) for number, span in numbered if number > finished]:
+            rows = deliveries.latest_rows()
+            yield from ((number, rows.where(_received_in(span))) for number, span in due)
+        plan = _plan_delivery(deliveries, boundaries)
+
+
+def _plan_delivery(deliveries: Deliveries, boundaries: Sequence[date]) -> dict | None:
+    """Take the next files, if any, with the ``spans`` of arrival that are their batches.
 
     This is recorded before any of them runs, so a batch takes the same rows if it has to run again.
-    The first run has a batch on each side of every boundary, and later ones only those with rows.
+    The first delivery has a batch on each side of every boundary, later ones only those with rows.
     """
-    plan = Journal(output.spark, output.location("_merge_plan"))
-    deliveries = plan.state.get("deliveries", [])
-    taken = {version for each in deliveries for version in each["files"].items()}
-    new_files = dict(sorted(present.items() - taken))
-    if deliveries and not new_files:
-        return deliveries
+    new_files, previous = deliveries.waiting(), deliveries.latest
+    if previous and not new_files:
+        return None
 
     spans = list(pairwise([None, *(day.isoformat() for day in sorted(boundaries)), None]))
-    if deliveries:
-        rows = inbox.read_files(schemas.DAILY_DEMAND, new_files)
+    first_batch = 1
+    if previous:
+        rows = deliveries.read(new_files)
         counts = rows.agg(*(F.count_if(_received_in(span)) for span in spans)).first()
         spans = [span for span, count in zip(spans, counts, strict=True) if count]
-    plan.commit({"deliveries": [*deliveries, {"files": new_files, "spans": spans}]})
-    return plan.state["deliveries"]
+        first_batch = previous["first_batch"] + len(previous["spans"])
+    deliveries.take(new_files, {"first_batch": first_batch, "spans": spans})
+    return deliveries.latest
 
 
 def _received_in(span: Sequence[str | None]) -> Column:

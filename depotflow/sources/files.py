@@ -90,6 +90,12 @@ class Journal:
         self._number = int(names[-1].removesuffix(".json")) if names else 0
         self.state: dict = read_json(spark, child(folder, names[-1])) if names else {}
 
+    def entries(self, ddl: str) -> DataFrame:
+        """The declared fields of every entry so far, a row for each."""
+        if not self._number:
+            return records_frame(self._spark, [], ddl)
+        return self._spark.read.json(child(self._folder, "*.json"), ddl, multiLine=True)
+
     def commit(self, state: dict) -> None:
         """Make ``state`` the current one."""
         draft = child(self._folder, f"_{uuid.uuid4().hex}")

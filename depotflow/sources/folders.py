@@ -72,12 +72,11 @@ class TableFolder:
         rows = self.spark.read.schema(table.ddl).parquet(path)
         return rows if rows.columns == table.columns else rows.select(table.columns)
 
-    def file_versions(self, table: Table) -> dict[str, str]:
-        """Each file of a table by its path, with a mark that changes if the file is replaced."""
+    def file_versions(self, table: Table) -> DataFrame:
+        """The ``path`` and ``length`` of each file of a table, and when it was ``modified``."""
         _, path = self._find(table)
         listing = self.spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-        mark = F.concat_ws(" bytes at ", "length", F.unix_millis("modificationTime"))
-        return dict(listing.select("path", mark).collect())
+        return listing.select("path", "length", F.unix_millis("modificationTime").alias("modified"))
 
     def read_files(self, table: Table, paths: Collection[str]) -> DataFrame:
         """The rows in some of the files that ``file_versions`` lists."""

@@ -13,6 +13,7 @@ from depotflow import statements
 from depotflow.plans import inventory, merging
 from depotflow.plans.star import Star
 from depotflow.sources import schemas
+from depotflow.sources.deliveries import Deliveries
 from depotflow.sources.files import Journal
 from depotflow.sources.folders import TableFolder
 from depotflow.sources.versioned import VersionedTable
@@ -145,6 +146,46 @@ def test_the_demand_merge_takes_late_files_whatever_their_stamps(spark, awkward_
     assert_matches_statement(fact, "demand_fact_load", awkward_dir)
 
 
+def test_a_backlog_is_merged_a_few_files_at_a_time_across_a_stop(spark, awkward_dir, tmp_path):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "out")
+    rows = table_rows(awkward_dir, schemas.DAILY_DEMAND)
+    for number in range(5):
+        write_tables(inbox, {schemas.DAILY_DEMAND: rows[number::5]}, part=f"file-{number}")
+
+    def run():
+        folders = [inbox, awkward_dir]
+        return merging.demand_incremental_merge(spark, folders, output, boundaries=[], max_files=2)
+
+    # The first delivery's plan, table and log, and then the second one's plan.
+    with stopped_after_commits(4):
+        run()
+    log = run().collect()
+    assert [batch.batch_no for batch in log] == [1, 2, 3]
+    assert sum(batch.rows_read for batch in log) == len(rows)
+    plans = Journal(spark, f"{output}/_merge_plan").entries("files array<struct<path string>>")
+    assert sorted(len(plan.files) for plan in plans.collect()) == [1, 2, 2]
+    fact = Star(spark, [output, awkward_dir]).demand
+    assert_matches_statement(fact, "demand_fact_load", awkward_dir)
+
+
+def test_a_replaced_file_leaves_its_delivery_and_waits_for_the_next(spark, awkward_dir, tmp_path):
+    inbox, table = TableFolder(spark, tmp_path / "inbox"), schemas.DAILY_DEMAND
+    rows, journal = table_rows(awkward_dir, table), str(tmp_path / "_taken")
+    write_tables(tmp_path / "inbox", {table: rows[:3]}, part="steady")
+    write_tables(tmp_path / "inbox", {table: rows[3:5]}, part="resent")
+    first = Deliveries(inbox, table, journal)
+    assert first.latest is None
+    first.take(first.waiting(), {"night": 1})
+    assert (first.latest_rows().count(), first.waiting()) == (5, [])
+
+    write_tables(tmp_path / "inbox", {table: rows[3:50]}, part="resent")
+    second = Deliveries(inbox, table, journal)
+    assert (second.latest, second.latest_rows().count()) == ({"night": 1}, 3)
+    assert second.read(second.waiting()).count() == 47
+    with pytest.raises(ValueError, match="at least one file"):
+        Deliveries(inbox, table, journal, max_files=0)
+
+
 def test_a_one_day_batch_rewrites_only_that_day(spark, awkward_dir, tmp_path):
     inbox, output, stamp = tmp_path / "inbox", str(tmp_path / "out"), datetime(2025, 9, 29)
     deliveries = {
