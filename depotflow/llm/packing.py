@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from depotflow.llm import arrays, batches, tokenizing
 from depotflow.llm.words import utf8
+from depotflow.operators.lookups import join_lookup
 from depotflow.session import task_count
+from depotflow.sources.scratch import stage
 
 SEQUENCE_TOKENS = 1024
 GROUP_DOCUMENTS = 8192
@@ -79,8 +81,9 @@ def pack_documents(
     unsigned 32-bit integers. Other columns are not carried over.
 
     A null or empty text is the end id alone, and a long one loses no id. Every row is packed, also
-    with a null or repeated ``doc_id``. Pieces of equal length are placed in the order of a hash, so
-    the result depends on the rows and ``seed``, but not on how they are partitioned.
+    with a null or repeated ``doc_id``, and a mass of equal rows spreads over all groups. Pieces of
+    equal length are placed in the order of a hash, so the result depends on the rows and ``seed``,
+    but not on how they are partitioned.
     """
     groups = max(math.ceil(docs.count() / group_documents), 1)
     shared = tokenizing.broadcast_tokenizer(docs.sparkSession, tokenizer)
@@ -112,7 +115,7 @@ def pack_documents(
             yield [*batch.columns[:4], sequence_id, offset, tokenizing.id_bytes(ids, length)]
 
     piece = "doc_id long, start long, length long, doc_tokens long"
-    drawn = docs.select("doc_id", "text", F.xxhash64("doc_id", "text", F.lit(seed)).alias("draw"))
+    drawn = _with_draws(docs.select("doc_id", "text"), group_documents, seed)
     pieces = (
         batches.map_batches(drawn, cut_pieces, f"{piece}, draw long, ids binary")
         .withColumn("group", F.pmod("draw", F.lit(groups)))
@@ -144,3 +147,31 @@ def assemble_sequences(
         F.col("parts.offset").alias("offsets"),
         F.when(F.bit_count("n_tokens") == 1, ids).otherwise(padded).alias("ids"),
     )
+
+
+def _with_draws(rows: DataFrame, group_documents: int, seed: int) -> DataFrame:
+    """Add the ``draw`` that picks each row's group.
+
+    Equal rows would all draw the same one. So where an id has more rows than a group should, its
+    equal rows are counted, and are dealt out again in blocks with a draw for each copy.
+    """
+    draw = F.xxhash64("doc_id", "text", F.lit(seed))
+    hashed = rows.withColumn("id_hash", F.xxhash64("doc_id"))
+    crowded = hashed.groupBy("id_hash").count().where(F.col("count") > group_documents)
+    crowded = stage(crowded.select("id_hash"), "crowded-ids")
+    if crowded.isEmpty():
+        return rows.withColumn("draw", draw)
+
+    first, last = F.col("first"), F.col("count") - 1
+    block = F.sequence(first, F.least(first + group_documents - 1, last))
+    copies = (
+        join_lookup(hashed, crowded, "id_hash", "semi")
+        .groupBy("doc_id", "text")
+        .count()
+        .withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(group_documents))))
+        .repartition(task_count(rows.sparkSession), draw, first)
+        .withColumn("copy", F.explode(block))
+        .select("doc_id", "text", F.xxhash64(draw, "copy").alias("draw"))
+    )
+    others = join_lookup(hashed, crowded, "id_hash", "anti")
+    return others.select("doc_id", "text", draw.alias("draw")).union(copies)

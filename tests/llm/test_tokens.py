@@ -1,7 +1,7 @@
 """Token ids equal the library's, and survive packing and the file format unchanged."""
 
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate
 from random import Random
 
@@ -65,6 +65,19 @@ def test_the_first_bin_stays_open_when_a_group_outgrows_its_tree():
     assert [tree.place(length) for length in (7, 7, 7, 3)] == [(0, 0), (1, 0), (2, 0), (0, 7)]
 
 
+def test_a_mass_of_equal_rows_is_packed_in_all_groups(as_if_large):
+    rows = [(None, None)] * 1201 + [(7, "one")] * 499 + [(n, "one two") for n in range(300)]
+    docs = frame(DOCUMENTS, rows)
+    pieces = packing.pack_documents(docs, sequence_tokens=64, group_documents=200).collect()
+    assert Counter((piece.doc_id, *id_list(piece.ids)) for piece in pieces) == Counter(
+        (doc_id, *plain_ids(text)) for doc_id, text in rows
+    )
+    assert len({(piece.sequence_id, piece.offset) for piece in pieces}) == len(rows)
+    assert max(Counter(piece.sequence_id % 10 for piece in pieces).values()) < 260
+    again = packing.pack_documents(docs.repartition(5), None, 64, 200).collect()
+    assert Counter(piece[:-1] for piece in again) == Counter(piece[:-1] for piece in pieces)
+
+
 def test_packing_keeps_every_id_and_wastes_little(texts):
     docs = documents(texts)
     pieces = packing.pack_documents(docs, sequence_tokens=64, group_documents=150)
