@@ -22,6 +22,7 @@ from depotflow.llm import (
     spelling,
     token_files,
     toxicity,
+    word_classes,
 )
 from depotflow.sources import files, scratch
 
@@ -102,7 +103,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's personal data and the terms that disclose it, and its sanitised text."""
-    sanitised = sanitisation.sanitise(read_table(spark, folder, "documents"))
+    policy = sanitisation.Policy(classes=word_classes.SHAPES)
+    sanitised = sanitisation.sanitise(read_table(spark, folder, "documents"), policy)
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("pii_spans", lambda span: span["kind"].isin(*kinds))

@@ -13,7 +13,7 @@ any entity is generalised or removed wherever it occurs, also where the entity i
 
 import re
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -24,9 +24,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depotflow.llm import arrays, batches
+from depotflow.llm import arrays, batches, word_classes
 from depotflow.llm.corpus import ROW_KEY_TYPE, attach, row_key, spare_name
 from depotflow.llm.overlaps import shared_documents
+from depotflow.llm.word_classes import WordClass
 from depotflow.llm.words import ALPHANUMERIC, Words
 from depotflow.operators.lookups import join_lookup
 from depotflow.sources.scratch import stage
@@ -110,8 +111,10 @@ class Policy:
     in a text that has it in lower-case letters only, and not as part of an entity.
 
     ``protected_terms`` are further entities, in any case. ``broader_terms`` leads from a lower-case
-    term to a more general one; a disclosing term becomes the first on that path which is safe, and
-    is removed if there is none.
+    term to a more general one; a disclosing term becomes the first on that path which is safe.
+    Failing that, it becomes the label of the first safe one of the ``classes`` that it is in, such
+    as ``word_classes.SHAPES``, and is otherwise removed. A class is counted and scored like a term,
+    so if only the documents of one entity have numbers, "[NUMBER]" is not safe either.
     """
 
     threshold: float = 0.98
@@ -119,6 +122,7 @@ class Policy:
     spare_plain_words: bool = True
     protected_terms: tuple[str, ...] = ()
     broader_terms: Mapping[str, str] = field(default_factory=dict)
+    classes: Sequence[WordClass] = ()
 
     def entities(self, texts: pa.Array) -> dict[int, list[Span]]:
         """The entities of each text that has any, by start and then by kind."""
@@ -148,16 +152,20 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     is repeated or has no ``doc_id``.
     """
     terms = disclosing_terms(docs, policy)
-    substitutes = _safe_substitutes(terms, policy)
+    substitutes, classes = _safe_substitutes(terms, policy), _safe_classes(terms, policy)
 
     def rewrite(texts: pa.Array, term_spans: pa.Array) -> list:
         found = policy.entities(texts)
         for row in pc.indices_nonzero(term_spans.is_valid()).to_pylist():
             places = term_spans[row].as_py()
             found[row] = _with_terms(texts[row].as_py(), found.get(row, []), places, policy)
+        originals = {row: texts[row].as_py() for row in found}
+        words = [originals[row][span.start : span.end] for row in found for span in found[row]]
+        labels = word_classes.labels(words, classes)
+        general = {word: substitutes.get(word.lower(), labels.get(word, "")) for word in words}
         rewritten = [None] * len(texts)
         for row, spans in found.items():
-            rewritten[row] = _rewritten(texts[row].as_py(), spans, substitutes)
+            rewritten[row] = _rewritten(originals[row], spans, general)
         return [[found.get(row, []) for row in range(len(texts))], rewritten]
 
     name = spare_name(docs)
@@ -176,7 +184,7 @@ def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     mentions = stage(_mentions(texts, policy), "mentions")
     size = F.lit(float(texts.count()))
     terms = mentions.select("document", F.explode("terms").alias("term"))
-    candidates = stage(_candidates(texts, terms, size, policy.threshold), "candidate-terms")
+    candidates = stage(_candidates(texts, terms, size, policy), "candidate-terms")
 
     def disclosure(with_both: Column) -> Column:
         with_both = F.least(with_both, F.col("with_entity"))
@@ -204,7 +212,7 @@ def _disclosure(share: Column, information: Column) -> Column:
     return F.try_divide(information + F.log(share), information)
 
 
-def _candidates(texts: DataFrame, terms: DataFrame, size: Column, threshold: float) -> DataFrame:
+def _candidates(texts: DataFrame, terms: DataFrame, size: Column, policy: Policy) -> DataFrame:
     """Each ``term`` that can reach the threshold, its ``kind`` and the documents ``with_term``.
 
     Even the most informative entity must be in a certain share of a term's documents. A common
@@ -214,8 +222,9 @@ def _candidates(texts: DataFrame, terms: DataFrame, size: Column, threshold: flo
         F.count("*").alias("with_any"), F.bit_xor(F.xxhash64("document")).alias("digest")
     )
     beside = stage(beside, "terms")
-    least_share = F.pow(size, threshold - 1) * (1 - _ROUNDING_ALLOWANCE)
-    counted = beside.join(_document_frequencies(texts, _sieve(beside)), "term").select(
+    least_share = F.pow(size, policy.threshold - 1) * (1 - _ROUNDING_ALLOWANCE)
+    frequencies = _document_frequencies(texts, _sieve(beside), policy.classes)
+    counted = beside.join(frequencies, "term").select(
         "term",
         "with_term",
         F.xxhash64("with_term", "with_any", "digest").alias("kind"),
@@ -250,7 +259,7 @@ def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
     def find_mentions(rows: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for part in batches.slices(rows):
             if found := policy.entities(part["text"]):
-                yield _contexts(part["text"].take(list(found)), found.values())
+                yield _contexts(part["text"].take(list(found)), found.values(), policy.classes)
 
     ddl = "entities array<string>, terms array<long>"
     return batches.map_batches(texts, find_mentions, ddl).select(
@@ -260,7 +269,9 @@ def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def _contexts(texts: pa.Array, entities: Iterable[list[Span]]) -> list:
+def _contexts(
+    texts: pa.Array, entities: Iterable[list[Span]], classes: Sequence[WordClass]
+) -> list:
     def named(kind: str, value: str) -> str:
         return f"{kind}:{_digits(value) if kind in ('card', 'phone') else value.lower()}"
 
@@ -270,8 +281,12 @@ def _contexts(texts: pa.Array, entities: Iterable[list[Span]]) -> list:
     ]
     words = Words(texts, ALPHANUMERIC)
     once = np.sort(arrays.first_in_row(words.hashes, words.text_of))
-    counts = np.bincount(words.text_of[once], minlength=len(texts))
-    return [names, batches.lists(words.hashes[once].view(np.int64), counts)]
+    with_class, number = np.nonzero(word_classes.present(texts, classes))
+    class_terms = np.array([each.term for each in classes], np.int64)
+    terms = np.concatenate([words.hashes[once].view(np.int64), class_terms[number]])
+    text_of = np.concatenate([words.text_of[once], with_class])
+    counts = np.bincount(text_of, minlength=len(texts))
+    return [names, batches.lists(terms[np.argsort(text_of, kind="stable")], counts)]
 
 
 def _sieve(terms: DataFrame) -> Broadcast:
@@ -290,7 +305,9 @@ def _sifted(words: Words, sieve: Broadcast) -> np.ndarray:
     return np.flatnonzero(sieve.value[bit >> 3] >> (bit & 7) & 1)
 
 
-def _document_frequencies(texts: DataFrame, sieve: Broadcast) -> DataFrame:
+def _document_frequencies(
+    texts: DataFrame, sieve: Broadcast, classes: Sequence[WordClass]
+) -> DataFrame:
     def count_terms(rows: Iterator[pa.RecordBatch]) -> Iterator[list]:
         documents = Counter()
         for part in batches.slices(rows):
@@ -299,6 +316,8 @@ def _document_frequencies(texts: DataFrame, sieve: Broadcast) -> DataFrame:
             once = passed[arrays.first_in_row(words.hashes[passed], words.text_of[passed])]
             terms, counts = np.unique(words.hashes[once].view(np.int64), return_counts=True)
             documents.update(dict(zip(terms.tolist(), counts.tolist())))
+            with_class = word_classes.present(part["text"], classes).sum(axis=0).tolist()
+            documents.update({each.term: count for each, count in zip(classes, with_class)})
             if len(documents) >= _TERMS_PER_TASK:
                 yield [list(documents), list(documents.values())]
                 documents.clear()
@@ -348,6 +367,13 @@ def _safe_substitutes(terms: DataFrame, policy: Policy) -> dict[str, str]:
     return substitutes
 
 
+def _safe_classes(terms: DataFrame, policy: Policy) -> list[WordClass]:
+    """The policy's classes of words that are not themselves among the disclosing ``terms``."""
+    disclosing = terms.where(F.col("term").isin([each.term for each in policy.classes]))
+    unsafe = {row.term for row in disclosing.collect()}
+    return [each for each in policy.classes if each.term not in unsafe]
+
+
 def _by_start(spans: list[Span]) -> list[Span]:
     return sorted(spans, key=lambda span: span.start)
 
@@ -377,11 +403,11 @@ def _without_inner_terms(spans: list[Span]) -> Iterator[Span]:
         reached = max(reached, span.end)
 
 
-def _rewritten(text: str, spans: list[Span], substitutes: dict[str, str]) -> str:
+def _rewritten(text: str, spans: list[Span], general: dict[str, str]) -> str:
     parts, reached = [], 0
     for kind, start, end in spans:
         if start >= reached:
-            substitute = substitutes.get(text[start:end].lower(), "")
-            parts += [text[reached:start], substitute if kind == "term" else f"[{kind.upper()}]"]
+            substitute = general[text[start:end]] if kind == "term" else f"[{kind.upper()}]"
+            parts += [text[reached:start], substitute]
         reached = max(reached, end)
     return "".join([*parts, text[reached:]])

@@ -15,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from depotflow.llm import overlaps, queries
+from depotflow.llm import overlaps, queries, word_classes
 from depotflow.llm.sanitisation import Policy, disclosing_terms, sanitise
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import frame, keyed, pairs
@@ -156,6 +156,38 @@ def test_a_term_is_generalised_until_it_is_safe(corpus):
     assert texts[26].endswith(" takes medicine for [PROTECTED]")
 
 
+def test_a_term_outside_the_taxonomy_is_generalised_to_its_class(corpus):
+    text = "Ask Ørsted in room k9 on 4711 for zed, at zed@mail.example"
+    everyday = ["Ask in room 12 on level b2"] * 50
+    policy = Policy(broader_terms={"quillby": "someone"}, classes=word_classes.SHAPES)
+    docs = documents([text, *corpus, *everyday])
+    texts = pairs(sanitise(docs, policy), "doc_id", "sanitised_text")
+    assert texts[0] == "Ask [NAME] in room [CODE] on [NUMBER] for , at [EMAIL]"
+    assert texts[21] == "Ökonom someone was seen"
+
+
+def test_a_class_that_discloses_an_entity_gives_way_to_a_broader_one():
+    policy = Policy(classes=word_classes.SHAPES)
+    texts = ["locker 4711 is for zed@mail.example"] * 3
+    texts += ["locker is for mail example"] * 50
+    for other, left in (("locker", "locker  is"), ("locker b2", "locker [CODE] is")):
+        first = keyed(sanitise(documents([*texts, *[other] * 20]), policy), "doc_id")[0]
+        assert first.sanitised_text == f"{left} for [EMAIL]"
+
+
+@settings(max_examples=300)
+@given(st.none() | st.text("aZÄé07 _\n東", max_size=8))
+def test_word_classes_equal_a_look_at_each_word(text):
+    words = re.findall(r"[^ _\n]+", text or "")
+    expected = [
+        any(word.isdigit() for word in words),
+        any(character.isdigit() for word in words for character in word),
+        any(word[0].isupper() for word in words),
+    ]
+    texts = pa.array([text], pa.string())
+    assert word_classes.present(texts, word_classes.SHAPES).tolist() == [expected]
+
+
 def test_the_report_lists_and_digests_the_base_spans(spark, sample_dir):
     texts = pairs(queries.read_table(spark, sample_dir, "documents"), "doc_id", "text")
     report = keyed(queries.personal_data(spark, sample_dir), "doc_id")
