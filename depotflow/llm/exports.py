@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from depotflow.llm import packing
+from depotflow.llm import packing, quality, spelling
 from depotflow.llm.language_model import train_language_model
 from depotflow.llm.queries import read_table
 from depotflow.llm.token_files import write_token_files
@@ -22,3 +22,15 @@ def training_sequences(spark: SparkSession, folder: str, output: str) -> None:
 def language_model(spark: SparkSession, folder: str, output: str) -> None:
     """Train a trigram model on the whole corpus, for ``LanguageModel.load``."""
     train_language_model(read_table(spark, folder, "documents"), output)
+
+
+def respelled_documents(spark: SparkSession, folder: str, output: str) -> None:
+    """Write the corpus with each rare spelling variant replaced by its usual form."""
+    docs = read_table(spark, folder, "documents")
+    variants = spelling.spelling_variants(spelling.letter_runs(docs))
+    spelling.respell(docs, variants).write.parquet(output)
+
+
+def quality_documents(spark: SparkSession, folder: str, output: str) -> None:
+    """Write the documents that pass the quality rules of their language and source."""
+    quality.drop_low_quality(read_table(spark, folder, "documents")).write.parquet(output)

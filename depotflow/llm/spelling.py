@@ -11,16 +11,18 @@ letters of the other half, and so on with quarters until each part is small. No
 way, and even a million anagrams, which no k-d tree can tell apart, spread over many tasks.
 """
 
+import re
 import string
 from collections.abc import Iterator
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotflow.llm import arrays, batches
+from depotflow.llm.corpus import attach, row_key, spare_name, with_text
 from depotflow.llm.kd_tree import KdForest
 from depotflow.operators.combine import stack
 from depotflow.operators.lookups import join_lookup
@@ -46,9 +48,7 @@ def letter_runs(docs: DataFrame, letters: str = LETTERS) -> DataFrame:
 
     Texts of any length are read whole; a null one has no runs. Other columns are ignored.
     """
-    text = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    runs = F.regexp_extract_all(text, F.lit(f"{letters}+"), 0)
-    return docs.select("doc_id", F.explode(runs).alias("word"))
+    return docs.select("doc_id", F.explode(_runs(letters)).alias("word"))
 
 
 def count_words(
@@ -106,6 +106,31 @@ def spelling_variants(
     return rooted.select("word", "form", root, "n", "n_near", "form_n")
 
 
+def respell(docs: DataFrame, variants: DataFrame, letters: str = LETTERS) -> DataFrame:
+    """Replace each word of ``text`` by its root in ``variants``, a result of ``spelling_variants``.
+
+    A word in capitals or with a capital first letter stays so, as far as A-Z go. Every row comes
+    back with its other columns, whatever their names, and any ``n_chars`` is kept true. Null and
+    empty texts are unchanged, long ones are read whole, and repeated rows get the same result.
+    """
+    roots = stage(variants.where("root != word").select("word", "root"), "word-roots")
+    word = F.explode(F.array_distinct(_runs(letters))).alias("word")
+    corrections = (
+        join_lookup(docs.select(row_key().alias("key"), word), roots, "word")
+        .groupBy("key")
+        .agg(F.collect_set(F.struct("word", "root")).alias("roots"))
+    )
+
+    def rewrite(texts: pa.Array, found: pa.Array) -> list:
+        run, own_roots = re.compile(f"{letters}+"), found.to_pylist()
+        return [[own and _respelled(text.as_py(), run, own) for text, own in zip(texts, own_roots)]]
+
+    name = spare_name(docs)
+    marked = attach(docs, corrections, name)
+    rewritten = batches.annotate(marked, rewrite, f"{name} string", F.col(name)["roots"])
+    return with_text(rewritten, F.col(name)).drop(name)
+
+
 def near_pairs(words: DataFrame, tree_words: int = TREE_WORDS) -> DataFrame:
     """Each near pair among the stored rows of ``count_words``, once.
 
@@ -130,6 +155,26 @@ def near_pairs(words: DataFrame, tree_words: int = TREE_WORDS) -> DataFrame:
     return batches.map_batches(dealt, search_trees, ddl)
 
 
+def _runs(letters: str) -> Column:
+    text = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    return F.regexp_extract_all(text, F.lit(f"{letters}+"), 0)
+
+
+def _respelled(text: str, run: re.Pattern, corrections: list[dict]) -> str:
+    # As bytes, only A-Z change their case.
+    roots = {each["word"].encode(): each["root"].encode() for each in corrections}
+
+    def corrected(match: re.Match) -> str:
+        word = match[0].encode()
+        if (root := roots.get(word.lower())) is None:
+            return match[0]
+        if word.isupper():
+            return root.upper().decode()
+        return (root.capitalize() if word[:1].isupper() else root).decode()
+
+    return run.sub(corrected, text)
+
+
 def _grouped(words: DataFrame, tree_words: int) -> DataFrame:
     """Each word in every ``group`` in which it may meet a near word.
 

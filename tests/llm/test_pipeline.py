@@ -202,6 +202,19 @@ def test_the_command_line_keeps_token_files_sequences_and_the_model(spark, tmp_p
     assert LanguageModel.load(spark, f"{tmp_path}/language_model").tokens == 3
 
 
+def test_the_command_line_keeps_respelled_and_filtered_documents(spark, tmp_path):
+    # The misspelling is made up for the test.
+    good = prose(Random(6), 80)
+    folder = corpus_folder(tmp_path, [(1, "lantern " * 25), (2, "lantrn " * 5), (3, good)])
+
+    def exported(name):
+        command_line.main([name, "--input", folder, "--output", f"{tmp_path}/{name}"])
+        return {row.doc_id: row.text for row in spark.read.parquet(f"{tmp_path}/{name}").collect()}
+
+    assert exported("respelled_documents") == {1: "lantern " * 25, 2: "lantern " * 5, 3: good}
+    assert exported("quality_documents") == {3: good}
+
+
 def test_the_pipeline_resumes_from_its_work_folder(spark, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
     folder = corpus_folder(tmp_path, [(1, "kept"), (2, "a test item")], items=[(1, "test item")])

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from depotflow.llm import kd_tree, spelling
-from depotflow.llm.spelling import letter_runs, spelling_variants
+from depotflow.llm.spelling import letter_runs, respell, spelling_variants
 from tests.llm.support import ODD_TEXTS, documents
 from tests.support import assert_same_rows, frame, keyed
 
@@ -103,3 +103,28 @@ def test_no_words_give_no_rows():
     assert spelling_variants(letter_runs(documents([]))).collect() == []
     with pytest.raises(ValueError, match="dominance"):
         spelling_variants(occurrences({}), dominance=1)
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_respelling_puts_roots_in_place_of_variants_and_keeps_all_else(large, request):
+    variants = spelling_variants(occurrences({"lanterné": 125, "lantrné": 25, "lantné": 5}))
+    if large:
+        request.getfixturevalue("as_if_large")
+    long = "word " * 100_000
+    changes = [
+        (1, "Lantné, LANTRNé\n2lantrné lantrnés", "Lanterné, LANTERNé\n2lanterné lantrnés"),
+        (1, "lanterné", "lanterné"),
+        *[(None, "lantné", "lanterné")] * 2,
+        (2, f"{long}lantrné", f"{long}lanterné"),
+        *((3, text, text) for text in ODD_TEXTS),
+    ]
+    ddl = "doc_id bigint, text string, n_chars int, root string, key string, _work0 string"
+    given, expected = (
+        [(row[0], row[side], len(row[side] or ""), "own", "own", "own") for row in changes]
+        for side in (1, 2)
+    )
+    docs = frame(ddl, given)
+    respelled = respell(docs, variants)
+    assert respelled.dtypes == docs.dtypes
+    assert_same_rows(respelled.collect(), expected)
+    assert respell(docs.limit(0), variants).collect() == []
