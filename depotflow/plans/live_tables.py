@@ -37,7 +37,7 @@ class LiveDemand:
             faulty = demand.rejected_rows(feed, products, warehouses, calendar)
             return self._output.write_partition("rejected_arrivals", faulty, "batch", batch)
 
-        merge = partial(self.table.merge, batch, candidates, upsert)
+        merge = partial(self.table.merge, batch, candidates, upsert, laid_out=True)
         _, rejected = run_together(feed.sparkSession, merge, quarantine)
         return rejected
 
