@@ -65,3 +65,28 @@ def test_a_merge_collapses_a_mass_of_copies_before_it_moves_them(feed, products,
     merged = demand.merge_demand(frame(LIVE_DEMAND, []), with_copies(feed), products)
     assert len(shuffles_of(merged)) == 2
     assert merged.agg(F.count("*"), F.sum("demand_units")).first() == (KEYS, KEYS + SKUS)
+
+
+def fact_of(feed, products):
+    days = [(day(offset), 3, None) for offset in range(DAYS)]
+    calendar = frame("date_id date, wday int, event_name_1 string", days)
+    warehouses = frame("warehouse_id string", [("W0",), ("W1",)])
+    return demand.demand_fact(feed, products, F.broadcast(warehouses), F.broadcast(calendar))
+
+
+@pytest.mark.parametrize("per_node", [demand.node_totals, demand.node_series])
+def test_work_per_node_reuses_the_shuffle_of_the_feed(feed, products, shuffles_of, per_node):
+    assert shuffles_of(per_node(fact_of(feed, products))) == ["sku_id"]
+
+
+def test_a_large_catalogue_comes_to_the_feed(feed, products, shuffles_of, as_if_large):
+    fact = fact_of(feed, products)
+    assert shuffles_of(fact) == ["sku_id", "sku_id"]
+    totals = fact.agg(F.count("*"), F.sum("demand_units"), F.sum("revenue")).first()
+    assert totals == (KEYS, KEYS + SKUS, 2 * (KEYS + SKUS))
+
+
+def test_the_fact_collapses_a_mass_of_copies_before_it_moves_them(feed, products, shuffles_of):
+    fact = fact_of(with_copies(feed), products)
+    assert shuffles_of(fact) == ["demand_date"]
+    assert fact.agg(F.count("*"), F.sum("demand_units")).first() == (KEYS, KEYS + SKUS)
