@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from depotflow.operators import demand
+from depotflow.operators import audits, demand
 from depotflow.sources.schemas import LIVE_DEMAND
 from tests.support import MONDAY, day, frame
 
@@ -90,3 +90,9 @@ def test_the_fact_collapses_a_mass_of_copies_before_it_moves_them(feed, products
     fact = fact_of(with_copies(feed), products)
     assert shuffles_of(fact) == ["demand_date"]
     assert fact.agg(F.count("*"), F.sum("demand_units")).first() == (KEYS, KEYS + SKUS)
+
+
+def test_a_key_check_shuffles_runs_of_days_not_single_ones(feed, shuffles_of):
+    found = audits.Unique("feed", ["demand_date", "sku_id"]).violations({"feed": feed})
+    assert shuffles_of(found) == ["sku_id"]
+    assert found.collect() == [("demand_date,sku_id", SKUS)]
