@@ -58,7 +58,7 @@ def stream_feed_quality(
     def on_batch(number: int, rows: DataFrame) -> None:
         masters = Star(spark, data_dir).demand_masters
         checked = stage(audits.checked_arrivals(rows, *masters), "arrivals")
-        seen.merge(number, checked, audits.merge_arrivals)
+        seen.merge(number, checked, audits.merge_arrivals, laid_out=True)
         quality.catch_up()
 
     consume(star, DAILY_DEMAND, output, on_batch, pace)

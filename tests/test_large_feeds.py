@@ -5,7 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from depotflow.operators import audits, demand
+from depotflow.operators import audits, demand, layout
+from depotflow.plans.star import Star
 from depotflow.sources.schemas import LIVE_DEMAND
 from tests.support import MONDAY, day, frame
 
@@ -96,3 +97,25 @@ def test_a_key_check_shuffles_runs_of_days_not_single_ones(feed, shuffles_of):
     found = audits.Unique("feed", ["demand_date", "sku_id"]).violations({"feed": feed})
     assert shuffles_of(found) == ["sku_id"]
     assert found.collect() == [("demand_date,sku_id", SKUS)]
+
+
+def largest_task(rows):
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_arrivals_are_merged_in_tasks_of_bounded_size(feed, shuffles_of, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", (1, 10_000))
+    faults = (f"false AS {name}" for name in audits.ARRIVAL_FAULTS)
+    arrivals = feed.selectExpr("demand_date AS received_date", "demand_id", "1L AS copies", *faults)
+    merged = audits.merge_arrivals(arrivals.where("demand_id < 5"), arrivals)
+    assert shuffles_of(merged) == ["received_date"]
+    assert largest_task(merged) < 20_000
+    assert merged.agg(F.count("*"), F.sum("copies")).first() == (KEYS + SKUS, KEYS + SKUS + 5)
+
+
+def test_task_input_is_limited_unless_the_session_has_its_own_limit(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1g")
+    Star(session, tmp_path)
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
+    assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "1g"
