@@ -119,3 +119,14 @@ def test_task_input_is_limited_unless_the_session_has_its_own_limit(spark, tmp_p
     Star(session, tmp_path)
     assert session.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
     assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "1g"
+
+
+def test_coverage_is_counted_from_runs_of_days(feed, shuffles_of, monkeypatch):
+    monkeypatch.setattr(audits, "checkpoint", lambda rows: rows)
+    undated = feed.where("demand_id = 0").withColumn("demand_date", F.lit(None).cast("date"))
+    rows = feed.where(F.col("demand_date") != day(70)).union(undated)
+    calendar = frame("date_id date", [(day(offset),) for offset in range(DAYS)])
+    found = audits.continuity_audit(rows, calendar)
+    assert "demand_date" not in shuffles_of(found)
+    expected = (day(0), day(DAYS - 1), DAYS - 1, DAYS, 1, False)
+    assert [row[2:] for row in found.collect()] == [expected] * SKUS
