@@ -15,6 +15,7 @@ def reconciled_periods(
     export_sales: DataFrame,
     products: DataFrame,
     warehouses: DataFrame,
+    tasks: int | None = None,
 ) -> DataFrame:
     """One row for each two successive counts of a known node, with the variance between them.
 
@@ -23,7 +24,8 @@ def reconciled_periods(
     variance may be sales; any other is a ``loss``, ``balanced`` or a ``gain``.
 
     Counts and movements meet as one row per node and day, so no range join is needed: the movements
-    of a period are the difference of their running totals at its two counts.
+    of a period are the difference of their running totals at its two counts. The nodes are dealt
+    out among ``tasks``, if that is given.
     """
     counted = counts.groupBy(*NODE, F.col("count_date").alias("day"))
     delivered = orders.groupBy(*NODE, F.col("actual_delivery_date").alias("day"))
@@ -33,10 +35,9 @@ def reconciled_periods(
         feed_sales.selectExpr(*NODE, "demand_date AS day", "demand_units AS in_feed"),
         export_sales.selectExpr(*NODE, "demand_date AS day", "demand_units AS in_export"),
     ]
+    dated = stack(entries).where("day IS NOT NULL")
     days = (
-        stack(entries)
-        .where("day IS NOT NULL")
-        .repartition(*NODE)
+        (dated.repartition(tasks, *NODE) if tasks else dated.repartition(*NODE))
         .groupBy(*NODE, "day")
         .agg(
             F.max("stock").alias("stock"),

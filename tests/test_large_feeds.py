@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from depotflow.operators import audits, demand, layout
+from depotflow.plans import inventory
 from depotflow.plans.star import Star
 from depotflow.sources.schemas import LIVE_DEMAND
-from tests.support import MONDAY, day, frame
+from tests.support import MONDAY, assert_matches_statement, day, frame
 
 SKUS, DAYS = 1000, 100
 KEYS = SKUS * DAYS
@@ -130,3 +131,10 @@ def test_coverage_is_counted_from_runs_of_days(feed, shuffles_of, monkeypatch):
     assert "demand_date" not in shuffles_of(found)
     expected = (day(0), day(DAYS - 1), DAYS - 1, DAYS, 1, False)
     assert [row[2:] for row in found.collect()] == [expected] * SKUS
+
+
+def test_reconciliation_takes_more_tasks_for_more_rows(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(inventory, "ROWS_PER_TASK", (1, 500))
+    periods = inventory.stock_reconciliation_job(spark, sample_dir, str(tmp_path))
+    assert len(periods.inputFiles()) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert_matches_statement(periods, "stock_reconciliation_job", sample_dir)
