@@ -138,3 +138,10 @@ def test_reconciliation_takes_more_tasks_for_more_rows(spark, sample_dir, tmp_pa
     periods = inventory.stock_reconciliation_job(spark, sample_dir, str(tmp_path))
     assert len(periods.inputFiles()) > int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert_matches_statement(periods, "stock_reconciliation_job", sample_dir)
+
+
+def test_repeated_ids_are_counted_exactly_in_runs_of_any_sign_and_size(shuffles_of):
+    ids = [None, None, 0, 63, 63, 64, -1, -1, -64, -65, 2**63 - 1, 2**63 - 1, -(2**63), 2**32]
+    found = audits.Unique("t", ["id"]).violations({"t": frame("id bigint", zip(ids))})
+    assert shuffles_of(found)[0] != "id"
+    assert found.collect() == [("id", len(ids) - len(set(ids)))]
