@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from depotflow.operators import audits, demand, layout
+from depotflow.operators.forecasting.features import feature_table
 from depotflow.plans import inventory
 from depotflow.plans.star import Star
 from depotflow.sources.schemas import LIVE_DEMAND
@@ -145,3 +146,10 @@ def test_repeated_ids_are_counted_exactly_in_runs_of_any_sign_and_size(shuffles_
     found = audits.Unique("t", ["id"]).violations({"t": frame("id bigint", zip(ids))})
     assert shuffles_of(found)[0] != "id"
     assert found.collect() == [("id", len(ids) - len(set(ids)))]
+
+
+def test_features_need_no_second_shuffle_of_the_feed(feed, products, shuffles_of):
+    table = feature_table(fact_of(feed, products), products, feed)
+    assert shuffles_of(table) == ["sku_id"]
+    totals = table.agg(F.count("*"), F.sum("lag_7"), F.max("sku_code")).first()
+    assert totals == (KEYS, (DAYS - 7 + 1) * SKUS, SKUS - 1)
