@@ -5,11 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from depotflow.operators import audits, demand, layout
+from depotflow.operators import audits, demand, layout, store_export
 from depotflow.operators.forecasting.features import feature_table
 from depotflow.plans import inventory
 from depotflow.plans.star import Star
-from depotflow.sources.schemas import LIVE_DEMAND
+from depotflow.sources.schemas import LIVE_DEMAND, WEEKLY_PRICES, store_sales_wide
 from tests.support import MONDAY, assert_matches_statement, day, frame
 
 SKUS, DAYS = 1000, 100
@@ -153,3 +153,11 @@ def test_features_need_no_second_shuffle_of_the_feed(feed, products, shuffles_of
     assert shuffles_of(table) == ["sku_id"]
     totals = table.agg(F.count("*"), F.sum("lag_7"), F.max("sku_code")).first()
     assert totals == (KEYS, (DAYS - 7 + 1) * SKUS, SKUS - 1)
+
+
+def test_a_task_of_the_export_load_sorts_under_two_million_rows(spark, sample_dir, monkeypatch):
+    star, days = Star(spark, sample_dir), range(1904, 1914)
+    sales, prices = star.read(store_sales_wide(days)), star.read(WEEKLY_PRICES)
+    monkeypatch.setattr(sales, "count", lambda: 20_000_000)
+    fact = store_export.export_demand_fact(sales, prices, *star.demand_masters, days)
+    assert sales.count() * len(days) / fact.rdd.getNumPartitions() < 2_000_000
