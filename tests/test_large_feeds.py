@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from depotflow.operators import audits, demand, layout, store_export
+from depotflow.operators import audits, demand, layout, snapshot, store_export
 from depotflow.operators.forecasting.features import feature_table
 from depotflow.plans import inventory
 from depotflow.plans.star import Star
@@ -161,3 +161,15 @@ def test_a_task_of_the_export_load_sorts_under_two_million_rows(spark, sample_di
     monkeypatch.setattr(sales, "count", lambda: 20_000_000)
     fact = store_export.export_demand_fact(sales, prices, *star.demand_masters, days)
     assert sales.count() * len(days) / fact.rdd.getNumPartitions() < 2_000_000
+
+
+def test_a_backfill_derives_the_demand_once_for_all_passes(spark, sample_dir, monkeypatch):
+    history, read = snapshot.snapshot_history, []
+
+    def recording(rows, *others):
+        read.extend(rows.inputFiles())
+        return history(rows, *others)
+
+    monkeypatch.setattr(snapshot, "snapshot_history", recording)
+    inventory.snapshot_history_backfill(spark, sample_dir)
+    assert read and not any("daily_demand" in path for path in read)
