@@ -1,6 +1,7 @@
 """A large feed is shuffled once, in tasks of bounded size, and gives the same rows."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -173,3 +174,15 @@ def test_a_backfill_derives_the_demand_once_for_all_passes(spark, sample_dir, mo
     monkeypatch.setattr(snapshot, "snapshot_history", recording)
     inventory.snapshot_history_backfill(spark, sample_dir)
     assert read and not any("daily_demand" in path for path in read)
+
+
+def test_a_merge_meets_a_large_catalogue_once_and_unsorted(feed, products, as_if_large, capsys):
+    with patch.object(demand, "balanced_tasks", wraps=layout.balanced_tasks) as sizing:
+        merged = demand.merge_demand(frame(LIVE_DEMAND, []), feed, products.where("sku_id != '0'"))
+    for call in sizing.call_args_list:
+        call.args[0].explain()
+    assert "Join" not in capsys.readouterr().out
+    merged.explain()
+    assert "Sort" not in capsys.readouterr().out
+    totals = merged.agg(F.count("*"), F.sum("revenue")).first()
+    assert totals == (KEYS - DAYS, 2 * (KEYS + SKUS) - 3 * (DAYS + 1))
