@@ -20,7 +20,7 @@ class LiveDemand:
     def __init__(self, data_dir: Folders, output: TableFolder):
         self._data_dir = data_dir
         self._output = output
-        self.table = output.versioned(schemas.LIVE_DEMAND, F.col("demand_date"))
+        self.table = output.versioned(schemas.LIVE_DEMAND, F.col("demand_date"), ["demand_id"])
 
     def merge(self, batch: int, feed: DataFrame) -> DataFrame:
         """Upsert a batch of feed rows, and return those that went to ``rejected_arrivals``.

@@ -3,13 +3,16 @@
 import re
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from depotflow.operators import audits, demand, layout, snapshot, store_export
 from depotflow.operators.forecasting.features import feature_table
 from depotflow.plans import inventory
+from depotflow.plans.live_tables import LiveDemand
 from depotflow.plans.star import Star
+from depotflow.sources.folders import TableFolder
 from depotflow.sources.schemas import LIVE_DEMAND, WEEKLY_PRICES, store_sales_wide
 from tests.support import MONDAY, assert_matches_statement, day, frame
 
@@ -186,3 +189,13 @@ def test_a_merge_meets_a_large_catalogue_once_and_unsorted(feed, products, as_if
     assert "Sort" not in capsys.readouterr().out
     totals = merged.agg(F.count("*"), F.sum("revenue")).first()
     assert totals == (KEYS - DAYS, 2 * (KEYS + SKUS) - 3 * (DAYS + 1))
+
+
+def test_live_demand_is_stored_in_order_and_compactly(spark, feed, products, tmp_path):
+    table = LiveDemand(tmp_path, TableFolder(spark, tmp_path)).table
+    arriving = feed.where(F.col("demand_date") < day(2))
+    table.replace(1, demand.merge_demand(table.read(), arriving, products), laid_out=True)
+    files = [pq.ParquetFile(path) for path in tmp_path.rglob("part-*.parquet")]
+    ids = [file.read()["demand_id"].to_pylist() for file in files]
+    assert sum(map(len, ids)) == 2 * SKUS and all(own == sorted(own) for own in ids)
+    assert {file.metadata.row_group(0).column(0).compression for file in files} == {"ZSTD"}
