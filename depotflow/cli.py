@@ -121,6 +121,7 @@ _OPTIONS = {
     "holding_pct": {"type": int, "help": "yearly holding rate, in percent"},
     "share": {"type": float, "help": "part of the volume to move, e.g. 0.3"},
     "strict": {"action": "store_true", "help": "exit with an error if the audit finds a fault"},
+    "gzip": {"action": "store_true", "help": "compress the published CSV files"},
     "days": {"type": _day_range, "metavar": "FIRST-LAST", "help": "export day columns to load"},
     "seed": {"type": int, "help": "seed of the random draws"},
     "model": {"help": "name of a model in the forecast fact"},

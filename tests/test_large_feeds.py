@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from depotflow.operators import audits, demand, layout, snapshot, store_export
 from depotflow.operators.forecasting.features import feature_table
-from depotflow.plans import inventory
+from depotflow.plans import inventory, publishing
 from depotflow.plans.live_tables import LiveDemand
 from depotflow.plans.star import Star
 from depotflow.sources.folders import TableFolder
-from depotflow.sources.schemas import LIVE_DEMAND, WEEKLY_PRICES, store_sales_wide
-from tests.support import MONDAY, assert_matches_statement, day, frame
+from depotflow.sources.schemas import DIM_PRODUCTS, LIVE_DEMAND, WEEKLY_PRICES, store_sales_wide
+from tests.support import MONDAY, assert_matches_statement, day, frame, write_tables
 
 SKUS, DAYS = 1000, 100
 KEYS = SKUS * DAYS
@@ -199,3 +199,14 @@ def test_live_demand_is_stored_in_order_and_compactly(spark, feed, products, tmp
     ids = [file.read()["demand_id"].to_pylist() for file in files]
     assert sum(map(len, ids)) == 2 * SKUS and all(own == sorted(own) for own in ids)
     assert {file.metadata.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_a_compressed_export_reads_back_unchanged(spark, tmp_path):
+    name = ' Pâté, "fine"\n250 g\\ '
+    rows = [{"sku_id": str(sku), "sku_name": name, "moq": 2} for sku in range(SKUS)]
+    source = write_tables(tmp_path / "source", {DIM_PRODUCTS: rows})
+    manifest = publishing.bi_export_job(spark, source, str(tmp_path), gzip=True)
+    assert manifest.collect() == [("dim_products", SKUS, 2 * SKUS)]
+    published = TableFolder(spark, tmp_path / "bi_export").read(DIM_PRODUCTS)
+    assert all(path.endswith(".csv.gz") for path in published.inputFiles())
+    assert sorted(published.collect()) == sorted(frame(DIM_PRODUCTS, rows).collect())
