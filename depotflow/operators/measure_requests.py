@@ -6,10 +6,11 @@ then join the tallies of their grain on the values of their filters. So a furthe
 own cells, and a further grain one more pass over the tallies, never over the fact.
 
 Attributes differ in type, so their values travel as *labels*: JSON members like ``"horizon":7``.
+Labels are slow to build and to compare, so tallies get them only once they are rolled up.
 """
 
 from collections import ChainMap
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from depotflow.operators import slicing
 from depotflow.operators.combine import stack
 from depotflow.operators.lookups import broadcast_if_small, join_lookup
-from depotflow.operators.measures import FORMULAS, MEASURES, PRODUCT_TERMS, tally
+from depotflow.operators.measures import FORMULAS, MEASURES, PRODUCT_TERMS, described_tallies, tally
 from depotflow.session import run_together
 from depotflow.sources.scratch import stage
 
@@ -98,9 +99,11 @@ def answers(
 
     def results_of(fact: str) -> tuple[DataFrame, dict]:
         """The stored results of one fact, and its values where it has no rows."""
-        tallies = _finest_tallies(fact, described[fact], attributes, periods)
+        own = [name for name in attributes if name in described[fact].columns]
+        rows = _with_period(facts[fact], periods)
+        tallies = described_tallies(fact, rows, dimensions, [*own, "period"])
         blank = tallies.limit(0).agg(_values(fact)).first()[0]
-        return stage(_results(fact, tallies, parts), f"{fact}-answers"), blank
+        return stage(_results(fact, tallies, own, parts), f"{fact}-answers"), blank
 
     results, blanks = zip(
         *run_together(asked.sparkSession, *(partial(results_of, fact) for fact in facts))
@@ -135,35 +138,48 @@ def _with_parts(
     return asked.withColumns({"parts": parts, "refusal": refusal}).drop("filters", "facts")
 
 
-def _finest_tallies(
-    fact: str, rows: DataFrame, attributes: Collection[str], periods: DataFrame
-) -> DataFrame:
-    """The one pass over a fact: its tallies, with their ``labels`` and ``period``."""
+def _with_period(rows: DataFrame, periods: DataFrame) -> DataFrame:
+    """Add the ``period`` of a fact's rows; it is null where dates do not reach the fact."""
     if day := slicing.calendar_link(rows):
         rows = rows.join(periods.withColumnRenamed("date_id", day), day, "left")
-        rows = rows.withColumn("period", F.coalesce("period", day))
-    else:
-        rows = rows.withColumn("period", F.lit(None).cast("date"))
-    own = [name for name in attributes if name in rows.columns]
-    labels = _mapping({name: _label(name) for name in own}).cast("map<string, string>")
-    return tally(fact, rows, [*own, "period"]).withColumn("labels", labels)
+        return rows.withColumn("period", F.coalesce("period", day))
+    return rows.withColumn("period", F.lit(None).cast("date"))
+
 
+def _rolled_up(fact: str, tallies: DataFrame, own: Sequence[str], parts: DataFrame) -> DataFrame:
+    """The tallies of every ``grain`` in ``parts``, with their ``labels`` and ``_period``.
 
-def _results(fact: str, tallies: DataFrame, parts: DataFrame) -> DataFrame:
+    Grains that keep the same of the fact's ``own`` attributes share their sums. They have the same
+    ``level``: a digit for each attribute and for the period, which is 1 if it is kept.
+    """
+    named = F.concat("grain.keys", "grain.tested")
+    flags = [*(F.array_contains(named, name) for name in own), F.col("grain.by_period")]
+    level = F.concat(*(F.when(flag, "1").otherwise("0") for flag in flags))
+    levels = parts.groupBy(level.alias("level")).agg(F.collect_set("grain").alias("grains"))
+    grains = levels.agg(F.map_from_entries(F.collect_list(F.struct("level", "grains")))).scalar()
+
+    digits = enumerate([*own, "period"], start=1)
+    keeps = {name: F.substring("level", digit, 1) == "1" for digit, name in digits}
+    kept = {f"_{name}": F.when(keep, F.col(name)) for name, keep in keeps.items()}
+    each = tallies.withColumn("grains", grains).withColumn("level", F.explode(F.map_keys("grains")))
+    sums = tally(fact, each.withColumns(kept), ["level", *kept], again=True)
+    labels = _mapping({name: F.when(keeps[name], _label(name, f"_{name}")) for name in own})
+    labelled = sums.withColumns({"labels": labels.cast("map<string, string>"), "grains": grains})
+    return labelled.withColumn("grain", F.explode(F.col("grains")[F.col("level")]))
+
+
+def _results(fact: str, tallies: DataFrame, own: Sequence[str], parts: DataFrame) -> DataFrame:
     """The ``values`` of a fact's measures, for each request and ``group`` that it has there."""
     parts = parts.where(F.col("fact") == fact)
-    grains = tallies.withColumn("grains", parts.agg(F.collect_set("grain")).scalar())
-    at_grain = grains.withColumn("grain", F.explode("grains")).withColumns(
+    at_grain = _rolled_up(fact, tallies, own, parts).withColumns(
         {
             "group": _picked(F.col("labels"), F.col("grain.keys")),
             "wanted": _picked(F.col("labels"), F.col("grain.tested")),
-            "period": F.when(F.col("grain.by_period"), F.col("period")),
         }
     )
-    period = F.col("period")
+    period = F.col("_period")
     return (
-        tally(fact, at_grain, ["grain", "group", "wanted", "period"], again=True)
-        .join(broadcast_if_small(parts), ["grain", "wanted"])
+        at_grain.join(broadcast_if_small(parts), ["grain", "wanted"])
         .where(period.isNull() | slicing.within(period, F.col("date_from"), F.col("date_to")))
         .groupBy("request_id", "fact", "sets_cells", "grain.keys", "group")
         .agg(_values(fact).alias("values"))
@@ -199,8 +215,8 @@ def _values(fact: str) -> Column:
     return _mapping({name: F.expr(text).cast("double") for name, text in FORMULAS[fact].items()})
 
 
-def _label(name: str) -> Column:
-    braced = F.to_json(F.struct(name), {"ignoreNullFields": "false"})
+def _label(name: str, column: str | None = None) -> Column:
+    braced = F.to_json(F.struct(F.col(column or name).alias(name)), {"ignoreNullFields": "false"})
     return F.substring(braced, F.lit(2), F.length(braced) - 2)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from depotflow.operators.backtest import BASELINE, OPTIMIZED
 from depotflow.operators.boards import SLOW_MOVING_DAYS
 from depotflow.operators.combine import ALL, stack, with_totals
-from depotflow.operators.slicing import Dimensions
+from depotflow.operators.slicing import Dimensions, calendar_link
 from depotflow.sources.scratch import checkpoint
 
 # What each row of a fact adds to its group. Scenario results are compared, never added.
@@ -254,6 +254,21 @@ def tally(fact: str, rows: DataFrame, by: Collection[str], again: bool = False)
     return rows.groupBy(*by).agg(*sums)
 
 
+def described_tallies(
+    fact: str, rows: DataFrame, dimensions: Dimensions, attributes: Collection[str]
+) -> DataFrame:
+    """A fact's tallies by at least the ``attributes``, all of which must reach it.
+
+    A daily fact is summed per SKU before it meets the products and their suppliers, so that a
+    catalogue too large to broadcast makes only those sums move.
+    """
+    of_products = {*dimensions.products.columns, *dimensions.suppliers.columns} - {*rows.columns}
+    late = of_products.intersection(attributes) if calendar_link(rows) else set()
+    by = list(dict.fromkeys("sku_id" if name in late else name for name in attributes))
+    rows = dimensions.attach(rows, [*by, *PRODUCT_TERMS.get(fact, [])])
+    return dimensions.attach(tally(fact, rows, by), late)
+
+
 def _network_cells(fact: str, rows: DataFrame, products: DataFrame, *also_by: str) -> DataFrame:
     attributes = products.select("sku_id", "category", *PRODUCT_TERMS.get(fact, []))
     return tally(fact, rows.join(attributes, "sku_id"), [*_NETWORK_AXES, *also_by])

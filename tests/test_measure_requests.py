@@ -3,18 +3,19 @@
 import json
 from dataclasses import replace
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from depotflow.operators import measure_requests, measures
-from depotflow.operators.slicing import Between
+from depotflow.operators.slicing import Between, Dimensions
 from depotflow.plans import dashboard
 from depotflow.plans.star import Star
 from depotflow.session import run_together
 from depotflow.sources import schemas
 from tests.awkward import MASTERS, awkward_tables, days_ago
-from tests.support import assert_same_rows, frame, write_tables
+from tests.support import assert_same_rows, day, demand_frame, frame, masters, write_tables
 
 
 def answered_alone(star, request):
@@ -92,3 +93,27 @@ def test_only_the_facts_that_are_asked_for_need_exist(spark, tmp_path, asked):
     answers = dashboard.saved_measure_answers(spark, write_tables(tmp_path, tables))
     assert answers.columns == ["request_id", "cell", "measure", "value", "refusal"]
     assert len(answers.collect()) == len(asked)
+
+
+def two_skus():
+    """Sales of a known and an unknown SKU on two days, and the dimensions."""
+    sales = demand_frame({"A": [1, 2], "B": [10, 20]}).withColumn("gross_profit", F.col("revenue"))
+    return sales, Dimensions(*masters(["A"]), frame("date_id date", [(day(0),), (day(1),)]))
+
+
+def test_tallies_are_rolled_up_before_they_are_labelled(capsys):
+    sales, dimensions = two_skus()
+    asks = [{}, {"group_by": ["category"]}, {"category": "FOODS"}, {"date_from": day(1)}]
+    requests = [{"request_id": n, "measures": ["demand_units"]} | ask for n, ask in enumerate(asks)]
+    asked = measure_requests.questions(frame(schemas.MEASURE_REQUESTS, requests), {})
+    with patch.object(measure_requests, "tally", wraps=measures.tally) as summing:
+        answers = measure_requests.answers(asked, {"demand": sales}, dimensions, ["category"])
+    summing.call_args.args[1].explain()
+    assert "json" not in capsys.readouterr().out.lower()
+    assert sorted(answers.select("request_id", "cell", "value").collect()) == [
+        (0, "{}", 33),
+        (1, '{"category":"FOODS"}', 3),
+        (1, '{"category":null}', 30),
+        (2, "{}", 3),
+        (3, "{}", 22),
+    ]
