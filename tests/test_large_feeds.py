@@ -1,6 +1,7 @@
 """A large feed is shuffled once, in tasks of bounded size, and gives the same rows."""
 
 import re
+from itertools import groupby
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
@@ -210,3 +211,16 @@ def test_a_compressed_export_reads_back_unchanged(spark, tmp_path):
     published = TableFolder(spark, tmp_path / "bi_export").read(DIM_PRODUCTS)
     assert all(path.endswith(".csv.gz") for path in published.inputFiles())
     assert sorted(published.collect()) == sorted(frame(DIM_PRODUCTS, rows).collect())
+
+
+@pytest.fixture
+def shared_demand(spark, feed, products, tmp_path):
+    star = Star(spark, tmp_path)
+    star.demand = fact_of(feed, products)
+    star.share("demand")
+    return star.demand
+
+
+def test_the_shared_demand_holds_each_node_as_one_run(shared_demand):
+    files = (pq.read_table(path)["sku_id"].to_pylist() for path in shared_demand.inputFiles())
+    assert [len(list(run)) for skus in files for _, run in groupby(skus)] == [DAYS] * SKUS
