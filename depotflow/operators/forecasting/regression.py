@@ -5,18 +5,18 @@ the calendar. It learns from every window of history how demand departs from the
 so a model with no weights is simply that mean.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotflow.defaults import HORIZONS
 from depotflow.functions.rounding import sum_or_zero
-from depotflow.functions.series import array_sum, last_items
+from depotflow.functions.series import array_sum, last_items, recent_means
 from depotflow.operators.calendar import calendar_dim
 from depotflow.operators.demand import node_series
 from depotflow.operators.forecasting.windows import (
@@ -34,6 +34,8 @@ ACTIVE_DAYS = 28
 # Rows of history behind the short, the usual and the long level.
 _WEEK, _MONTH, _QUARTER = 7, 28, 91
 _RIDGE = 1e-4
+# A column whose variance is below this share of its mean square is constant but for rounding.
+_FLAT = 1e-12
 # Weights and scores keep this many places, which drops the noise left by the order of summing.
 _PLACES = 7
 
@@ -59,23 +61,21 @@ def examples(series: DataFrame, calendar: DataFrame, origin_of: OriginRule) -> D
 
 
 def fit(training: DataFrame) -> DemandModel:
-    """Fit by weighted least squares, which needs no iteration over the ``examples``.
+    """Fit by weighted least squares, from one pass over the ``examples``.
 
     The variance of sales grows with their level, so busy nodes are weighted down.
     """
     selling = training.where(F.col("quarter_level") > 0)
-    if selling.isEmpty():
-        return DemandModel()
     inputs = list(_inputs())
     rows = selling.select(
         *inputs,
         (F.col("actual_units") - F.col("month_level")).alias("label"),
         (1 / (1 + F.col("quarter_level"))).alias("weight"),
     )
-    vectors = VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
-    fitted = LinearRegression(weightCol="weight", solver="normal", regParam=_RIDGE).fit(vectors)
-    weights = fitted.coefficients.toArray().round(_PLACES).tolist()
-    intercept = round(fitted.intercept, _PLACES)
+    products = _weighted_products(rows)
+    if products is None:
+        return DemandModel()
+    intercept, *weights = _ridge_solution(products).round(_PLACES).tolist()
     return DemandModel(intercept, dict(zip(inputs, weights, strict=True)))
 
 
@@ -139,28 +139,47 @@ def outlook(
     )
 
 
-def _origin_states(windows: DataFrame) -> DataFrame:
-    """Reduce each window's history to three levels and a mean for each weekday."""
-    past = F.col("recent")["units"]
+def _weighted_products(rows: DataFrame) -> np.ndarray | None:
+    """The sum of ``weight`` * a * b for each pair of 1 and the other columns; None without rows."""
 
-    def mean(units: Column) -> Column:
-        return F.try_divide(array_sum(units), F.size(units))
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            others = (column.to_numpy() for column in batch.drop_columns("weight").columns)
+            terms = np.array([np.ones(batch.num_rows), *others])
+            sums = ((terms * batch["weight"].to_numpy()) @ terms.T).ravel()
+            yield pa.record_batch({"pair": np.arange(len(sums)), "product": sums})
 
-    def units_on(weekday: Column) -> Column:
-        return F.filter("recent", lambda day: day["weekday"] == weekday)["units"]
+    products = rows.mapInArrow(multiply, "pair bigint, product double")
+    sums = [total for _, total in sorted(products.groupBy("pair").sum("product").collect())]
+    return np.reshape(sums, (len(rows.columns), -1)) if sums else None
 
-    recent = F.arrays_zip(
-        F.transform(last_items(F.col("past_dates"), _QUARTER), F.weekday).alias("weekday"),
-        last_items(F.col("past_units"), _QUARTER).alias("units"),
-    )
-    levels = {
-        "week_level": mean(last_items(past, _WEEK)),
-        "month_level": mean(last_items(past, _MONTH)),
-        "quarter_level": mean(past),
-        "weekday_levels": F.transform(F.transform(F.lit(list(range(_WEEK))), units_on), mean),
-    }
-    states = windows.withColumn("recent", recent).withColumns(levels)
-    return states.drop("past_dates", "past_units", "recent")
+
+def _ridge_solution(products: np.ndarray) -> np.ndarray:
+    """The intercept and weights, from the ``_weighted_products`` of the inputs and then the label.
+
+    As in MLlib, the penalty applies to standardized columns, and a constant input gets no weight.
+    """
+    means, squares = products[0, 1:] / products[0, 0], products[1:, 1:] / products[0, 0]
+    covariance = squares - np.outer(means, means)
+    variance = covariance.diagonal()
+    varies = variance > _FLAT * squares.diagonal()
+    weights = np.zeros(len(means) - 1)
+    if varies[-1]:
+        used = np.flatnonzero(varies[:-1])
+        penalty = np.diag(variance[used]) * _RIDGE / np.sqrt(variance[-1])
+        system = covariance[np.ix_(used, used)] + penalty
+        weights[used] = np.linalg.solve(system, covariance[used, -1])
+    return np.append(means[-1] - means[:-1] @ weights, weights)
+
+
+def _origin_states(windows: DataFrame) -> DataFrame:
+    """Reduce each window's history to three levels and a mean for each weekday."""
+    spans = {"week_level": _WEEK, "month_level": _MONTH, "quarter_level": _QUARTER}
+    means = recent_means(F.col("past_dates"), F.col("past_units"), list(spans.values()))
+    levels = {name: F.col("means")[place] for place, name in enumerate(spans)}
+    levels["weekday_levels"] = F.slice("means", len(spans) + 1, _WEEK)
+    states = windows.withColumn("means", means).withColumns(levels)
+    return states.drop("past_dates", "past_units", "means")
 
 
 def _with_inputs(states: DataFrame, calendar: DataFrame) -> DataFrame:
