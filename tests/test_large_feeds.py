@@ -224,3 +224,14 @@ def shared_demand(spark, feed, products, tmp_path):
 def test_the_shared_demand_holds_each_node_as_one_run(shared_demand):
     files = (pq.read_table(path)["sku_id"].to_pylist() for path in shared_demand.inputFiles())
     assert [len(list(run)) for skus in files for _, run in groupby(skus)] == [DAYS] * SKUS
+
+
+@pytest.mark.parametrize(("key", "dealt"), [("id", 0), ("xxhash64(id)", 1), ("string(id)", 1)])
+def test_only_keys_without_runs_are_checked_in_more_tasks(spark, monkeypatch, capsys, key, dealt):
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", (1, 5000))
+    rows = spark.range(KEYS).union(spark.range(3)).selectExpr(f"{key} AS key")
+    found = audits.Unique("t", ["key"]).violations({"t": rows})
+    found.explain()
+    (tasks,) = re.findall(r"hashpartitioning\(\S+, (\d+)\)", capsys.readouterr().out)
+    assert (KEYS / int(tasks) < 7000) == dealt
+    assert found.collect() == [("key", 3)]
