@@ -235,3 +235,12 @@ def test_only_keys_without_runs_are_checked_in_more_tasks(spark, monkeypatch, ca
     (tasks,) = re.findall(r"hashpartitioning\(\S+, (\d+)\)", capsys.readouterr().out)
     assert (KEYS / int(tasks) < 7000) == dealt
     assert found.collect() == [("key", 3)]
+
+
+def test_one_crowded_sku_leaves_the_feed_dealt_by_sku(spark, feed, products, shuffles_of):
+    copies = feed.where("demand_id = 0").crossJoin(spark.range(KEYS // 2)).drop("id")
+    with patch.object(layout, "ROWS_PER_TASK", (1, 20_000)):
+        fact = fact_of(feed.union(copies), products)
+    assert shuffles_of(fact) == ["sku_id", "demand_date"]
+    assert fact.select("sku_id", F.spark_partition_id()).distinct().count() == SKUS
+    assert fact.agg(F.count("*"), F.sum("demand_units")).first() == (KEYS, KEYS + SKUS)
