@@ -244,3 +244,10 @@ def test_one_crowded_sku_leaves_the_feed_dealt_by_sku(spark, feed, products, shu
     assert shuffles_of(fact) == ["sku_id", "demand_date"]
     assert fact.select("sku_id", F.spark_partition_id()).distinct().count() == SKUS
     assert fact.agg(F.count("*"), F.sum("demand_units")).first() == (KEYS, KEYS + SKUS)
+
+
+def test_a_large_catalogue_prices_the_fact_without_sorting_it(feed, products, as_if_large, capsys):
+    totals = demand.node_totals(fact_of(feed, products))
+    totals.explain()
+    assert "Sort" not in capsys.readouterr().out
+    assert totals.agg(F.count("*"), F.sum("total_revenue")).first() == (SKUS, 2 * (KEYS + SKUS))
