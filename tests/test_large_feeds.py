@@ -251,3 +251,11 @@ def test_a_large_catalogue_prices_the_fact_without_sorting_it(feed, products, as
     totals.explain()
     assert "Sort" not in capsys.readouterr().out
     assert totals.agg(F.count("*"), F.sum("total_revenue")).first() == (SKUS, 2 * (KEYS + SKUS))
+
+
+def test_the_shared_demand_has_its_amounts_without_storing_them(shared_demand, feed, products):
+    amounts = ["revenue", "cogs", "gross_profit"]
+    assert set(amounts).isdisjoint(pq.read_table(shared_demand.inputFiles()[0]).column_names)
+    assert shared_demand.dtypes == fact_of(feed, products).dtypes
+    units = KEYS + SKUS
+    assert shared_demand.agg(*map(F.sum, amounts)).first() == (2 * units, units, units)
