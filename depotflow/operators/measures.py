@@ -182,7 +182,9 @@ def evaluate(
         rows = dimensions.attach(facts[fact], [*by, *filters, *PRODUCT_TERMS.get(fact, [])])
         reached.update(rows.columns)
         keys = tuple(name for name in by if name in rows.columns)
-        tallies = tally(fact, dimensions.slice(rows, filters), keys)
+        tested = {name: allowed for name, allowed in filters.items() if name in rows.columns}
+        finer = described_tallies(fact, facts[fact], dimensions, [*keys, *tested])
+        tallies = tally(fact, dimensions.slice(finer, tested), keys, again=True)
         tallies_by_keys.setdefault(keys, []).append(tallies)
     if unreached := [name for name in filters if name not in reached]:
         raise ValueError(f"the filters {unreached} reach none of these measures")

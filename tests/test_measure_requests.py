@@ -117,3 +117,12 @@ def test_tallies_are_rolled_up_before_they_are_labelled(capsys):
         (2, "{}", 3),
         (3, "{}", 22),
     ]
+
+
+def test_a_daily_fact_is_summed_before_it_meets_a_large_catalogue(as_if_large, capsys):
+    sales, dimensions = two_skus()
+    cells = measures.evaluate({"demand": sales}, dimensions, ["demand_units"], ["category"])
+    cells.explain()
+    _, below_the_join = capsys.readouterr().out.split("Join")
+    assert "partial_sum(demand_units" in below_the_join
+    assert set(cells.collect()) == {("FOODS", 3), (None, 30)}
